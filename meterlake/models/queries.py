@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.layers.queries import read_trips
+from meterlake.layers.from_dataset import read_trips
 from meterlake.models import anomalies, forecast, trip_models, zone_kinds
 
 

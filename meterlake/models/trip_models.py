@@ -37,14 +37,17 @@ def fit_fares(trips: DataFrame) -> Fitted:
 def fit_log_minutes(trips: DataFrame, prior_trips: float = 10.0) -> Fitted:
     """Learn the logarithm of the duration, so that distance, hour and zones act as factors.
 
-    Trips at an implausible pace teach nothing about traffic and are not learned from.
+    Trips at an implausible pace teach nothing about traffic, and count only if there are no others.
     """
     miles = F.col("trip_distance")
     features = Features(
         categories=[log_bin(miles, 2), known.hour_of_day_type(), *map(F.col, ROUTE)],
         numbers=[F.log(miles)],
     )
-    cells = features.cells(trips.where(known.pace() == "plausible"), F.log(known.minutes()))
+    label = F.log(known.minutes())
+    cells = features.cells(trips.where(known.pace() == "plausible"), label)
+    if not cells.trips:
+        cells = features.cells(trips, label)
     estimator = LinearRegression(
         weightCol="weight",
         regParam=prior_trips / max(cells.trips, 1),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.layers.queries import read_locations, read_trips
+from meterlake.layers.from_dataset import read_locations, read_trips
 from meterlake.network import chains, communities, paths, rank
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.layers import gold, marts, silver, time_dimension
-from meterlake.layers.queries import read_trips
+from meterlake.layers.from_dataset import read_trips
 from meterlake.plans import monthly, recovery, redelivery, task_log
 from meterlake.plans.task_log import TEST, TaskLog
 from meterlake.sources.dataset import Dataset, months_in

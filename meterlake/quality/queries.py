@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.layers.queries import build_warehouse, read_locations, read_trips
+from meterlake.layers.from_dataset import build_warehouse, read_locations, read_trips
 from meterlake.quality import audits, gate, integrity, profiling, route_norms, rules
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.warehouse import Warehouse

@@ -1,12 +1,12 @@
-"""Estimates from fixed-size sketches, for when exact answers cost a shuffle of every trip.
+"""Estimates from fixed-size sketches, for when exact answers would shuffle every trip.
 
-Every input task makes one sketch per group. Where a group spans all months, its sketches are merged
-in two steps, so that no single task has to take in those of the whole table.
+Each input task makes one sketch per month. They are merged in shards first, so that no task has to
+take in the sketches of a whole month, let alone those of the whole table.
 """
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.keys import fingerprint
@@ -15,56 +15,70 @@ from meterlake.operators.sampling import stratified_sample
 from meterlake.quality.profiling import WATCHED_COLUMNS
 from meterlake.schemas import ROUTE, TRIP_IDENTITY
 
+MERGE_SHARDS = 256
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size puts a quantile within 0.04% of its true rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8_192
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # A frequent-items sketch of k counters is off by at most 3.5 / k of all rows.
 ROUTE_COUNTERS = 20_000
 
 
+def _by_month_and_shard(rows: DataFrame) -> GroupedData:
+    shard = F.pmod(F.spark_partition_id(), F.lit(MERGE_SHARDS))
+    return rows.groupBy("year_month", shard.alias("shard"))
+
+
 def monthly_quantiles(raw: DataFrame) -> DataFrame:
     """Fare and distance quantiles per month, and for the whole table as month 'all'."""
-    levels = [percent / 100 for percent in PERCENT_LEVELS]
-    summaries = [
+    sketches = [
         {
             "column_name": name,
             "value_count": F.count(name),
-            "estimates": F.percentile_approx(name, levels, QUANTILE_ACCURACY),
+            "sketch": F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE),
         }
         for name in WATCHED_COLUMNS
     ]
-    return (
-        raw.withColumn("year_month", F.explode(F.array("year_month", F.lit("all"))))
-        .groupBy("year_month")
-        .agg(as_rows(summaries))
-        .select("*", F.posexplode("estimates").alias("position", "estimate"))
-        .select(
-            "year_month",
-            "column_name",
-            F.lit(list(PERCENT_LEVELS))[F.col("position")].cast("long").alias("percent_level"),
-            "value_count",
-            "estimate",
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("year_month", "column_name").agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-    )
+
+    months = merged(_by_month_and_shard(raw).agg(as_rows(sketches)).where("value_count > 0"))
+    with_total = merged(months.withColumn("year_month", F.explode(F.array("year_month", F.lit("all")))))
+    levels = [
+        {
+            "percent_level": F.lit(percent).cast("long"),
+            "value_count": F.col("value_count"),
+            "estimate": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)),
+        }
+        for percent in PERCENT_LEVELS
+    ]
+    return with_total.select("year_month", "column_name", as_rows(levels))
 
 
 def distinct_keys(trips: DataFrame) -> DataFrame:
     """Distinct timestamps, routes and trip keys in each month, and in all months up to it."""
 
-    def sketch(*columns: str):
-        return F.hll_sketch_agg(fingerprint(*columns), DISTINCT_PRECISION)
+    def sketch(name: str, *columns: str) -> dict[str, str | Column]:
+        made = F.hll_sketch_agg(fingerprint(*columns), DISTINCT_PRECISION)
+        return {"key_name": name, "sketch": made}
 
-    sketches = {
-        "timestamps": F.hll_union(sketch("pickup_datetime"), sketch("dropoff_datetime")),
-        "routes": sketch(*ROUTE),
-        "trip_keys": sketch(*TRIP_IDENTITY),
-    }
+    sketches = [
+        sketch("timestamps", "pickup_datetime"),
+        sketch("timestamps", "dropoff_datetime"),
+        sketch("routes", *ROUTE),
+        sketch("trip_keys", *TRIP_IDENTITY),
+    ]
     so_far = Window.partitionBy("key_name").orderBy("year_month")
     return (
-        trips.groupBy("year_month")
-        .agg(as_rows({"key_name": name, "sketch": made} for name, made in sketches.items()))
+        _by_month_and_shard(trips)
+        .agg(as_rows(sketches))
+        .groupBy("year_month", "key_name")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "year_month",
             "key_name",
@@ -79,21 +93,25 @@ def heavy_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
     error = 3.5 / ROUTE_COUNTERS
     if share <= 2 * error:
         raise ValueError(f"the sketch cannot tell shares up to {2 * error} from none")
+    # No more routes than this can reach the reporting threshold.
     candidates = ceil(1 / (share - 2 * error))
-    merged = f"approx_top_k_combine(sketch, {ROUTE_COUNTERS})"
+    merge = [
+        F.expr(f"approx_top_k_combine(sketch, {ROUTE_COUNTERS})").alias("sketch"),
+        F.sum("total_trips").alias("total_trips"),
+    ]
     ends = F.split("item", " ").cast("array<long>")
     return (
-        trips.dropna(subset=ROUTE)
-        .select("year_month", F.concat_ws(" ", *ROUTE).alias("route"))
-        .groupBy("year_month")
+        _by_month_and_shard(trips.dropna(subset=ROUTE).withColumn("route", F.concat_ws(" ", *ROUTE)))
         .agg(
             F.expr(f"approx_top_k_accumulate(route, {ROUTE_COUNTERS})").alias("sketch"),
-            F.count("*").alias("trips"),
-        )
-        .select(
-            F.inline(F.expr(f"approx_top_k_estimate({merged}, {candidates})")),
-            F.sum("trips").alias("total_trips"),
+            F.count("*").alias("total_trips"),
         )
+        .groupBy("shard")
+        .agg(*merge)
+        # Without any key this would run on no rows too, and the merge fails on no sketch.
+        .groupBy(F.lit("all"))
+        .agg(*merge)
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), "total_trips")
         .where(F.col("count") >= (share - error) * F.col("total_trips"))
         .select(
             *[ends[position].alias(name) for position, name in enumerate(ROUTE)],

@@ -5,7 +5,7 @@ import uuid
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.sources import files
@@ -47,10 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning named aggregates that were taken during the write."""
-    seen = Observation()
-    copy = materialize(rows.observe(seen, *[value.alias(name) for name, value in figures.items()]))
-    return copy, seen.get
+    """`materialize`, also returning named aggregates over the whole copy."""
+    copy = materialize(rows)
+    # Not `observe`: in Spark 4.1 a session that has used it can no longer apply MLlib classifiers.
+    (seen,) = copy.agg(*[value.alias(name) for name, value in figures.items()]).collect()
+    return copy, seen.asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

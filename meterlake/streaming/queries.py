@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.layers.queries import read_locations
+from meterlake.layers.from_dataset import read_locations
 from meterlake.schemas import TRIP_IDENTITY
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.scratch import scratch_path
