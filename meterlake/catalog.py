@@ -1,4 +1,4 @@
-"""Finding the queries that run on a dataset folder: the public functions of each `queries` module."""
+"""Queries and streaming jobs by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,13 +6,37 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.sources.scratch import materialize
+from meterlake.sources.warehouse import Warehouse
+from meterlake.streaming import figures, ingest, refunds, spells
+from meterlake.streaming.jobs import StreamJob
+
 PACKAGES = ("plans", "layers", "quality", "reports", "streaming", "network", "models")
 
-Query = Callable[[SparkSession, str], DataFrame]
+
+def _zones(warehouse: Warehouse) -> DataFrame:
+    """A copy of the location dimension, whose own files a build may replace under a stream."""
+    if not warehouse.dim_location.exists():
+        raise FileNotFoundError(f"{warehouse.dim_location.path} has not been built yet")
+    return materialize(warehouse.dim_location.read())
+
+
+# How to set up each streaming job so that it keeps its tables in a warehouse's folder.
+STREAM_JOBS: dict[str, Callable[[Warehouse], StreamJob]] = {
+    "bronze_ingest": lambda w: ingest.BronzeIngest(w.spark, w.root),
+    "silver_trips": lambda w: ingest.SilverFeed(w.spark, w.root, _zones(w)),
+    "drop_repeats": lambda w: ingest.RepeatFilter(w.spark, w.root),
+    "quality_monitor": lambda w: figures.QualityMonitor(w.spark, w.root),
+    "hourly_zone_demand": lambda w: figures.HourlyZoneDemand(w.spark, w.root),
+    "borough_speed": lambda w: figures.BoroughSpeed(w.spark, w.root, _zones(w)),
+    "daily_revenue_upsert": lambda w: figures.DailyRevenue(w.spark, w.root),
+    "zone_busy_spells": lambda w: spells.BusySpells(w.spark, w.root),
+    "refund_alerts": lambda w: refunds.RefundAlerts(w.spark, w.root),
+}
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query by name."""
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries that run on a dataset folder: the public functions of each `queries` module."""
     modules = [import_module(f"meterlake.{package}.queries") for package in PACKAGES]
     return {
         name: function

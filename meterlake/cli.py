@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.catalog import all_queries
+from meterlake.catalog import STREAM_JOBS, all_queries
 from meterlake.layers import bronze, gold, marts, silver
 from meterlake.plans import monthly, recovery
 from meterlake.quality import gate, integrity, profiling
@@ -15,6 +15,7 @@ from meterlake.schemas import LOOKUPS
 from meterlake.session import build_session
 from meterlake.sources.landing import Landing
 from meterlake.sources.warehouse import Warehouse
+from meterlake.streaming.inbox import arrivals
 
 
 class Commands:
@@ -118,6 +119,16 @@ class Commands:
         gold.published_trips(self.warehouse)
         return self._emit(self.spark.sql(self.options.statement))
 
+    def stream(self) -> bool:
+        """Run a streaming job over the files in an inbox, keeping its tables in the warehouse."""
+        job = STREAM_JOBS[self.options.job](self.warehouse)
+        arriving = arrivals(self.spark, self.options.inbox, self.options.files_per_batch)
+        if self.options.follow:
+            job.follow(arriving)
+        else:
+            job.catch_up(arriving)
+        return self._emit(job.result())
+
     def query(self) -> bool:
         """Run a named query on a dataset folder."""
         return self._emit(all_queries()[self.options.name](self.spark, self.options.data))
@@ -146,6 +157,7 @@ _OPTIONS = {
     "export": ("warehouse", "export-dir"),
     "chart": ("warehouse", "chart"),
     "sql": ("warehouse", "statement"),
+    "stream": ("warehouse", "inbox", "job"),
     "query": ("data", "name"),
 }
 
@@ -168,6 +180,12 @@ def _add_option(command: argparse.ArgumentParser, option: str) -> None:
             command.add_argument("chart", choices=CHARTS)
         case "name":
             command.add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
+        case "inbox":
+            command.add_argument("--inbox", required=True, metavar="FOLDER")
+            command.add_argument("--files-per-batch", type=int, metavar="N")
+            command.add_argument("--follow", action="store_true", help="keep waiting for files")
+        case "job":
+            command.add_argument("job", choices=STREAM_JOBS)
         case "statement":
             command.add_argument("statement")
 

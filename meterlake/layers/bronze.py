@@ -37,7 +37,7 @@ def load_months(
     rows = landing.read_months(months)
     before = warehouse.bronze_trips.rows_by_month()
     warehouse.bronze_trips.replace_months(rows, months)
-    after = warehouse.bronze_trips.rows_by_month()
+    after = warehouse.bronze_trips.rows_by_month(months)
     return audit_loads(warehouse, job, before, [(m, after.get(m, 0), None) for m in months])
 
 

@@ -20,10 +20,17 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.location_rows(Dataset(spark, data_dir).lookup("zone_lookup"))
 
 
+def copy_lookups(dataset: Dataset, warehouse: Warehouse) -> None:
+    """Replace the warehouse's lookups with the dataset's."""
+    copies = [
+        partial(table.replace, dataset.lookup(name)) for name, table in warehouse.lookups.items()
+    ]
+    concurrently(dataset.spark, *copies)
+
+
 def build_warehouse(dataset: Dataset, warehouse_dir: str | None) -> Warehouse:
     """Load the dataset's lookups and build gold from all its trips, with no month held back."""
     warehouse = Warehouse(dataset.spark, warehouse_dir)
-    loads = [partial(t.replace, dataset.lookup(name)) for name, t in warehouse.lookups.items()]
-    concurrently(dataset.spark, *loads)
+    copy_lookups(dataset, warehouse)
     gold.rebuild(warehouse, dataset.trips())
     return warehouse

@@ -54,6 +54,10 @@ CLEANING_RULES = (
     CleaningRule("fare", "fare_amount > 0", ("fare_amount",)),
     CleaningRule("distance", "trip_distance > 0 AND trip_distance < 100", ("trip_distance",)),
 )
+CLEANING_READS = (
+    "year_month",
+    *dict.fromkeys(column for rule in CLEANING_RULES for column in rule.reads),
+)
 
 
 def is_valid() -> Column:

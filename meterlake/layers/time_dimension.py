@@ -5,9 +5,9 @@ log notes which months of trips have used which calendar months. With it a merge
 only the part of the dimension that a change can reach.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.keys import surrogate_key
@@ -18,6 +18,31 @@ from meterlake.sources.scratch import materialize_with
 from meterlake.sources.warehouse import Warehouse
 
 
+class UsageLog:
+    """Which months of trips have, or once had, times in which calendar months."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._table = warehouse.datetime_usage
+        self._pairs = set(self._table.read().collect())
+
+    def note(self, trips: DataFrame) -> None:
+        new = set(_usage(trips).collect()) - self._pairs
+        if new:
+            self._table.append(pair.asDict() for pair in new)
+            self._pairs |= new
+
+    def calendar_months(self, months: Collection[str]) -> set[str]:
+        return {calendar for month, calendar in self._pairs if month in months}
+
+    def users(self, calendar_months: Collection[str]) -> set[str]:
+        return {month for month, calendar in self._pairs if calendar in calendar_months}
+
+
+def distinct_times(trips: DataFrame) -> DataFrame:
+    """Every `full_datetime` that is the pickup or dropoff of a silver trip."""
+    return _times(trips).select("full_datetime").distinct()
+
+
 def dimension_rows(times: DataFrame) -> DataFrame:
     """The key and calendar fields of each `full_datetime`."""
     date = date_of("full_datetime")
@@ -36,7 +61,7 @@ def dimension_rows(times: DataFrame) -> DataFrame:
 
 def rebuild(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace the dimension with the times of these silver trips."""
-    times = _times(trips).select("full_datetime").distinct()
+    times = distinct_times(trips)
     concurrently(
         warehouse.spark,
         lambda: warehouse.dim_datetime.replace(dimension_rows(_by_month(times))),
@@ -52,14 +77,11 @@ def merge(
     A time stays as long as a row of `facts` from another month uses it. Returns `full_datetime`,
     `datetime_key` and `change` of the times inserted or deleted; merging again finds none.
     """
-    months = set(months)
-    known = {tuple(row) for row in warehouse.datetime_usage.read().collect()}
-    new = [row for row in _usage(trips).collect() if tuple(row) not in known]
+    months, usage = set(months), UsageLog(warehouse)
     # Noted ahead of the change: after a stop, an entry too many only costs a wider scan.
-    if new:
-        warehouse.datetime_usage.append(row.asDict() for row in new)
-    reached = {calendar for month, calendar in [*known, *new] if month in months}
-    sharing = {month for month, calendar in known if calendar in reached} - months
+    usage.note(trips)
+    reached = usage.calendar_months(months)
+    sharing = usage.users(reached) - months
 
     stored = warehouse.dim_datetime.read_months(reached)
     changes = _differences(stored, _times(trips))
@@ -102,7 +124,7 @@ def _times(trips: DataFrame) -> DataFrame:
     return trips.select("year_month", F.explode(ends).alias("full_datetime"))
 
 
-def _calendar_month():
+def _calendar_month() -> Column:
     return F.trunc(date_of("full_datetime"), "month")
 
 

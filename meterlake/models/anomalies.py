@@ -21,7 +21,7 @@ MISSING = 1_000_000
 
 
 def _traits() -> dict[str, tuple[Column, list[Column]]]:
-    """Per trait, the bin of its measure and the context in which that is judged."""
+    """Per trait, the bin of its measure and the context that it is compared within."""
     miles, fare, payment = F.col("trip_distance"), F.col("fare_amount"), F.col("payment_type")
     distance = log_bin(miles, 3)
     return {
@@ -43,7 +43,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
         cells[f"{name}_bin"] = F.coalesce(measure, F.lit(MISSING))
     placed = trips.withColumns(cells)
 
-    stacked = [{"context": F.col(f"{name}_context"), "bin": F.col(f"{name}_bin")} for name in traits]
+    stacked = [{part: F.col(f"{name}_{part}") for part in ("context", "bin")} for name in traits]
     commonest = F.max("count").over(Window.partitionBy("context"))
     surprises = Lookup(
         placed.select(as_rows(stacked))

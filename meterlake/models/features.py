@@ -9,9 +9,9 @@ from meterlake.layers.silver import elapsed_micros
 FIRST_HELD_OUT_DAY = 25
 # Mean speeds in miles per hour outside of which the distance or a time must be wrong.
 SLOWEST_PLAUSIBLE, FASTEST_PLAUSIBLE = 1, 70
-# Rate codes that are not charged by the ordinary meter tariff.
-SPECIAL_TARIFFS = (2, 3, 4, 5)
-METERED = 1
+TOO_SLOW, PLAUSIBLE, TOO_FAST = PACES = range(3)
+# Rate codes with prices of their own: metered, flat airport fare, far airport, out of town, agreed.
+TARIFFS = range(1, 6)
 
 
 def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -26,19 +26,15 @@ def minutes() -> Column:
 
 
 def pace() -> Column:
-    """'plausible', or 'too_slow' or 'too_fast' for distance and duration to both be right."""
+    """PLAUSIBLE, or TOO_SLOW or TOO_FAST for distance and duration to both be right."""
     mph = 60 * F.col("trip_distance") / minutes()
-    return (
-        F.when(mph < SLOWEST_PLAUSIBLE, "too_slow")
-        .when(mph > FASTEST_PLAUSIBLE, "too_fast")
-        .otherwise("plausible")
-    )
+    return (mph >= SLOWEST_PLAUSIBLE).cast("int") + (mph > FASTEST_PLAUSIBLE).cast("int")
 
 
 def tariff() -> Column:
-    """The rate code, with missing and unknown ones taken as metered."""
+    """The rate code, with missing and other ones taken as metered."""
     code = F.col("ratecode_id")
-    return F.when(code.isin(*SPECIAL_TARIFFS), code).otherwise(METERED).cast("long")
+    return F.when(code.isin(*TARIFFS), code).otherwise(TARIFFS.start).cast("int")
 
 
 def hour_of_day_type() -> Column:

@@ -4,64 +4,81 @@ Trips that agree in all categories are pooled into one weighted cell by an ordin
 every trip counts but is read once, and the optimiser's many passes run over the cells.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.sources.scratch import materialize_with
 
-# Features are hashed, so null and unseen categories need no care and the model's size is fixed.
 FEATURE_SLOTS = 2**14
+# The weight, in trips, of the assumption that a category has no effect.
+PRIOR_TRIPS = 10.0
 
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs. Within a cell, `numbers` are averaged; `finer_cells` keeps them close."""
+    """A model's inputs by name: an effect for each category's value and a slope for each number.
 
-    categories: Sequence[Column]
-    numbers: Sequence[Column] = ()
-    finer_cells: Sequence[Column] = ()
+    They are hashed, so null and unseen values need no care and the model's size is fixed.
+    """
 
-    def cells(self, trips: DataFrame, label: Column) -> "Cells":
-        """Pool the trips, with the mean `label` of each cell."""
-        means = [F.avg(value).alias(name) for name, value in self._numbers().items()]
+    categories: Mapping[str, Column]
+    numbers: Mapping[str, Column]
+
+    def pooled(self, trips: DataFrame, label: Column, apart: Sequence[Column] = ()) -> "Cells":
+        """Cells with the mean label and numbers of their trips. `apart` splits them further."""
         rows, seen = materialize_with(
             trips.groupBy(
-                *[value.alias(name) for name, value in self._categories().items()],
-                *[value.alias(f"cell_{index}") for index, value in enumerate(self.finer_cells)],
-            ).agg(F.avg(label).alias("label"), F.count("*").alias("weight"), *means),
-            trips=F.sum("weight"),
+                *[value.alias(name) for name, value in self.categories.items()],
+                *[value.alias(f"apart_{index}") for index, value in enumerate(apart)],
+            ).agg(
+                *[F.avg(value).alias(name) for name, value in self.numbers.items()],
+                F.avg(label).alias("label"),
+                F.count("*").alias("weight"),
+            ),
+            trips=F.zeroifnull(F.sum("weight")),
             lowest=F.min("label"),
             highest=F.max("label"),
         )
-        return Cells(self, self._hashed(rows), seen["trips"] or 0, seen["lowest"], seen["highest"])
-
-    def vectors(self, trips: DataFrame) -> DataFrame:
-        """Add the vector column `features`."""
-        return self._hashed(trips.withColumns(self._categories() | self._numbers()))
-
-    def _categories(self) -> dict[str, Column]:
-        return {f"category_{index}": value for index, value in enumerate(self.categories)}
+        return Cells(self, self._with_vector(rows), **seen)
 
-    def _numbers(self) -> dict[str, Column]:
-        return {f"number_{index}": value for index, value in enumerate(self.numbers)}
+    def added_to(self, trips: DataFrame) -> DataFrame:
+        """The trips with the vector column `features`."""
+        return self._with_vector(trips.withColumns({**self.categories, **self.numbers}))
 
-    def _hashed(self, rows: DataFrame) -> DataFrame:
+    def _with_vector(self, rows: DataFrame) -> DataFrame:
         hasher = FeatureHasher(
-            inputCols=[*self._categories(), *self._numbers()],
-            categoricalCols=list(self._categories()),
+            inputCols=[*self.categories, *self.numbers],
+            categoricalCols=list(self.categories),
             numFeatures=FEATURE_SLOTS,
             outputCol="features",
         )
         return hasher.transform(rows)
 
 
+@dataclass(frozen=True)
+class FeaturesPerGroup(Features):
+    """A level and slopes for each value of a single category, which runs from 0 to `groups` - 1."""
+
+    groups: int
+
+    def _with_vector(self, rows: DataFrame) -> DataFrame:
+        (group,) = map(F.col, self.categories)
+        own = [F.lit(1.0), *map(F.col, self.numbers)]
+
+        def zeros(other_groups: Column) -> Column:
+            return F.array_repeat(F.lit(0.0), (len(own) * other_groups).cast("int"))
+
+        slots = F.concat(zeros(group), F.array(*own), zeros(self.groups - 1 - group))
+        return rows.withColumn("features", array_to_vector(slots))
+
+
 @dataclass(frozen=True)
 class Cells:
     """Training cells with `features`, `label` and `weight`, and the range of their labels."""
@@ -72,9 +89,16 @@ class Cells:
     lowest: float | None
     highest: float | None
 
+    def ridge(self) -> dict:
+        """Estimator settings under which categories with few trips are drawn towards no effect."""
+        strength = PRIOR_TRIPS / max(self.trips, 1)
+        return {"regParam": strength, "standardization": False, "maxIter": 30, "tol": 1e-4}
+
     def fit(self, estimator: Estimator) -> "Fitted":
-        """Fit an estimator that reads `weight`. With one label or none, nothing needs learning."""
-        return Fitted(self, estimator.fit(self.rows) if self.lowest != self.highest else None)
+        """Fit an estimator. With one label or none, nothing needs learning."""
+        if self.lowest == self.highest:
+            return Fitted(self, None)
+        return Fitted(self, estimator.setWeightCol("weight").fit(self.rows))
 
 
 @dataclass(frozen=True)
@@ -90,24 +114,14 @@ class Fitted:
         if self.model is None:
             constant = trips.withColumn(name, F.lit(cells.lowest).cast("double"))
             return constant.where(F.lit(cells.trips > 0))
-        scored = self.model.transform(cells.features.vectors(trips))
+        scored = self.model.transform(cells.features.added_to(trips))
         is_classifier = self.model.hasParam("probabilityCol")
         raw = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
         bounded = F.least(F.greatest(raw, F.lit(cells.lowest)), F.lit(cells.highest))
         return scored.select(*trips.columns, bounded.alias(name))
 
 
-def fit_chance(
-    trips: DataFrame, outcome: Column, features: Features, prior_trips: float = 10.0
-) -> Fitted:
-    """A logistic model of an outcome. Categories with few trips are drawn towards no effect."""
-    by_outcome = Features(features.categories, features.numbers, [*features.finer_cells, outcome])
-    cells = by_outcome.cells(trips, outcome.cast("double"))
-    estimator = LogisticRegression(
-        weightCol="weight",
-        regParam=prior_trips / max(cells.trips, 1),
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    )
-    return cells.fit(estimator)
+def fit_chance(trips: DataFrame, outcome: Column, features: Features) -> Fitted:
+    """A logistic model of whether an outcome is true."""
+    cells = features.pooled(trips, outcome.cast("double"), apart=[outcome])
+    return cells.fit(LogisticRegression(**cells.ridge()))

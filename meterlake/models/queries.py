@@ -26,6 +26,11 @@ def infer_unrecorded_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_models.infer_payments(read_trips(spark, data_dir))
 
 
+def inferred_card_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly share of card against cash, with unrecorded payments counted by their chances."""
+    return trip_models.card_share_by_month(read_trips(spark, data_dir))
+
+
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups in the last four weeks, as forecast before them and as they came."""
     return forecast.backtest_demand(read_trips(spark, data_dir))

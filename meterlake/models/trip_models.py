@@ -1,15 +1,15 @@
 """Predicting a single trip's fare, duration, tip and way of payment."""
 
-from itertools import product
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.bins import log_bin
 from meterlake.models import features as known
-from meterlake.models.linear import Features, Fitted, fit_chance
-from meterlake.schemas import CARD, CASH, CHARGES, ROUTE, TRIP_IDENTITY, UNRECORDED
+from meterlake.models.linear import Features, FeaturesPerGroup, Fitted, fit_chance
+from meterlake.schemas import CARD, CASH, CHARGES, TRIP_IDENTITY, UNRECORDED
+
+SURCHARGES = [name for name in CHARGES if name not in ("fare_amount", "tip_amount")]
 
 
 def fit_fares(trips: DataFrame) -> Fitted:
@@ -19,43 +19,32 @@ def fit_fares(trips: DataFrame) -> Fitted:
     tends to be wrong. The Huber loss keeps wrong fares from bending the tariffs.
     """
     miles, minutes, fare = F.col("trip_distance"), known.minutes(), F.col("fare_amount")
-    kind = F.concat_ws(" ", known.tariff(), known.pace())
-    kinds = product((known.METERED, *known.SPECIAL_TARIFFS), ("plausible", "too_slow", "too_fast"))
-    features = Features(
-        categories=[kind],
-        numbers=[
-            F.when(kind == f"{tariff} {pace}", measure)
-            for tariff, pace in kinds
-            for measure in (miles, minutes)
-        ],
-        finer_cells=[log_bin(miles, 4), log_bin(minutes, 4), log_bin(fare, 8)],
+    features = FeaturesPerGroup(
+        {"kind": (known.tariff() - known.TARIFFS.start) * len(known.PACES) + known.pace()},
+        {"miles": miles, "minutes": minutes},
+        groups=len(known.TARIFFS) * len(known.PACES),
     )
-    robust = LinearRegression(weightCol="weight", loss="huber", maxIter=60, tol=1e-5)
-    return features.cells(trips, fare).fit(robust)
+    cells = features.pooled(trips, fare, [log_bin(miles, 4), log_bin(minutes, 4), log_bin(fare, 8)])
+    return cells.fit(LinearRegression(loss="huber", maxIter=60, tol=1e-5))
 
 
-def fit_log_minutes(trips: DataFrame, prior_trips: float = 10.0) -> Fitted:
+def fit_log_minutes(trips: DataFrame) -> Fitted:
     """Learn the logarithm of the duration, so that distance, hour and zones act as factors.
 
-    Trips at an implausible pace teach nothing about traffic, and count only if there are no others.
+    Trips at an implausible pace teach nothing about traffic and count only if there are no others.
     """
-    miles = F.col("trip_distance")
-    features = Features(
-        categories=[log_bin(miles, 2), known.hour_of_day_type(), *map(F.col, ROUTE)],
-        numbers=[F.log(miles)],
-    )
-    label = F.log(known.minutes())
-    cells = features.cells(trips.where(known.pace() == "plausible"), label)
+    miles, label = F.col("trip_distance"), F.log(known.minutes())
+    categories = {
+        "length": log_bin(miles, 2),
+        "hour": known.hour_of_day_type(),
+        "origin": F.col("pickup_location_id"),
+        "destination": F.col("dropoff_location_id"),
+    }
+    features = Features(categories, {"log_miles": F.log(miles)})
+    cells = features.pooled(trips.where(known.pace() == known.PLAUSIBLE), label)
     if not cells.trips:
-        cells = features.cells(trips, label)
-    estimator = LinearRegression(
-        weightCol="weight",
-        regParam=prior_trips / max(cells.trips, 1),
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    )
-    return cells.fit(estimator)
+        cells = features.pooled(trips, label)
+    return cells.fit(LinearRegression(**cells.ridge()))
 
 
 def is_generous() -> Column:
@@ -66,22 +55,19 @@ def is_generous() -> Column:
 def fit_generous_tips(card_trips: DataFrame) -> Fitted:
     """Learn the chance of a generous tip, without looking at the tip or the total.
 
-    People tip on the whole bill, so much depends on how large the other charges are beside the fare.
+    People tip on the whole bill, so much depends on how large the surcharges are beside the fare.
     """
-    fare = F.col("fare_amount")
-    extras = sum(F.zeroifnull(name) for name in CHARGES if name not in ("fare_amount", "tip_amount"))
-    markup = F.least(F.greatest(extras / fare, F.lit(0.0)), F.lit(1.0))
-    features = Features(
-        categories=[
-            F.floor(10 * markup),
-            F.col("year_month"),
-            F.col("vendor_id"),
-            F.col("pickup_location_id"),
-            F.floor(F.col("pickup_hour") / 3),
-            known.tariff(),
-        ],
-        numbers=[4 * markup],
-    )
+    surcharges = sum(F.zeroifnull(name) for name in SURCHARGES)
+    markup = F.least(F.greatest(surcharges / F.col("fare_amount"), F.lit(0.0)), F.lit(1.0))
+    categories = {
+        "markup_tenths": F.floor(10 * markup),
+        "month": F.col("year_month"),
+        "vendor": F.col("vendor_id"),
+        "origin": F.col("pickup_location_id"),
+        "time_of_day": F.floor(F.col("pickup_hour") / 3),
+        "tariff": known.tariff(),
+    }
+    features = Features(categories, {"markup_quarters": 4 * markup})
     return fit_chance(card_trips, is_generous(), features)
 
 
@@ -92,15 +78,14 @@ def fit_card_payments(trips: DataFrame) -> Fitted:
     So only what they do have is used: zones, time, distance and vendor.
     """
     code = F.col("payment_type")
-    features = Features(
-        categories=[
-            *map(F.col, ROUTE),
-            F.col("vendor_id"),
-            F.floor(known.hour_of_day_type() / 6),
-            log_bin(F.col("trip_distance"), 1),
-        ]
-    )
-    return fit_chance(trips.where(code.isin(CARD, CASH)), code == CARD, features)
+    categories = {
+        "origin": F.col("pickup_location_id"),
+        "destination": F.col("dropoff_location_id"),
+        "vendor": F.col("vendor_id"),
+        "time_of_day": F.floor(known.hour_of_day_type() / 6),
+        "length": log_bin(F.col("trip_distance"), 1),
+    }
+    return fit_chance(trips.where(code.isin(CARD, CASH)), code == CARD, Features(categories, {}))
 
 
 def held_out_fares(trips: DataFrame) -> DataFrame:
@@ -162,3 +147,26 @@ def infer_payments(trips: DataFrame) -> DataFrame:
         likelier.alias("inferred_payment_type"),
         F.when(has_tip, "tip").when(chance.isNotNull(), "model").otherwise("none").alias("basis"),
     )
+
+
+def card_share_by_month(trips: DataFrame) -> DataFrame:
+    """Per month, the share of card against cash as recorded, and with unrecorded payments added."""
+    code = F.col("payment_type")
+    recorded = trips.groupBy("year_month").agg(
+        F.count_if(code == CARD).alias("card_trips"),
+        F.count_if(code == CASH).alias("cash_trips"),
+        F.count_if(code == UNRECORDED).alias("unrecorded_trips"),
+    )
+    chance = F.col("card_probability")
+    inferred = (
+        infer_payments(trips)
+        .groupBy("year_month")
+        .agg(F.sum(chance).alias("likely_cards"), F.count(chance).alias("inferred"))
+    )
+    cards, paid = F.col("card_trips"), F.col("card_trips") + F.col("cash_trips")
+    overall = F.try_divide(cards + F.zeroifnull("likely_cards"), paid + F.zeroifnull("inferred"))
+    return recorded.join(inferred, "year_month", "left").select(
+        *recorded.columns,
+        F.try_divide(cards, paid).alias("recorded_card_share"),
+        overall.alias("estimated_card_share"),
+    )

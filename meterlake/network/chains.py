@@ -1,6 +1,6 @@
 """Trips that one cab could have driven back to back, standing in for vehicle ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import MINUTE, to_micros
@@ -16,80 +16,100 @@ def chain_lengths(trips: DataFrame, max_wait: int = 15 * MINUTE) -> DataFrame:
     A dropoff links to a pickup of the same vendor in the same zone if it comes at most `max_wait`
     later with nothing else of that vendor there in between. A trip without links is a chain too.
     """
-    rides = materialize(
-        trips.dropna(subset=TRIP_IDENTITY)
-        .select(
-            to_micros("pickup_datetime").alias("start"),
-            to_micros("dropoff_datetime").alias("end"),
-            *ROUTE,
-            "vendor_id",
-        )
-        .distinct()
-    ).select(F.struct("*").alias("ride"))
+    rides = _numbered_rides(trips)
     links = materialize(_links(rides, max_wait))
 
     linked = links.select(F.explode(F.array("ride", "reached")).alias("ride"))
-    alone = rides.join(linked, "ride", "left_anti").select("ride", "ride", F.lit(0))
+    alone = rides.drop(*ROUTE).join(linked, "ride", "left_anti").withColumn("steps", F.lit(0))
     successors = links.select(F.col("reached").alias("ride"))
-    chains = _followed_to_the_end(links).join(successors, "ride", "left_anti").union(alone)
+    longer = _followed_to_the_end(links).join(successors, "ride", "left_anti").drop("reached")
+
+    span = (F.col("end") - F.col("start")) / MINUTE
+    return (
+        longer.unionByName(alone)
+        .groupBy("vendor_id", (F.col("steps") + 1).alias("chain_length"))
+        .agg(F.count("*").alias("chains"), F.avg(span).alias("avg_span_minutes"))
+    )
 
-    span = (F.col("reached.end") - F.col("ride.start")) / MINUTE
-    length = (F.col("steps") + 1).alias("chain_length")
-    return chains.groupBy(F.col("ride.vendor_id").alias("vendor_id"), length).agg(
-        F.count("*").alias("chains"), F.avg(span).alias("avg_span_minutes")
+
+def _numbered_rides(trips: DataFrame) -> DataFrame:
+    """Distinct trips with a number `ride` that rises with their times and zones, to break ties."""
+    start, end = to_micros("pickup_datetime"), to_micros("dropoff_datetime")
+    return materialize(
+        trips.dropna(subset=TRIP_IDENTITY)
+        .select("vendor_id", start.alias("start"), end.alias("end"), *ROUTE)
+        .distinct()
+        .orderBy("start", "end", *ROUTE)
+        .withColumn("ride", F.monotonically_increasing_id())
     )
 
 
 def _links(rides: DataFrame, max_wait: int) -> DataFrame:
-    """Each `ride` that has a successor, with that successor as `reached`.
+    """Each `ride` that has a successor with its `start`, and that one as `reached` with its `end`.
 
-    At one instant dropoffs come before pickups and rides keep their natural order, so only the last
-    to arrive and the first to leave can link. The rest are aggregated away before any sort.
+    At one instant dropoffs come before pickups, so only the last ride to arrive and the first to
+    leave can link. The others are aggregated away before anything is sorted.
     """
-    ride = F.col("ride")
     ends = [
-        {"zone": ride.dropoff_location_id, "time": ride.end, "arrives": True},
-        {"zone": ride.pickup_location_id, "time": ride.start, "arrives": False},
+        {"zone": F.col("dropoff_location_id"), "time": F.col("end"), "arrives": True},
+        {"zone": F.col("pickup_location_id"), "time": F.col("start"), "arrives": False},
     ]
+    arrives = F.col("arrives")
     instants = (
-        rides.select("ride", ride.vendor_id.alias("vendor_id"), as_rows(ends))
+        rides.select("*", as_rows(ends))
         .groupBy("vendor_id", "zone", "time")
         .agg(
-            F.max(F.when(F.col("arrives"), ride)).alias("arriving"),
-            F.min(F.when(~F.col("arrives"), ride)).alias("leaving"),
+            F.max(F.when(arrives, F.col("ride"))).alias("ride"),
+            F.max(F.when(arrives, F.col("start"))).alias("start"),
+            F.min(F.when(~arrives, F.col("ride"))).alias("reached"),
+            F.min(F.when(~arrives, F.col("end"))).alias("end"),
         )
     )
     in_order = Window.partitionBy("vendor_id", "zone", "slice").orderBy("time")
-    still_waiting = F.lag(F.when(F.isnull("leaving"), F.col("arriving"))).over(in_order)
+
+    def of_latest_arrival(name: str) -> Column:
+        still_waiting = F.lag(F.when(F.isnull("reached"), F.col(name))).over(in_order)
+        return F.when(F.isnull("ride"), still_waiting).otherwise(F.col(name))
+
     return (
-        with_margins(instants, "time", width=8 * max(max_wait, MINUTE), before=max_wait, after=0)
-        .withColumn("ride", F.coalesce("arriving", still_waiting))
-        .where(F.col("is_own") & (F.col("leaving.start") - ride.end <= max_wait))
-        .select("ride", F.col("leaving").alias("reached"))
+        with_margins(instants, "time", before=max_wait, after=0)
+        .withColumns(
+            {
+                "ride": of_latest_arrival("ride"),
+                "start": of_latest_arrival("start"),
+                "wait": F.col("time") - of_latest_arrival("time"),
+            }
+        )
+        .where(F.col("is_own") & (F.col("wait") <= max_wait))
+        .dropna(subset=["ride", "reached"])
+        .select("vendor_id", "ride", "start", "reached", "end")
     )
 
 
 def _followed_to_the_end(links: DataFrame) -> DataFrame:
-    """For each linked `ride`, the last ride of its chain (`reached`) and the `steps` to get there.
+    """The links stretched until `reached` is the last ride of the chain, `steps` further on.
 
     By pointer jumping: each pass doubles how far a ride sees, so n links take log2(n) passes.
     """
-    columns = ["ride", "reached", "steps"]
     moving = links.withColumn("steps", F.lit(1).cast("long"))
     arrived = moving.limit(0)
     while True:
-        ahead = moving.union(arrived).toDF("reached", "beyond", "more_steps")
+        ahead = moving.union(arrived).select("ride", "reached", "end", "steps")
+        ahead = ahead.toDF("reached", "beyond", "later_end", "more_steps")
         jumped, seen = materialize_with(
             moving.join(ahead, "reached", "left").select(
+                "vendor_id",
                 "ride",
+                "start",
                 F.coalesce("beyond", "reached").alias("reached"),
-                (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps"),
+                F.coalesce("later_end", "end").alias("end"),
+                (F.col("steps") + F.zeroifnull("more_steps")).alias("steps"),
                 # A ride ahead that sees less far than this one has seen the end.
                 F.col("more_steps").eqNullSafe(F.col("steps")).alias("is_moving"),
             ),
             moving=F.count_if("is_moving"),
         )
-        arrived = arrived.union(jumped.where(~F.col("is_moving")).select(*columns))
+        arrived = arrived.union(jumped.where(~F.col("is_moving")).drop("is_moving"))
         if not seen["moving"]:
             return arrived
-        moving = jumped.where("is_moving").select(*columns)
+        moving = jumped.where("is_moving").drop("is_moving")

@@ -129,7 +129,7 @@ def _move_zones(graph: _Graph, grouping: _Grouping, min_gain: float) -> _Groupin
         community = F.when(moves, F.col("target")).otherwise(F.col("community"))
         trial = graph.assess(grouping.zones.withColumn("community", community))
         if trial.modularity > grouping.modularity:
-            grouping = trial
+            grouping, share = trial, min(1.5 * share, SHARE_MOVING_AT_ONCE)
         else:
             share /= 2
     return grouping

@@ -26,24 +26,25 @@ def zone_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     )
     even_share = 1 / max(zone_count, 1)
     moves = materialize(_moves(edges, zones, even_share))
-    restart = zones.select("zone", F.lit((1 - damping) * even_share).alias("score"))
+    restart = zones.select("zone", F.lit((1 - damping) * even_share), F.lit(0.0))
 
-    def received(scores: DataFrame) -> DataFrame:
-        passed_on = join_null_safe(moves, scores, ["zone"])
-        return restart.union(passed_on.select("to", damping * F.col("share") * F.col("score")))
+    def stepped(scores: DataFrame) -> DataFrame:
+        score = F.col("score")
+        received = join_null_safe(moves, scores, ["zone"]).select(
+            F.col("to").alias("zone"),
+            (damping * F.col("share") * score).alias("score"),
+            F.when(F.isnull("share"), score).alias("before"),
+        )
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("score", "before")]
+        return received.union(restart).groupBy("zone").agg(*sums)
 
     scores = zones.select("zone", F.lit(even_share).alias("score"))
     while True:
-        for _ in range(STEPS_PER_CHECK - 1):
-            scores = received(scores).groupBy("zone").agg(F.sum("score").alias("score"))
-        before = materialize(scores)
+        for _ in range(STEPS_PER_CHECK):
+            scores = stepped(scores)
         scores, seen = materialize_with(
-            received(before)
-            .withColumn("before", F.lit(0.0))
-            .union(before.select("zone", F.lit(0.0), "score"))
-            .groupBy("zone")
-            .agg(F.sum("score").alias("score"), F.sum("before").alias("before")),
-            moved=F.coalesce(F.sum(F.abs(F.col("score") - F.col("before"))), F.lit(0.0)),
+            scores,
+            moved=F.zeroifnull(F.sum(F.abs(F.col("score") - F.col("before")))),
             on_zones=F.sum(F.when(F.col("zone").isNotNull(), F.col("score"))),
         )
         if seen["moved"] < tolerance:
@@ -56,8 +57,11 @@ def _moves(edges: DataFrame, zones: DataFrame, even_share: float) -> DataFrame:
 
     A dead end passes everything to a relay, the null zone, which spreads it over all zones. That
     takes one row per zone where direct edges would take one per pair, and only scales the result.
+    A row without a share leads from each zone to itself, to bring its old score along.
     """
     relay = F.lit(None).cast("long")
     share = F.coalesce(F.try_divide("trips", "out"), F.lit(1.0)).alias("share")
     outward = zones.join(edges, "zone", "left").select("zone", "to", share)
-    return outward.union(zones.select(relay, "zone", F.lit(even_share)))
+    nodes = zones.select(F.explode(F.array("zone", relay)).alias("zone")).distinct()
+    relayed = zones.select(relay, "zone", F.lit(even_share))
+    return outward.union(relayed).union(nodes.select("zone", "zone", F.lit(None)))

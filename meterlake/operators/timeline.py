@@ -9,15 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.wallclock import DAY, HOUR, date_of, from_micros, slot_of
+from meterlake.functions.wallclock import DAY, HOUR, MINUTE, date_of, from_micros, slot_of
 
 
-def with_margins(rows: DataFrame, time: str, width: int, before: int, after: int) -> DataFrame:
+def with_margins(rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
     """Put rows into `slice`s that also see the rows just `before` and `after` their own.
 
-    A row near an edge is copied to the neighbouring slice; `is_own` is false on the copy.
+    A row near an edge is copied to the neighbouring slice; `is_own` is false on the copy. Slices
+    are wide enough that about one row in eight is copied.
     """
-    instant = F.col(time)
+    instant, width = F.col(time), max(8 * (before + after), MINUTE)
     seen_by = F.sequence(slot_of(instant - after, width), slot_of(instant + before, width))
     sliced = rows.withColumn("slice", F.explode(seen_by))
     return sliced.withColumn("is_own", F.col("slice") == slot_of(instant, width))
@@ -52,7 +53,7 @@ def sum_nearby(
         return F.coalesce(F.sum(weight).over(frame), F.lit(0))
 
     return (
-        with_margins(instants, time, width=max(HOUR, 12 * reach), before=reach, after=reach)
+        with_margins(instants, time, before=reach, after=reach)
         .withColumn("nearby", weight_until(reach) - weight_until(-reach - 1))
         .where("is_own")
         .drop("slice", "is_own")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.layers import gold, marts, silver, time_dimension
 from meterlake.layers.from_dataset import read_trips
 from meterlake.plans import monthly, recovery, redelivery, task_log
-from meterlake.plans.task_log import TEST, TaskLog
+from meterlake.session import concurrently
 from meterlake.sources.dataset import Dataset, months_in
 from meterlake.sources.landing import ArchiveLanding
 from meterlake.sources.warehouse import Warehouse
@@ -46,13 +46,13 @@ def backfill_months(
     """What a backfill does for each month, in a warehouse that has only the completed ones."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     landing = ArchiveLanding(dataset)
-    landed = landing.land_trips()
-    warehouse.task_attempts.replace(dataset.task_attempts())
-    attempts = TaskLog(warehouse.task_attempts)
-    if not warehouse.bronze_trips.months():
-        is_complete = F.col("year_month").isin(recovery.months_where(attempts, TEST, "success"))
-        warehouse.bronze_trips.replace(dataset.trips().where(is_complete))
-    return recovery.backfill(landing, warehouse, [*landed, *attempts.earlier_runs])
+    complete = task_log.months_where(dataset.task_attempts(), task_log.TEST, "success")
+    if not warehouse.task_attempts.exists():
+        finished = dataset.trips().where(F.col("year_month").isin(complete))
+        warehouse.bronze_trips.replace_months(finished, complete)
+        warehouse.task_attempts.replace(dataset.task_attempts())
+    landed = landing.land_trips(skip=complete)
+    return recovery.backfill(landing, warehouse, [*landed, *months_in(dataset.task_attempts())])
 
 
 def resume_stopped_runs(
@@ -61,9 +61,10 @@ def resume_stopped_runs(
     """How each logged run was found, and its bronze rows once the stopped ones are resumed."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     landing = ArchiveLanding(dataset)
-    landing.land_all()
-    if not warehouse.task_attempts.exists():
-        recovery.restore(landing, warehouse, dataset.task_attempts())
+    if warehouse.task_attempts.exists():
+        landing.land_all()
+    else:
+        concurrently(spark, landing.land_all, lambda: recovery.restore(warehouse, dataset))
     return recovery.resume(landing, warehouse).drop("halted_at")
 
 
@@ -73,9 +74,9 @@ def reload_bronze_months(
     """The load audit of putting every later file over bronze as first published."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.bronze_trips.replace(dataset.trips())
-    started_at = task_log.now()
+    started_at = F.lit(task_log.now().isoformat()).cast("timestamp_ntz")
     redelivery.reload_months(warehouse, _later_files(dataset))
-    audit = warehouse.load_audit.read().where(F.col("loaded_at") >= started_at.isoformat())
+    audit = warehouse.load_audit.read().where(F.col("loaded_at") >= started_at)
     return audit.drop("job", "loaded_at")
 
 

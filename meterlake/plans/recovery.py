@@ -1,7 +1,6 @@
 """Getting back on schedule: loading months that were missed and resuming runs that stopped."""
 
 from collections.abc import Iterable
-from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.months import month_span
 from meterlake.layers import bronze, gold
+from meterlake.layers.from_dataset import copy_lookups
 from meterlake.plans.monthly import run_tasks, with_row_counts
-from meterlake.plans.task_log import BUILD, LOAD, TEST, RunState, TaskLog
+from meterlake.plans.task_log import BUILD, LOAD, TEST, RunState, TaskLog, months_where
 from meterlake.schemas import LONG, TEXT, schema_of
 from meterlake.session import concurrently
-from meterlake.sources.dataset import months_in
+from meterlake.sources.dataset import Dataset, months_in
 from meterlake.sources.landing import Landing
 from meterlake.sources.tables import from_records
 from meterlake.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def backfill(
     that stops loses at most one write. Reports each month as 'skipped', 'missing' or 'loaded'.
     """
     due = month_span(months)
-    done = set(months_where(TaskLog(warehouse.task_attempts), TEST, "success"))
+    done = set(months_where(warehouse.task_attempts.read(), TEST, "success"))
     done.update(months_in(warehouse.load_audit.read().where(F.col("job") == "backfill")))
     outstanding = [month for month in due if month not in done and landing.has_month(month)]
     loaded = {
@@ -77,28 +77,24 @@ def resume(landing: Landing, warehouse: Warehouse) -> DataFrame:
     return with_row_counts(report, bronze_rows=warehouse.bronze_trips)
 
 
-def restore(landing: Landing, warehouse: Warehouse, attempts: DataFrame) -> None:
-    """Fill a new warehouse with what a task log says its tasks have produced, and adopt that log.
+def restore(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Fill a new warehouse with what a dataset's task log says was produced, and adopt that log.
 
     A load that is logged as running may or may not have finished; it is taken to have written.
     """
-    warehouse.task_attempts.replace(attempts)
-    adopted = TaskLog(warehouse.task_attempts)
-    loaded = landing.read_months(
-        filter(landing.has_month, months_where(adopted, LOAD, "success", "running"))
-    )
-    built = loaded.where(F.col("year_month").isin(months_where(adopted, BUILD, "success")))
-    bronze.load_lookups(landing, warehouse)
+    attempts = dataset.task_attempts()
+
+    def trips_where(task: str, *states: str) -> DataFrame:
+        months = months_where(attempts, task, *states)
+        return dataset.trips().where(F.col("year_month").isin(months))
+
+    copy_lookups(dataset, warehouse)
     concurrently(
         warehouse.spark,
-        partial(warehouse.bronze_trips.replace, loaded),
-        partial(gold.rebuild, warehouse, built),
+        lambda: warehouse.bronze_trips.replace(trips_where(LOAD, "success", "running")),
+        lambda: gold.rebuild(warehouse, trips_where(BUILD, "success")),
     )
-
-
-def months_where(attempts: TaskLog, task: str, *states: str) -> list[str]:
-    """The months whose latest attempt at a task is in one of the given states."""
-    return [month for month, run in attempts.earlier_runs.items() if run.states.get(task) in states]
+    warehouse.task_attempts.replace(attempts)
 
 
 def _action(run: RunState) -> str:

@@ -68,8 +68,9 @@ def reload_months(warehouse: Warehouse, later: Redeliveries) -> list[bronze.Load
     before = table.rows_by_month()
     for turn in zip_longest(*queues.values()):
         files = [file for file in turn if file is not None]
-        table.replace_months(later.rows_of(files), [file.year_month for file in files])
-        counts = table.rows_by_month()
+        months = [file.year_month for file in files]
+        table.replace_months(later.rows_of(files), months)
+        counts = table.rows_by_month(months)
         stored_rows |= {file: counts.get(file.year_month, 0) for file in files}
     loaded = [(file.year_month, stored_rows[file], file.delivery_id) for file in later.files]
     return bronze.audit_loads(warehouse, "redelivery", before, loaded)

@@ -53,6 +53,12 @@ class RunState:
         return [task for task in reachable if self.states.get(task) != "success"]
 
 
+def months_where(attempts: DataFrame, task: str, *states: str) -> list[str]:
+    """The months whose latest attempt at a task is in one of the given states."""
+    latest = latest_attempts(attempts.where(F.col("task_name") == task))
+    return sorted(row.year_month for row in latest.collect() if row.task_state in states)
+
+
 class TaskLog:
     """Reads the stored log once, then numbers and appends the attempts of one run."""
 

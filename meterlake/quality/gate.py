@@ -77,6 +77,15 @@ def validate_months(
     return GateReport(warehouse.gate_results.read_months(months), failed_checks)
 
 
+def results_by_vendor(bronze: DataFrame, rules: Sequence[Rule] = GATE_RULES) -> DataFrame:
+    """The gate's checks on each vendor's part of a month: is one feed spoilt, or the whole file?"""
+    keys = ["year_month", "vendorid"]
+    checks = evaluate(bronze, keys, rules).select(*keys, F.inline("checks"))
+    return checks.toDF(
+        "year_month", "vendor_id", "check_name", "column_name", "observed_value", "success"
+    )
+
+
 def update_history(warehouse: Warehouse) -> DataFrame:
     """Rewrite the table of gate statistics per month from the stored results, and return it.
 

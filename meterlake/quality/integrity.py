@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.months import first_day, month_of
 from meterlake.layers.silver import SILVER_VIEW
+from meterlake.layers.time_dimension import UsageLog
 from meterlake.operators.reshape import as_rows
 from meterlake.schemas import PAYMENT_CODES, ROUTE, TEST_RESULTS
 from meterlake.session import concurrently
@@ -29,6 +30,7 @@ class Key:
     """A table's key, which must be unique and filled, and the fact columns that point to it.
 
     `from_trips` marks a table whose rows come from trips, so that a fault in it has a month.
+    `per_trip` marks a key with about as many values as there are trips.
     """
 
     table: str
@@ -36,6 +38,7 @@ class Key:
     foreign_keys: tuple[str, ...] = ()
     accepted: tuple[int, ...] = ()
     from_trips: bool = False
+    per_trip: bool = False
     on_repeat: str = "error"
 
 
@@ -45,12 +48,13 @@ KEYS = (
         "datetime_key",
         ("pickup_datetime_key", "dropoff_datetime_key"),
         from_trips=True,
+        per_trip=True,
     ),
     Key("dim_location", "location_id", ROUTE),
     Key("dim_vendor", "vendor_id", ("vendor_id",), from_trips=True),
     Key("dim_payment", "payment_type", ("payment_type",), accepted=PAYMENT_CODES),
     # Different trips can agree in everything that this key covers, so a repeat only warns.
-    Key(FACTS, "trip_key", from_trips=True, on_repeat="warn"),
+    Key(FACTS, "trip_key", from_trips=True, per_trip=True, on_repeat="warn"),
 )
 
 
@@ -80,16 +84,23 @@ def check_warehouse(
     """Run every test on the silver `trips` and the stored gold tables, and store the results.
 
     `first_month` is the earliest month whose trips cause a failure; null if a lookup causes it.
-    If `new_months` were just published together, the faults of all others count for the first.
+
+    If `new_months` were just published together, the faults of all other months count for the first
+    of them. The per-trip keys are then tested only where that publication can have changed them, so
+    that a monthly run does not shuffle all of history.
     """
     month = F.col("year_month")
     if new_months:
         month = F.when(month.isin(list(new_months)), month).otherwise(min(new_months))
     since = first_day(month)
 
-    tables = {name: table.read() for name, table in warehouse.star_schema().items()}
-    batches = [_silver_tests(trips, since), *[_key_tests(key, tables, since) for key in KEYS]]
-    outcomes = concurrently(warehouse.spark, *[partial(DataFrame.collect, b) for b in batches])
+    whole = {name: table.read() for name, table in warehouse.star_schema().items()}
+    changed = _changed_by(warehouse, new_months) if new_months else whole
+    outcomes = concurrently(
+        warehouse.spark,
+        partial(_silver_tests, trips, since),
+        *[partial(_key_tests, key, changed if key.per_trip else whole, since) for key in KEYS],
+    )
     results = [result for batch in outcomes for result in batch]
     records = [result.asDict() for result in results]
     warehouse.test_results.replace(from_records(warehouse.spark, records, TEST_RESULTS))
@@ -97,15 +108,25 @@ def check_warehouse(
     return IntegrityReport(warehouse.test_results.read(), errors)
 
 
-def _silver_tests(trips: DataFrame, since: Column) -> DataFrame:
+def _changed_by(warehouse: Warehouse, new_months: Sequence[str]) -> dict[str, DataFrame]:
+    """The facts that share a part of the time dimension with some months, and all their parts."""
+    usage = UsageLog(warehouse)
+    months = usage.users(usage.calendar_months(new_months)) | set(new_months)
+    return {
+        FACTS: warehouse.fact_trips.read_months(months),
+        "dim_datetime": warehouse.dim_datetime.read_months(usage.calendar_months(months)),
+    }
+
+
+def _silver_tests(trips: DataFrame, since: Column) -> list[Row]:
     tests = [
         _test(SILVER_VIEW, column, "not_null", F.isnull(column), 1, since)
         for column in REQUIRED_IN_SILVER
     ]
-    return trips.select(as_rows(tests))
+    return trips.select(as_rows(tests)).collect()
 
 
-def _key_tests(key: Key, tables: dict[str, DataFrame], since: Column) -> DataFrame:
+def _key_tests(key: Key, tables: dict[str, DataFrame], since: Column) -> list[Row]:
     value, own = F.col("value"), F.col("rows_0")
     first_use = F.col("since") if key.from_trips else F.lit(None).cast("date")
     on_key = partial(_test, key.table, key.column)
@@ -121,7 +142,7 @@ def _key_tests(key: Key, tables: dict[str, DataFrame], since: Column) -> DataFra
         is_orphan = value.isNotNull() & (own == 0)
         tests.append(_test(FACTS, column, "not_null", value.isNull(), uses, used_since))
         tests.append(_test(FACTS, column, "relationships", is_orphan, uses, used_since))
-    return _tally(key, tables, since).select(as_rows(tests))
+    return _tally(key, tables, since).select(as_rows(tests)).collect()
 
 
 def _tally(key: Key, tables: dict[str, DataFrame], since: Column) -> DataFrame:

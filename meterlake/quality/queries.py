@@ -51,6 +51,11 @@ def validate_bronze_months(
     return gate.validate_months(Warehouse(spark, warehouse_dir), bronze, months).results
 
 
+def gate_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's five checks per month and vendor, to find whose rows make a month fail."""
+    return gate.results_by_vendor(Dataset(spark, data_dir).trips())
+
+
 def quality_trend(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,8 @@
 """Using what is usual on a route to flag odd fares and to fill in missing metadata."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents
@@ -54,17 +56,16 @@ def impute_metadata(trips: DataFrame) -> DataFrame:
     overall = _modes(counts, []).first()
     by_route = Lookup(_modes(counts, ROUTE))
 
-    def filled(name: str) -> Column:
-        return F.coalesce(name, f"usual_{name}", F.lit(overall[f"usual_{name}"]))
-
-    return by_route.attach_to(trips.where(F.col("payment_type") == UNRECORDED), ROUTE).select(
-        *TRIP_IDENTITY,
-        *[filled(name).alias(name) for name in IMPUTED],
-        *[(F.isnull(name) & filled(name).isNotNull()).alias(flag) for name, flag in IMPUTED.items()],
-    )
+    filled, flags = [], []
+    for name, flag in IMPUTED.items():
+        value = F.coalesce(name, f"usual_{name}", F.lit(overall[f"usual_{name}"]))
+        filled.append(value.alias(name))
+        flags.append((F.isnull(name) & value.isNotNull()).alias(flag))
+    unrecorded = trips.where(F.col("payment_type") == UNRECORDED)
+    return by_route.attach_to(unrecorded, ROUTE).select(*TRIP_IDENTITY, *filled, *flags)
 
 
-def _modes(counts: DataFrame, keys) -> DataFrame:
+def _modes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the most frequent value of each field; the smallest wins a tie."""
     preference = F.struct((-F.col("count")).alias("rarity"), "value")
     modes = [

@@ -43,7 +43,7 @@ def daily_pickups(trips: DataFrame) -> DailyPickups:
 def top_pickup_zones(trips: DataFrame, locations: DataFrame, places: int = 3) -> DataFrame:
     """The zones with the most pickups. Ids that share a borough and name count as one zone."""
     order = [F.desc("trips"), F.asc_nulls_last("borough"), F.asc_nulls_last("zone")]
-    return (
+    busiest = (
         trips.groupBy(F.col(ZONE).alias("location_id"))
         .count()
         .join(locations, "location_id")
@@ -51,8 +51,10 @@ def top_pickup_zones(trips: DataFrame, locations: DataFrame, places: int = 3) ->
         .agg(F.sum("count").alias("trips"))
         .orderBy(*order)
         .limit(places)
-        .select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("place"), "*")
     )
+    # The window comes after the limit, so it sees only those few rows.
+    place = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return busiest.select(place.alias("place"), "*")
 
 
 def top_routes(trips: DataFrame, locations: DataFrame, places: int = 5) -> DataFrame:
@@ -98,7 +100,7 @@ def zone_ranks(trips: DataFrame) -> DataFrame:
 def heatmap(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Per borough, all 168 hours of the week with their pickups in total and per calendar date."""
     day = date_of("pickup_datetime")
-    hour_of_week = (24 * day_of_week("pickup_datetime") + F.col("pickup_hour")).alias("hour_of_week")
+    hour_of_week = (24 * day_of_week(day) + F.col("pickup_hour")).alias("hour_of_week")
     cells, seen = materialize_with(
         trips.groupBy(ZONE, hour_of_week).agg(
             F.count("*").alias("trips"), F.min(day).alias("first"), F.max(day).alias("last")

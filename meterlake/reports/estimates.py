@@ -48,7 +48,8 @@ def monthly_quantiles(raw: DataFrame) -> DataFrame:
         )
 
     months = merged(_by_month_and_shard(raw).agg(as_rows(sketches)).where("value_count > 0"))
-    with_total = merged(months.withColumn("year_month", F.explode(F.array("year_month", F.lit("all")))))
+    own_and_all = F.explode(F.array("year_month", F.lit("all")))
+    with_total = merged(months.withColumn("year_month", own_and_all))
     levels = [
         {
             "percent_level": F.lit(percent).cast("long"),
@@ -99,9 +100,10 @@ def heavy_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {ROUTE_COUNTERS})").alias("sketch"),
         F.sum("total_trips").alias("total_trips"),
     ]
+    routes = trips.dropna(subset=ROUTE).withColumn("route", F.concat_ws(" ", *ROUTE))
     ends = F.split("item", " ").cast("array<long>")
     return (
-        _by_month_and_shard(trips.dropna(subset=ROUTE).withColumn("route", F.concat_ws(" ", *ROUTE)))
+        _by_month_and_shard(routes)
         .agg(
             F.expr(f"approx_top_k_accumulate(route, {ROUTE_COUNTERS})").alias("sketch"),
             F.count("*").alias("total_trips"),

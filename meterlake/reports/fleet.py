@@ -58,8 +58,9 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     )
 
     earliest_peak = F.max_by("time", F.struct("level", -F.col("time")))
+    within_hour = F.sum("change").over(Window.partitionBy("hour").orderBy("time"))
     hours = (
-        changes.withColumn("level", F.sum("change").over(Window.partitionBy("hour").orderBy("time")))
+        changes.withColumn("level", within_hour)
         .groupBy("hour")
         .agg(
             F.sum("change").alias("change"),

@@ -49,7 +49,11 @@ def cube(trips: DataFrame) -> DataFrame:
     from the finest cells, so the trips themselves are not multiplied by eight.
     """
     keys = ["year_month", "vendor_id", "payment_type"]
-    measures = {"trips": F.count("*"), "revenue": F.sum("total_amount"), "tips": F.sum("tip_amount")}
+    measures = {
+        "trips": F.count("*"),
+        "revenue": F.sum("total_amount"),
+        "tips": F.sum("tip_amount"),
+    }
     return (
         trips.groupBy(*keys)
         .agg(*[measure.alias(name) for name, measure in measures.items()])

@@ -92,9 +92,9 @@ class ArchiveLanding(Landing):
         super().__init__(spark, scratch_path(spark, "landing"), "trips/year_month={month}")
         self.dataset = dataset
 
-    def land_trips(self, only: Iterable[str] | None = None) -> list[str]:
+    def land_trips(self, only: Iterable[str] | None = None, skip: Iterable[str] = ()) -> list[str]:
         """Split the trips into one input per month in a single pass; returns those months."""
-        trips = self.dataset.trips()
+        trips = self.dataset.trips().where(~F.col("year_month").isin(checked_months(skip)))
         if only is not None:
             trips = trips.where(F.col("year_month").isin(checked_months(only)))
         inputs = MonthlyTable(self.spark, f"{self.folder}/trips", schemas.BRONZE_TRIPS)

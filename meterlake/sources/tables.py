@@ -77,9 +77,12 @@ class MonthlyTable(Table):
             return rows.where(rows.year_month.isin(checked_months(months)))
         return self._scan(self._folders(months))
 
-    def rows_by_month(self) -> dict[str, int]:
-        """Row counts, which Parquet answers from its footers."""
-        return dict(self.read().groupBy("year_month").count().collect()) if self.exists() else {}
+    def rows_by_month(self, months: Iterable[str] | None = None) -> dict[str, int]:
+        """The row counts of some months or all, where not 0. No stored column is read for it."""
+        if not self.exists():
+            return {}
+        rows = self.read() if months is None else self.read_months(months)
+        return dict(rows.groupBy("year_month").count().collect())
 
     def replace(self, rows: DataFrame) -> None:
         self.replace_months(rows, self.months())

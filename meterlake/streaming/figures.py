@@ -13,7 +13,7 @@ from meterlake.functions.money import cents
 from meterlake.functions.months import month_of
 from meterlake.functions.wallclock import HOUR, date_of, from_event_time
 from meterlake.layers.labels import with_borough
-from meterlake.layers.silver import elapsed_micros
+from meterlake.layers.silver import CLEANING_READS, elapsed_micros
 from meterlake.quality.gate import DISTANCE_RANGE, FARE_MEAN
 from meterlake.sources.tables import MonthlyTable
 from meterlake.streaming import sinks
@@ -53,6 +53,7 @@ class HourlyZoneDemand(RunningFigures):
 
     name = "hourly_zone_demand"
     keys = ("hour_start", "pickup_location_id")
+    reads = (*CLEANING_READS, "pulocationid", "total_amount")
 
     def figures(self, bronze: DataFrame) -> DataFrame:
         start = from_event_time("window.start")
@@ -73,6 +74,7 @@ class BoroughSpeed(RunningFigures):
 
     name = "borough_speed"
     keys = ("window_start", "borough")
+    reads = (*CLEANING_READS, "pulocationid")
 
     def figures(self, bronze: DataFrame) -> DataFrame:
         start = from_event_time("window.start")
@@ -94,6 +96,7 @@ class DailyRevenue(RunningFigures):
 
     name = "daily_revenue"
     keys = ("trip_date", "vendor_id", "payment_type")
+    reads = (*CLEANING_READS, "vendorid", "payment_type", "total_amount", "tip_amount")
 
     def figures(self, bronze: DataFrame) -> DataFrame:
         start = from_event_time("window.start")
@@ -115,6 +118,7 @@ class QualityMonitor(RunningFigures):
 
     name = "quality_monitor"
     keys = ("year_month", "vendor_id")
+    reads = ("year_month", "vendorid", "fare_amount", "trip_distance")
 
     def figures(self, bronze: DataFrame) -> DataFrame:
         in_range = F.col("trip_distance").between(DISTANCE_RANGE.low, DISTANCE_RANGE.high)

@@ -1,15 +1,14 @@
-"""The stream of arriving trip files, and running jobs over it."""
+"""The stream of arriving trip files."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.functions.wallclock import to_event_time
 from meterlake.layers import silver
 from meterlake.schemas import BRONZE_TRIPS
-from meterlake.session import overridden
+from meterlake.streaming.jobs import StreamJob
 
 # Months arrive in order, but the rows of a month in any order. A valid pickup lies in its file's
 # month, so it trails the newest one seen by less than the longest month.
@@ -17,17 +16,6 @@ LATENESS = "32 days"
 
 ROWS_PER_INSTALMENT = 500_000_000
 
-STREAM_SETTINGS = {
-    # Merges a zone's pickups into spells before the shuffle, or a busy zone would flood one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Expired state is dropped with the next file instead of in a batch of its own.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-class LateRowsError(RuntimeError):
-    """A month arrived after its state had expired, so its rows could not be counted."""
-
 
 def arrivals(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The bronze rows of the Parquet files that appear in a folder, oldest file first."""
@@ -46,44 +34,17 @@ def timed_trips(bronze: DataFrame) -> DataFrame:
     return trips.withWatermark("event_time", LATENESS)
 
 
-def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
-    """Start a job's writers, which run until they are stopped unless they have a trigger."""
-    with overridden(spark, STREAM_SETTINGS):
-        return [writer.start() for writer in writers]
-
-
-def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
-    """Process the files that have arrived since the job last ran, then stop."""
-    running = start(spark, [writer.trigger(availableNow=True) for writer in writers])
-    try:
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-    late = sum(
-        operator.numRowsDroppedByWatermark
-        for query in running
-        for batch in query.recentProgress
-        for operator in batch.stateOperators
-    )
-    if late:
-        raise LateRowsError(f"rows came more than {LATENESS} behind the newest pickup")
-
-
-def replay(
-    history: DataFrame, inbox: str, job: Callable[[DataFrame], Sequence[DataStreamWriter]]
-) -> None:
-    """Feed stored bronze rows to a job through its inbox, months ascending.
+def replay(history: DataFrame, inbox: str, job: StreamJob) -> None:
+    """Feed stored bronze rows to a job through an inbox of its own, months ascending.
 
     The months come in instalments, so that state expires along the way instead of holding all of
     history. The job stops after each and restarts from its saved progress.
     """
-    spark = history.sparkSession
     sizes = dict(history.groupBy("year_month").count().collect())
     for months in _instalments(sizes):
-        history.where(F.col("year_month").isin(months)).write.mode("append").parquet(inbox)
-        catch_up(spark, job(arrivals(spark, inbox)))
+        instalment = history.where(F.col("year_month").isin(months)).select(*job.reads)
+        instalment.write.mode("append").parquet(inbox)
+        job.catch_up(arrivals(job.spark, inbox))
 
 
 def _instalments(sizes: Mapping[str, int]) -> Iterator[list[str]]:

@@ -83,6 +83,14 @@ class RepeatFilter(StreamJob):
     before the shuffle, and a record is new as long as all its copies came in the same batch.
     """
 
+    # The state is a month of trips, which belongs on disk and not on the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
         writer = self._resumable(self._first_arrivals(bronze), "distinct").outputMode("update")
         return [writer.foreachBatch(partial(sinks.append_batch, self._table()))]

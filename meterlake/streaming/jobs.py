@@ -1,15 +1,26 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterlake.schemas import BRONZE_TRIPS
+from meterlake.session import overridden
 from meterlake.sources.tables import from_records
 
+# Expired state is dropped with the next file instead of in a batch of its own.
+_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_SECONDS_BETWEEN_CHECKS = 5
+
+
+class LateRowsError(RuntimeError):
+    """A month arrived after its state had expired, so its rows could not be counted."""
+
 
 @dataclass
 class StreamJob(ABC):
@@ -21,6 +32,10 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: str
 
+    # The bronze columns that the job looks at, and session settings that its streams need.
+    reads: ClassVar[tuple[str, ...]] = tuple(BRONZE_TRIPS.names)
+    settings: ClassVar[dict[str, str]] = {}
+
     @abstractmethod
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
         """The streaming writes, not yet started, that process a stream of bronze rows."""
@@ -29,6 +44,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def catch_up(self, bronze: DataFrame) -> None:
+        """Process the files that have arrived since the job last ran, then stop."""
+        self._run([writer.trigger(availableNow=True) for writer in self.writers(bronze)])
+
+    def follow(self, bronze: DataFrame) -> None:
+        """Process files as they arrive, until the job's streams are stopped or one fails."""
+        self._run(self.writers(bronze))
+
+    def _run(self, writers: list[DataStreamWriter]) -> None:
+        started: list[StreamingQuery] = []
+        try:
+            with overridden(self.spark, _SETTINGS | self.settings):
+                for writer in writers:
+                    started.append(writer.start())
+            running = started
+            while running:
+                running = [query for query in running if not _has_ended(query)]
+        finally:
+            for query in started:
+                query.stop()
+
     def _progress(self, name: str) -> str:
         return f"{self.folder}/progress/{name}"
 
@@ -40,6 +76,15 @@ class StreamJob(ABC):
         writer = self._resumable(rows, name).format("parquet").partitionBy("year_month")
         return writer.option("path", f"{self.folder}/{name}")
 
-    def _schema_of(self, transform) -> StructType:
+    def _schema_of(self, transform: Callable[[DataFrame], DataFrame]) -> StructType:
         """The columns that a function makes of bronze rows."""
         return transform(from_records(self.spark, [], BRONZE_TRIPS)).schema
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    """Wait a while for a stream. Spark drops rows behind the watermark silently; this does not."""
+    has_ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+    for batch in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            raise LateRowsError(f"batch {batch.batchId} had rows from a month that is long closed")
+    return has_ended

@@ -14,7 +14,7 @@ from meterlake.streaming.spells import BusySpells
 
 def _replayed[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str, *more) -> Job:
     job = kind(spark, scratch_path(spark, "stream"), *more)
-    inbox.replay(Dataset(spark, data_dir).trips(), scratch_path(spark, "inbox"), job.writers)
+    inbox.replay(Dataset(spark, data_dir).trips(), scratch_path(spark, "inbox"), job)
     return job
 
 

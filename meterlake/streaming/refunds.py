@@ -36,6 +36,8 @@ class RefundAlerts(StreamJob):
     copies of a record in one task; the ledger counts copies before they are shuffled.
     """
 
+    reads = (*silver.CLEANING_READS, "vendorid", "pulocationid", "dolocationid", "payment_type")
+
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
         return [self._resumable(bronze, "refund_alerts").foreachBatch(self.process)]
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.months import month_of
 from meterlake.functions.wallclock import from_event_time
+from meterlake.layers.silver import CLEANING_READS
 from meterlake.sources import files
 from meterlake.sources.tables import Table
 from meterlake.streaming.inbox import timed_trips
@@ -21,6 +22,10 @@ class BusySpells(StreamJob):
     the watermark passes it, and is appended to a table then. The result is both together.
     """
 
+    reads = (*CLEANING_READS, "pulocationid")
+    # Merges a zone's pickups into spells before the shuffle, or a busy zone would flood one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
         return [self._appending(self._spells(bronze), "spells")]
 

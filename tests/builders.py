@@ -136,7 +136,7 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         folder,
         trip_records=trips,
         trip_redeliveries=[*redelivered, trip() | {"delivery_id": 99}],
-        deliveries=[(number, month, "file", datetime(2024, 5, day)) for number, month, day in later],
+        deliveries=[(file, month, "file", datetime(2024, 5, day)) for file, month, day in later],
         task_attempts=_messy_attempts(dice),
         quality_rules=[
             (1, "mean", "fare_amount", 10.0, None, None, None),
@@ -194,7 +194,7 @@ def _messy_month(dice: random.Random, month: str) -> list[dict]:
 
 
 def _messy_attempts(dice: random.Random) -> list[tuple]:
-    months = ("2022-10", "2022-12", "2023-01", "2023-02", "2023-03", "2023-06", "2023-07", "2023-08")
+    months = ("2022-10", "2022-12", *[f"2023-0{number}" for number in (1, 2, 3, 6, 7, 8)])
     states = ["success"] * 5 + ["failed", "running", "queued", "Success", None]
     attempts = [
         (month, task, dice.randint(1, 2), dice.choice(states))

@@ -7,7 +7,7 @@ from meterlake.cli import main
 from meterlake.layers.from_dataset import build_warehouse
 from meterlake.reports.dashboard import CHARTS
 from meterlake.sources.dataset import Dataset
-from tests.builders import land, month_of_trips, trip
+from tests.builders import bronze, land, month_of_trips, trip
 from tests.comparing import assert_same_rows
 
 
@@ -57,6 +57,13 @@ def test_whole_runs(folders, capsys):
         assert shown in capsys.readouterr().out, arguments
 
 
+def test_a_stream_fills_bronze_for_the_gate(spark, folders, tmp_path):
+    _, warehouse = folders
+    bronze(spark, month_of_trips("2023-05")).write.parquet(str(tmp_path / "inbox"))
+    assert main(["stream", *warehouse, "--inbox", str(tmp_path / "inbox"), "bronze_ingest"]) == 0
+    assert main(["validate", *warehouse, "2023-05"]) == 0
+
+
 def test_a_query_is_written_where_asked(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["--output", output, "query", "--data", small_dir, "monthly_trend"]) == 0

@@ -41,7 +41,8 @@ def test_duration_model_beats_the_median(spark, realistic_dir):
 def test_tip_model_beats_the_overall_share(spark, realistic_dir):
     result = queries.generous_tip_model(spark, realistic_dir).toPandas()
     figure = "avg((4 * tip_amount >= fare_amount)::INT)"
-    baseline = ((result.generous - on_training(realistic_dir, figure, "payment_type = 1")) ** 2).mean()
+    share = on_training(realistic_dir, figure, "payment_type = 1")
+    baseline = ((result.generous - share) ** 2).mean()
     assert ((result.generous - result.probability) ** 2).mean() <= 0.96 * baseline
 
 
@@ -121,6 +122,14 @@ def test_unrecorded_payments_follow_their_zone_unless_they_were_tipped(spark):
     assert sorted(row.basis for row in without_examples) == ["none", "none", "tip"]
 
 
+def test_the_card_share_counts_unrecorded_payments_by_their_chance(spark):
+    rows = [trip(payment_type=code) for code in (1, 1, 1, 2, 0, 0, 3)]
+    rows += [trip(payment_type=0, tip_amount=1.0)] * 2 + [trip("2023-02-01", payment_type=None)]
+    january, february = sorted(trip_models.card_share_by_month(valid(spark, rows)).collect())
+    assert january[1:] == pytest.approx((3, 1, 4, 0.75, (3 + 2 * 0.75 + 2) / 8))
+    assert february[1:] == (0, 0, 0, None, None)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, realistic_dir):
     pickups = ask(realistic_dir, "SELECT pickup_location_id AS zone, pickup_date FROM valid_trips")
     dates = pd.date_range(pickups.pickup_date.min(), pickups.pickup_date.max()).date

@@ -80,7 +80,8 @@ def test_publishing_month_by_month_equals_a_rebuild(spark, tmp_path, warehouse):
 
 def test_a_bad_file_leaves_the_published_month_alone(spark, tmp_path, warehouse):
     for rows in (month_of_trips("2023-01"), month_of_trips("2023-01", 9, fare_amount=None)):
-        report = monthly.run_single_month(land(spark, tmp_path, {"2023-01": rows}), warehouse, "2023-01")
+        landing = land(spark, tmp_path, {"2023-01": rows})
+        report = monthly.run_single_month(landing, warehouse, "2023-01")
     assert report.halt.task == "validate_bronze"
     assert report.profile.row_count == 9
     assert report.top_zones.collect() == []

@@ -116,5 +116,6 @@ def test_a_chain_is_followed_to_its_end_across_months(spark, length):
         for number in range(length)
     ]
     too_late = rides[-1]["tpep_dropoff_datetime"] + timedelta(minutes=15, microseconds=1)
-    result = chains.chain_lengths(valid(spark, [*rides, *rides, trip(too_late, pulocationid=length)]))
+    unlinked = trip(too_late, pulocationid=length)
+    result = chains.chain_lengths(valid(spark, [*rides, *rides, unlinked]))
     assert sorted(map(tuple, result.collect())) == [(1, 1, 1, 10), (1, length, 1, 25 * length - 15)]

@@ -31,7 +31,8 @@ def test_refreshed_facts_equal_a_rebuild(spark, awkward_dir, warehouse, later, c
     again = redelivery.refresh_facts(warehouse, later, [])
     assert again.where("rows_before <> rows_after").isEmpty()
     assert warehouse.fact_trips.read_months(["2023-01"]).inputFiles() == untouched
-    assert_same_rows(warehouse.fact_trips.read(), gold.fact_rows(silver.valid_trips(current_bronze)))
+    rebuilt = gold.fact_rows(silver.valid_trips(current_bronze))
+    assert_same_rows(warehouse.fact_trips.read(), rebuilt)
 
 
 def test_the_merged_times_equal_a_rebuild(spark, awkward_dir, warehouse, later, current_bronze):

@@ -1,6 +1,8 @@
 """Streams under small batches, rows out of order, restarts and batches that run twice."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterlake.catalog import STREAM_JOBS
 from meterlake.definitions import definitions_of
 from meterlake.layers import silver
 from meterlake.layers.from_dataset import read_locations
@@ -16,23 +19,12 @@ from meterlake.schemas import BRONZE_TRIPS
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.tables import MonthlyTable
 from meterlake.streaming import figures, inbox, ingest, sinks
+from meterlake.streaming.jobs import LateRowsError
 from meterlake.streaming.refunds import RefundAlerts
 from meterlake.streaming.spells import BusySpells
-from tests.builders import arrow, month_of_trips, trip
+from tests.builders import arrow, bronze, month_of_trips, trip
 from tests.comparing import assert_same_rows, run_sql
 
-JOBS = {
-    "stream_bronze_ingest": ingest.BronzeIngest,
-    "stream_silver_trips": ingest.SilverFeed,
-    "stream_drop_repeats": ingest.RepeatFilter,
-    "stream_quality_monitor": figures.QualityMonitor,
-    "stream_hourly_zone_demand": figures.HourlyZoneDemand,
-    "stream_borough_speed": figures.BoroughSpeed,
-    "stream_daily_revenue_upsert": figures.DailyRevenue,
-    "stream_zone_busy_spells": BusySpells,
-    "stream_refund_alerts": RefundAlerts,
-}
-
 
 class Sender:
     """Drops files into an inbox and has a job catch up, one file per batch."""
@@ -47,27 +39,24 @@ class Sender:
             path = self.folder / f"{self.sent}.parquet"
             pq.write_table(arrow(rows, BRONZE_TRIPS) if isinstance(rows, list) else rows, path)
             os.utime(path, (self.sent, self.sent))
-        spark = self.job.spark
-        inbox.catch_up(spark, self.job.writers(inbox.arrivals(spark, str(self.folder), 1)))
+        self.job.catch_up(inbox.arrivals(self.job.spark, str(self.folder), files_per_batch=1))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batch_boundaries_and_restarts_do_not_show(spark, tmp_path, awkward_dir, name):
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_batch_boundaries_and_restarts_do_not_show(spark, tmp_path, awkward_dir, warehouse, name):
     history = pq.read_table(Path(awkward_dir, "trip_records.parquet"))
     history = history.take(pc.sort_indices(history["year_month"]))
     size = history.num_rows // 7 + 1
     files = [history.slice(start, size) for start in range(0, history.num_rows, size)]
 
-    kind = JOBS[name]
-    if kind in (ingest.SilverFeed, figures.BoroughSpeed):
-        kind = partial(kind, locations=read_locations(spark, awkward_dir))
-    job = kind(spark, str(tmp_path / "job"))
+    warehouse.dim_location.replace(read_locations(spark, awkward_dir))
+    job = STREAM_JOBS[name](warehouse)
     sender = Sender(job, tmp_path)
     sender.send(*files[:3])
     sender.send(*files[3:])
     sender.send()
 
-    expected = run_sql(awkward_dir, definitions_of("streaming")[name])
+    expected = run_sql(awkward_dir, definitions_of("streaming")[f"stream_{name}"])
     raw = Dataset(spark, awkward_dir).trips()
     if isinstance(job, ingest.BronzeIngest):
         assert_same_rows(job.result(), raw)
@@ -102,7 +91,7 @@ def test_a_batch_that_fails_after_writing_counts_once(spark, tmp_path, monkeypat
     sender.send()
 
     undisturbed = kind(spark, str(tmp_path / "undisturbed"))
-    inbox.catch_up(spark, undisturbed.writers(inbox.arrivals(spark, str(sender.folder))))
+    undisturbed.catch_up(inbox.arrivals(spark, str(sender.folder)))
     assert not undisturbed.result().isEmpty()
     assert_same_rows(sender.job.result(), undisturbed.result())
 
@@ -117,7 +106,7 @@ def test_an_upsert_that_stops_with_its_month_gone_is_made_good(spark, tmp_path,
     upsert(rows((1, 10), (None, 20)), 0)
     replace = MonthlyTable.replace_months
     with monkeypatch.context() as patch:
-        patch.setattr(MonthlyTable, "replace_months", lambda t, _, months: replace(t, rows(), months))
+        patch.setattr(MonthlyTable, "replace_months", lambda t, _, some: replace(t, rows(), some))
         upsert(rows((None, 25), (3, 30)), 1)
     assert table.read().isEmpty()
     upsert(rows((None, 25), (3, 30)), 1)
@@ -133,9 +122,27 @@ def test_a_late_pickup_joins_two_spells(spark, tmp_path):
     assert sorted(row.trips for row in sender.job.result().collect()) == [1, 1, 3]
 
 
+def test_a_followed_inbox_is_processed_until_the_stream_is_stopped(spark, tmp_path):
+    sender = Sender(figures.QualityMonitor(spark, str(tmp_path / "job")), tmp_path)
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(sender.job.follow, inbox.arrivals(spark, str(sender.folder)))
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.05)
+        (stream,) = spark.streams.active
+        try:
+            for fare, alert in [(15.5, False), (None, True)]:
+                rows = bronze(spark, [trip(fare_amount=fare)])
+                rows.write.mode("append").parquet(str(sender.folder))
+                stream.processAllAvailable()
+                assert sender.job.result().first().alert == alert
+        finally:
+            stream.stop()
+    following.result()
+
+
 def test_a_month_far_out_of_order_is_not_lost_silently(spark, tmp_path):
     sender = Sender(figures.DailyRevenue(spark, str(tmp_path / "job")), tmp_path)
-    with pytest.raises(inbox.LateRowsError):
+    with pytest.raises(LateRowsError):
         sender.send(*map(month_of_trips, ["2023-05", "2023-06", "2023-01"]))
 
 
