@@ -65,8 +65,7 @@ class Commands:
     def profile(self) -> bool:
         """Show the columns and figures of landed months without loading them."""
         for month in self.options.months:
-            columns = self.landing.read_as_published(month).dtypes
-            print(f"{month}: {', '.join(f'{name} {kind}' for name, kind in columns)}")
+            print(f"{month}: {profiling.describe_columns(self.landing.read_as_published(month))}")
         return self._emit(profiling.month_profile(self.landing.read_months(self.options.months)))
 
     def load(self) -> bool:

@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
 from functools import partial
 
 from meterlake.functions.months import checked_months
 from meterlake.session import concurrently
 from meterlake.sources.landing import Landing
 from meterlake.sources.scratch import materialize_counted
+from meterlake.sources.tables import log_time
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def audit_loads(
         replaced, rows[month] = rows.get(month, 0), count
         loads.append(Load(month, replaced, count, sum(rows.values()), delivery_id))
         log.info("%s: %s", job, loads[-1])
-    stamp = {"job": job, "loaded_at": datetime.now(UTC).replace(tzinfo=None)}
+    stamp = {"job": job, "loaded_at": log_time()}
     warehouse.load_audit.append(asdict(load) | stamp for load in loads)
     return loads
 

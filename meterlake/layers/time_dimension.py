@@ -64,7 +64,7 @@ def rebuild(warehouse: Warehouse, trips: DataFrame) -> None:
     times = distinct_times(trips)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.dim_datetime.replace(dimension_rows(_by_month(times))),
+        lambda: warehouse.dim_datetime.replace(dimension_rows(_in_stretches(times))),
         lambda: warehouse.datetime_usage.replace(_usage(trips)),
     )
 
@@ -98,7 +98,7 @@ def merge(
         kept = warehouse.dim_datetime.read_months(touched).join(changes, "full_datetime", "anti")
         inserted = changes.where(F.col("change") == "inserted")
         times = kept.select("full_datetime").union(inserted.select("full_datetime"))
-        warehouse.dim_datetime.replace_months(dimension_rows(_by_month(times)), touched)
+        warehouse.dim_datetime.replace_months(dimension_rows(_in_stretches(times)), touched)
     key = surrogate_key("full_datetime").alias("datetime_key")
     return changes.select("full_datetime", key, "change")
 
@@ -133,6 +133,6 @@ def _usage(trips: DataFrame) -> DataFrame:
     return pairs.select("year_month", month_of("first_day").alias("calendar_month"))
 
 
-def _by_month(times: DataFrame) -> DataFrame:
-    """Spare each task from writing to every month. A rebalance still splits large months."""
-    return times.withColumn("calendar_month", _calendar_month()).hint("rebalance", "calendar_month")
+def _in_stretches(times: DataFrame) -> DataFrame:
+    """Give each task an equal stretch of time, so that it writes to one or two months only."""
+    return times.repartitionByRange("full_datetime")

@@ -10,6 +10,8 @@ from meterlake.models.linear import Features, FeaturesPerGroup, Fitted, fit_chan
 from meterlake.schemas import CARD, CASH, CHARGES, TRIP_IDENTITY, UNRECORDED
 
 SURCHARGES = [name for name in CHARGES if name not in ("fare_amount", "tip_amount")]
+# Beyond this a meter was left running, and further minutes say nothing about the fare.
+LONGEST_CHARGED_MINUTES = 180.0
 
 
 def fit_fares(trips: DataFrame) -> Fitted:
@@ -18,7 +20,8 @@ def fit_fares(trips: DataFrame) -> Fitted:
     Trips at an implausible pace get prices of their own, which learn to distrust the measure that
     tends to be wrong. The Huber loss keeps wrong fares from bending the tariffs.
     """
-    miles, minutes, fare = F.col("trip_distance"), known.minutes(), F.col("fare_amount")
+    miles, fare = F.col("trip_distance"), F.col("fare_amount")
+    minutes = F.least(known.minutes(), F.lit(LONGEST_CHARGED_MINUTES))
     features = FeaturesPerGroup(
         {"kind": (known.tariff() - known.TARIFFS.start) * len(known.PACES) + known.pace()},
         {"miles": miles, "minutes": minutes},

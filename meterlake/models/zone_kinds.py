@@ -46,10 +46,9 @@ def _clusters_of_profiles(zones: DataFrame, clusters: int) -> DataFrame:
         return profiles.select("profile", F.col("first_zone").alias("cluster"))
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    for seed in range(MAX_STARTS):
-        search = KMeans(
-            k=clusters, weightCol="trips", predictionCol="cluster", tol=1e-9, maxIter=500, seed=seed
-        )
+    search = KMeans(k=clusters, weightCol="trips", predictionCol="cluster", tol=1e-9, maxIter=500)
+    for start in range(MAX_STARTS):
+        search.setParams(seed=start, initMode="random" if start else "k-means||")
         model = search.fit(points)
         # An unlucky start can leave a centre without any zone.
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

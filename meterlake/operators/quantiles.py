@@ -30,12 +30,14 @@ def ranked_values(
     `row_count` counts the rows with that value. `partials` are further aggregates over the same
     rows, so that sums can be had from the same scan.
     """
-    histogram = (
-        rows.groupBy(*keys, value.alias("value"))
-        .agg(F.count("*").alias("row_count"), *partials)
-        .withColumn("values", F.when(F.isnull("value"), 0).otherwise(F.col("row_count")))
-    )
-    return accumulate_by_value(histogram, keys, ["values"])
+    by_value = rows.groupBy(*keys, value.alias("value"))
+    return ranked_counts(by_value.agg(F.count("*").alias("row_count"), *partials), keys)
+
+
+def ranked_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`ranked_values` from rows that already hold a `row_count` per group and `value`."""
+    values = F.when(F.isnull("value"), 0).otherwise(F.col("row_count"))
+    return accumulate_by_value(counts.withColumn("values", values), keys, ["values"])
 
 
 def accumulate_by_value(

@@ -1,6 +1,6 @@
 """Operators that make several rows out of one."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,15 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`row_count` per group, `column_name` and `value` (null included), for columns of one type."""
+    # Grouping by position and naming it afterwards spares hashing a name for every value.
+    stacked = rows.select(*keys, F.posexplode(F.array(*columns)).alias("position", "value"))
+    counts = stacked.groupBy(*keys, "position", "value").agg(F.count("*").alias("row_count"))
+    name = F.lit(list(columns))[F.col("position")].alias("column_name")
+    return counts.select(*keys, name, "value", "row_count")
+
+
 def fill_gaps(counts: DataFrame, key: str, slot: str, slots: Column) -> DataFrame:
     """Give every non-null `key` a row for each element of the array `slots`, with zeros if new."""
     grid = counts.select(key).distinct().withColumn(slot, F.explode(slots))

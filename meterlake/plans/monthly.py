@@ -11,7 +11,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.functions.months import checked_months
@@ -22,7 +22,7 @@ from meterlake.quality import gate, integrity, profiling
 from meterlake.reports import demand
 from meterlake.session import concurrently
 from meterlake.sources.landing import Landing
-from meterlake.sources.tables import MonthlyTable
+from meterlake.sources.tables import MonthlyTable, log_time
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,7 +87,7 @@ def run_tasks(
         months = [month for month in ascending if task in due[month] and month not in halted]
         if not months:
             continue
-        started_at = task_log.now()
+        started_at = log_time()
         problems = _isolating_errors(partial(_STEPS[task], landing, warehouse), months)
         attempts.finish(task, {month: problems.get(month) for month in months}, started_at)
         for month, reason in sorted(problems.items()):
@@ -99,7 +99,7 @@ def run_tasks(
 def run_status(warehouse: Warehouse) -> DataFrame:
     """Per logged month: how its latest run ended, and its rows in bronze and in the facts."""
 
-    def latest(task: str, state: str):
+    def latest(task: str, state: str) -> Column:
         return F.count_if((F.col("task_name") == task) & (F.col("task_state") == state)) > 0
 
     status = F.coalesce(
@@ -156,7 +156,8 @@ def _build(landing: Landing, warehouse: Warehouse, months: list[str]) -> Problem
 
 
 def _test(landing: Landing, warehouse: Warehouse, months: list[str]) -> Problems:
-    report = integrity.check_warehouse(warehouse, gold.published_trips(warehouse), months)
+    trips = gold.published_trips(warehouse).where(F.col("year_month").isin(months))
+    report = integrity.check_warehouse(warehouse, trips, months)
     failed = {month: report.errors_by(month) for month in months}
     return {month: f"failed tests: {', '.join(names)}" for month, names in failed.items() if names}
 

@@ -14,6 +14,7 @@ from meterlake.plans import monthly, recovery, redelivery, task_log
 from meterlake.session import concurrently
 from meterlake.sources.dataset import Dataset, months_in
 from meterlake.sources.landing import ArchiveLanding
+from meterlake.sources.tables import log_time
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -74,7 +75,7 @@ def reload_bronze_months(
     """The load audit of putting every later file over bronze as first published."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.bronze_trips.replace(dataset.trips())
-    started_at = F.lit(task_log.now().isoformat()).cast("timestamp_ntz")
+    started_at = F.lit(log_time().isoformat()).cast("timestamp_ntz")
     redelivery.reload_months(warehouse, _later_files(dataset))
     audit = warehouse.load_audit.read().where(F.col("loaded_at") >= started_at)
     return audit.drop("job", "loaded_at")

@@ -1,7 +1,6 @@
 """Getting back on schedule: loading months that were missed and resuming runs that stopped."""
 
 from collections.abc import Iterable
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +35,11 @@ def backfill(
     done = set(months_where(warehouse.task_attempts.read(), TEST, "success"))
     done.update(months_in(warehouse.load_audit.read().where(F.col("job") == "backfill")))
     outstanding = [month for month in due if month not in done and landing.has_month(month)]
-    loaded = {
-        load.year_month: load.loaded_rows
-        for some in batched(outstanding, months_per_write)
-        for load in bronze.load_months(landing, warehouse, some, job="backfill")
-    }
+    loaded = {}
+    for start in range(0, len(outstanding), months_per_write):
+        some = outstanding[start : start + months_per_write]
+        for load in bronze.load_months(landing, warehouse, some, job="backfill"):
+            loaded[load.year_month] = load.loaded_rows
     records = [
         {
             "year_month": month,

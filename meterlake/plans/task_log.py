@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources.tables import LogTable
+from meterlake.sources.tables import LogTable, log_time
 
 DOWNLOAD, LOAD, VALIDATE, BUILD, TEST = TASKS = (
     "download",
@@ -18,11 +18,6 @@ DOWNLOAD, LOAD, VALIDATE, BUILD, TEST = TASKS = (
 )
 
 
-def now() -> datetime:
-    """The UTC time, in the zone-less form that the log keeps."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def latest_attempts(attempts: DataFrame) -> DataFrame:
     """Per month and task, the `task_state` and `try_number` of its latest attempt."""
     return attempts.groupBy("year_month", "task_name").agg(
@@ -78,7 +73,7 @@ class TaskLog:
 
     def finish(self, task: str, problems: dict[str, str | None], started_at: datetime) -> None:
         """Note a task's outcome for each month: a failure if it has a problem, else a success."""
-        times = {"started_at": started_at, "ended_at": now()}
+        times = {"started_at": started_at, "ended_at": log_time()}
         self._table.append(
             self._entry(month, task, "failed" if problem else "success", log_text=problem, **times)
             for month, problem in problems.items()

@@ -12,7 +12,7 @@ from meterlake.functions.wallclock import HOUR, SECOND, from_micros, to_micros
 from meterlake.layers import silver
 from meterlake.operators import timeline
 from meterlake.operators.joins import Lookup, join_null_safe
-from meterlake.operators.reshape import as_rows
+from meterlake.operators.reshape import as_rows, value_counts
 from meterlake.schemas import PAYMENT_CODES, RAW_TRIPS, ROUTE, TRIP_IDENTITY
 from meterlake.sources.scratch import materialize
 
@@ -115,16 +115,14 @@ def orphan_keys(trips: DataFrame, locations: DataFrame, payments: DataFrame) ->
     parents["payment_type"] = payments.select("payment_type")
     keys = ["column_name", "missing_value"]
     listed = [ids.select(F.lit(name), "*").toDF(*keys) for name, ids in parents.items()]
-    uses = [{"column_name": name, "missing_value": F.col(name)} for name in parents]
     return (
-        trips.select("year_month", as_rows(uses))
+        value_counts(trips, ["year_month"], list(parents))
+        .withColumnRenamed("value", "missing_value")
         .dropna(subset="missing_value")
-        .groupBy(*keys, "year_month")
-        .count()
         .join(reduce(DataFrame.union, listed), keys, "left_anti")
         .groupBy(*keys)
         .agg(
-            F.sum("count").alias("trips"),
+            F.sum("row_count").alias("trips"),
             F.min("year_month").alias("first_month"),
             F.max("year_month").alias("last_month"),
         )
@@ -134,17 +132,14 @@ def orphan_keys(trips: DataFrame, locations: DataFrame, payments: DataFrame) ->
 def reconcile_layers(bronze: DataFrame, locations: DataFrame, payments: DataFrame) -> DataFrame:
     """Per month, rows and revenue in bronze, rejected, in the facts, and after all inner joins."""
     is_fact = silver.is_valid().eqNullSafe(True)
-    rows = (
-        bronze.groupBy(
-            "year_month",
-            "pulocationid",
-            "dolocationid",
-            "payment_type",
-            is_fact.alias("is_fact"),
-            (is_fact & F.col("vendorid").isNotNull()).alias("is_joined"),
-        )
-        .agg(F.count("*").alias("rows"), F.sum(cents("total_amount")).alias("cents"))
-    )
+    rows = bronze.groupBy(
+        "year_month",
+        "pulocationid",
+        "dolocationid",
+        "payment_type",
+        is_fact.alias("is_fact"),
+        (is_fact & F.col("vendorid").isNotNull()).alias("is_joined"),
+    ).agg(F.count("*").alias("rows"), F.sum(cents("total_amount")).alias("cents"))
     zone_ids, codes = locations.select("location_id"), payments.select("payment_type")
     parents = {"pulocationid": zone_ids, "dolocationid": zone_ids, "payment_type": codes}
     for column, ids in parents.items():

@@ -1,6 +1,8 @@
 """Profiles of raw rows: the evidence on which cleaning rules and gate ranges are chosen."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +10,17 @@ from pyspark.sql import functions as F
 from meterlake.functions.months import next_month
 from meterlake.layers.silver import CLEANING_RULES
 from meterlake.operators import quantiles
-from meterlake.operators.reshape import as_rows
+from meterlake.operators.reshape import as_rows, value_counts
 from meterlake.sources.scratch import materialize_with
 
 WATCHED_COLUMNS = ("fare_amount", "trip_distance")
 
 
+def describe_columns(raw: DataFrame) -> str:
+    """A file's column names and types, in one line."""
+    return ", ".join(f"{name} {kind}" for name, kind in raw.dtypes)
+
+
 def month_profile(raw: DataFrame) -> DataFrame:
     """Per month: its size, the spread of fares and distances, and counts of suspect rows."""
     distance = F.col("trip_distance")
@@ -48,35 +55,21 @@ def month_profile(raw: DataFrame) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per month and column: its type, rows, nulls and exact number of different values."""
-    columns = [(name, kind) for name, kind in raw.dtypes if name != "year_month"]
-    kinds = sorted({kind for _, kind in columns})
-    # A value travels in the slot of its own type, so nothing has to be turned into text.
-    cells = [
-        {"position": position}
-        | {f"as_{slot}": F.col(name) if other == kind else None for slot, other in enumerate(kinds)}
-        for position, (name, kind) in enumerate(columns)
-    ]
-    slots = [f"as_{slot}" for slot in range(len(kinds))]
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-    counted = (
-        raw.select("year_month", as_rows(cells))
-        .groupBy("year_month", "position", *slots)
-        .agg(F.count("*").alias("rows"))
-        .groupBy("year_month", "position")
+    by_type = defaultdict(list)
+    for name, kind in raw.drop("year_month").dtypes:
+        by_type[kind].append(name)
+    # Each type's scan reads only its own columns, and no value has to be turned into text.
+    profiles = [
+        value_counts(raw, ["year_month"], columns)
+        .groupBy("year_month", "column_name", F.lit(kind).alias("data_type"))
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(is_null, F.col("rows")).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            F.sum("row_count").alias("row_count"),
+            quantiles.rows_where(F.isnull("value")).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
-    )
-    return counted.select(
-        "year_month",
-        F.lit([name for name, _ in columns])[F.col("position")].alias("column_name"),
-        F.lit([kind for _, kind in columns])[F.col("position")].alias("data_type"),
-        "row_count",
-        "null_count",
-        "distinct_count",
-    )
+        for kind, columns in by_type.items()
+    ]
+    return reduce(DataFrame.union, profiles)
 
 
 def payment_segments(raw: DataFrame) -> DataFrame:
@@ -114,19 +107,13 @@ def rule_impact(raw: DataFrame) -> DataFrame:
     return raw.withColumn("rules_failed", rules_failed).groupBy("year_month").agg(as_rows(impacts))
 
 
-def stacked_values(raw: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
-    """`year_month`, `column_name` and `value` for every non-null value in some columns."""
-    cells = [{"column_name": name, "value": F.col(name)} for name in columns]
-    return raw.select("year_month", as_rows(cells)).where(F.col("value").isNotNull())
-
-
 def distribution_drift(raw: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each month and the calendar month before."""
     keys = ["year_month", "column_name"]
-    counts = stacked_values(raw, columns).groupBy(*keys, "value").count()
+    counts = value_counts(raw, ["year_month"], columns).dropna(subset="value")
     both_roles = [
-        {"year_month": F.col("year_month"), "now": F.col("count"), "before": 0},
-        {"year_month": next_month("year_month"), "now": 0, "before": F.col("count")},
+        {"year_month": F.col("year_month"), "now": F.col("row_count"), "before": 0},
+        {"year_month": next_month("year_month"), "now": 0, "before": F.col("row_count")},
     ]
     paired = (
         counts.select("column_name", "value", as_rows(both_roles))

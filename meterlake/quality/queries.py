@@ -15,8 +15,8 @@ log = logging.getLogger(__name__)
 
 def profile_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, fare and distance figures and suspect rows of each raw month; logs the column types."""
-    raw = Dataset(spark, data_dir).trips()
-    log.info("columns: %s", ", ".join(f"{name} {kind}" for name, kind in raw.dtypes))
+    raw = Dataset(spark, data_dir).as_stored("trip_records")
+    log.info("columns: %s", profiling.describe_columns(raw))
     return profiling.month_profile(raw)
 
 

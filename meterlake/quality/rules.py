@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from meterlake.operators import quantiles
 from meterlake.operators.joins import join_null_safe
+from meterlake.operators.reshape import value_counts
 from meterlake.schemas import QUALITY_RULES
 
 
@@ -97,16 +98,15 @@ def evaluate(
 
 def _observe(rows: DataFrame, keys: Sequence[str], rules: dict[str, Rule]) -> DataFrame:
     """One row per group with the statistic of each rule, under the name that it is filed by."""
-    columns = sorted({rule.column for rule in rules.values()})
-    numbers = F.array(*[F.col(name).cast("double") for name in columns])
-    stacked = rows.select(*keys, F.posexplode(numbers).alias("position", "number"))
+    counts = value_counts(rows, keys, sorted({rule.column for rule in rules.values()}))
+    per_column = [*keys, "column_name"]
     by_column = (
-        quantiles.ranked_values(stacked, [*keys, "position"], F.col("number"))
-        .groupBy(*keys, "position")
+        quantiles.ranked_counts(counts.withColumn("value", counts.value.cast("double")), per_column)
+        .groupBy(*per_column)
         .agg(*[rule.statistic().alias(name) for name, rule in rules.items()])
     )
     own_column = [
-        F.max(F.when(F.col("position") == columns.index(rule.column), F.col(name))).alias(name)
+        F.max(F.when(F.col("column_name") == rule.column, F.col(name))).alias(name)
         for name, rule in rules.items()
     ]
     return by_column.groupBy(*keys).agg(*own_column)

@@ -23,8 +23,7 @@ class Dataset:
 
     def redeliveries(self) -> DataFrame:
         """The records of files that came later, by `delivery_id`, in the bronze column types."""
-        stored = self.spark.read.parquet(f"{self.folder}/trip_redeliveries.parquet")
-        return conform_trips(stored, "delivery_id")
+        return conform_trips(self.as_stored("trip_redeliveries"), "delivery_id")
 
     def deliveries(self) -> DataFrame:
         """One row for each file that came later."""
@@ -39,9 +38,15 @@ class Dataset:
     def quality_rules(self) -> DataFrame:
         return self._read("quality_rules", schemas.QUALITY_RULES)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the column names and types that its files have."""
+        return self.spark.read.parquet(self._path(name))
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
 def months_in(rows: DataFrame) -> list[str]:

@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop, so that any file system Spark can read will do."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,10 +33,16 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when this application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder of a random name within `parent`. It goes when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/meterlake-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove this folder, and nothing else of its parent, ahead of time."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

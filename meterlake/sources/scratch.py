@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.sources import files
+from meterlake.sources.files import TemporaryFolder
+
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,16 +27,29 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/meterlake-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, parent)
+    if run not in _run_folders:
+        _run_folders[run] = TemporaryFolder(spark, parent)
+    return _scope.get() or _run_folders[run]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the run."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block writes to scratch paths only until its end, for jobs that run for long."""
+    folder = TemporaryFolder(spark, _current_folder(spark).path)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Any, ClassVar
 
 import pyarrow as pa
@@ -22,6 +23,11 @@ def from_records(
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def log_time() -> datetime:
+    """The present UTC time, in the zone-less form that logs keep."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. It reads as empty until something is written."""

@@ -48,11 +48,11 @@ def replay(history: DataFrame, inbox: str, job: StreamJob) -> None:
 
 
 def _instalments(sizes: Mapping[str, int]) -> Iterator[list[str]]:
-    """Runs of months, each closed once it has ROWS_PER_INSTALMENT rows or half of all rows."""
-    enough = min(ROWS_PER_INSTALMENT, sum(sizes.values()) / 2)
+    """Runs of whole months, of up to ROWS_PER_INSTALMENT rows and two thirds of all rows."""
+    limit = min(ROWS_PER_INSTALMENT, sum(sizes.values()) * 2 / 3)
     months, rows = [], 0
     for month in sorted(sizes):
-        if rows >= enough:
+        if months and rows + sizes[month] > limit:
             yield months
             months, rows = [], 0
         months.append(month)

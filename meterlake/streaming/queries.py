@@ -1,5 +1,7 @@
 """The streaming jobs, run over a dataset's trips as if their files were arriving."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.layers.from_dataset import read_locations
@@ -11,9 +13,11 @@ from meterlake.streaming.jobs import StreamJob
 from meterlake.streaming.refunds import RefundAlerts
 from meterlake.streaming.spells import BusySpells
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
-def _replayed[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str, *more) -> Job:
-    job = kind(spark, scratch_path(spark, "stream"), *more)
+def _replayed(kind: type[Job], spark: SparkSession, data_dir: str, *lookups: DataFrame) -> Job:
+    job = kind(spark, scratch_path(spark, "stream"), *lookups)
     inbox.replay(Dataset(spark, data_dir).trips(), scratch_path(spark, "inbox"), job)
     return job
 

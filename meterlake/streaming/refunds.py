@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterlake.functions.keys import fingerprint
 from meterlake.functions.months import month_of, months_since
 from meterlake.layers import silver
-from meterlake.operators.joins import join_null_safe
+from meterlake.operators.joins import Lookup, join_null_safe
 from meterlake.operators.reshape import repeat_rows
 from meterlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TRIP_IDENTITY, WALL_CLOCK, schema_of
+from meterlake.sources.scratch import materialize, short_lived
 from meterlake.sources.tables import Table
 from meterlake.streaming import sinks
 from meterlake.streaming.jobs import StreamJob
@@ -23,9 +25,7 @@ _MATCHED = {
 }
 _REFUND = {"refund_month": TEXT, "refund_payment_type": LONG}
 ALERTS = schema_of(year_month=TEXT, **_MATCHED, **_REFUND)
-LEDGER = schema_of(
-    year_month=TEXT, **_MATCHED, **_REFUND, is_refund=BOOLEAN, copies=LONG, batch_id=LONG
-)
+LEDGER = schema_of(year_month=TEXT, **_MATCHED, **_REFUND, is_refund=BOOLEAN, batch_id=LONG)
 
 
 class RefundAlerts(StreamJob):
@@ -33,7 +33,7 @@ class RefundAlerts(StreamJob):
 
     Both are kept in a ledger under the month of the pickup, so a batch consults only the months it
     concerns. A stream-to-stream join would hold every trip of two months in its state, and all
-    copies of a record in one task; the ledger counts copies before they are shuffled.
+    copies of a record in one task.
     """
 
     reads = (*silver.CLEANING_READS, "vendorid", "pulocationid", "dolocationid", "payment_type")
@@ -52,19 +52,8 @@ class RefundAlerts(StreamJob):
             F.col("year_month").isin(sinks.months_of_batch(ledger, batch_id))
             & (F.col("batch_id") <= batch_id)
         )
-        trips = entries.where(~F.col("is_refund")).select(
-            *_MATCHED, F.col("copies").alias("trips"), F.col("batch_id").alias("trip_batch")
-        )
-        pairs = (
-            join_null_safe(entries.where("is_refund"), trips, list(_MATCHED))
-            .where(F.greatest("batch_id", "trip_batch") == batch_id)
-            .select(*ALERTS.names, (F.col("copies") * F.col("trips")).alias("pairs"))
-            .persist()
-        )
-        try:
-            sinks.append_batch(self._alerts(), repeat_rows(pairs, "pairs"), batch_id)
-        finally:
-            pairs.unpersist()
+        with short_lived(self.spark):
+            sinks.append_batch(self._alerts(), _new_pairs(entries, batch_id), batch_id)
 
     def _alerts(self) -> Table:
         return Table(self.spark, f"{self.folder}/refund_alerts", ALERTS)
@@ -73,15 +62,29 @@ class RefundAlerts(StreamJob):
 def _entries(bronze: DataFrame) -> DataFrame:
     is_refund = F.col("fare_amount") < 0
     is_timely = months_since("tpep_pickup_datetime", "year_month").isin(0, 1)
-    return (
-        silver.standard_names(bronze.where(silver.is_valid() | (is_refund & is_timely)))
-        .groupBy(
-            *TRIP_IDENTITY,
-            F.abs("fare_amount").alias("fare_amount"),
-            is_refund.alias("is_refund"),
-            F.when(is_refund, F.col("year_month")).alias("refund_month"),
-            F.when(is_refund, F.col("payment_type")).alias("refund_payment_type"),
-        )
-        .agg(F.count("*").alias("copies"))
-        .withColumn("year_month", month_of("pickup_datetime"))
+    return silver.standard_names(bronze.where(silver.is_valid() | (is_refund & is_timely))).select(
+        month_of("pickup_datetime").alias("year_month"),
+        *TRIP_IDENTITY,
+        F.abs("fare_amount").alias("fare_amount"),
+        F.when(is_refund, F.col("year_month")).alias("refund_month"),
+        F.when(is_refund, F.col("payment_type")).alias("refund_payment_type"),
+        is_refund.alias("is_refund"),
+    )
+
+
+def _new_pairs(entries: DataFrame, batch_id: int) -> DataFrame:
+    """Only entries that share a hash with some refund are shuffled, and their copies as a count."""
+    hashed = entries.withColumn("hash", fingerprint(*_MATCHED))
+    refunded = Lookup(hashed.where("is_refund").select("hash").distinct())
+    candidates = materialize(
+        refunded.attach_to(hashed, ["hash"], "left_semi").groupBy(*LEDGER.names).count()
+    )
+    trips = candidates.where(~F.col("is_refund")).select(
+        *_MATCHED, F.col("count").alias("trips"), F.col("batch_id").alias("trip_batch")
+    )
+    pairs = (
+        join_null_safe(candidates.where("is_refund"), trips, list(_MATCHED))
+        .where(F.greatest("batch_id", "trip_batch") == batch_id)
+        .select(*ALERTS.names, (F.col("count") * F.col("trips")).alias("pairs"))
     )
+    return repeat_rows(pairs, "pairs")

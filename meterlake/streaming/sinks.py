@@ -32,7 +32,7 @@ def upsert(
             rows = table.spark.read.schema(table.schema).parquet(staged)
         else:
             rows = updates
-        table.replace_months(rows.hint("rebalance", "year_month"), months)
+        table.replace_months(rows, months)
     finally:
         updates.unpersist()
 
@@ -45,7 +45,7 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch by month, in folders of its own that a repeat of the batch overwrites."""
     columns = [name for name in table.schema.names if name != "batch_id"]
     batch = rows.select(*columns, F.lit(batch_id).alias("batch_id"))
-    writer = batch.hint("rebalance", "year_month").write.partitionBy("year_month", "batch_id")
+    writer = batch.write.partitionBy("year_month", "batch_id")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
 
 

@@ -1,5 +1,6 @@
 """Landed files, bronze loads and what is left on disk when they go wrong."""
 
+import random
 from dataclasses import astuple
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.layers import bronze, marts, silver
-from meterlake.layers.queries import build_star_schema, export_trip_mart
-from meterlake.sources import scratch
+from meterlake.layers.queries import build_star_schema, dim_location, export_trip_mart
+from meterlake.sources import files, scratch
 from meterlake.sources.drift import SchemaMismatch
 from tests import builders
 from tests.builders import land, month_of_trips, trip
@@ -48,10 +49,10 @@ def test_an_empty_file_clears_its_month(spark, landing, warehouse):
 
 
 def test_a_missing_file_changes_nothing(landing, warehouse):
-    files = sorted(warehouse.bronze_trips.read().inputFiles())
+    stored = sorted(warehouse.bronze_trips.read().inputFiles())
     with pytest.raises(FileNotFoundError, match="2023-03"):
         bronze.load_months(landing, warehouse, ["2023-01", "2023-03"])
-    assert sorted(warehouse.bronze_trips.read().inputFiles()) == files
+    assert sorted(warehouse.bronze_trips.read().inputFiles()) == stored
 
 
 def test_a_write_that_fails_midway_keeps_the_old_rows(landing, warehouse):
@@ -87,6 +88,15 @@ def test_lookups_keep_their_text_exactly(landing, warehouse):
         assert sorted(map(tuple, warehouse.lookups[name].read().collect())) == rows
 
 
+def test_any_text_survives_being_landed_as_csv(spark, tmp_path):
+    # Made-up texts from the characters that CSV readers trip over.
+    dice, pieces = random.Random(1), [*'",\\\n\r \t#\0é😀\ufeff', "null", "\\N", ""]
+    texts = [None, *["".join(dice.choices(pieces, k=dice.randint(0, 4))) for _ in range(500)]]
+    zones = [(number, *dice.choices(texts, k=3)) for number in range(1000)]
+    loaded = dim_location(spark, builders.write_dataset(tmp_path, zone_lookup=zones))
+    assert sorted(loaded.collect()) == zones
+
+
 def test_a_lookup_may_have_other_line_ends_and_capitals(landing, warehouse):
     text = '"LocationID","Borough","Zone","service_zone"\r\n7,"East","Dock",N/A\r\n'
     Path(landing.folder, "zone_lookup.csv").write_bytes(text.encode())
@@ -133,10 +143,10 @@ def test_merging_the_daily_summary_again_changes_nothing(spark, warehouse):
     rebuilt = marts.daily_zone_rows(builders.valid(spark, corrected + FEBRUARY))
     assert_same_rows(warehouse.daily_zones.read(), rebuilt)
 
-    files = sorted(warehouse.daily_zones.read().inputFiles())
+    stored = sorted(warehouse.daily_zones.read().inputFiles())
     again = marts.merge_daily_zones(warehouse, ["2023-01"], trips)
     assert {row.change for row in again.collect()} == {"unchanged"}
-    assert sorted(warehouse.daily_zones.read().inputFiles()) == files
+    assert sorted(warehouse.daily_zones.read().inputFiles()) == stored
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -144,6 +154,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_clears_only_its_own_intermediate_results(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        inside = scratch.materialize(spark.range(3)).inputFiles()
+    assert not any(files.exists(spark, file) for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
