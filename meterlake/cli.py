@@ -1,4 +1,4 @@
-"""Run the warehouse's jobs. The exit code is 1 if a month halts or a check fails."""
+"""Run the warehouse's jobs. Exits with 1 if a month halts or a check fails, 2 on bad input."""
 
 import argparse
 import logging
@@ -13,10 +13,13 @@ from meterlake.quality import gate, integrity, profiling
 from meterlake.reports.dashboard import CHARTS
 from meterlake.schemas import LOOKUPS
 from meterlake.session import build_session
+from meterlake.sources import files
 from meterlake.sources.landing import Landing
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.inbox import arrivals
 
+log = logging.getLogger(__name__)
+
 
 class Commands:
     """One method per command. Each returns whether all went well."""
@@ -27,7 +30,12 @@ class Commands:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse)
+        """Only a command that brings data may start a warehouse; for others it is a typo."""
+        root = self.options.warehouse
+        brings_data = "landing" in self.options or "inbox" in self.options
+        if not (brings_data or files.exists(self.spark, root)):
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        return Warehouse(self.spark, root)
 
     @property
     def landing(self) -> Landing:
@@ -37,8 +45,8 @@ class Commands:
     def run(self) -> bool:
         """Load, gate, build and test some months."""
         halted = monthly.run_months(self.landing, self.warehouse, self.options.months)
-        self._emit(monthly.run_status(self.warehouse))
-        return not halted
+        gate.update_history(self.warehouse)
+        return self.status() and not halted
 
     def tour(self) -> bool:
         """Profile and run one month, then show its three busiest pickup zones."""
@@ -51,16 +59,18 @@ class Commands:
     def backfill(self) -> bool:
         """Load the outstanding months between the earliest and the latest one given."""
         report = recovery.backfill(self.landing, self.warehouse, self.options.months)
-        return self._emit(report) and report.where(report.action == "missing").isEmpty()
+        self._emit(report.orderBy("year_month"))
+        return report.where(report.action == "missing").isEmpty()
 
     def resume(self) -> bool:
         """Finish the runs that stopped midway, short of any real failure."""
         report = recovery.resume(self.landing, self.warehouse)
-        return self._emit(report) and report.dropna(subset="halted_at").isEmpty()
+        self._emit(report.orderBy("year_month"))
+        return report.dropna(subset="halted_at").isEmpty()
 
     def status(self) -> bool:
         """Show how each month's latest run ended."""
-        return self._emit(monthly.run_status(self.warehouse))
+        return self._emit(monthly.run_status(self.warehouse).orderBy("year_month"))
 
     def profile(self) -> bool:
         """Show the columns and figures of landed months without loading them."""
@@ -111,9 +121,8 @@ class Commands:
         return self._emit(CHARTS[self.options.chart](self.warehouse))
 
     def sql(self) -> bool:
-        """Run Spark SQL over bronze_trips, stg_trips, fact_trips and the dim_ tables."""
-        tables = {"bronze_trips": self.warehouse.bronze_trips} | self.warehouse.star_schema()
-        for name, table in tables.items():
+        """Run Spark SQL over bronze_trips, stg_trips, fact_trips, the dim_ tables and the logs."""
+        for name, table in self.warehouse.all_tables().items():
             table.read().createOrReplaceTempView(name)
         gold.published_trips(self.warehouse)
         return self._emit(self.spark.sql(self.options.statement))
@@ -208,4 +217,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.cores)
-    return 0 if getattr(Commands(spark, options), options.command)() else 1
+    try:
+        return 0 if getattr(Commands(spark, options), options.command)() else 1
+    except (FileNotFoundError, ValueError) as error:
+        log.error("%s", error)
+        return 2

@@ -63,5 +63,6 @@ def _moves(edges: DataFrame, zones: DataFrame, even_share: float) -> DataFrame:
     share = F.coalesce(F.try_divide("trips", "out"), F.lit(1.0)).alias("share")
     outward = zones.join(edges, "zone", "left").select("zone", "to", share)
     nodes = zones.select(F.explode(F.array("zone", relay)).alias("zone")).distinct()
-    relayed = zones.select(relay, "zone", F.lit(even_share))
+    # The relay holds half back, or scores would slosh between it and the dead ends for long.
+    relayed = nodes.select(relay, "zone", F.when(F.isnull("zone"), 0.5).otherwise(even_share / 2))
     return outward.union(relayed).union(nodes.select("zone", "zone", F.lit(None)))

@@ -42,19 +42,22 @@ def daily_pickups(trips: DataFrame) -> DailyPickups:
 
 def top_pickup_zones(trips: DataFrame, locations: DataFrame, places: int = 3) -> DataFrame:
     """The zones with the most pickups. Ids that share a borough and name count as one zone."""
-    order = [F.desc("trips"), F.asc_nulls_last("borough"), F.asc_nulls_last("zone")]
-    busiest = (
+    # Most trips first, then by borough and name with nulls last.
+    standing = F.struct(
+        -F.col("trips"), F.isnull("borough"), "borough", F.isnull("zone"), "zone", "trips"
+    )
+    return (
         trips.groupBy(F.col(ZONE).alias("location_id"))
         .count()
         .join(locations, "location_id")
         .groupBy("borough", "zone")
         .agg(F.sum("count").alias("trips"))
-        .orderBy(*order)
+        .orderBy(standing)
         .limit(places)
+        .select(F.posexplode(F.sort_array(F.collect_list(standing))).alias("ahead", "entry"))
+        .select((F.col("ahead") + 1).cast("long").alias("place"), "entry.*")
+        .select("place", "borough", "zone", "trips")
     )
-    # The window comes after the limit, so it sees only those few rows.
-    place = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return busiest.select(place.alias("place"), "*")
 
 
 def top_routes(trips: DataFrame, locations: DataFrame, places: int = 5) -> DataFrame:

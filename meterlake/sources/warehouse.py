@@ -52,3 +52,8 @@ class Warehouse:
             "dim_vendor": self.dim_vendor,
             "dim_payment": self.dim_payment,
         }
+
+    def all_tables(self) -> dict[str, Table]:
+        """Every table, by the name that it has here."""
+        own = {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+        return own | self.lookups

@@ -25,6 +25,9 @@ def folders(spark, tmp_path, warehouse):
 def test_step_by_step(folders, tmp_path, capsys):
     landing, warehouse = folders
     for arguments, exit_code, shown in [
+        (["test", *warehouse], 2, ""),
+        (["load", *landing, *warehouse, "2023-09"], 2, ""),
+        (["load", *landing, *warehouse, "January"], 2, ""),
         (["profile", *landing, "2023-01"], 0, "vendorid bigint"),
         (["load", *landing, *warehouse, "2023-01"], 0, ""),
         (["validate", *warehouse, "2023-01"], 0, "not_null"),
@@ -52,6 +55,7 @@ def test_whole_runs(folders, capsys):
         (["run", *landing, *warehouse, "2023-02"], 1, "gate_failed"),
         (["resume", *landing, *warehouse], 1, "blocked"),
         (["status", *warehouse], 0, "success"),
+        (["sql", *warehouse, "SELECT max(fare_mean) FROM quality_history"], 0, "99.0"),
     ]:
         assert main(arguments) == exit_code, arguments
         assert shown in capsys.readouterr().out, arguments
