@@ -1,11 +1,12 @@
 """The time dimension: one row per distinct pickup or dropoff time, so it grows with the facts.
 
 It is stored by calendar month. A trip may end months after the month it is filed under, so a small
-log notes which months of trips have used which calendar months. With it a merge reads and rewrites
+log notes which months of trips have used which calendar months. With it a merge reads and writes
 only the part of the dimension that a change can reach.
 """
 
 from collections.abc import Collection, Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from meterlake.functions.months import month_of
 from meterlake.functions.wallclock import date_of, day_of_week, hour_of, is_weekend
 from meterlake.session import concurrently
 from meterlake.sources.scratch import materialize_with
+from meterlake.sources.tables import MonthlyTable
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -45,14 +47,14 @@ def distinct_times(trips: DataFrame) -> DataFrame:
 
 def dimension_rows(times: DataFrame) -> DataFrame:
     """The key and calendar fields of each `full_datetime`."""
-    date = date_of("full_datetime")
+    day = date_of("full_datetime")
     return times.select(
         surrogate_key("full_datetime").alias("datetime_key"),
         "full_datetime",
-        date.alias("trip_date"),
-        F.year(date).cast("long").alias("year"),
-        F.month(date).cast("long").alias("month"),
-        F.day(date).cast("long").alias("day"),
+        day.alias("trip_date"),
+        F.year(day).cast("long").alias("year"),
+        F.month(day).cast("long").alias("month"),
+        F.day(day).cast("long").alias("day"),
         hour_of("full_datetime").alias("hour"),
         day_of_week("full_datetime").alias("day_of_week"),
         is_weekend("full_datetime").alias("is_weekend"),
@@ -61,10 +63,9 @@ def dimension_rows(times: DataFrame) -> DataFrame:
 
 def rebuild(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace the dimension with the times of these silver trips."""
-    times = distinct_times(trips)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.dim_datetime.replace(dimension_rows(_in_stretches(times))),
+        lambda: warehouse.dim_datetime.replace(_stored_rows(distinct_times(trips))),
         lambda: warehouse.datetime_usage.replace(_usage(trips)),
     )
 
@@ -78,31 +79,46 @@ def merge(
     `datetime_key` and `change` of the times inserted or deleted; merging again finds none.
     """
     months, usage = set(months), UsageLog(warehouse)
+    # Times can fall out of use only where these months had some, so a new month just inserts.
+    formerly_reached = usage.calendar_months(months)
     # Noted ahead of the change: after a stop, an entry too many only costs a wider scan.
     usage.note(trips)
-    reached = usage.calendar_months(months)
-    sharing = usage.users(reached) - months
 
-    stored = warehouse.dim_datetime.read_months(reached)
-    changes = _differences(stored, _times(trips))
+    stored = warehouse.dim_datetime.read_months(usage.calendar_months(months))
+    is_deleted = F.col("change") == "deleted"
+    changes = _differences(stored, _times(trips)).where(~is_deleted | _lies_in(formerly_reached))
+    sharing = usage.users(formerly_reached) - months
     if sharing:
         used = facts.where(F.col("year_month").isin(sorted(sharing))).select(
             F.explode(F.array("pickup_datetime_key", "dropoff_datetime_key")).alias("used_key")
         )
-        in_use = (surrogate_key("full_datetime") == used.used_key) & (changes.change == "deleted")
+        in_use = is_deleted & (surrogate_key("full_datetime") == used.used_key)
         changes = changes.join(used.distinct(), in_use, "left_anti")
-    changes, seen = materialize_with(changes, months=F.collect_set(_calendar_month()))
-
-    if seen["months"]:
-        touched = [day.isoformat()[:7] for day in seen["months"]]
-        kept = warehouse.dim_datetime.read_months(touched).join(changes, "full_datetime", "anti")
-        inserted = changes.where(F.col("change") == "inserted")
-        times = kept.select("full_datetime").union(inserted.select("full_datetime"))
-        warehouse.dim_datetime.replace_months(dimension_rows(_in_stretches(times)), touched)
+    changes = _apply(changes, warehouse.dim_datetime)
     key = surrogate_key("full_datetime").alias("datetime_key")
     return changes.select("full_datetime", key, "change")
 
 
+def _apply(changes: DataFrame, dimension: MonthlyTable) -> DataFrame:
+    """Rewrite the months that lose a time and append to the others. Returns the changes, stored."""
+    is_deleted = F.col("change") == "deleted"
+    changes, seen = materialize_with(
+        changes,
+        losing=F.collect_set(F.when(is_deleted, _calendar_month())),
+        gaining=F.collect_set(F.when(~is_deleted, _calendar_month())),
+    )
+    losing = [day.isoformat()[:7] for day in seen["losing"]]
+    inserted = changes.where(~is_deleted).select("full_datetime")
+    if losing:
+        deleted = changes.where(is_deleted)
+        kept = dimension.read_months(losing).join(deleted, "full_datetime", "left_anti")
+        times = kept.select("full_datetime").union(inserted.where(_lies_in(losing)))
+        dimension.replace_months(_stored_rows(times), losing)
+    if set(seen["gaining"]) - set(seen["losing"]):
+        dimension.append(_stored_rows(inserted.where(~_lies_in(losing))))
+    return changes
+
+
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The times on one side only, found in a single shuffle."""
     sides = stored.select("full_datetime", F.lit(True).alias("is_stored")).union(
@@ -128,11 +144,15 @@ def _calendar_month() -> Column:
     return F.trunc(date_of("full_datetime"), "month")
 
 
+def _lies_in(months: Iterable[str]) -> Column:
+    return _calendar_month().isin([date.fromisoformat(f"{month}-01") for month in months])
+
+
 def _usage(trips: DataFrame) -> DataFrame:
     pairs = _times(trips).select("year_month", _calendar_month().alias("first_day")).distinct()
     return pairs.select("year_month", month_of("first_day").alias("calendar_month"))
 
 
-def _in_stretches(times: DataFrame) -> DataFrame:
-    """Give each task an equal stretch of time, so that it writes to one or two months only."""
-    return times.repartitionByRange("full_datetime")
+def _stored_rows(times: DataFrame) -> DataFrame:
+    """Each task gets an equal stretch of time, so that it writes to one or two months only."""
+    return dimension_rows(times.repartitionByRange("full_datetime"))

@@ -35,6 +35,10 @@ class Lookup:
     def __init__(self, entries: DataFrame):
         self.entries, self.size = materialize_counted(entries)
 
+    def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows that have an entry: only those if it takes no shuffle, else all."""
+        return self.attach_to(rows, keys, "left_semi") if self.size <= MAX_BROADCAST_ROWS else rows
+
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """`rows.join(entries, keys, how)`, for an inner, left, left_semi or left_anti join."""
         keys = list(keys)

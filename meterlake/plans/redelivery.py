@@ -16,17 +16,21 @@ from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import from_records
 from meterlake.sources.warehouse import Warehouse
 
+MAX_FILES = 1_000_000
 _MANIFEST = schema_of(delivery_id=LONG, year_month=TEXT, arrival=LONG)
 
 
 class Redeliveries:
     """The later files: their list, one entry per file, and their rows by `delivery_id`.
 
-    Rows of files that are not on the list are ignored.
+    The list is held in memory and broadcast. Rows of files that are not on it are ignored.
     """
 
     def __init__(self, deliveries: DataFrame, rows: DataFrame):
-        listed = sorted(deliveries.collect(), key=lambda d: (d.delivered_at, d.delivery_id))
+        listed = deliveries.take(MAX_FILES + 1)
+        if len(listed) > MAX_FILES:
+            raise ValueError(f"at most {MAX_FILES} later files can be taken in at once")
+        listed.sort(key=lambda file: (file.delivered_at, file.delivery_id))
         self.files = [
             Row(delivery_id=file.delivery_id, year_month=file.year_month, arrival=arrival)
             for arrival, file in enumerate(listed, start=1)
@@ -41,7 +45,7 @@ class Redeliveries:
     def rows_of(self, files: Sequence[Row]) -> DataFrame:
         """The rows of some files, as bronze rows with their `delivery_id`."""
         chosen = self._rows.where(F.col("delivery_id").isin([file.delivery_id for file in files]))
-        labelled = chosen.join(self.manifest(files), "delivery_id")
+        labelled = chosen.join(F.broadcast(self.manifest(files)), "delivery_id")
         return labelled.select(*BRONZE_TRIPS.names, "delivery_id")
 
     def latest_rows(self) -> DataFrame:
@@ -83,7 +87,7 @@ def compare(first_published: DataFrame, later: Redeliveries) -> DataFrame:
     """
     manifest = later.manifest(later.files).drop("arrival")
     delivered = first_published.where(F.col("year_month").isin(later.months))
-    old = delivered.join(manifest, "year_month").withColumn("is_new", F.lit(False))
+    old = delivered.join(F.broadcast(manifest), "year_month").withColumn("is_new", F.lit(False))
     new = later.rows_of(later.files).withColumn("is_new", F.lit(True))
     before, after = F.col("before"), F.col("after")
     differences = (

@@ -46,8 +46,8 @@ def unaccepted_codes(bronze: DataFrame) -> DataFrame:
 def out_of_month_pickups(bronze: DataFrame) -> DataFrame:
     """Rows filed under another month than their pickup's, and how many that month has as well.
 
-    A stray row that its own month also has is a harmless repeat; the others are lost trips. Only
-    rows whose hash matches a stray's are compared in full, so bronze itself is not shuffled.
+    A stray row that its own month also has is a harmless repeat; the others are lost trips. While
+    strays are few, only rows whose hash matches one of theirs are shuffled and compared in full.
     """
     rows = silver.standard_names(bronze).withColumns(
         {
@@ -60,7 +60,7 @@ def out_of_month_pickups(bronze: DataFrame) -> DataFrame:
     )
     in_own_month = (
         Lookup(strays.select("hash").distinct())
-        .attach_to(rows.where(F.col("months_late") == 0), ["hash"], "left_semi")
+        .prefilter(rows.where(F.col("months_late") == 0), ["hash"])
         .select(*TRIP_COLUMNS, F.lit(True).alias("has_twin"))
         .distinct()
     )
@@ -88,13 +88,13 @@ def feed_gaps(trips: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
 def duplicate_keys(trips: DataFrame) -> DataFrame:
     """Trip keys that occur more than once, as an 'exact_repeat' or as 'different_trips'.
 
-    A first pass shuffles only a hash per trip. Whole rows follow where that hash repeats.
+    A first pass shuffles only a hash per trip. While few repeat, only their rows follow whole.
     """
     hashed = trips.withColumn("hash", fingerprint(*TRIP_IDENTITY))
     repeated = Lookup(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     variants = F.count("*")
     return (
-        repeated.attach_to(hashed, ["hash"], "left_semi")
+        repeated.prefilter(hashed, ["hash"])
         .groupBy("year_month", *TRIP_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(*TRIP_IDENTITY, "year_month")

@@ -86,8 +86,8 @@ def check_warehouse(
     `first_month` is the earliest month whose trips cause a failure; null if a lookup causes it.
 
     If `new_months` were just published together, the faults of all other months count for the first
-    of them. The per-trip keys are then tested only where that publication can have changed them, so
-    that a monthly run does not shuffle all of history.
+    of them. The per-trip keys are then tested for the new months only, so that a monthly run does
+    not shuffle all of history.
     """
     month = F.col("year_month")
     if new_months:
@@ -95,11 +95,11 @@ def check_warehouse(
     since = first_day(month)
 
     whole = {name: table.read() for name, table in warehouse.star_schema().items()}
-    changed = _changed_by(warehouse, new_months) if new_months else whole
+    new_part = _part_for(warehouse, new_months) if new_months else whole
     outcomes = concurrently(
         warehouse.spark,
         partial(_silver_tests, trips, since),
-        *[partial(_key_tests, key, changed if key.per_trip else whole, since) for key in KEYS],
+        *[partial(_key_tests, key, new_part if key.per_trip else whole, since) for key in KEYS],
     )
     results = [result for batch in outcomes for result in batch]
     records = [result.asDict() for result in results]
@@ -108,13 +108,12 @@ def check_warehouse(
     return IntegrityReport(warehouse.test_results.read(), errors)
 
 
-def _changed_by(warehouse: Warehouse, new_months: Sequence[str]) -> dict[str, DataFrame]:
-    """The facts that share a part of the time dimension with some months, and all their parts."""
-    usage = UsageLog(warehouse)
-    months = usage.users(usage.calendar_months(new_months)) | set(new_months)
+def _part_for(warehouse: Warehouse, months: Sequence[str]) -> dict[str, DataFrame]:
+    """The facts of some months, and the part of the time dimension that they reach."""
+    reached = UsageLog(warehouse).calendar_months(months)
     return {
         FACTS: warehouse.fact_trips.read_months(months),
-        "dim_datetime": warehouse.dim_datetime.read_months(usage.calendar_months(months)),
+        "dim_datetime": warehouse.dim_datetime.read_months(reached),
     }
 
 

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from typing import Any, ClassVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,18 +93,24 @@ class MonthlyTable(Table):
     def replace(self, rows: DataFrame) -> None:
         self.replace_months(rows, self.months())
 
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("append").parquet(self.path)
+
     def replace_months(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Replace every month that occurs in `rows`, and clear those of `months` that do not."""
-        if self._fed_by_stream():
-            raise RuntimeError(f"{self.path} is fed by a stream; its months cannot be replaced")
         old_files = {path: files.any_data_file(self.spark, path) for path in self._folders(months)}
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
         # A dynamic overwrite passes over months without new rows, so their old files survive it.
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._scan([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._fed_by_stream():
+            raise RuntimeError(f"{self.path} is fed by a stream, so batch jobs cannot write to it")
+        return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+
     def _folders(self, months: Iterable[str]) -> list[str]:
         stored = sorted(set(checked_months(months)) & set(self.months()))
         names = [self.folder_name.format(*map(int, month.split("-"))) for month in stored]

@@ -73,12 +73,10 @@ def _entries(bronze: DataFrame) -> DataFrame:
 
 
 def _new_pairs(entries: DataFrame, batch_id: int) -> DataFrame:
-    """Only entries that share a hash with some refund are shuffled, and their copies as a count."""
+    """Copies are joined as counts, and multiplied out only in the alerts themselves."""
     hashed = entries.withColumn("hash", fingerprint(*_MATCHED))
     refunded = Lookup(hashed.where("is_refund").select("hash").distinct())
-    candidates = materialize(
-        refunded.attach_to(hashed, ["hash"], "left_semi").groupBy(*LEDGER.names).count()
-    )
+    candidates = materialize(refunded.prefilter(hashed, ["hash"]).groupBy(*LEDGER.names).count())
     trips = candidates.where(~F.col("is_refund")).select(
         *_MATCHED, F.col("count").alias("trips"), F.col("batch_id").alias("trip_batch")
     )

@@ -4,6 +4,7 @@ import pytest
 
 from meterlake.catalog import all_queries
 from meterlake.definitions import all_definitions
+from meterlake.operators import joins, quantiles, reshape
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -24,3 +25,23 @@ def test_query_copes_with_an_empty_dataset(spark, empty_dir, name):
         assert_same_rows(result, run_sql(empty_dir, DEFINITIONS[name]))
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "duplicate_trip_keys",
+        "out_of_month_pickups",
+        "fare_outliers_by_route",
+        "impute_missing_metadata",
+        "distribution_drift",
+        "gate_by_vendor",
+        "stream_refund_alerts",
+    ],
+)
+def test_query_gives_the_same_beyond_every_size_limit(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
+    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_SORT", 0)
+    monkeypatch.setattr(reshape, "COPIES_PER_CHUNK", 2)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, DEFINITIONS[name]))

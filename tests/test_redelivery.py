@@ -6,6 +6,7 @@ from meterlake.layers import gold, silver, time_dimension
 from meterlake.plans import queries, redelivery
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.warehouse import Warehouse
+from tests.builders import trip, valid
 from tests.comparing import assert_same_rows
 
 
@@ -44,6 +45,15 @@ def test_the_merged_times_equal_a_rebuild(spark, awkward_dir, warehouse, later,
     assert time_dimension.merge(warehouse, later.months, new_trips, gold.fact_rows(trips)).isEmpty()
 
 
+def test_a_new_month_only_appends_to_the_time_dimension(spark, warehouse):
+    time_dimension.rebuild(warehouse, valid(spark, [trip("2023-01-31 23:55"), trip("2023-03-01")]))
+    stored = set(warehouse.dim_datetime.read().inputFiles())
+    february = valid(spark, [trip("2023-02-01 00:05"), trip("2023-02-28 23:55")])
+    changes = time_dimension.merge(warehouse, ["2023-02"], february, warehouse.fact_trips.read())
+    assert [row.change for row in changes.collect()] == ["inserted"] * 3
+    assert stored < set(warehouse.dim_datetime.read().inputFiles())
+
+
 def test_refused_versions_are_recorded_with_their_checks(spark, awkward_dir, warehouse):
     queries.gated_redelivery_publish(spark, awkward_dir, warehouse.root)
     refused = warehouse.refused_versions.read().toPandas().groupby("delivery_id").check_name
