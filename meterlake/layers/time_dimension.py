@@ -28,15 +28,18 @@ class UsageLog:
         self._pairs = set(self._table.read().collect())
 
     def note(self, trips: DataFrame) -> None:
+        """Add what some silver trips use to the stored log."""
         new = set(_usage(trips).collect()) - self._pairs
         if new:
             self._table.append(pair.asDict() for pair in new)
             self._pairs |= new
 
     def calendar_months(self, months: Collection[str]) -> set[str]:
+        """The calendar months that the trips of some months have used."""
         return {calendar for month, calendar in self._pairs if month in months}
 
     def users(self, calendar_months: Collection[str]) -> set[str]:
+        """The months whose trips have used any of some calendar months."""
         return {month for month, calendar in self._pairs if calendar in calendar_months}
 
 

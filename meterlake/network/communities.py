@@ -48,7 +48,12 @@ class _Graph:
         self.weight = float(seen["weight"] or 1)
 
     def assess(self, zones: DataFrame) -> _Grouping:
-        """Score a grouping, given as `zone`, `degree` and `community`, and find all best moves."""
+        """Score a grouping, given as `zone`, `degree` and `community`, and find all best moves.
+
+        Weights are shares of the whole graph. A community's pull on a zone is their tie less what
+        chance would give, the zone's size times the community's volume. A move gains twice the
+        difference between the new pull and the old.
+        """
         placed = self._with_volume(zones)
         theirs = placed.select("zone", "community", "volume").toDF("neighbour", "target", "theirs")
         ties = (

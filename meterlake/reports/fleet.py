@@ -69,6 +69,7 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         )
         .withColumn("trip_date", date_of(from_micros("time")))
     )
+    # An hour's levels count from its own start, so the day's earlier hours are added now.
     through_hour = F.sum("change").over(Window.partitionBy("trip_date").orderBy("hour"))
     return (
         hours.withColumn("level", F.col("level") + through_hour - F.col("change"))

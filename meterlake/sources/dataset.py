@@ -30,12 +30,15 @@ class Dataset:
         return self._read("deliveries", schemas.DELIVERIES)
 
     def lookup(self, name: str) -> DataFrame:
+        """The zone, vendor or payment lookup, named as in `schemas.LOOKUPS`."""
         return self._read(name, schemas.LOOKUPS[name])
 
     def task_attempts(self) -> DataFrame:
+        """The scheduler's log: one row per attempt at a task for a month."""
         return self._read("task_attempts", schemas.TASK_ATTEMPTS)
 
     def quality_rules(self) -> DataFrame:
+        """The checks that analysts keep beside those of the gate."""
         return self._read("quality_rules", schemas.QUALITY_RULES)
 
     def as_stored(self, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.wallclock import to_event_time
 from meterlake.layers import silver
 from meterlake.schemas import BRONZE_TRIPS
+from meterlake.session import overridden
 from meterlake.streaming.jobs import StreamJob
 
 # Months arrive in order, but the rows of a month in any order. A valid pickup lies in its file's
@@ -15,6 +16,9 @@ from meterlake.streaming.jobs import StreamJob
 LATENESS = "32 days"
 
 ROWS_PER_INSTALMENT = 500_000_000
+MIN_ROWS_PER_STATE_PARTITION = 100_000
+MIN_STATE_PARTITIONS = 4
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arrivals(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,10 +45,14 @@ def replay(history: DataFrame, inbox: str, job: StreamJob) -> None:
     history. The job stops after each and restarts from its saved progress.
     """
     sizes = dict(history.groupBy("year_month").count().collect())
+    # Every state partition costs files in every batch, and Spark never coalesces them.
+    needed = max(MIN_STATE_PARTITIONS, sum(sizes.values()) // MIN_ROWS_PER_STATE_PARTITION)
+    partitions = min(needed, int(job.spark.conf.get(_PARTITIONS)))
     for months in _instalments(sizes):
         instalment = history.where(F.col("year_month").isin(months)).select(*job.reads)
         instalment.write.mode("append").parquet(inbox)
-        job.catch_up(arrivals(job.spark, inbox))
+        with overridden(job.spark, {_PARTITIONS: str(partitions)}):
+            job.catch_up(arrivals(job.spark, inbox))
 
 
 def _instalments(sizes: Mapping[str, int]) -> Iterator[list[str]]:

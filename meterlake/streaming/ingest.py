@@ -58,6 +58,7 @@ class SilverFeed(StreamJob):
         return Table(self.spark, f"{self.folder}/clean", self._schema_of(self._labelled)).read()
 
     def quarantine(self) -> DataFrame:
+        """The rejected rows stored so far, with their reasons."""
         return Table(self.spark, f"{self.folder}/quarantine", QUARANTINE).read()
 
     def _labelled(self, bronze: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from meterlake.definitions import definitions_of
 from meterlake.layers import silver
 from meterlake.layers.from_dataset import read_locations
 from meterlake.schemas import BRONZE_TRIPS
+from meterlake.session import overridden
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.tables import MonthlyTable
 from meterlake.streaming import figures, inbox, ingest, sinks
@@ -113,6 +114,17 @@ def test_an_upsert_that_stops_with_its_month_gone_is_made_good(spark, tmp_path,
     assert_same_rows(table.read(), rows((1, 10), (None, 25), (3, 30)))
 
 
+def test_a_replay_restarts_the_job_and_leaves_the_session_as_it_was(spark, tmp_path):
+    history = bronze(spark, month_of_trips("2023-01", 1) + month_of_trips("2023-02", 9))
+    job = BusySpells(spark, str(tmp_path / "job"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        settings = spark.conf.getAll
+        inbox.replay(history, str(tmp_path / "inbox"), job)
+        assert spark.conf.getAll == settings
+    assert len(list(tmp_path.glob("job/progress/spells/commits/[0-9]"))) == 2
+    assert job.result().count() == 10
+
+
 def test_a_late_pickup_joins_two_spells(spark, tmp_path):
     sender = Sender(BusySpells(spark, str(tmp_path / "job")), tmp_path)
     assert sender.job.result().isEmpty()
