@@ -45,7 +45,7 @@ class UsageLog:
 
 def distinct_times(trips: DataFrame) -> DataFrame:
     """Every `full_datetime` that is the pickup or dropoff of a silver trip."""
-    return _times(trips).select("full_datetime").distinct()
+    return _times(trips).distinct()
 
 
 def dimension_rows(times: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _times(trips: DataFrame) -> DataFrame:
     ends = F.array("pickup_datetime", "dropoff_datetime")
-    return trips.select("year_month", F.explode(ends).alias("full_datetime"))
+    return trips.select(F.explode(ends).alias("full_datetime"))
 
 
 def _calendar_month() -> Column:
@@ -152,8 +152,10 @@ def _lies_in(months: Iterable[str]) -> Column:
 
 
 def _usage(trips: DataFrame) -> DataFrame:
-    pairs = _times(trips).select("year_month", _calendar_month().alias("first_day")).distinct()
-    return pairs.select("year_month", month_of("first_day").alias("calendar_month"))
+    """A valid pickup lies in its own month, so only dropoffs can reach further."""
+    ending = F.trunc(date_of("dropoff_datetime"), "month").alias("ending")
+    reached = F.explode(F.array("year_month", month_of("ending"))).alias("calendar_month")
+    return trips.select("year_month", ending).distinct().select("year_month", reached)
 
 
 def _stored_rows(times: DataFrame) -> DataFrame:

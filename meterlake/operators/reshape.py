@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FEW_COPIES = 8
 COPIES_PER_CHUNK = 100_000
 
 
@@ -36,14 +37,16 @@ def fill_gaps(counts: DataFrame, key: str, slot: str, slots: Column) -> DataFram
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says (at least once), numbered in `copy`.
 
-    Only rows with very many copies are shuffled, in chunks that different tasks expand.
+    Rows with more than a few copies are first spread over all cores, large counts in chunks, so
+    that the copies are not all made by the few tasks that hold the counts.
     """
     count, chunk = F.col(times).cast("long"), F.lit(COPIES_PER_CHUNK).cast("long")
-    few = rows.where(count <= chunk).withColumn("_first", F.lit(1))
+    is_few = count <= min(FEW_COPIES, COPIES_PER_CHUNK)
+    few = rows.where(is_few).withColumn("_first", F.lit(1))
     many = (
-        rows.where(count > chunk)
+        rows.where(~is_few)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), count, chunk)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", times)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_first")
     )
     numbers = F.sequence("_first", F.least(F.col("_first") + chunk - 1, count))
     return few.union(many).withColumn("copy", F.explode(numbers)).drop(times, "_first")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.keys import fingerprint
-from meterlake.operators.joins import join_null_safe
+from meterlake.operators.joins import Lookup
 from meterlake.operators.reshape import repeat_rows
 from meterlake.operators.running import running_totals
 from meterlake.sources.scratch import materialize
@@ -26,14 +26,16 @@ def stratified_sample(
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
     tickets = (
         repeat_rows(counted, "_copies")
+        # As a struct the stratum can be joined on even where its columns are null.
+        .withColumn("_stratum", F.struct(*strata))
         .withColumn("_ticket", F.xxhash64(fingerprint(*rows.columns), "copy", F.lit(seed)))
         .withColumn("_band", F.shiftright("_ticket", 64 - BAND_BITS))
     )
-    band = [*strata, "_band"]
+    band = ["_stratum", "_band"]
     sizes = tickets.groupBy(*band).agg(F.count("*").alias("size"))
     drawn = F.ceil(F.col("total_size") / one_in)
-    winning_bands = materialize(
-        running_totals(sizes, strata, "_band", ["size"])
+    winning_bands = Lookup(
+        running_totals(sizes, ["_stratum"], "_band", ["size"])
         .select(
             *band,
             (drawn - F.col("running_size") + F.col("size")).alias("_places_left"),
@@ -43,7 +45,7 @@ def stratified_sample(
     )
     place = F.row_number().over(Window.partitionBy(*band).orderBy("_ticket", *rows.columns))
     return (
-        join_null_safe(tickets, winning_bands, band)
+        winning_bands.attach_to(tickets, band, "inner")
         .withColumn("_place", place)
         .where(F.col("_place") <= F.col("_places_left"))
         .select(*rows.columns, "weight")

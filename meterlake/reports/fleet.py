@@ -34,7 +34,7 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per date of a month with trips, the most trips under way at once and when that first was.
 
     The count rises at each pickup and falls at each dropoff. Every day opens with the trips carried
-    over midnight and every hour is swept alone, so no task sees more than an hour of instants.
+    over midnight and every minute is swept alone, so no sort spans more than a minute of instants.
     """
     timed = _with_micros(trips)
     overnight = materialize(
@@ -54,14 +54,14 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         .union(carried_over)
         .groupBy("time")
         .agg(F.sum("change").alias("change"))
-        .withColumn("hour", slot_of("time", HOUR))
+        .withColumn("minute", slot_of("time", MINUTE))
     )
 
     earliest_peak = F.max_by("time", F.struct("level", -F.col("time")))
-    within_hour = F.sum("change").over(Window.partitionBy("hour").orderBy("time"))
-    hours = (
-        changes.withColumn("level", within_hour)
-        .groupBy("hour")
+    within_minute = F.sum("change").over(Window.partitionBy("minute").orderBy("time"))
+    minutes = (
+        changes.withColumn("level", within_minute)
+        .groupBy("minute")
         .agg(
             F.sum("change").alias("change"),
             F.max("level").alias("level"),
@@ -69,10 +69,10 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         )
         .withColumn("trip_date", date_of(from_micros("time")))
     )
-    # An hour's levels count from its own start, so the day's earlier hours are added now.
-    through_hour = F.sum("change").over(Window.partitionBy("trip_date").orderBy("hour"))
+    # A minute's levels count from its own start, so the day's earlier minutes are added now.
+    through_minute = F.sum("change").over(Window.partitionBy("trip_date").orderBy("minute"))
     return (
-        hours.withColumn("level", F.col("level") + through_hour - F.col("change"))
+        minutes.withColumn("level", F.col("level") + through_minute - F.col("change"))
         .groupBy("trip_date")
         .agg(F.max("level").alias("peak_trips"), from_micros(earliest_peak).alias("peak_time"))
         .where(F.col("peak_trips") > 0)

@@ -122,6 +122,12 @@ def test_unrecorded_payments_follow_their_zone_unless_they_were_tipped(spark):
     assert sorted(row.basis for row in without_examples) == ["none", "none", "tip"]
 
 
+def test_every_unrecorded_payment_gets_a_chance(spark, awkward_dir):
+    chances = queries.infer_unrecorded_payment(spark, awkward_dir).toPandas().card_probability
+    assert len(chances) == len(ask(awkward_dir, "FROM valid_trips WHERE payment_type = 0"))
+    assert chances.between(0, 1).all()
+
+
 def test_the_card_share_counts_unrecorded_payments_by_their_chance(spark):
     rows = [trip(payment_type=code) for code in (1, 1, 1, 2, 0, 0, 3)]
     rows += [trip(payment_type=0, tip_amount=1.0)] * 2 + [trip("2023-02-01", payment_type=None)]
@@ -144,6 +150,12 @@ def test_forecast_beats_repeating_the_last_week(spark, realistic_dir):
     assert np.mean((result.forecast_trips - actual) ** 2) < np.mean((repeated - actual) ** 2)
 
 
+def test_forecast_covers_every_known_zone_despite_months_without_trips(spark, awkward_dir):
+    result = queries.zone_demand_forecast(spark, awkward_dir).toPandas()
+    assert dict(result.pickup_location_id.value_counts()) == dict.fromkeys([*range(1, 7), 77], 28)
+    assert result.forecast_trips.between(0, np.inf, inclusive="left").all()
+
+
 def test_forecast_keeps_a_weekly_rhythm_through_a_lost_day(spark):
     days = [datetime(2023, 1, 2, 12) + timedelta(days=number) for number in range(112)]
     rows = [trip(day) for day in days if day != days[81] for _ in range(10 + 5 * day.weekday())]

@@ -73,6 +73,14 @@ def test_copies_of_one_row_are_sampled_independently(spark, monkeypatch):
     assert set(drawn.values()) == {1}
 
 
+def test_a_sample_is_the_same_when_its_bands_are_too_many_to_broadcast(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("nullif(id % 3, 0) stratum", "id % 400 x")
+    broadcast = sampling.stratified_sample(rows, ["stratum"], 10).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert broadcast.num_rows == 3 * 167
+    assert_same_rows(sampling.stratified_sample(rows, ["stratum"], 10), broadcast)
+
+
 @pytest.fixture(scope="module")
 def instants(spark):
     """Times on both sides of the epoch, many of them on or next to the edge of a slice."""
