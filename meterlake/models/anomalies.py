@@ -1,9 +1,9 @@
 """Scoring trips by how unusual their mix of distance, time, charges and zones is.
 
 Each trait is a binned measure seen within a context, such as the fare among trips of about that
-distance and tariff. Its surprise is log2 of how much rarer the trip's bin is than the commonest
-bin of that context: 0 for a typical trip, 10 for one in a thousand. No threshold is set by hand,
-and a context with few trips cannot produce a high surprise.
+distance and tariff. Its surprise grows with how much rarer the trip's bin is than the commonest bin
+of that context, and with how far from it the bin lies. A typical trip scores 0. No threshold is set
+by hand, and a context with few trips cannot produce a high surprise.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,10 +26,11 @@ def _traits() -> dict[str, tuple[Column, list[Column]]]:
     distance = log_bin(miles, 3)
     return {
         "distance_for_route": (log_bin(miles, 2), [F.col(end) for end in ROUTE]),
+        "distance_for_fare": (log_bin(miles, 2), [log_bin(fare, 3), known.tariff()]),
         "time_for_distance": (log_bin(known.minutes(), 2), [distance]),
         "fare_for_distance": (log_bin(fare, 3), [distance, known.tariff()]),
         "tip_for_fare": (log_bin(4 * F.col("tip_amount") / fare, 1), [payment]),
-        "tolls_for_distance": (log_bin(F.col("tolls_amount"), 1), [distance]),
+        "tolls_for_distance": (log_bin(F.col("tolls_amount") / 10, 1), [distance]),
         "total_for_charges": (log_bin(unexplained_cents() / 100, 1), [F.col("vendor_id"), payment]),
     }
 
@@ -44,13 +45,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
     placed = trips.withColumns(cells)
 
     stacked = [{part: F.col(f"{name}_{part}") for part in ("context", "bin")} for name in traits]
-    commonest = F.max("count").over(Window.partitionBy("context"))
-    surprises = Lookup(
-        placed.select(as_rows(stacked))
-        .groupBy("context", "bin")
-        .count()
-        .select("context", "bin", F.log2(commonest / F.col("count")).alias("surprise"))
-    )
+    surprises = Lookup(_surprises(placed.select(as_rows(stacked))))
     for name in traits:
         keyed = placed.withColumnsRenamed({f"{name}_context": "context", f"{name}_bin": "bin"})
         found = surprises.attach_to(keyed, ["context", "bin"])
@@ -68,3 +63,17 @@ def score_trips(trips: DataFrame) -> DataFrame:
         sum(F.col(name) for name in traits).alias("anomaly_score"),
         F.when(greatest > 0, reason).alias("main_reason"),
     )
+
+
+def _surprises(cells: DataFrame) -> DataFrame:
+    """The `surprise` of every `bin` that occurs in a `context`."""
+    commonest = F.max(F.struct("trips", "bin")).over(Window.partitionBy("context"))
+    own, usual = F.col("bin"), F.col("commonest.bin")
+    rarity = F.log2(F.col("commonest.trips") / F.col("trips"))
+    bins_apart = F.when(F.greatest(own, usual) == MISSING, 1).otherwise(F.abs(own - usual))
+    return (
+        cells.groupBy("context", "bin")
+        .agg(F.count("*").alias("trips"))
+        .withColumn("commonest", commonest)
+        .select("context", "bin", (rarity * F.log2(1 + bins_apart)).alias("surprise"))
+    )

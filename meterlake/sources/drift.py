@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from meterlake.functions.wallclock import from_event_time
 from meterlake.schemas import RAW_TRIPS
 
 # Charges that were introduced over the years, so that older files have no column for them.
@@ -16,6 +17,7 @@ def conform_trips(raw: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns, then the trip columns in their bronze order, spelling and types.
 
     Columns are matched by name, whatever their case and position. Unknown ones are left out.
+    Times that a writer marked as UTC keep their digits, whatever the session's time zone.
     """
     present = {name.lower(): f"`{name}`" for name in raw.columns}
     missing = set(RAW_TRIPS.names) - present.keys() - LATER_CHARGES
@@ -25,4 +27,5 @@ def conform_trips(raw: DataFrame, *keep: str) -> DataFrame:
         f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
         for field in RAW_TRIPS
     ]
-    return raw.selectExpr(*keep, *casts)
+    zoned = {name: from_event_time(f"`{name}`") for name, kind in raw.dtypes if kind == "timestamp"}
+    return raw.withColumns(zoned).selectExpr(*keep, *casts)

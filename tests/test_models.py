@@ -217,6 +217,14 @@ def test_planted_faults_score_highest_and_are_named(spark):
     }
 
 
+def test_plain_faults_in_ordinary_data_rank_near_the_top(spark, sample_dir):
+    scored = queries.trip_anomaly_scores(spark, sample_dir).toPandas()
+    hours = (scored.dropoff_datetime - scored.pickup_datetime).dt.total_seconds() / 3600
+    standing = scored.anomaly_score.rank(pct=True)
+    for is_faulty in (hours > 10, scored.trip_distance > 200 * hours, scored.fare_amount < 1):
+        assert standing[is_faulty].median() > 0.98
+
+
 def test_every_valid_trip_gets_an_anomaly_score(spark, awkward_dir):
     scores = queries.trip_anomaly_scores(spark, awkward_dir).toPandas().anomaly_score
     assert len(scores) == read_trips(spark, awkward_dir).count()

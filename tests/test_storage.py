@@ -68,6 +68,7 @@ def test_drifted_files_are_matched_by_name(spark, landing, warehouse):
     columns = {name.upper(): table[name] for name in reversed(table.column_names)}
     columns["VENDORID"] = table["vendorid"].cast(pa.int32())
     columns["PASSENGER_COUNT"] = table["passenger_count"].cast(pa.int64())
+    columns["TPEP_PICKUP_DATETIME"] = table["tpep_pickup_datetime"].cast(pa.timestamp("ms", "UTC"))
     columns["new_fee"] = table["extra"]
     pq.write_table(pa.table(columns), Path(landing.folder, "cab_trips_2023-01.parquet"))
     bronze.load_months(landing, warehouse, ["2023-01", "2023-02"])
