@@ -1,6 +1,7 @@
-"""Looking at folders through Hadoop, so that any file system Spark can read will do."""
+"""Files and folders through Hadoop, so that any file system Spark can read will do."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,20 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the path is taken."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet, in a folder that exists."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 class TemporaryFolder:
     """A new folder of a random name within `parent`. It goes when this application ends."""
 

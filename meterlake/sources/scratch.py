@@ -58,10 +58,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like `checkpoint()` this cuts the lineage. The copy is also columnar and has a true size, so
     later joins are planned from a measurement instead of an estimate that grows with every pass.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Relay:
+    """The state of a loop, stored pass by pass. Each copy is removed once the next is written."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store rows, which may derive from the previous copy. That one cannot be read again."""
+        spark = rows.sparkSession
+        previous, self._folder = self._folder, TemporaryFolder(spark, _current_folder(spark).path)
+        copy = _written(rows, f"{self._folder.path}/step")
+        if previous:
+            previous.remove()
+        return copy
 
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
