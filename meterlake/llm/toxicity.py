@@ -5,6 +5,7 @@ Each link sees a text's terms and the probabilities that the links before it gav
 models that never saw the example, so a link trusts its predecessors only as far as it should.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -30,7 +31,9 @@ MIN_EVIDENCE = 3.0
 
 # Terms are words and runs of other marks, cut if overlong, and the beginnings of words.
 TERM = re.compile(r"\w{1,40}|[^\w\s]{1,8}")
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 5, 7)
+# An occurrence counts more in a text with fewer terms than this, and less in one with more.
+USUAL_TERMS = 700
 
 
 @dataclass(frozen=True)
@@ -64,14 +67,14 @@ class ClassifierChain:
             _examples(docs, labels, categories, id_column, text_column, max_examples)
         )
         terms = _telling_terms(examples, len(categories))
-        schema = "columns array<int>, counts array<int>"
-        counted = batches.annotate(examples, F.col("text"), partial(_count_terms, terms), schema)
-        sample = counted.drop("text").toArrow().sort_by("id")
-        columns, counts, outcomes, folds = (
-            sample[name].combine_chunks() for name in ("columns", "counts", "outcomes", "fold")
+        schema = "columns array<int>, weights array<float>"
+        weighed = batches.annotate(examples, F.col("text"), partial(_weigh_terms, terms), schema)
+        sample = weighed.drop("text").toArrow().sort_by("id")
+        columns, weights, outcomes, folds = (
+            sample[name].combine_chunks() for name in ("columns", "weights", "outcomes", "fold")
         )
         known = outcomes.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-        links = fit_links(_matrix(columns, counts, len(terms)), known, folds.to_numpy())
+        links = fit_links(_matrix(columns, weights, len(terms)), known, folds.to_numpy())
         return cls(tuple(categories), terms, links)
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -102,7 +105,7 @@ class ClassifierChain:
 
     def _with_chances(self, docs: DataFrame, text_column: str, name: str) -> DataFrame:
         def compute(texts: pa.Array) -> batches.Results:
-            matrix = _matrix(**_count_terms(self.terms, texts), width=len(self.terms))
+            matrix = _matrix(**_weigh_terms(self.terms, texts), width=len(self.terms))
             chances = np.empty((len(texts), 0))
             for link in self.links:
                 chances = np.column_stack([chances, link.probabilities(matrix, chances)])
@@ -215,19 +218,23 @@ def _terms_of(text: str) -> Counter:
     return terms
 
 
-def _count_terms(terms: Sequence[str], texts: pa.Array) -> batches.Results:
+def _weigh_terms(terms: Sequence[str], texts: pa.Array) -> batches.Results:
+    """For each text, the `columns` of those among `terms` that it has, and their `weights`."""
     column_of = {term: column for column, term in enumerate(terms)}
-    columns, counts = [], []
+    columns, weights = [], []
     for text in texts.to_pylist():
         found = _terms_of(text)
         known = sorted(found.keys() & column_of.keys())
+        brevity = (USUAL_TERMS / (found.total() + USUAL_TERMS / 10)) ** 0.25
         columns.append([column_of[term] for term in known])
-        counts.append([found[term] for term in known])
-    numbers = pa.list_(pa.int32())
-    return {"columns": pa.array(columns, numbers), "counts": pa.array(counts, numbers)}
+        weights.append([math.log1p(found[term]) * brevity for term in known])
+    return {
+        "columns": pa.array(columns, pa.list_(pa.int32())),
+        "weights": pa.array(weights, pa.list_(pa.float32())),
+    }
 
 
-def _matrix(columns: pa.ListArray, counts: pa.ListArray, width: int) -> SparseRows:
+def _matrix(columns: pa.ListArray, weights: pa.ListArray, width: int) -> SparseRows:
     rows = np.repeat(np.arange(len(columns), dtype=np.int32), batches.lengths_of(columns))
-    values = np.log1p(counts.flatten().to_numpy(), dtype=np.float32)
-    return SparseRows(rows, columns.flatten().to_numpy(), values, (len(columns), width))
+    entries = columns.flatten().to_numpy(), weights.flatten().to_numpy()
+    return SparseRows(rows, *entries, (len(columns), width))
