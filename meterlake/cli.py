@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.catalog import STREAM_JOBS, all_queries
+from meterlake.functions.months import month_span
 from meterlake.layers import bronze, gold, marts, silver
-from meterlake.plans import monthly, recovery
+from meterlake.plans import compaction, intake, monthly, recovery
 from meterlake.quality import gate, integrity, profiling
 from meterlake.reports.dashboard import CHARTS
 from meterlake.schemas import LOOKUPS
 from meterlake.session import build_session
 from meterlake.sources import files
+from meterlake.sources.dataset import Dataset
 from meterlake.sources.landing import Landing
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.inbox import arrivals
@@ -60,14 +62,34 @@ class Commands:
         """Load the outstanding months between the earliest and the latest one given."""
         report = recovery.backfill(self.landing, self.warehouse, self.options.months)
         self._emit(report.orderBy("year_month"))
-        return report.where(report.action == "missing").isEmpty()
+        return report.where(report.action.isin("missing", "unreadable")).isEmpty()
+
+    def catch_up(self) -> bool:
+        """Take the missed months between the earliest and the latest one given up to gold."""
+        job, months = recovery.CatchUp(self.warehouse), month_span(self.options.months)
+        job.run(self.landing, months)
+        report = job.report(months)
+        self._emit(report.orderBy("year_month"))
+        return report.where(~report.status.isin("skipped", "success")).isEmpty()
 
     def resume(self) -> bool:
-        """Finish the runs that stopped midway, short of any real failure."""
-        report = recovery.resume(self.landing, self.warehouse)
+        """Finish the runs that stopped midway, all or of some months, short of a real failure."""
+        report = recovery.resume(self.landing, self.warehouse, self.options.months or None)
         self._emit(report.orderBy("year_month"))
         return report.dropna(subset="halted_at").isEmpty()
 
+    def apply(self) -> bool:
+        """Carry a dataset's later files through the gate into every layer, and test the result."""
+        warehouse, dataset = self.warehouse, Dataset(self.spark, self.options.data)
+        intake.apply_files(warehouse, dataset.deliveries(), dataset.redeliveries())
+        self._emit(intake.layer_report(warehouse).orderBy("year_month"))
+        return warehouse.test_results.read().where("status = 'error'").isEmpty()
+
+    def compact(self) -> bool:
+        """Merge the small files of bronze."""
+        report = compaction.Compaction(self.warehouse, self.options.target_rows).run()
+        return self._emit(report.orderBy("year_month"))
+
     def status(self) -> bool:
         """Show how each month's latest run ended."""
         return self._emit(monthly.run_status(self.warehouse).orderBy("year_month"))
@@ -105,7 +127,7 @@ class Commands:
 
     def test(self) -> bool:
         """Test silver and gold. Warnings do not fail the command."""
-        report = integrity.check_warehouse(self.warehouse, gold.published_trips(self.warehouse))
+        report = integrity.check_warehouse(self.warehouse)
         return self._emit(report.results) and report.passed
 
     def export(self) -> bool:
@@ -154,7 +176,10 @@ _OPTIONS = {
     "run": ("landing", "warehouse", "months"),
     "tour": ("landing", "warehouse", "month"),
     "backfill": ("landing", "warehouse", "months"),
-    "resume": ("landing", "warehouse"),
+    "catch-up": ("landing", "warehouse", "months"),
+    "resume": ("landing", "warehouse", "any-months"),
+    "apply": ("data", "warehouse"),
+    "compact": ("warehouse", "target-rows"),
     "status": ("warehouse",),
     "profile": ("landing", "months"),
     "load": ("landing", "warehouse", "months"),
@@ -182,6 +207,10 @@ def _add_option(command: argparse.ArgumentParser, option: str) -> None:
                 command.add_argument(flag, default=f"{lookup}.csv", metavar="FILE")
         case "months":
             command.add_argument("months", nargs="+", metavar="YYYY-MM")
+        case "any-months":
+            command.add_argument("months", nargs="*", metavar="YYYY-MM")
+        case "target-rows":
+            command.add_argument("--target-rows", type=int, default=compaction.TARGET_ROWS)
         case "month":
             command.add_argument("month", metavar="YYYY-MM")
         case "chart":
@@ -205,8 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=60, help="rows to print without --output")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, options in _OPTIONS.items():
-        summary = getattr(Commands, name).__doc__
-        command = commands.add_parser(name, help=summary, description=summary)
+        method = getattr(Commands, name.replace("-", "_"))
+        command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
+        command.set_defaults(method=method)
         for option in options:
             _add_option(command, option)
     return parser
@@ -218,7 +248,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("meterlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.cores)
     try:
-        return 0 if getattr(Commands(spark, options), options.command)() else 1
+        return 0 if options.method(Commands(spark, options)) else 1
     except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 2

@@ -9,21 +9,39 @@ from meterlake.functions.months import checked_months
 from meterlake.session import concurrently
 from meterlake.sources.landing import Landing
 from meterlake.sources.scratch import materialize_counted
-from meterlake.sources.tables import log_time
+from meterlake.sources.tables import from_records, log_time
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The publisher's vendor and payment codes, for a warehouse that has no hand-kept list of its own.
+DEFAULT_LOOKUPS = {
+    "vendor_lookup": {1: "Creative Mobile Technologies (CMT)", 2: "Curb Mobility / VeriFone"},
+    "payment_lookup": {
+        0: "Unrecorded",
+        1: "Credit card",
+        2: "Cash",
+        3: "No charge",
+        4: "Dispute",
+        5: "Unknown",
+        6: "Voided trip",
+    },
+}
+
 
 @dataclass(frozen=True)
 class Load:
-    """What loading one file did: its month's rows before and after, and all rows after."""
+    """What loading one file did: its month's rows before and after, and all rows after.
+
+    `dropped_columns` lists the file's columns that bronze has no place for, if it had any.
+    """
 
     year_month: str
     replaced_rows: int
     loaded_rows: int
     total_rows: int
     delivery_id: int | None = None
+    dropped_columns: str | None = None
 
 
 def load_months(
@@ -34,26 +52,28 @@ def load_months(
     If any input is missing, `FileNotFoundError` is raised before anything is written.
     """
     months = checked_months(months)
-    rows = landing.read_months(months)
+    rows, dropped = landing.read_noting_drift(months)
     before = warehouse.bronze_trips.rows_by_month()
     warehouse.bronze_trips.replace_months(rows, months)
     after = warehouse.bronze_trips.rows_by_month(months)
-    return audit_loads(warehouse, job, before, [(m, after.get(m, 0), None) for m in months])
+    loaded = [(month, after.get(month, 0), None, dropped[month]) for month in months]
+    return audit_loads(warehouse, job, before, loaded)
 
 
 def audit_loads(
     warehouse: Warehouse,
     job: str,
     rows_before: Mapping[str, int],
-    loaded: Iterable[tuple[str, int, int | None]],
+    loaded: Iterable[tuple[str, int, int | None, list[str]]],
 ) -> list[Load]:
-    """Append loads to the audit. They are given in order as (month, rows stored, delivery id)."""
+    """Append loads to the audit, given in order as (month, rows, delivery id, dropped columns)."""
     rows = dict(rows_before)
     loads = []
-    for month, count, delivery_id in loaded:
+    for month, count, delivery_id, dropped in loaded:
         replaced, rows[month] = rows.get(month, 0), count
-        loads.append(Load(month, replaced, count, sum(rows.values()), delivery_id))
-        log.info("%s: %s", job, loads[-1])
+        names = ", ".join(dropped) or None
+        loads.append(Load(month, replaced, count, sum(rows.values()), delivery_id, names))
+        log.log(logging.WARNING if dropped else logging.INFO, "%s: %s", job, loads[-1])
     stamp = {"job": job, "loaded_at": log_time()}
     warehouse.load_audit.append(asdict(load) | stamp for load in loads)
     return loads
@@ -71,6 +91,19 @@ def load_lookup(landing: Landing, warehouse: Warehouse, name: str) -> int:
 
 
 def load_lookups(landing: Landing, warehouse: Warehouse) -> dict[str, int]:
-    """`load_lookup` for the zone, vendor and payment lookups."""
-    loads = [partial(load_lookup, landing, warehouse, name) for name in warehouse.lookups]
+    """`load_lookup` for the zone, vendor and payment lookups.
+
+    Without a vendor or payment file, the stored list stands in, or else `DEFAULT_LOOKUPS`.
+    """
+
+    def load(name: str) -> int:
+        if landing.has_lookup(name) or name not in DEFAULT_LOOKUPS:
+            return load_lookup(landing, warehouse, name)
+        table = warehouse.lookups[name]
+        if not table.exists():
+            records = [dict(zip(table.schema.names, row)) for row in DEFAULT_LOOKUPS[name].items()]
+            table.replace(from_records(warehouse.spark, records, table.schema))
+        return table.read().count()
+
+    loads = [partial(load, name) for name in warehouse.lookups]
     return dict(zip(warehouse.lookups, concurrently(warehouse.spark, *loads), strict=True))

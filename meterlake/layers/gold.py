@@ -1,6 +1,6 @@
 """Gold: the trip fact table and its time, location, vendor and payment dimensions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.keys import surrogate_key
 from meterlake.layers import silver, time_dimension
-from meterlake.schemas import FACT_TRIPS, TRIP_IDENTITY
+from meterlake.operators.reshape import value_counts
+from meterlake.schemas import CODE_COLUMNS, FACT_TRIPS, TRIP_IDENTITY
 from meterlake.session import concurrently
 from meterlake.sources.warehouse import Warehouse
 
@@ -45,33 +46,34 @@ def with_vendor_name(rows: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def rebuild(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Replace all five gold tables, from these bronze rows and the warehouse's lookups."""
-    trips = silver.expose_view(bronze)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.fact_trips.replace(fact_rows(trips)),
-        lambda: time_dimension.rebuild(warehouse, trips),
-        lambda: _rebuild_small_dimensions(warehouse, trips),
-    )
+    """Replace silver and all five gold tables, from these bronze rows and the stored lookups."""
+    trips = silver.valid_trips(bronze)
+    months = {*warehouse.silver_trips.months(), *warehouse.fact_trips.months()}
+    _store(warehouse, months, trips, lambda: time_dimension.rebuild(warehouse, trips))
+    published_trips(warehouse)
 
 
 def publish_months(warehouse: Warehouse, months: Iterable[str]) -> None:
-    """Build gold for some bronze months. The facts of other months are not rewritten."""
+    """`publish` some months as they are in bronze."""
     months = list(months)
-    trips = silver.valid_trips(warehouse.bronze_trips.read_months(months))
-    others = warehouse.fact_trips.read_months(set(warehouse.fact_trips.months()) - set(months))
-    vendors = trips.select("vendor_id").union(others.select("vendor_id"))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.fact_trips.replace_months(fact_rows(trips), months),
-        lambda: time_dimension.merge(warehouse, months, trips, others),
-        lambda: _rebuild_small_dimensions(warehouse, vendors),
-    )
+    publish(warehouse, months, warehouse.bronze_trips.read_months(months))
+
+
+def publish(warehouse: Warehouse, months: Collection[str], bronze: DataFrame) -> None:
+    """Make these bronze rows the silver and gold of `months`, reading no trip of another month."""
+    trips = silver.valid_trips(bronze)
+    others = warehouse.silver_trips.read_months
+    _store(warehouse, months, trips, lambda: time_dimension.merge(warehouse, months, trips, others))
 
 
 def published_trips(warehouse: Warehouse) -> DataFrame:
-    """The silver view over the bronze months that have been published."""
-    return silver.expose_view(warehouse.bronze_trips.read_months(warehouse.fact_trips.months()))
+    """The silver trips that the facts were built from, also made available to SQL as a view.
+
+    They are stored with the facts, since bronze may later take a file that the gate refuses.
+    """
+    trips = warehouse.silver_trips.read()
+    trips.createOrReplaceTempView(silver.SILVER_VIEW)
+    return trips
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -87,11 +89,27 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
-def _rebuild_small_dimensions(warehouse: Warehouse, trips: DataFrame) -> None:
+def _store(
+    warehouse: Warehouse,
+    months: Collection[str],
+    trips: DataFrame,
+    store_times: Callable[[], object],
+) -> None:
     lookups = {name: table.read() for name, table in warehouse.lookups.items()}
+
+    def store_vendors() -> None:
+        usage = warehouse.code_usage
+        usage.replace_months(value_counts(trips, ["year_month"], CODE_COLUMNS), months)
+        used = usage.read().where(F.col("column_name") == "vendor_id")
+        vendors = used.select(F.col("value").alias("vendor_id"))
+        warehouse.dim_vendor.replace(vendor_rows(vendors, lookups["vendor_lookup"]))
+
     concurrently(
         warehouse.spark,
+        store_times,
+        store_vendors,
+        lambda: warehouse.silver_trips.replace_months(trips, months),
+        lambda: warehouse.fact_trips.replace_months(fact_rows(trips), months),
         lambda: warehouse.dim_location.replace(location_rows(lookups["zone_lookup"])),
-        lambda: warehouse.dim_vendor.replace(vendor_rows(trips, lookups["vendor_lookup"])),
         lambda: warehouse.dim_payment.replace(lookups["payment_lookup"]),
     )

@@ -11,19 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import hour_of, micros_between, minutes_crossed
+from meterlake.schemas import STANDARD_NAMES
 from meterlake.sources.warehouse import Warehouse
 
 SILVER_VIEW = "stg_trips"
 
-STANDARD_NAMES = {
-    "vendorid": "vendor_id",
-    "tpep_pickup_datetime": "pickup_datetime",
-    "tpep_dropoff_datetime": "dropoff_datetime",
-    "ratecodeid": "ratecode_id",
-    "pulocationid": "pickup_location_id",
-    "dolocationid": "dropoff_location_id",
-}
-
 
 @dataclass(frozen=True)
 class CleaningRule:

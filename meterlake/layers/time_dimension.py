@@ -1,48 +1,26 @@
 """The time dimension: one row per distinct pickup or dropoff time, so it grows with the facts.
 
-It is stored by calendar month. A trip may end months after the month it is filed under, so a small
-log notes which months of trips have used which calendar months. With it a merge reads and writes
-only the part of the dimension that a change can reach.
+It is stored by calendar month. A valid pickup lies in its own month, so months depend on each other
+only through the few dropoffs that cross into a later one. These crossings are stored too, and with
+them a merge reads and writes only what a change can reach.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.keys import surrogate_key
-from meterlake.functions.months import month_of
+from meterlake.functions.months import first_day, month_of
 from meterlake.functions.wallclock import date_of, day_of_week, hour_of, is_weekend
+from meterlake.operators.joins import Lookup
 from meterlake.session import concurrently
 from meterlake.sources.scratch import materialize_with
 from meterlake.sources.tables import MonthlyTable
 from meterlake.sources.warehouse import Warehouse
 
 
-class UsageLog:
-    """Which months of trips have, or once had, times in which calendar months."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.datetime_usage
-        self._pairs = set(self._table.read().collect())
-
-    def note(self, trips: DataFrame) -> None:
-        """Add what some silver trips use to the stored log."""
-        new = set(_usage(trips).collect()) - self._pairs
-        if new:
-            self._table.append(pair.asDict() for pair in new)
-            self._pairs |= new
-
-    def calendar_months(self, months: Collection[str]) -> set[str]:
-        """The calendar months that the trips of some months have used."""
-        return {calendar for month, calendar in self._pairs if month in months}
-
-    def users(self, calendar_months: Collection[str]) -> set[str]:
-        """The months whose trips have used any of some calendar months."""
-        return {month for month, calendar in self._pairs if calendar in calendar_months}
-
-
 def distinct_times(trips: DataFrame) -> DataFrame:
     """Every `full_datetime` that is the pickup or dropoff of a silver trip."""
     return _times(trips).distinct()
@@ -68,36 +46,54 @@ def rebuild(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace the dimension with the times of these silver trips."""
     concurrently(
         warehouse.spark,
-        lambda: warehouse.dim_datetime.replace(_stored_rows(distinct_times(trips))),
-        lambda: warehouse.datetime_usage.replace(_usage(trips)),
+        lambda: warehouse.dim_datetime.replace(dimension_rows(distinct_times(trips))),
+        lambda: warehouse.datetime_crossings.replace(_crossings(trips)),
     )
 
 
+def calendar_months(warehouse: Warehouse, months: Collection[str]) -> dict[str, set[str]]:
+    """For each of some months of trips, the calendar months in which their times lie."""
+    crossings = warehouse.datetime_crossings.read_months(months)
+    reached = F.collect_set(month_of("full_datetime"))
+    later = dict(crossings.groupBy("year_month").agg(reached).collect())
+    return {month: {month, *later.get(month, ())} for month in months}
+
+
 def merge(
-    warehouse: Warehouse, months: Iterable[str], trips: DataFrame, facts: DataFrame
+    warehouse: Warehouse,
+    months: Iterable[str],
+    trips: DataFrame,
+    read_others: Callable[[list[str]], DataFrame],
 ) -> DataFrame:
     """Bring the dimension up to date now that `months` consist of the silver `trips`.
 
-    A time stays as long as a row of `facts` from another month uses it. Returns `full_datetime`,
-    `datetime_key` and `change` of the times inserted or deleted; merging again finds none.
+    A time stays as long as a trip of another month uses it. `read_others` is asked for the silver
+    trips of the months that a replaced month crosses into, and never for a new month. Returns
+    `full_datetime`, `datetime_key` and `change` of the times inserted or deleted; merging again
+    finds none.
     """
-    months, usage = set(months), UsageLog(warehouse)
-    # Times can fall out of use only where these months had some, so a new month just inserts.
-    formerly_reached = usage.calendar_months(months)
-    # Noted ahead of the change: after a stop, an entry too many only costs a wider scan.
-    usage.note(trips)
-
-    stored = warehouse.dim_datetime.read_months(usage.calendar_months(months))
-    is_deleted = F.col("change") == "deleted"
-    changes = _differences(stored, _times(trips)).where(~is_deleted | _lies_in(formerly_reached))
-    sharing = usage.users(formerly_reached) - months
-    if sharing:
-        used = facts.where(F.col("year_month").isin(sorted(sharing))).select(
-            F.explode(F.array("pickup_datetime_key", "dropoff_datetime_key")).alias("used_key")
-        )
-        in_use = is_deleted & (surrogate_key("full_datetime") == used.used_key)
-        changes = changes.join(used.distinct(), in_use, "left_anti")
-    changes = _apply(changes, warehouse.dim_datetime)
+    months, dimension, log = set(months), warehouse.dim_datetime, warehouse.datetime_crossings
+    crossing_months = set(log.months())
+    # The old crossings stay until the end, so that a rerun after a stop still knows about them.
+    log.append(_crossings(trips))
+    beyond = set().union(*calendar_months(warehouse, months).values()) - months
+
+    time = ["full_datetime"]
+    stored = dimension.read_months(months).select(time)
+    in_use = log.read_months(crossing_months - months).select(time)
+    if beyond & set(dimension.months()):
+        crossed = Lookup(log.read_months(months).select(time).distinct())
+        ours = crossed.attach_to(dimension.read_months(beyond).select(time), time, "left_semi")
+        stored = stored.union(ours)
+        if months & crossing_months:
+            theirs = _times(read_others(sorted(beyond)))
+            in_use = in_use.union(crossed.attach_to(theirs, time, "left_semi").distinct())
+
+    is_needed = (F.col("change") == "deleted") & (F.col("full_datetime") == F.col("used"))
+    changes = _differences(stored, _times(trips)).join(in_use.toDF("used"), is_needed, "left_anti")
+    changes = _apply(changes, dimension)
+    if months & crossing_months:
+        log.replace_months(_crossings(trips), months)
     key = surrogate_key("full_datetime").alias("datetime_key")
     return changes.select("full_datetime", key, "change")
 
@@ -116,9 +112,9 @@ def _apply(changes: DataFrame, dimension: MonthlyTable) -> DataFrame:
         deleted = changes.where(is_deleted)
         kept = dimension.read_months(losing).join(deleted, "full_datetime", "left_anti")
         times = kept.select("full_datetime").union(inserted.where(_lies_in(losing)))
-        dimension.replace_months(_stored_rows(times), losing)
+        dimension.replace_months(dimension_rows(times), losing)
     if set(seen["gaining"]) - set(seen["losing"]):
-        dimension.append(_stored_rows(inserted.where(~_lies_in(losing))))
+        dimension.append(dimension_rows(inserted.where(~_lies_in(losing))))
     return changes
 
 
@@ -151,13 +147,6 @@ def _lies_in(months: Iterable[str]) -> Column:
     return _calendar_month().isin([date.fromisoformat(f"{month}-01") for month in months])
 
 
-def _usage(trips: DataFrame) -> DataFrame:
-    """A valid pickup lies in its own month, so only dropoffs can reach further."""
-    ending = F.trunc(date_of("dropoff_datetime"), "month").alias("ending")
-    reached = F.explode(F.array("year_month", month_of("ending"))).alias("calendar_month")
-    return trips.select("year_month", ending).distinct().select("year_month", reached)
-
-
-def _stored_rows(times: DataFrame) -> DataFrame:
-    """Each task gets an equal stretch of time, so that it writes to one or two months only."""
-    return dimension_rows(times.repartitionByRange("full_datetime"))
+def _crossings(trips: DataFrame) -> DataFrame:
+    dropoffs = trips.select("year_month", F.col("dropoff_datetime").alias("full_datetime"))
+    return dropoffs.where(_calendar_month() != first_day("year_month")).distinct()

@@ -5,7 +5,7 @@ is the same as running them one after another in ascending order.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 # What went wrong in a task, by month. Months that went well are absent.
 Problems = dict[str, str]
+_READ_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 FAILURE_STATUS = {
     DOWNLOAD: "input_missing",
@@ -59,13 +60,13 @@ class MonthReport:
 def run_months(landing: Landing, warehouse: Warehouse, months: Iterable[str]) -> dict[str, Halt]:
     """Run all tasks for some months and return those that halted. Running again is harmless."""
     due = dict.fromkeys(months, TASKS)
-    return run_tasks(landing, warehouse, TaskLog(warehouse.task_attempts), due)
+    return run_tasks(landing, warehouse, TaskLog(warehouse.task_attempts, "run"), due)
 
 
 def run_single_month(landing: Landing, warehouse: Warehouse, month: str) -> MonthReport:
     """Profile and run one month, then name its three busiest pickup zones from gold."""
     profile = None
-    if not _find_inputs(landing, warehouse, [month]):
+    if landing.has_month(month):
         profile = profiling.month_profile(landing.read_month(month)).first()
         log.info("profile: %s", profile)
     halt = run_months(landing, warehouse, [month]).get(month)
@@ -79,16 +80,28 @@ def run_tasks(
     """Run the tasks that are due for each month, in order, and log every outcome.
 
     A month stops at its first failure. That neither undoes its earlier tasks nor holds up others.
+    An error that no month is to blame for, such as a broken lookup or a lost cluster, is raised and
+    leaves the open tasks scheduled, ready to be resumed.
     """
     ascending = checked_months(due)
-    attempts.schedule((month, task) for month in ascending for task in due[month])
+    if any(BUILD in tasks for tasks in due.values()):
+        bronze.load_lookups(landing, warehouse)
+    if any(due.values()):
+        attempts.schedule((month, task) for month in ascending for task in due[month])
+    steps = {
+        DOWNLOAD: partial(_find_inputs, landing),
+        LOAD: partial(_load, landing, warehouse, attempts.job),
+        VALIDATE: partial(_validate, warehouse),
+        BUILD: partial(_build, warehouse),
+        TEST: partial(_test, warehouse),
+    }
     halted: dict[str, Halt] = {}
-    for task in TASKS:
+    for task, step in steps.items():
         months = [month for month in ascending if task in due[month] and month not in halted]
         if not months:
             continue
         started_at = log_time()
-        problems = _isolating_errors(partial(_STEPS[task], landing, warehouse), months)
+        problems = step(months)
         attempts.finish(task, {month: problems.get(month) for month in months}, started_at)
         for month, reason in sorted(problems.items()):
             log.warning("%s stopped at %s: %s", month, task, reason)
@@ -121,45 +134,44 @@ def with_row_counts(months: DataFrame, **tables: MonthlyTable) -> DataFrame:
     return months.fillna(0, list(tables))
 
 
-def _isolating_errors(step: Callable[[list[str]], Problems], months: list[str]) -> Problems:
-    """Run a step. If it raises, halve the months until the error is pinned on single ones."""
-    try:
-        return step(months)
-    except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
-        if len(months) == 1:
-            return {months[0]: f"{type(error).__name__}: {error}"}
-    middle = len(months) // 2
-    return _isolating_errors(step, months[:middle]) | _isolating_errors(step, months[middle:])
-
-
-def _find_inputs(landing: Landing, warehouse: Warehouse, months: list[str]) -> Problems:
+def _find_inputs(landing: Landing, months: list[str]) -> Problems:
     return {month: "its file has not landed" for month in months if not landing.has_month(month)}
 
 
-def _load(landing: Landing, warehouse: Warehouse, months: list[str]) -> Problems:
-    concurrently(
-        warehouse.spark,
-        partial(bronze.load_months, landing, warehouse, months),
-        partial(bronze.load_lookups, landing, warehouse),
-    )
-    return {}
+def _load(landing: Landing, warehouse: Warehouse, job: str, months: list[str]) -> Problems:
+    """Load in one write. If that fails, only files that cannot be read on their own are blamed."""
+    try:
+        bronze.load_months(landing, warehouse, months, job)
+        return {}
+    except _READ_ERRORS:
+        errors = concurrently(landing.spark, *[partial(_read_error, landing, m) for m in months])
+        problems = {month: error for month, error in zip(months, errors) if error}
+        if not problems:
+            raise
+    if readable := [month for month in months if month not in problems]:
+        bronze.load_months(landing, warehouse, readable, job)
+    return problems
+
+
+def _read_error(landing: Landing, month: str) -> str | None:
+    try:
+        landing.read_month(month).write.format("noop").mode("append").save()
+    except _READ_ERRORS as error:
+        return f"{type(error).__name__}: {error}"
+    return None
 
 
-def _validate(landing: Landing, warehouse: Warehouse, months: list[str]) -> Problems:
+def _validate(warehouse: Warehouse, months: list[str]) -> Problems:
     report = gate.validate_months(warehouse, warehouse.bronze_trips.read_months(months), months)
     return {m: f"failed checks: {', '.join(names)}" for m, names in report.failed_checks.items()}
 
 
-def _build(landing: Landing, warehouse: Warehouse, months: list[str]) -> Problems:
+def _build(warehouse: Warehouse, months: list[str]) -> Problems:
     gold.publish_months(warehouse, months)
     return {}
 
 
-def _test(landing: Landing, warehouse: Warehouse, months: list[str]) -> Problems:
-    trips = gold.published_trips(warehouse).where(F.col("year_month").isin(months))
-    report = integrity.check_warehouse(warehouse, trips, months)
-    failed = {month: report.errors_by(month) for month in months}
+def _test(warehouse: Warehouse, months: list[str]) -> Problems:
+    report = integrity.check_changes(warehouse)
+    failed = {month: report.errors_without(months[n:]) for n, month in enumerate(months, start=1)}
     return {month: f"failed tests: {', '.join(names)}" for month, names in failed.items() if names}
-
-
-_STEPS = {DOWNLOAD: _find_inputs, LOAD: _load, VALIDATE: _validate, BUILD: _build, TEST: _test}

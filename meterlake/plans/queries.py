@@ -1,16 +1,20 @@
 """Running whole jobs on a dataset folder.
 
 Each takes a `warehouse_dir` to write to. Without one it uses a warehouse that lasts for the run.
+A job that starts from filled tables builds them only if they are absent.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.months import month_span
 from meterlake.layers import gold, marts, silver, time_dimension
-from meterlake.layers.from_dataset import read_trips
-from meterlake.plans import monthly, recovery, redelivery, task_log
+from meterlake.layers.from_dataset import copy_lookups, read_trips
+from meterlake.plans import compaction, intake, monthly, recovery, redelivery, task_log
+from meterlake.plans.task_log import BUILD, LOAD, TEST, months_where
 from meterlake.session import concurrently
 from meterlake.sources.dataset import Dataset, months_in
 from meterlake.sources.landing import ArchiveLanding
@@ -46,27 +50,91 @@ def backfill_months(
 ) -> DataFrame:
     """What a backfill does for each month, in a warehouse that has only the completed ones."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    landing = ArchiveLanding(dataset)
-    complete = task_log.months_where(dataset.task_attempts(), task_log.TEST, "success")
-    if not warehouse.task_attempts.exists():
+    landing, attempts = ArchiveLanding(dataset), dataset.task_attempts()
+
+    def start() -> None:
+        complete = months_where(attempts, TEST, "success")
         finished = dataset.trips().where(F.col("year_month").isin(complete))
         warehouse.bronze_trips.replace_months(finished, complete)
-        warehouse.task_attempts.replace(dataset.task_attempts())
-    landed = landing.land_trips(skip=complete)
-    return recovery.backfill(landing, warehouse, [*landed, *months_in(dataset.task_attempts())])
+        task_log.adopt(warehouse.task_attempts, attempts)
+
+    warehouse.fill_if_absent(warehouse.task_attempts, start)
+    done = recovery.backfilled_months(warehouse)
+    landed = landing.land_trips(skip=done)
+    return recovery.backfill(landing, warehouse, [*done, *landed, *months_in(attempts)])
+
+
+def catch_up_to_gold(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    months: Iterable[str] | None = None,
+) -> DataFrame:
+    """Each month's status and rows after taking the missed ones, or just `months`, up to gold."""
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    landing, attempts = ArchiveLanding(dataset), dataset.task_attempts()
+    known = dataset.trips().select("year_month").union(attempts.select("year_month"))
+    span, complete, _ = concurrently(
+        spark,
+        lambda: month_span(months_in(known)),
+        lambda: months_where(attempts, TEST, "success"),
+        landing.land_lookups,
+    )
+    start = partial(recovery.restore, warehouse, landing, complete, complete)
+    warehouse.fill_if_absent(warehouse.task_attempts, start)
+    job, chosen = recovery.CatchUp(warehouse), span if months is None else list(months)
+    landing.land_trips(only=chosen, skip=job.needing_no_file())
+    job.run(landing, chosen)
+    return job.report(span)
 
 
 def resume_stopped_runs(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    months: Iterable[str] | None = None,
 ) -> DataFrame:
     """How each logged run was found, and its bronze rows once the stopped ones are resumed."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    landing = ArchiveLanding(dataset)
-    if warehouse.task_attempts.exists():
-        landing.land_all()
-    else:
-        concurrently(spark, landing.land_all, lambda: recovery.restore(warehouse, dataset))
-    return recovery.resume(landing, warehouse).drop("halted_at")
+    landing, attempts = ArchiveLanding(dataset), dataset.task_attempts()
+
+    def start() -> None:
+        # A load that is logged as running is taken to have written its rows.
+        loaded = months_where(attempts, LOAD, "success", "running")
+        recovery.restore(warehouse, landing, loaded, months_where(attempts, BUILD, "success"))
+
+    landing.land_lookups()
+    warehouse.fill_if_absent(warehouse.task_attempts, start)
+    landing.land_trips(only=recovery.months_awaiting_files(warehouse.task_attempts.read()))
+    return recovery.resume(landing, warehouse, months).drop("halted_at")
+
+
+def compact_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    target_rows: int = compaction.TARGET_ROWS,
+) -> DataFrame:
+    """Each month's files before and after compacting a bronze table that was loaded day by day."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    bronze, dataset = warehouse.bronze_trips, Dataset(spark, data_dir)
+    warehouse.fill_if_absent(bronze, lambda: compaction.store_by_day(bronze, dataset.trips()))
+    return compaction.Compaction(warehouse, target_rows).run()
+
+
+def apply_later_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """What every layer holds for each month once the later files that pass the gate are in."""
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+
+    def start() -> None:
+        copy_lookups(dataset, warehouse)
+        intake.publish_originals(warehouse, dataset.trips())
+
+    warehouse.fill_if_absent(warehouse.silver_trips, start)
+    intake.apply_files(warehouse, dataset.deliveries(), dataset.redeliveries())
+    return intake.layer_report(warehouse)
 
 
 def reload_bronze_months(
@@ -78,7 +146,7 @@ def reload_bronze_months(
     started_at = F.lit(log_time().isoformat()).cast("timestamp_ntz")
     redelivery.reload_months(warehouse, _later_files(dataset))
     audit = warehouse.load_audit.read().where(F.col("loaded_at") >= started_at)
-    return audit.drop("job", "loaded_at")
+    return audit.drop("job", "dropped_columns", "loaded_at")
 
 
 def latest_bronze_snapshot(
@@ -110,7 +178,8 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Facts per month before and after rebuilding only the months that later files touch."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.fact_trips.replace(gold.fact_rows(read_trips(spark, data_dir)))
+    facts, trips = warehouse.fact_trips, read_trips(spark, data_dir)
+    warehouse.fill_if_absent(facts, lambda: facts.replace(gold.fact_rows(trips)))
     return redelivery.refresh_facts(warehouse, _later_files(dataset), months_in(dataset.trips()))
 
 
@@ -119,10 +188,13 @@ def merge_dim_datetime(
 ) -> DataFrame:
     """The times that later files insert into the stored time dimension or delete from it."""
     trips, warehouse = read_trips(spark, data_dir), Warehouse(spark, warehouse_dir)
-    time_dimension.rebuild(warehouse, trips)
+    start = partial(time_dimension.rebuild, warehouse, trips)
+    warehouse.fill_if_absent(warehouse.dim_datetime, start)
     later = _later_files(Dataset(spark, data_dir))
     new_trips = silver.valid_trips(later.latest_rows())
-    return time_dimension.merge(warehouse, later.months, new_trips, gold.fact_rows(trips))
+    return time_dimension.merge(
+        warehouse, later.months, new_trips, lambda some: trips.where(trips.year_month.isin(some))
+    )
 
 
 def merge_daily_zone_summary(
@@ -130,7 +202,8 @@ def merge_daily_zone_summary(
 ) -> DataFrame:
     """The daily zone summary after merging in later files, with what happened to each row."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.daily_zones.replace(marts.daily_zone_rows(read_trips(spark, data_dir)))
+    summary, trips = warehouse.daily_zones, read_trips(spark, data_dir)
+    warehouse.fill_if_absent(summary, lambda: summary.replace(marts.daily_zone_rows(trips)))
     later = _later_files(Dataset(spark, data_dir))
     return marts.merge_daily_zones(warehouse, later.months, silver.valid_trips(later.latest_rows()))
 

@@ -1,65 +1,142 @@
-"""Getting back on schedule: loading months that were missed and resuming runs that stopped."""
+"""Getting back on schedule: taking up months that were missed and resuming runs that stopped."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.months import month_span
+from meterlake.functions.months import checked_months, month_span
 from meterlake.layers import bronze, gold
-from meterlake.layers.from_dataset import copy_lookups
-from meterlake.plans.monthly import run_tasks, with_row_counts
-from meterlake.plans.task_log import BUILD, LOAD, TEST, RunState, TaskLog, months_where
-from meterlake.schemas import LONG, TEXT, schema_of
+from meterlake.plans import task_log
+from meterlake.plans.monthly import run_status, run_tasks, with_row_counts
+from meterlake.plans.task_log import DOWNLOAD, LOAD, TASKS, TEST, RunState, TaskLog, months_where
+from meterlake.quality import integrity
+from meterlake.schemas import BOOLEAN, LONG, TEXT, schema_of
 from meterlake.session import concurrently
-from meterlake.sources.dataset import Dataset, months_in
-from meterlake.sources.landing import Landing
+from meterlake.sources.dataset import months_in
+from meterlake.sources.landing import ArchiveLanding, Landing
 from meterlake.sources.tables import from_records
 from meterlake.sources.warehouse import Warehouse
 
-BACKFILL_REPORT = schema_of(year_month=TEXT, action=TEXT, loaded_rows=LONG)
+BACKFILL_REPORT = schema_of(year_month=TEXT, action=TEXT, loaded_rows=LONG, bronze_rows=LONG)
 RESUME_REPORT = schema_of(
     year_month=TEXT, action=TEXT, open_task=TEXT, failed_task=TEXT, halted_at=TEXT
 )
 
 
-def backfill(
-    landing: Landing, warehouse: Warehouse, months: Iterable[str], months_per_write: int = 12
-) -> DataFrame:
-    """Load every month from the earliest to the latest of `months` that is not done yet.
+def backfilled_months(warehouse: Warehouse) -> set[str]:
+    """The months that a backfill skips: those whose run passed the tests, and those it loaded."""
+    attempts = warehouse.task_attempts.read()
+    own = attempts.where(F.col("job") == "backfill")
+    return {*months_where(attempts, TEST, "success"), *months_where(own, LOAD, "success")}
+
+
+def backfill(landing: Landing, warehouse: Warehouse, months: Iterable[str]) -> DataFrame:
+    """Load into bronze each outstanding month from the earliest to the latest of `months`.
 
-    A month is done if its run passed the tests or an earlier backfill recorded it, so a backfill
-    that stops loses at most one write. Reports each month as 'skipped', 'missing' or 'loaded'.
+    Months are loaded and logged one by one, so a stop or a bad file costs only its month. Their
+    further tasks are left scheduled for `resume`. Reports each month as 'skipped', 'missing',
+    'unreadable' or 'loaded'.
     """
-    due = month_span(months)
-    done = set(months_where(warehouse.task_attempts.read(), TEST, "success"))
-    done.update(months_in(warehouse.load_audit.read().where(F.col("job") == "backfill")))
-    outstanding = [month for month in due if month not in done and landing.has_month(month)]
-    loaded = {}
-    for start in range(0, len(outstanding), months_per_write):
-        some = outstanding[start : start + months_per_write]
-        for load in bronze.load_months(landing, warehouse, some, job="backfill"):
-            loaded[load.year_month] = load.loaded_rows
+    done, attempts = backfilled_months(warehouse), TaskLog(warehouse.task_attempts, "backfill")
+
+    def take_up(month: str) -> str:
+        if month in done:
+            return "skipped"
+        if not landing.has_month(month):
+            return "missing"
+        attempts.schedule((month, task) for task in TASKS if task not in (DOWNLOAD, LOAD))
+        halted = run_tasks(landing, warehouse, attempts, {month: (DOWNLOAD, LOAD)})
+        return "unreadable" if halted else "loaded"
+
+    actions = {month: take_up(month) for month in month_span(months)}
+    rows = warehouse.bronze_trips.rows_by_month(actions)
     records = [
         {
             "year_month": month,
-            "action": "skipped" if month in done else "loaded" if month in loaded else "missing",
-            "loaded_rows": loaded.get(month, 0),
+            "action": action,
+            "loaded_rows": rows.get(month, 0) if action == "loaded" else 0,
+            "bronze_rows": rows.get(month, 0),
         }
-        for month in due
+        for month, action in actions.items()
     ]
-    report = from_records(warehouse.spark, records, BACKFILL_REPORT)
-    return with_row_counts(report, bronze_rows=warehouse.bronze_trips)
+    return from_records(warehouse.spark, records, BACKFILL_REPORT)
+
+
+class CatchUp:
+    """Takes the months that a warehouse has missed through every task, up to tested gold.
 
+    A month whose tests had passed before is skipped. Any other starts over, whatever a scheduler
+    has logged, except for tasks that this library finished. A missing or unreadable file is tried
+    again, while a failed gate or test waits for a person.
+    """
 
-def resume(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """Run the unfinished tasks of every logged month, but none at or beyond a logged failure.
+    JOB = "catch_up"
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        attempts = warehouse.task_attempts.read()
+        tested, taken_up, own = concurrently(
+            warehouse.spark,
+            lambda: months_where(attempts, TEST, "success"),
+            lambda: months_in(attempts.where(F.col("job") == self.JOB)),
+            task_log.latest_attempts(attempts.dropna(subset="job")).collect,
+        )
+        self.skipped = set(tested) - set(taken_up)
+        self._runs = task_log.run_states(own)
+
+    def needing_no_file(self) -> list[str]:
+        """The months that will not be loaded."""
+        return [month for month in {*self.skipped, *self._runs} if LOAD not in self._due(month)]
+
+    def run(self, landing: Landing, months: Iterable[str]) -> None:
+        """Run what is due for these months."""
+        due = {month: self._due(month) for month in months}
+        run_tasks(landing, self.warehouse, TaskLog(self.warehouse.task_attempts, self.JOB), due)
+        if not self.warehouse.test_results.exists():
+            integrity.check_changes(self.warehouse)
+
+    def report(self, months: Iterable[str]) -> DataFrame:
+        """`run_status` of these months, but 'skipped' or, without any row, 'missing'."""
+        records = [{"year_month": month, "skipped": month in self.skipped} for month in months]
+        schema = schema_of(year_month=TEXT, skipped=BOOLEAN)
+        status = F.coalesce("status", F.lit("unfinished"))
+        is_empty = (status == "gate_failed") & (F.col("bronze_rows") == 0)
+        named = F.when(F.col("skipped"), "skipped")
+        named = named.when((status == "input_missing") | is_empty, "missing").otherwise(status)
+        return (
+            from_records(self.warehouse.spark, records, schema)
+            .join(run_status(self.warehouse), "year_month", "left")
+            .select("year_month", named.alias("status"), "bronze_rows", "fact_rows")
+            .fillna(0)
+        )
+
+    def _due(self, month: str) -> list[str]:
+        run = self._runs.get(month, RunState({}))
+        if month in self.skipped:
+            return []
+        return list(TASKS) if run.failed_task in (DOWNLOAD, LOAD) else run.remaining_tasks
+
+
+def months_awaiting_files(attempts: DataFrame) -> list[str]:
+    """The months for which `resume` will look for a landed file."""
+    runs = task_log.run_states(task_log.latest_attempts(attempts).collect())
+    return [month for month, run in runs.items() if {DOWNLOAD, LOAD} & set(run.remaining_tasks)]
+
+
+def resume(
+    landing: Landing, warehouse: Warehouse, months: Iterable[str] | None = None
+) -> DataFrame:
+    """Run the unfinished tasks of some logged months or all, but none at or beyond a failure.
 
     `action` ('complete', 'blocked' or 'resumed'), `open_task` and `failed_task` tell how the month
     was found. `halted_at` is the failed task that it is left at, if any.
     """
-    attempts = TaskLog(warehouse.task_attempts)
-    runs = attempts.earlier_runs
+    attempts = TaskLog(warehouse.task_attempts, "resume")
+    chosen = list(attempts.earlier_runs) if months is None else checked_months(months)
+    if unknown := [month for month in chosen if month not in attempts.earlier_runs]:
+        raise ValueError(f"there is no run to resume for {', '.join(unknown)}")
+    runs = {month: attempts.earlier_runs[month] for month in chosen}
     due = {month: run.remaining_tasks for month, run in runs.items()}
     halted = run_tasks(landing, warehouse, attempts, due)
     records = [
@@ -76,24 +153,18 @@ def resume(landing: Landing, warehouse: Warehouse) -> DataFrame:
     return with_row_counts(report, bronze_rows=warehouse.bronze_trips)
 
 
-def restore(warehouse: Warehouse, dataset: Dataset) -> None:
-    """Fill a new warehouse with what a dataset's task log says was produced, and adopt that log.
-
-    A load that is logged as running may or may not have finished; it is taken to have written.
-    """
-    attempts = dataset.task_attempts()
-
-    def trips_where(task: str, *states: str) -> DataFrame:
-        months = months_where(attempts, task, *states)
-        return dataset.trips().where(F.col("year_month").isin(months))
-
-    copy_lookups(dataset, warehouse)
+def restore(
+    warehouse: Warehouse, landing: ArchiveLanding, loaded: list[str], published: list[str]
+) -> None:
+    """Fill a new warehouse with some months of a dataset, ungated, and adopt the dataset's log."""
+    trips, month = landing.dataset.trips(), F.col("year_month")
+    bronze.load_lookups(landing, warehouse)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.bronze_trips.replace(trips_where(LOAD, "success", "running")),
-        lambda: gold.rebuild(warehouse, trips_where(BUILD, "success")),
+        lambda: warehouse.bronze_trips.replace(trips.where(month.isin(loaded))),
+        lambda: gold.rebuild(warehouse, trips.where(month.isin(published))),
+        lambda: task_log.adopt(warehouse.task_attempts, landing.dataset.task_attempts()),
     )
-    warehouse.task_attempts.replace(attempts)
 
 
 def _action(run: RunState) -> str:

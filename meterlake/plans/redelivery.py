@@ -1,7 +1,7 @@
 """Files that arrive later. Each stands for its whole month, so an empty one clears the month."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Row
@@ -9,49 +9,46 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents
 from meterlake.layers import bronze, gold, silver
+from meterlake.operators.joins import join_null_safe
 from meterlake.quality import gate, rules
 from meterlake.schemas import BOOLEAN, BRONZE_TRIPS, LONG, RAW_TRIPS, TEXT, schema_of
 from meterlake.session import concurrently
+from meterlake.sources.dataset import months_in
+from meterlake.sources.drift import conform_trips, unknown_columns
 from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import from_records
 from meterlake.sources.warehouse import Warehouse
 
-MAX_FILES = 1_000_000
-_MANIFEST = schema_of(delivery_id=LONG, year_month=TEXT, arrival=LONG)
+# What names a version of a month, and what puts versions in order. The original has nulls there.
+VERSION = ("year_month", "delivery_id")
+ARRIVAL = ("delivered_at", "delivery_id")
 
 
 class Redeliveries:
     """The later files: their list, one entry per file, and their rows by `delivery_id`.
 
-    The list is held in memory and broadcast. Rows of files that are not on it are ignored.
+    Rows of files that are not on the list are ignored.
     """
 
     def __init__(self, deliveries: DataFrame, rows: DataFrame):
-        listed = deliveries.take(MAX_FILES + 1)
-        if len(listed) > MAX_FILES:
-            raise ValueError(f"at most {MAX_FILES} later files can be taken in at once")
-        listed.sort(key=lambda file: (file.delivered_at, file.delivery_id))
-        self.files = [
-            Row(delivery_id=file.delivery_id, year_month=file.year_month, arrival=arrival)
-            for arrival, file in enumerate(listed, start=1)
-        ]
-        self.months = sorted({file.year_month for file in self.files})
-        self._rows = rows
-
-    def manifest(self, files: Sequence[Row]) -> DataFrame:
-        """`delivery_id`, `year_month` and `arrival` (from 1, in order of arrival) of some files."""
-        return from_records(self._rows.sparkSession, [f.asDict() for f in files], _MANIFEST)
-
-    def rows_of(self, files: Sequence[Row]) -> DataFrame:
-        """The rows of some files, as bronze rows with their `delivery_id`."""
-        chosen = self._rows.where(F.col("delivery_id").isin([file.delivery_id for file in files]))
-        labelled = chosen.join(F.broadcast(self.manifest(files)), "delivery_id")
-        return labelled.select(*BRONZE_TRIPS.names, "delivery_id")
+        self.files = deliveries.select("delivery_id", "year_month", "delivered_at")
+        self.months = months_in(self.files)
+        self.dropped_columns = unknown_columns(rows, "delivery_id")
+        self._rows = conform_trips(rows, "delivery_id")
+
+    def all_rows(self) -> DataFrame:
+        """The rows of all listed files, as bronze rows with their `delivery_id`."""
+        return self._rows.join(self.files, "delivery_id").select(*BRONZE_TRIPS.names, "delivery_id")
+
+    def rows_of(self, delivery_ids: Iterable[int]) -> DataFrame:
+        """The bronze rows of a few files, such as one per month."""
+        chosen = self.all_rows().where(F.col("delivery_id").isin(list(delivery_ids)))
+        return chosen.drop("delivery_id")
 
     def latest_rows(self) -> DataFrame:
         """The bronze rows of each delivered month according to its newest file."""
-        newest = {file.year_month: file for file in self.files}
-        return self.rows_of(list(newest.values())).drop("delivery_id")
+        newest = self.files.groupBy("year_month").agg(F.max_by("delivery_id", F.struct(*ARRIVAL)))
+        return self.rows_of(delivery_id for _, delivery_id in newest.collect())
 
     def applied_to(self, first_published: DataFrame) -> DataFrame:
         """Bronze as it is after loading every file in order of arrival, without those loads."""
@@ -59,36 +56,54 @@ class Redeliveries:
         return untouched.unionByName(self.latest_rows())
 
 
-def reload_months(warehouse: Warehouse, later: Redeliveries) -> list[bronze.Load]:
-    """Load every file into bronze in order of arrival, and audit each load.
+def reload_months(
+    warehouse: Warehouse, later: Redeliveries, files: Iterable[Row] | None = None
+) -> list[bronze.Load]:
+    """Load some files, or all, into bronze in order of arrival, and audit each load.
 
     Files for different months do not affect each other, so the first file of every month goes in
     with one write, the second with the next, and so on.
     """
+    files = later.files.collect() if files is None else files
+    files = sorted(files, key=lambda file: (file.delivered_at, file.delivery_id))
     queues = defaultdict(list)
-    for file in later.files:
+    for file in files:
         queues[file.year_month].append(file)
-    table, stored_rows = warehouse.bronze_trips, {}
+    table, stored = warehouse.bronze_trips, {}
     before = table.rows_by_month()
     for turn in zip_longest(*queues.values()):
-        files = [file for file in turn if file is not None]
-        months = [file.year_month for file in files]
-        table.replace_months(later.rows_of(files), months)
-        counts = table.rows_by_month(months)
-        stored_rows |= {file: counts.get(file.year_month, 0) for file in files}
-    loaded = [(file.year_month, stored_rows[file], file.delivery_id) for file in later.files]
+        month_of_file = {file.delivery_id: file.year_month for file in turn if file is not None}
+        table.replace_months(later.rows_of(month_of_file), month_of_file.values())
+        counts = table.rows_by_month(month_of_file.values())
+        stored |= {file: counts.get(month, 0) for file, month in month_of_file.items()}
+    dropped = later.dropped_columns
+    loaded = [(f.year_month, stored[f.delivery_id], f.delivery_id, dropped) for f in files]
     return bronze.audit_loads(warehouse, "redelivery", before, loaded)
 
 
+def judge(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The gate's `checks` for each of `versions`, and whether it `passed` them all."""
+    checked = rules.evaluate(rows, VERSION, gate.GATE_RULES, versions)
+    return materialize(checked.withColumn("passed", gate.passes_all()))
+
+
+def record_refusals(warehouse: Warehouse, verdicts: DataFrame) -> None:
+    """Store the checks that these versions failed, beside those of versions judged earlier."""
+    table, months = warehouse.refused_versions, months_in(verdicts)
+    failed = verdicts.select(*VERSION, F.inline("checks")).where(~F.col("passed")).drop("passed")
+    earlier = join_null_safe(table.read_months(months), verdicts, VERSION, "left_anti")
+    table.replace_months(earlier.union(failed), months)
+
+
 def compare(first_published: DataFrame, later: Redeliveries) -> DataFrame:
     """Per file, the rows it would keep, remove and add, and the change in revenue.
 
     Rows have no id, so they are compared by content and count: an edit is a removal and an add.
     """
-    manifest = later.manifest(later.files).drop("arrival")
+    manifest = later.files.drop("delivered_at")
     delivered = first_published.where(F.col("year_month").isin(later.months))
-    old = delivered.join(F.broadcast(manifest), "year_month").withColumn("is_new", F.lit(False))
-    new = later.rows_of(later.files).withColumn("is_new", F.lit(True))
+    old = delivered.join(manifest, "year_month").withColumn("is_new", F.lit(False))
+    new = later.all_rows().withColumn("is_new", F.lit(True))
     before, after = F.col("before"), F.col("after")
     differences = (
         old.unionByName(new)
@@ -113,40 +128,41 @@ def publish_newest_passing(
     All versions are checked where they lie, so readers never see a bad one. The checks that refused
     versions failed are stored. A month without a passing version keeps what bronze has for it.
     """
-    keys = ["year_month", "delivery_id"]
     originals = first_published.withColumn("delivery_id", F.lit(None).cast("long"))
-    versions = originals.select(*keys, F.lit(0).alias("arrival")).distinct()
-    versions = versions.unionByName(later.manifest(later.files))
-    all_rows = originals.unionByName(later.rows_of(later.files))
-    verdicts = materialize(rules.evaluate(all_rows, keys, gate.GATE_RULES, versions))
+    versions = later.files.unionByName(originals.select(*VERSION).distinct(), True)
+    verdicts = judge(originals.unionByName(later.all_rows()), versions)
 
-    newest = F.max(F.when(gate.passes_all(), F.struct("arrival", "delivery_id")))
-    origin = F.when(newest.arrival == 0, "original").when(newest.arrival > 0, "redelivery")
+    newest = F.max(F.when(F.col("passed"), F.struct(*ARRIVAL)))
+    origin = F.when(newest.isNull(), "none").when(newest.delivery_id.isNull(), "original")
     choices = verdicts.groupBy("year_month").agg(
         F.count("*").alias("versions"),
-        F.count_if(gate.passes_all()).alias("passing_versions"),
-        origin.otherwise("none").alias("origin"),
+        F.count_if("passed").alias("passing_versions"),
+        origin.otherwise("redelivery").alias("origin"),
         newest.delivery_id.alias("delivery_id"),
     )
-    chosen = dict(choices.where(F.col("origin") != "none").select(*keys).collect())
+    chosen = dict(choices.where(F.col("origin") != "none").select(*VERSION).collect())
     kept = [month for month, delivery_id in chosen.items() if delivery_id is None]
-    files = [file for file in later.files if chosen.get(file.year_month) == file.delivery_id]
-    published = originals.where(F.col("year_month").isin(kept)).unionByName(later.rows_of(files))
-    refusals = verdicts.select(*keys, F.inline("checks")).where(~F.col("passed")).drop("passed")
-    refused = warehouse.refused_versions
+    published = first_published.where(F.col("year_month").isin(kept))
+    published = published.unionByName(later.rows_of(set(chosen.values()) - {None}))
     concurrently(
         warehouse.spark,
         lambda: warehouse.bronze_trips.replace_months(published, chosen),
-        lambda: refused.replace(refusals.toDF(*refused.schema.names)),
+        lambda: record_refusals(warehouse, verdicts),
     )
     return choices
 
 
 def refresh_facts(warehouse: Warehouse, later: Redeliveries, months: Sequence[str]) -> DataFrame:
-    """Rebuild the facts of the delivered months only, and report on those and on `months`."""
+    """Rebuild the facts of the delivered months only, and report on those and on `months`.
+
+    Where the warehouse has silver and dimensions they follow, so that the foreign keys hold.
+    """
     facts = warehouse.fact_trips
     before = facts.rows_by_month()
-    facts.replace_months(gold.fact_rows(silver.valid_trips(later.latest_rows())), later.months)
+    if warehouse.silver_trips.exists():
+        gold.publish(warehouse, later.months, later.latest_rows())
+    else:
+        facts.replace_months(gold.fact_rows(silver.valid_trips(later.latest_rows())), later.months)
 
     records = [
         {"year_month": m, "refreshed": m in later.months, "rows_before": before.get(m, 0)}

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.sources.tables import LogTable, log_time
@@ -48,6 +48,19 @@ class RunState:
         return [task for task in reachable if self.states.get(task) != "success"]
 
 
+def run_states(latest: Iterable[Row]) -> dict[str, RunState]:
+    """The state of each month, ascending, from rows of `latest_attempts`."""
+    runs: dict[str, RunState] = {}
+    for row in sorted(latest):
+        runs.setdefault(row.year_month, RunState({})).states[row.task_name] = row.task_state
+    return runs
+
+
+def adopt(table: LogTable, attempts: DataFrame) -> None:
+    """Begin a log with the attempts that a scheduler has made."""
+    table.replace(attempts.withColumn("job", F.lit(None).cast("string")))
+
+
 def months_where(attempts: DataFrame, task: str, *states: str) -> list[str]:
     """The months whose latest attempt at a task is in one of the given states."""
     latest = latest_attempts(attempts.where(F.col("task_name") == task))
@@ -55,17 +68,14 @@ def months_where(attempts: DataFrame, task: str, *states: str) -> list[str]:
 
 
 class TaskLog:
-    """Reads the stored log once, then numbers and appends the attempts of one run."""
+    """Reads the stored log once, then numbers and appends the attempts of one run of a job."""
 
-    def __init__(self, table: LogTable):
-        self._table = table
+    def __init__(self, table: LogTable, job: str):
+        self._table, self.job = table, job
         latest = latest_attempts(table.read()).collect() if table.exists() else []
         self._tries = {(row.year_month, row.task_name): row.try_number for row in latest}
         self._last_id = max((row.highest_id for row in latest), default=0)
-        self.earlier_runs: dict[str, RunState] = {}
-        for row in sorted(latest):
-            run = self.earlier_runs.setdefault(row.year_month, RunState({}))
-            run.states[row.task_name] = row.task_state
+        self.earlier_runs = run_states(latest)
 
     def schedule(self, tasks: Iterable[tuple[str, str]]) -> None:
         """Mark (month, task) pairs as due, so that after a stop no older success stands in."""
@@ -87,5 +97,6 @@ class TaskLog:
             "task_name": task,
             "try_number": self._tries.get((month, task), 0) + 1,
             "task_state": state,
+            "job": self.job,
             **details,
         }

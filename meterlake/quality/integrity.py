@@ -1,66 +1,64 @@
 """Null, uniqueness, accepted-value and foreign-key tests on silver and gold.
 
-All tests about one key come from a single tally of its values in the table that owns it and in the
-fact columns that point to it. That is one shuffle per key and no join, so neither a very frequent
-id nor the size of the time dimension matters.
+Failures are counted by month, and they add up: a trip key includes the pickup time, so it repeats
+only within a month, and a time key only within a calendar month. The counts of the per-trip tests
+are therefore kept, and hold until a file that they relied on is replaced. Results always cover the
+whole warehouse, yet testing after a monthly run costs one month.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterlake.functions.months import first_day, month_of
+from meterlake.functions.months import month_of
+from meterlake.layers import time_dimension
 from meterlake.layers.silver import SILVER_VIEW
-from meterlake.layers.time_dimension import UsageLog
-from meterlake.operators.reshape import as_rows
-from meterlake.schemas import PAYMENT_CODES, ROUTE, TEST_RESULTS
+from meterlake.operators.reshape import as_rows, value_counts
+from meterlake.schemas import CODE_COLUMNS, FAULT, PAYMENT_CODES, ROUTE
 from meterlake.session import concurrently
-from meterlake.sources.tables import from_records
+from meterlake.sources import files
+from meterlake.sources.tables import Table, from_records
 from meterlake.sources.warehouse import Warehouse
 
-FACTS = "fact_trips"
+FACTS, TIMES = "fact_trips", "dim_datetime"
 REQUIRED_IN_SILVER = ("pickup_datetime", "dropoff_datetime", *ROUTE, "fare_amount")
-
-
-@dataclass(frozen=True)
-class Key:
-    """A table's key, which must be unique and filled, and the fact columns that point to it.
-
-    `from_trips` marks a table whose rows come from trips, so that a fault in it has a month.
-    `per_trip` marks a key with about as many values as there are trips.
-    """
-
-    table: str
-    column: str
-    foreign_keys: tuple[str, ...] = ()
-    accepted: tuple[int, ...] = ()
-    from_trips: bool = False
-    per_trip: bool = False
-    on_repeat: str = "error"
-
-
-KEYS = (
-    Key(
-        "dim_datetime",
-        "datetime_key",
-        ("pickup_datetime_key", "dropoff_datetime_key"),
-        from_trips=True,
-        per_trip=True,
-    ),
-    Key("dim_location", "location_id", ROUTE),
-    Key("dim_vendor", "vendor_id", ("vendor_id",), from_trips=True),
-    Key("dim_payment", "payment_type", ("payment_type",), accepted=PAYMENT_CODES),
-    # Different trips can agree in everything that this key covers, so a repeat only warns.
-    Key(FACTS, "trip_key", from_trips=True, per_trip=True, on_repeat="warn"),
+TIME_KEYS = ("pickup_datetime_key", "dropoff_datetime_key")
+KEYS = {
+    FACTS: "trip_key",
+    TIMES: "datetime_key",
+    "dim_location": "location_id",
+    "dim_vendor": "vendor_id",
+    "dim_payment": "payment_type",
+}
+SMALL_DIMENSIONS = {
+    "dim_location": ROUTE,
+    "dim_vendor": ("vendor_id",),
+    "dim_payment": ("payment_type",),
+}
+
+# Every test as (table, column, test).
+TESTS = (
+    *[(SILVER_VIEW, column, "not_null") for column in REQUIRED_IN_SILVER],
+    *[(table, key, test) for table, key in KEYS.items() for test in ("not_null", "unique")],
+    ("dim_payment", "payment_type", "accepted_values"),
+    *[
+        (FACTS, column, test)
+        for column in (*CODE_COLUMNS, *TIME_KEYS)
+        for test in ("not_null", "relationships")
+    ],
 )
+# Different trips can agree in everything that this key covers, so a repeat only warns.
+WARNING = (FACTS, "trip_key", "unique")
 
 
 @dataclass(frozen=True)
 class IntegrityReport:
-    """The stored results of all tests, and those among them with the status 'error'."""
+    """The stored results of all tests, and the faults by month behind those that are errors."""
 
     results: DataFrame
     errors: list[Row]
@@ -69,117 +67,165 @@ class IntegrityReport:
     def passed(self) -> bool:
         return not self.errors
 
-    def errors_by(self, month: str) -> list[str]:
-        """The tests that already failed once this month had been published."""
-        return [
-            f"{error.test_name}({error.model_name}.{error.column_name})"
-            for error in self.errors
-            if error.first_month is None or error.first_month <= month
-        ]
+    def errors_without(self, months: Collection[str]) -> list[str]:
+        """The tests that would fail even if these months had not been published."""
+        causes = [error for error in self.errors if error.year_month not in months]
+        return sorted({f"{e.test_name}({e.model_name}.{e.column_name})" for e in causes})
 
 
-def check_warehouse(
-    warehouse: Warehouse, trips: DataFrame, new_months: Sequence[str] = ()
-) -> IntegrityReport:
-    """Run every test on the silver `trips` and the stored gold tables, and store the results.
+def check_warehouse(warehouse: Warehouse) -> IntegrityReport:
+    """Run every test on all stored rows of silver and gold, and store the results.
 
     `first_month` is the earliest month whose trips cause a failure; null if a lookup causes it.
-
-    If `new_months` were just published together, the faults of all other months count for the first
-    of them. The per-trip keys are then tested for the new months only, so that a monthly run does
-    not shuffle all of history.
     """
-    month = F.col("year_month")
-    if new_months:
-        month = F.when(month.isin(list(new_months)), month).otherwise(min(new_months))
-    since = first_day(month)
-
-    whole = {name: table.read() for name, table in warehouse.star_schema().items()}
-    new_part = _part_for(warehouse, new_months) if new_months else whole
-    outcomes = concurrently(
+    return _check(warehouse, [])
+
+
+def check_changes(warehouse: Warehouse) -> IntegrityReport:
+    """The same results as `check_warehouse`, reading only months that changed since their test."""
+
+    def still_holds(tested: Row) -> bool:
+        paths = [warehouse.root + path for path in tested.witnesses]
+        return all(files.exists(warehouse.spark, path) for path in paths)
+
+    earlier = warehouse.tested_months.read().collect() if warehouse.tested_months.exists() else []
+    return _check(warehouse, list(filter(still_holds, earlier)))
+
+
+def _check(warehouse: Warehouse, standing: list[Row]) -> IntegrityReport:
+    def untested(part: str, months: Iterable[str]) -> set[str]:
+        return set(months) - {tested.year_month for tested in standing if tested.part == part}
+
+    months = untested(FACTS, [*warehouse.fact_trips.months(), *warehouse.silver_trips.months()])
+    reach = time_dimension.calendar_months(warehouse, months)
+    calendar = untested(TIMES, warehouse.dim_datetime.months()).union(*reach.values())
+    standing = [t for t in standing if t.part == FACTS or t.year_month not in calendar]
+
+    facts = warehouse.fact_trips.read_months(months)
+    times = warehouse.dim_datetime.read_months(calendar)
+    of_codes, of_times, *of_trips = concurrently(
         warehouse.spark,
-        partial(_silver_tests, trips, since),
-        *[partial(_key_tests, key, new_part if key.per_trip else whole, since) for key in KEYS],
+        _code_faults(warehouse, facts, months).collect,
+        _key_faults(TIMES, times, F.trunc("trip_date", "month")).collect,
+        _key_faults(FACTS, facts, F.col("year_month")).collect,
+        _silver_faults(warehouse.silver_trips.read_months(months)).collect,
+        _time_key_faults(facts, times).collect,
     )
-    results = [result for batch in outcomes for result in batch]
-    records = [result.asDict() for result in results]
-    warehouse.test_results.replace(from_records(warehouse.spark, records, TEST_RESULTS))
-    errors = [result for result in results if result.status == "error"]
+    found = {TIMES: of_times, FACTS: [fault for faults in of_trips for fault in faults]}
+    tested = [row.asDict() for row in standing] + [
+        {
+            "part": part,
+            "year_month": month,
+            "witnesses": [path.removeprefix(warehouse.root) for path in paths],
+            "faults": [fault for fault in found[part] if fault.year_month == month],
+        }
+        for (part, month), paths in _relied_on(warehouse, reach, calendar).items()
+    ]
+    faults = [*of_codes, *of_times, *found[FACTS], *[f for row in standing for f in row.faults]]
+    concurrently(
+        warehouse.spark,
+        lambda: _store(warehouse.test_results, [_result(test, faults) for test in TESTS]),
+        lambda: _store(warehouse.tested_months, tested),
+    )
+    errors = [fault for fault in faults if fault[:3] != WARNING]
     return IntegrityReport(warehouse.test_results.read(), errors)
 
 
-def _part_for(warehouse: Warehouse, months: Sequence[str]) -> dict[str, DataFrame]:
-    """The facts of some months, and the part of the time dimension that they reach."""
-    reached = UsageLog(warehouse).calendar_months(months)
-    return {
-        FACTS: warehouse.fact_trips.read_months(months),
-        "dim_datetime": warehouse.dim_datetime.read_months(reached),
+def _relied_on(
+    warehouse: Warehouse, reach: dict[str, set[str]], calendar: set[str]
+) -> dict[tuple[str, str], list[str]]:
+    """For each tested month of trips or of times, a file of every folder that its tests read."""
+    of_times = warehouse.dim_datetime.witnesses(calendar)
+    paths = defaultdict(list, {(TIMES, month): [path] for month, path in of_times.items()})
+    for table in (warehouse.silver_trips, warehouse.fact_trips):
+        for month, path in table.witnesses(reach).items():
+            paths[FACTS, month].append(path)
+    for month, reached in reach.items():
+        paths[FACTS, month] += [of_times[other] for other in sorted(reached & of_times.keys())]
+    return paths
+
+
+def _result(test: tuple[str, str, str], faults: list[Row]) -> dict:
+    own = [fault for fault in faults if fault[:3] == test]
+    return dict(zip(FAULT.names, test)) | {
+        "failures": sum(fault.failures for fault in own),
+        "status": "pass" if not own else "warn" if test == WARNING else "error",
+        "first_month": min(filter(None, (fault.year_month for fault in own)), default=None),
     }
 
 
-def _silver_tests(trips: DataFrame, since: Column) -> list[Row]:
-    tests = [
-        _test(SILVER_VIEW, column, "not_null", F.isnull(column), 1, since)
-        for column in REQUIRED_IN_SILVER
-    ]
-    return trips.select(as_rows(tests)).collect()
+def _store(table: Table, records: list[dict]) -> None:
+    table.replace(from_records(table.spark, records, table.schema))
+
+
+def _silver_faults(trips: DataFrame) -> DataFrame:
+    tests = [(name, "not_null", F.count_if(F.isnull(name))) for name in REQUIRED_IN_SILVER]
+    return _by_month(trips, SILVER_VIEW, tests)
+
+
+def _key_faults(table: str, rows: DataFrame, month: Column) -> DataFrame:
+    """Faults of a table's own key. `month`, a date or text, is the same for rows of equal key."""
+    name, value, copies = KEYS[table], F.col("value"), F.col("count")
+    offends = {"not_null": value.isNull(), "unique": value.isNotNull() & (copies > 1)}
+    if table == "dim_payment":
+        offends["accepted_values"] = ~value.isin(list(PAYMENT_CODES))
+    offenders = (
+        rows.groupBy(month.alias("month"), F.col(name).alias("value"))
+        .count()
+        .where(reduce(or_, offends.values()))
+        .withColumn("year_month", month_of("month"))
+    )
+    weight = F.when(value.isNull(), copies).otherwise(1)
+    tests = [(name, test, F.sum(F.when(condition, weight))) for test, condition in offends.items()]
+    return _by_month(offenders, table, tests)
+
 
+def _time_key_faults(facts: DataFrame, times: DataFrame) -> DataFrame:
+    uses = facts.select("year_month", F.posexplode(F.array(*TIME_KEYS)).alias("place", "value"))
+    unlisted = uses.join(times.select(F.col(KEYS[TIMES]).alias("value")), "value", "left_anti")
+    name = F.lit(list(TIME_KEYS))[F.col("place")]
+    return _foreign_key_faults(unlisted.withColumns({"column_name": name, "row_count": F.lit(1)}))
 
-def _key_tests(key: Key, tables: dict[str, DataFrame], since: Column) -> list[Row]:
-    value, own = F.col("value"), F.col("rows_0")
-    first_use = F.col("since") if key.from_trips else F.lit(None).cast("date")
-    on_key = partial(_test, key.table, key.column)
-    tests = [
-        on_key("not_null", value.isNull() & (own > 0), own, first_use),
-        on_key("unique", value.isNotNull() & (own > 1), 1, first_use, key.on_repeat),
+
+def _code_faults(warehouse: Warehouse, facts: DataFrame, months: set[str]) -> DataFrame:
+    """Faults of and towards the small dimensions, whose every change concerns all months.
+
+    So these are not kept. Months other than those of `facts` take part with their stored tallies.
+    """
+    tallies = warehouse.code_usage.read_months(set(warehouse.code_usage.months()) - months)
+    uses = value_counts(facts, ["year_month"], CODE_COLUMNS).unionByName(tallies)
+    dimensions = {name: warehouse.star_schema()[name].read() for name in SMALL_DIMENSIONS}
+    listed = [
+        dimensions[name].select(F.explode(F.lit(list(columns))), KEYS[name])
+        for name, columns in SMALL_DIMENSIONS.items()
     ]
-    if key.accepted:
-        offends = (own > 0) & ~value.isin(list(key.accepted))
-        tests.append(on_key("accepted_values", offends, 1, first_use))
-    for holder, column in enumerate(key.foreign_keys, start=1):
-        uses, used_since = F.col(f"rows_{holder}"), F.col(f"since_{holder}")
-        is_orphan = value.isNotNull() & (own == 0)
-        tests.append(_test(FACTS, column, "not_null", value.isNull(), uses, used_since))
-        tests.append(_test(FACTS, column, "relationships", is_orphan, uses, used_since))
-    return _tally(key, tables, since).select(as_rows(tests)).collect()
-
-
-def _tally(key: Key, tables: dict[str, DataFrame], since: Column) -> DataFrame:
-    """Per value, how often and since when each holder has it. Holder 0 is the key itself."""
-    own_since = since if key.table == FACTS else F.lit(None).cast("date")
-    held = tables[key.table].select(
-        F.col(key.column).alias("value"), F.lit(0).alias("holder"), own_since.alias("since")
+    code = ["column_name", "value"]
+    unlisted = uses.join(reduce(DataFrame.union, listed).toDF(*code), code, "left_anti")
+
+    # Vendors come from trips, so a fault among them dates from the vendor's first month.
+    vendor_uses = warehouse.code_usage.read().where(F.col("column_name") == "vendor_id")
+    first_uses = vendor_uses.groupBy("value").agg(F.min("year_month").alias("first_use"))
+    vendors = dimensions["dim_vendor"].join(first_uses, F.expr("vendor_id <=> value"), "left")
+    no_month = F.lit(None).cast("string")
+    return (
+        _foreign_key_faults(unlisted)
+        .union(_key_faults("dim_vendor", vendors, F.col("first_use")))
+        .union(_key_faults("dim_location", dimensions["dim_location"], no_month))
+        .union(_key_faults("dim_payment", dimensions["dim_payment"], no_month))
     )
-    uses = [
-        {"value": F.col(column), "holder": holder}
-        for holder, column in enumerate(key.foreign_keys, start=1)
+
+
+def _foreign_key_faults(unlisted: DataFrame) -> DataFrame:
+    test = F.when(F.isnull("value"), "not_null").otherwise("relationships")
+    faults = unlisted.groupBy(F.lit(FACTS), "column_name", test, "year_month").sum("row_count")
+    return faults.toDF(*FAULT.names)
+
+
+def _by_month(rows: DataFrame, table: str, tests: list[tuple[str, str, Column]]) -> DataFrame:
+    """Faults from tests that are given as column, name and an aggregate that counts failures."""
+    counts = rows.groupBy("year_month").agg(F.array(*[n for _, _, n in tests]).alias("counts"))
+    described = [
+        dict(zip(FAULT.names, (table, column, test, F.col("year_month"), F.col("counts")[place])))
+        for place, (column, test, _) in enumerate(tests)
     ]
-    if uses:
-        held = held.union(tables[FACTS].select(as_rows(uses), since))
-    figures = [F.min("since").alias("since")]
-    for holder in range(len(uses) + 1):
-        is_holder = F.col("holder") == holder
-        figures.append(F.count_if(is_holder).alias(f"rows_{holder}"))
-        figures.append(F.min(F.when(is_holder, F.col("since"))).alias(f"since_{holder}"))
-    return held.groupBy("value").agg(*figures)
-
-
-def _test(
-    table: str,
-    column: str,
-    name: str,
-    offends: Column,
-    weight: Column | int,
-    since: Column,
-    severity: str = "error",
-) -> dict[str, Column | str]:
-    """The aggregates that make up one test's result."""
-    failures = F.coalesce(F.sum(F.when(offends, weight)), F.lit(0))
-    return {
-        "model_name": table,
-        "column_name": column,
-        "test_name": name,
-        "failures": failures,
-        "status": F.when(failures == 0, "pass").otherwise(severity),
-        "first_month": month_of(F.min(F.when(offends, since))),
-    }
+    return counts.select(as_rows(described)).where(F.col("failures") > 0)

@@ -79,8 +79,7 @@ def warehouse_tests(
 ) -> DataFrame:
     """Failures and status of the 28 tests on freshly built silver and gold tables."""
     warehouse = build_warehouse(Dataset(spark, data_dir), warehouse_dir)
-    report = integrity.check_warehouse(warehouse, read_trips(spark, data_dir))
-    return report.results.drop("first_month")
+    return integrity.check_warehouse(warehouse).results.drop("first_month")
 
 
 def unaccepted_codes(spark: SparkSession, data_dir: str) -> DataFrame:

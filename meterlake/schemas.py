@@ -40,6 +40,8 @@ UNRECORDED, CARD, CASH = 0, 1, 2
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 # Meters issue no trip id. These columns come closest, though different trips can share them.
 TRIP_IDENTITY = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
+# The fact columns that point to the small dimensions.
+CODE_COLUMNS = ("vendor_id", *ROUTE, "payment_type")
 
 # Inputs
 
@@ -88,6 +90,19 @@ LOOKUPS = {
 
 # Silver and gold
 
+STANDARD_NAMES = {
+    "vendorid": "vendor_id",
+    "tpep_pickup_datetime": "pickup_datetime",
+    "tpep_dropoff_datetime": "dropoff_datetime",
+    "ratecodeid": "ratecode_id",
+    "pulocationid": "pickup_location_id",
+    "dolocationid": "dropoff_location_id",
+}
+SILVER_TRIPS = schema_of(
+    **{STANDARD_NAMES.get(name, name): kind for name, kind in columns_of(BRONZE_TRIPS).items()},
+    trip_duration_minutes=LONG,
+    pickup_hour=LONG,
+)
 QUARANTINE = schema_of(**columns_of(BRONZE_TRIPS), reasons=TEXT)
 FACT_TRIPS = schema_of(
     trip_key=TEXT,
@@ -122,7 +137,13 @@ DAILY_ZONE_SUMMARY = schema_of(
 
 # Records that the jobs keep about themselves
 
-DATETIME_USAGE = schema_of(year_month=TEXT, calendar_month=TEXT)
+DATETIME_CROSSINGS = schema_of(year_month=TEXT, full_datetime=WALL_CLOCK)
+CODE_USAGE = schema_of(year_month=TEXT, column_name=TEXT, value=LONG, row_count=LONG)
+# `job` is null in attempts that were adopted from a scheduler's log.
+TASK_LOG = schema_of(**columns_of(TASK_ATTEMPTS), job=TEXT)
+SETTLED_FILES = schema_of(
+    year_month=TEXT, delivery_id=LONG, delivered_at=WALL_CLOCK, passed=BOOLEAN
+)
 LOAD_AUDIT = schema_of(
     job=TEXT,
     delivery_id=LONG,
@@ -130,6 +151,7 @@ LOAD_AUDIT = schema_of(
     replaced_rows=LONG,
     loaded_rows=LONG,
     total_rows=LONG,
+    dropped_columns=TEXT,
     loaded_at=WALL_CLOCK,
 )
 GATE_RESULTS = schema_of(
@@ -153,6 +175,12 @@ QUALITY_HISTORY = schema_of(
 REFUSED_VERSIONS = schema_of(
     year_month=TEXT, delivery_id=LONG, check_name=TEXT, column_name=TEXT, observed_value=DOUBLE
 )
+FAULT = schema_of(
+    model_name=TEXT, column_name=TEXT, test_name=TEXT, year_month=TEXT, failures=LONG
+)
+TESTED_MONTHS = schema_of(
+    part=TEXT, year_month=TEXT, witnesses=T.ArrayType(TEXT), faults=T.ArrayType(FAULT)
+)
 TEST_RESULTS = schema_of(
     model_name=TEXT, column_name=TEXT, test_name=TEXT, failures=LONG, status=TEXT, first_month=TEXT
 )

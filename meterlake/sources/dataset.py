@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from meterlake import schemas
 from meterlake.functions.months import checked_months
-from meterlake.sources.drift import conform_trips
+from meterlake.sources import files
 
 
 @dataclass(frozen=True)
@@ -22,8 +22,8 @@ class Dataset:
         return self._read("trip_records", schemas.BRONZE_TRIPS)
 
     def redeliveries(self) -> DataFrame:
-        """The records of files that came later, by `delivery_id`, in the bronze column types."""
-        return conform_trips(self.as_stored("trip_redeliveries"), "delivery_id")
+        """The records of files that came later, by `delivery_id`, with their drifted columns."""
+        return self.as_stored("trip_redeliveries")
 
     def deliveries(self) -> DataFrame:
         """One row for each file that came later."""
@@ -41,6 +41,9 @@ class Dataset:
         """The checks that analysts keep beside those of the gate."""
         return self._read("quality_rules", schemas.QUALITY_RULES)
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self._path(name))
+
     def as_stored(self, name: str) -> DataFrame:
         """A table with the column names and types that its files have."""
         return self.spark.read.parquet(self._path(name))

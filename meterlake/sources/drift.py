@@ -13,6 +13,11 @@ class SchemaMismatch(ValueError):
     """A file lacks columns that every trip file has."""
 
 
+def unknown_columns(raw: DataFrame, *keep: str) -> list[str]:
+    """The columns that `conform_trips` leaves out, which a load should therefore report."""
+    return [name for name in raw.columns if name.lower() not in (*RAW_TRIPS.names, *keep)]
+
+
 def conform_trips(raw: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns, then the trip columns in their bronze order, spelling and types.
 

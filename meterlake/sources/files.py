@@ -1,6 +1,7 @@
 """Files and folders through Hadoop, so that any file system Spark can read will do."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,15 +24,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one data file in a folder, if it has any."""
+def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of the data files in a folder, each beginning with `folder` as given."""
     file_system, location = _locate(spark, folder)
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        entry = entries.next().getPath()
-        if not entry.getName().startswith(("_", ".")):
-            return entry.toString()
-    return None
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield f"{folder}/{name}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

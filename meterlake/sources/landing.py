@@ -13,7 +13,7 @@ from meterlake.functions.months import checked_months
 from meterlake.session import concurrently
 from meterlake.sources import files
 from meterlake.sources.dataset import Dataset
-from meterlake.sources.drift import conform_trips
+from meterlake.sources.drift import conform_trips, unknown_columns
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import MonthlyTable, from_records
 
@@ -50,15 +50,30 @@ class Landing:
 
     def read_month(self, month: str) -> DataFrame:
         """A month's input in the bronze schema, labelled with that month whatever its pickups."""
-        labelled = self.read_as_published(month).withColumn("year_month", F.lit(month))
-        return conform_trips(labelled, "year_month")
+        return self.read_months([month])
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
-        """Several months as one table. Each input is conformed alone, since their schemas drift."""
-        reads = [partial(self.read_month, month) for month in checked_months(months)]
-        if not reads:
-            return from_records(self.spark, [], schemas.BRONZE_TRIPS)
-        return reduce(DataFrame.union, concurrently(self.spark, *reads))
+        """Several months as one table."""
+        return self.read_noting_drift(months)[0]
+
+    def read_noting_drift(self, months: Iterable[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+        """`read_months`, and each month's columns that bronze has no place for.
+
+        Each input is conformed alone, since their schemas drift.
+        """
+
+        def read(month: str) -> tuple[DataFrame, list[str]]:
+            labelled = self.read_as_published(month).withColumn("year_month", F.lit(month))
+            return conform_trips(labelled, "year_month"), unknown_columns(labelled, "year_month")
+
+        months = checked_months(months)
+        if not months:
+            return from_records(self.spark, [], schemas.BRONZE_TRIPS), {}
+        inputs, dropped = zip(*concurrently(self.spark, *[partial(read, m) for m in months]))
+        return reduce(DataFrame.union, inputs), dict(zip(months, dropped))
+
+    def has_lookup(self, name: str) -> bool:
+        return files.exists(self.spark, self._lookup_path(name))
 
     def read_lookup(self, name: str) -> DataFrame:
         """A lookup CSV. A wrong header or a malformed line is an error, not a row of nulls."""
@@ -105,7 +120,11 @@ class ArchiveLanding(Landing):
     def land_lookup(self, name: str) -> None:
         self.dataset.lookup(name).write.options(**CSV_DIALECT).csv(self._lookup_path(name))
 
+    def land_lookups(self) -> None:
+        """`land_lookup` for each lookup that the dataset has."""
+        names = filter(self.dataset.has, schemas.LOOKUPS)
+        concurrently(self.spark, *[partial(self.land_lookup, name) for name in names])
+
     def land_all(self, only: Iterable[str] | None = None) -> list[str]:
-        """`land_trips` and the three lookups."""
-        lookups = [partial(self.land_lookup, name) for name in schemas.LOOKUPS]
-        return concurrently(self.spark, partial(self.land_trips, only), *lookups)[0]
+        """`land_trips` and `land_lookups`."""
+        return concurrently(self.spark, partial(self.land_trips, only), self.land_lookups)[0]

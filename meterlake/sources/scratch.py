@@ -66,6 +66,23 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, also returning named aggregates over the whole copy."""
+    return _with_figures(materialize(rows), figures)
+
+
+def _with_figures(copy: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    # Not `observe`: in Spark 4.1 a session that has used it can no longer apply MLlib classifiers.
+    (seen,) = copy.agg(*[value.alias(name) for name, value in figures.items()]).collect()
+    return copy, seen.asDict()
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, also returning the number of rows."""
+    copy, seen = materialize_with(rows, size=F.count("*"))
+    return copy, seen["size"]
+
+
 class Relay:
     """The state of a loop, stored pass by pass. Each copy is removed once the next is written."""
 
@@ -81,16 +98,8 @@ class Relay:
             previous.remove()
         return copy
 
-
-def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning named aggregates over the whole copy."""
-    copy = materialize(rows)
-    # Not `observe`: in Spark 4.1 a session that has used it can no longer apply MLlib classifiers.
-    (seen,) = copy.agg(*[value.alias(name) for name, value in figures.items()]).collect()
-    return copy, seen.asDict()
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, also returning the number of rows."""
-    copy, seen = materialize_with(rows, size=F.count("*"))
-    return copy, seen["size"]
+    def materialize_with(
+        self, rows: DataFrame, **figures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """`materialize`, also returning named aggregates over the whole copy."""
+        return _with_figures(self.materialize(rows), figures)

@@ -1,12 +1,16 @@
 """Parquet tables with a fixed schema, whole or partitioned by month."""
 
+import io
 import re
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import islice
 from typing import Any, ClassVar
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,7 +61,11 @@ class LogTable(Table):
     """A table that grows by a few records at a time."""
 
     def append(self, records: Iterable[Mapping[str, Any]]) -> None:
-        from_records(self.spark, records, self.schema).write.mode("append").parquet(self.path)
+        """Add one small file, which readers see only once it is whole. It takes no Spark job."""
+        content, name = io.BytesIO(), f"part-{uuid.uuid4().hex}.parquet"
+        pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(self.schema)), content)
+        files.write_bytes(self.spark, f"{self.path}/_{name}", content.getvalue())
+        files.rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
 
 
 class MonthlyTable(Table):
@@ -76,12 +84,26 @@ class MonthlyTable(Table):
         numbers = [re.findall(r"\d+", path)[-2:] for path in files.matching(self.spark, pattern)]
         return sorted(f"{int(year):04d}-{int(month):02d}" for year, month in numbers)
 
+    def folders(self, months: Iterable[str]) -> dict[str, str]:
+        """The folder of each of these months that has been written."""
+        stored = sorted(set(checked_months(months)) & set(self.months()))
+        names = {month: self.folder_name.format(*map(int, month.split("-"))) for month in stored}
+        return {month: f"{self.path}/{name}" for month, name in names.items()}
+
+    def witnesses(self, months: Iterable[str]) -> dict[str, str]:
+        """One data file of each month. As long as it exists, the month has not been replaced."""
+        return {
+            month: path
+            for month, folder in self.folders(months).items()
+            for path in islice(files.data_files(self.spark, folder), 1)
+        }
+
     def read_months(self, months: Iterable[str]) -> DataFrame:
         """The rows of some months. The files of other months are not even listed."""
         if self._fed_by_stream():
             rows = self.read()
             return rows.where(rows.year_month.isin(checked_months(months)))
-        return self._scan(self._folders(months))
+        return self._scan(list(self.folders(months).values()))
 
     def rows_by_month(self, months: Iterable[str] | None = None) -> dict[str, int]:
         """The row counts of some months or all, where not 0. No stored column is read for it."""
@@ -98,12 +120,13 @@ class MonthlyTable(Table):
 
     def replace_months(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Replace every month that occurs in `rows`, and clear those of `months` that do not."""
-        old_files = {path: files.any_data_file(self.spark, path) for path in self._folders(months)}
+        old_files = self.witnesses(months)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         # A dynamic overwrite passes over months without new rows, so their old files survive it.
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
+        for old_file in old_files.values():
+            if files.exists(self.spark, old_file):
+                folder = old_file.rpartition("/")[0]
                 self._scan([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -111,11 +134,6 @@ class MonthlyTable(Table):
             raise RuntimeError(f"{self.path} is fed by a stream, so batch jobs cannot write to it")
         return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
 
-    def _folders(self, months: Iterable[str]) -> list[str]:
-        stored = sorted(set(checked_months(months)) & set(self.months()))
-        names = [self.folder_name.format(*map(int, month.split("-"))) for month in stored]
-        return [f"{self.path}/{name}" for name in names]
-
     def _fed_by_stream(self) -> bool:
         """A streaming sink lists its committed files in a log, and only those count."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")

@@ -1,8 +1,11 @@
 """The tables of a warehouse folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from meterlake import schemas
+from meterlake.sources import files
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import CalendarTable, LogTable, MonthlyTable, Table
 
@@ -25,6 +28,7 @@ class Warehouse:
             name: table(Table, f"bronze/{name}", schema) for name, schema in schemas.LOOKUPS.items()
         }
 
+        self.silver_trips = table(MonthlyTable, "silver/trips", schemas.SILVER_TRIPS)
         self.quarantine = table(MonthlyTable, "silver/quarantine", schemas.QUARANTINE)
 
         self.fact_trips = table(MonthlyTable, "gold/fact_trips", schemas.FACT_TRIPS)
@@ -38,10 +42,26 @@ class Warehouse:
         self.quality_history = table(Table, "quality/history", schemas.QUALITY_HISTORY)
         self.refused_versions = table(MonthlyTable, "quality/refused", schemas.REFUSED_VERSIONS)
         self.test_results = table(Table, "quality/test_results", schemas.TEST_RESULTS)
+        self.tested_months = table(Table, "quality/tested_months", schemas.TESTED_MONTHS)
 
         self.load_audit = table(LogTable, "log/loads", schemas.LOAD_AUDIT)
-        self.task_attempts = table(LogTable, "log/task_attempts", schemas.TASK_ATTEMPTS)
-        self.datetime_usage = table(LogTable, "log/datetime_usage", schemas.DATETIME_USAGE)
+        self.task_attempts = table(LogTable, "log/task_attempts", schemas.TASK_LOG)
+        self.settled_files = table(LogTable, "log/settled_files", schemas.SETTLED_FILES)
+        self.datetime_crossings = table(MonthlyTable, "log/crossings", schemas.DATETIME_CROSSINGS)
+        self.code_usage = table(MonthlyTable, "log/code_usage", schemas.CODE_USAGE)
+
+    def fill_if_absent(self, table: Table, fill: Callable[[], object]) -> None:
+        """Run `fill`, which first writes `table`, unless that is there. A stopped one is redone."""
+        marker = f"{self.root}/log/first_fill{table.path.removeprefix(self.root)}"
+        begun, ended = f"{marker}.begun", f"{marker}.ended"
+        was_begun = files.exists(self.spark, begun)
+        if table.exists() and was_begun == files.exists(self.spark, ended):
+            return
+        if not was_begun:
+            files.write_bytes(self.spark, begun, b"")
+        fill()
+        if not files.exists(self.spark, ended):
+            files.write_bytes(self.spark, ended, b"")
 
     def star_schema(self) -> dict[str, Table]:
         """The fact table and its four dimensions, by name."""

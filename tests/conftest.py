@@ -21,14 +21,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def dataset_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return dataset_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return dataset_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def large_dir() -> str:
+    return dataset_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -46,7 +46,7 @@ def test_step_by_step(folders, tmp_path, capsys):
         assert shown in capsys.readouterr().out, arguments
 
 
-def test_whole_runs(folders, capsys):
+def test_whole_runs(folders, empty_dir, capsys):
     landing, warehouse = folders
     for arguments, exit_code, shown in [
         (["tour", *landing, *warehouse, "2023-01"], 0, "Market"),
@@ -54,6 +54,10 @@ def test_whole_runs(folders, capsys):
         (["tour", *landing, *warehouse, "2023-03"], 1, "stopped at download"),
         (["run", *landing, *warehouse, "2023-02"], 1, "gate_failed"),
         (["resume", *landing, *warehouse], 1, "blocked"),
+        (["resume", *landing, *warehouse, "2023-01"], 0, "complete"),
+        (["catch-up", *landing, *warehouse, "2023-01", "2023-03"], 1, "missing"),
+        (["compact", *warehouse, "--target-rows", "2"], 0, "true"),
+        (["apply", *warehouse, "--data", empty_dir], 0, "62.0"),
         (["status", *warehouse], 0, "success"),
         (["sql", *warehouse, "SELECT max(fare_mean) FROM quality_history"], 0, "99.0"),
     ]:
@@ -61,6 +65,20 @@ def test_whole_runs(folders, capsys):
         assert shown in capsys.readouterr().out, arguments
 
 
+def test_rows_that_the_gate_refused_reach_no_reader(spark, tmp_path, warehouse):
+    folders = ["--landing", str(tmp_path / "landing"), "--warehouse", warehouse.root]
+    spoilt = month_of_trips("2023-01", 9, fare_amount=900.0)
+    for exit_code, rows in enumerate([month_of_trips("2023-01", 8), spoilt]):
+        land(spark, tmp_path / "landing", {"2023-01": rows})
+        assert main(["run", *folders, "2023-01"]) == exit_code
+    assert main(["export", *folders[2:], "--export-dir", str(tmp_path)]) == 0
+    for name in ("stg_trips", "fact_trips"):
+        assert main(["--output", str(tmp_path / name), "sql", *folders[2:], f"TABLE {name}"]) == 0
+    for name in ("trip_mart", "stg_trips", "fact_trips"):
+        rows = spark.read.parquet(str(tmp_path / name)).collect()
+        assert [row.fare_amount for row in rows] == [15.5] * 8, name
+
+
 def test_a_stream_fills_bronze_for_the_gate(spark, folders, tmp_path):
     _, warehouse = folders
     bronze(spark, month_of_trips("2023-05")).write.parquet(str(tmp_path / "inbox"))

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from meterlake.layers import bronze, gold
-from meterlake.plans import monthly, recovery
+from meterlake.plans import monthly, queries, recovery
 from meterlake.plans.task_log import TASKS
 from meterlake.quality import gate, integrity
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import MonthlyTable, Table
 from meterlake.sources.warehouse import Warehouse
 from tests import builders
 from tests.builders import land, month_of_trips, trip
@@ -76,6 +77,7 @@ def test_publishing_month_by_month_equals_a_rebuild(spark, tmp_path, warehouse):
         gold.rebuild(rebuilt, warehouse.bronze_trips.read())
         for name, table in warehouse.star_schema().items():
             assert_same_rows(table.read(), rebuilt.star_schema()[name].read())
+        assert_same_rows(warehouse.test_results.read(), integrity.check_warehouse(rebuilt).results)
 
 
 def test_a_bad_file_leaves_the_published_month_alone(spark, tmp_path, warehouse):
@@ -128,7 +130,7 @@ def test_a_stopped_backfill_goes_on_with_the_rest(spark, tmp_path, warehouse, mo
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(bronze, "load_months", load_until_april)
-        recovery.backfill(landing, warehouse, months, months_per_write=1)
+        recovery.backfill(landing, warehouse, months)
     files = set(warehouse.bronze_trips.read().inputFiles())
     assert sorted(recovery.backfill(landing, warehouse, months).collect()) == [
         ("2023-01", "skipped", 0, 4),
@@ -160,7 +162,8 @@ def test_validating_a_month_again_updates_the_history(spark, warehouse):
     ]
 
 
-def test_the_tests_read_the_stored_tables(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("check", [integrity.check_warehouse, integrity.check_changes])
+def test_the_tests_read_the_stored_tables(spark, tmp_path, warehouse, check):
     landing = land(spark, tmp_path, {"2023-01": month_of_trips("2023-01")})
     monthly.run_months(landing, warehouse, ["2023-01"])
     # Damage the stored dimensions on purpose.
@@ -169,12 +172,109 @@ def test_the_tests_read_the_stored_tables(spark, tmp_path, warehouse):
     codes = [(1, "a"), (7, "b"), (7, "c"), (None, "d")]
     warehouse.dim_payment.replace(spark.createDataFrame(codes, warehouse.dim_payment.schema))
 
-    report = integrity.check_warehouse(warehouse, gold.published_trips(warehouse))
-    assert report.results.count() == 28
-    assert {(e.column_name, e.test_name, e.failures, e.first_month) for e in report.errors} == {
+    report = check(warehouse)
+    errors = report.results.where("status = 'error'").collect()
+    assert (report.results.count(), report.passed) == (28, False)
+    assert {(e.column_name, e.test_name, e.failures, e.first_month) for e in errors} == {
         ("datetime_key", "unique", 1, "2023-01"),
         ("dropoff_datetime_key", "relationships", 4, "2023-01"),
         ("payment_type", "not_null", 1, None),
         ("payment_type", "unique", 1, None),
         ("payment_type", "accepted_values", 1, None),
     }
+
+
+def test_a_new_month_reads_no_earlier_trips_yet_reports_their_faults(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    january = month_of_trips("2023-01") * 2
+    january.append(trip("2023-01-31 23:55", vendorid=3, dolocationid=77))
+    landing = land(spark, tmp_path, {"2023-01": january, "2023-02": month_of_trips("2023-02")})
+    monthly.run_months(landing, warehouse, ["2023-01"])
+    opened, scan = set(), Table._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_scan", lambda t, folders: opened.update(folders) or scan(t, folders))
+        monthly.run_months(landing, warehouse, ["2023-02"])
+    for table in (warehouse.fact_trips, warehouse.silver_trips, warehouse.dim_datetime):
+        own = {folder for folder in opened if folder.startswith(table.path)}
+        assert own == set(table.folders(["2023-02"]).values())
+
+    stored = warehouse.test_results.read().toArrow()
+    assert sorted(stored["failures"].to_pylist())[-3:] == [0, 1, 4]
+    assert_same_rows(stored, integrity.check_warehouse(warehouse).results)
+    assert sorted(row.vendor_id for row in warehouse.dim_vendor.read().collect()) == [1, 3]
+
+
+def test_backfill_and_resume_reach_gold_past_a_corrupt_file(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    months = ["2023-01", "2023-02", "2023-03"]
+    landing = land(spark, tmp_path, {month: month_of_trips(month) for month in months})
+    # Deliberately corrupt pages behind a sound footer.
+    corrupt = Path(landing.folder, "cab_trips_2023-02.parquet")
+    corrupt.write_bytes(b"PAR1" + bytes(300) + corrupt.read_bytes()[304:])
+    report = sorted(recovery.backfill(landing, warehouse, months).collect())
+    assert [row.action for row in report] == ["loaded", "unreadable", "loaded"]
+
+    monkeypatch.setattr(bronze, "load_months", stop)
+    assert recovery.resume(landing, warehouse, ["2023-03"]).count() == 1
+    assert warehouse.fact_trips.months() == ["2023-03"]
+    recovery.resume(landing, warehouse)
+    assert statuses(warehouse) == {
+        "2023-01": ("success", 4, 4),
+        "2023-02": ("load_failed", 0, 0),
+        "2023-03": ("success", 4, 4),
+    }
+    with pytest.raises(ValueError, match="no run to resume"):
+        recovery.resume(landing, warehouse, ["2023-09"])
+
+
+def test_stored_or_default_lists_stand_in_for_missing_ones(spark, tmp_path, warehouse):
+    landing = land(spark, tmp_path, {"2023-01": month_of_trips("2023-01")})
+    bronze.load_lookup(landing, warehouse, "vendor_lookup")
+    landing.lookup_names.update(vendor_lookup="absent.csv", payment_lookup="absent.csv")
+    assert monthly.run_months(landing, warehouse, ["2023-01"]) == {}
+    assert warehouse.dim_vendor.read().collect() == [(1, "Acme")]
+    assert dict(warehouse.dim_payment.read().collect()) == bronze.DEFAULT_LOOKUPS["payment_lookup"]
+
+
+def test_a_shared_failure_is_raised_once_and_blames_no_month(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    months, writes = ["2023-01", "2023-02"], []
+    landing = land(spark, tmp_path, {month: month_of_trips(month) for month in months})
+
+    def fail(*arguments):
+        writes.append(arguments)
+        raise OSError("made-up storage failure")
+
+    monkeypatch.setattr(MonthlyTable, "replace_months", fail)
+    with pytest.raises(OSError, match="made-up"):
+        monthly.run_months(landing, warehouse, months)
+    landing.lookup_names["zone_lookup"] = "absent.csv"
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        monthly.run_months(landing, warehouse, months)
+    assert len(writes) == 1
+    assert set(statuses(warehouse).values()) == {("unfinished", 0, 0)}
+
+
+def test_a_stopped_catch_up_goes_on_by_month_or_in_full(spark, tmp_path, warehouse, monkeypatch):
+    trips = [row for month in ("2023-01", "2023-02", "2023-04") for row in month_of_trips(month)]
+    attempts = [(1, "2023-01", "test_models", 1, "success")]
+    attempts.append((2, "2023-02", "load_bronze", 1, "failed"))
+    data_dir = builders.write_dataset(tmp_path / "data", trip_records=trips, task_attempts=attempts)
+
+    def catch_up(months=None) -> list[tuple]:
+        report = queries.catch_up_to_gold(spark, data_dir, warehouse.root, months)
+        return [(row.status, row.fact_rows) for row in sorted(report.collect())]
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(gold, "publish_months", stop)
+        catch_up()
+    january = warehouse.fact_trips.read().inputFiles()
+    monkeypatch.setattr(bronze, "load_months", stop)
+    monkeypatch.setattr(gate, "validate_months", stop)
+    skipped, missing, done = ("skipped", 4), ("missing", 0), ("success", 4)
+    assert catch_up(["2023-04"]) == [skipped, ("unfinished", 0), missing, done]
+    assert catch_up() == [skipped, done, missing, done]
+    assert warehouse.fact_trips.read_months(["2023-01"]).inputFiles() == january

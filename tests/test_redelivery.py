@@ -1,12 +1,18 @@
 """What later files leave in the stored tables."""
 
+from datetime import datetime
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from meterlake.layers import gold, silver, time_dimension
+from meterlake.layers import gold, marts, silver, time_dimension
 from meterlake.plans import queries, redelivery
+from meterlake.quality import integrity
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.warehouse import Warehouse
-from tests.builders import trip, valid
+from tests.builders import month_of_trips, trip, valid, write_dataset
 from tests.comparing import assert_same_rows
 
 
@@ -21,6 +27,10 @@ def current_bronze(spark, awkward_dir, later):
     return later.applied_to(Dataset(spark, awkward_dir).trips())
 
 
+def by_month(trips):
+    return lambda months: trips.where(trips.year_month.isin(months))
+
+
 def test_loading_file_by_file_equals_the_snapshot(spark, awkward_dir, warehouse, current_bronze):
     queries.reload_bronze_months(spark, awkward_dir, warehouse.root)
     assert_same_rows(warehouse.bronze_trips.read(), current_bronze)
@@ -42,14 +52,14 @@ def test_the_merged_times_equal_a_rebuild(spark, awkward_dir, warehouse, later,
     time_dimension.rebuild(rebuilt, trips)
     assert_same_rows(warehouse.dim_datetime.read(), rebuilt.dim_datetime.read())
     new_trips = silver.valid_trips(later.latest_rows())
-    assert time_dimension.merge(warehouse, later.months, new_trips, gold.fact_rows(trips)).isEmpty()
+    assert time_dimension.merge(warehouse, later.months, new_trips, by_month(trips)).isEmpty()
 
 
 def test_a_new_month_only_appends_to_the_time_dimension(spark, warehouse):
     time_dimension.rebuild(warehouse, valid(spark, [trip("2023-01-31 23:55"), trip("2023-03-01")]))
     stored = set(warehouse.dim_datetime.read().inputFiles())
     february = valid(spark, [trip("2023-02-01 00:05"), trip("2023-02-28 23:55")])
-    changes = time_dimension.merge(warehouse, ["2023-02"], february, warehouse.fact_trips.read())
+    changes = time_dimension.merge(warehouse, ["2023-02"], february, pytest.fail)
     assert [row.change for row in changes.collect()] == ["inserted"] * 3
     assert stored < set(warehouse.dim_datetime.read().inputFiles())
 
@@ -61,3 +71,85 @@ def test_refused_versions_are_recorded_with_their_checks(spark, awkward_dir, war
     assert len(refused.get_group(12)) == 5
     assert not {13, 15, 16} & refused.groups.keys()
     assert warehouse.bronze_trips.rows_by_month()["2023-03"] == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "is_change"),
+    [
+        (queries.incremental_fact_refresh, "fact_trips", "rows_before <> rows_after"),
+        (queries.merge_dim_datetime, "dim_datetime", "true"),
+        (queries.merge_daily_zone_summary, "daily_zones", "change <> 'unchanged'"),
+    ],
+)
+def test_a_second_call_finds_nothing_to_change(
+    spark, awkward_dir, warehouse, job, table, is_change
+):
+    def undelivered_files() -> set[str]:
+        return set(getattr(warehouse, table).read_months(["2022-12", "2023-11"]).inputFiles())
+
+    assert not job(spark, awkward_dir, warehouse.root).where(is_change).isEmpty()
+    stored = undelivered_files()
+    assert job(spark, awkward_dir, warehouse.root).where(is_change).isEmpty()
+    assert undelivered_files() == stored
+
+
+def test_a_time_leaves_a_later_month_only_if_that_does_not_use_it(spark, warehouse):
+    crossing = [trip("2023-01-31 23:55"), trip("2023-01-31 23:56")]
+    trips = valid(spark, [*crossing, trip("2023-02-01 00:05")])
+    time_dimension.rebuild(warehouse, trips)
+    changes = time_dimension.merge(warehouse, ["2023-01"], valid(spark, []), by_month(trips))
+    deleted = [f"{row.full_datetime:%H:%M}" for row in changes.collect()]
+    assert sorted(deleted) == ["00:06", "23:55", "23:56"]
+
+
+def test_a_refresh_of_a_full_warehouse_keeps_its_dimensions_in_step(
+    spark, awkward_dir, warehouse, current_bronze
+):
+    rebuilt = Warehouse(spark)
+    gold.rebuild(rebuilt, current_bronze)
+    gold.rebuild(warehouse, Dataset(spark, awkward_dir).trips())
+    queries.incremental_fact_refresh(spark, awkward_dir, warehouse.root)
+    for name, table in warehouse.star_schema().items():
+        assert_same_rows(table.read(), rebuilt.star_schema()[name].read())
+
+
+def test_later_files_are_applied_once_despite_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    later = {
+        (1, "2023-01"): month_of_trips("2023-01", 6, vendorid=2),
+        (2, "2023-01"): month_of_trips("2023-01", 9, fare_amount=900.0),
+        (3, "2023-03"): [],
+    }
+    data_dir = write_dataset(
+        tmp_path / "data",
+        trip_records=month_of_trips("2023-01") + month_of_trips("2023-02") * 2,
+        trip_redeliveries=[row | {"delivery_id": file[0]} for file in later for row in later[file]],
+        deliveries=[(n, month, "file", datetime(2024, 1, n)) for n, month in later],
+    )
+    drifted = pq.read_table(f"{data_dir}/trip_redeliveries.parquet")
+    drifted = drifted.append_column("new_fee", pa.repeat(1.0, len(drifted)))
+    pq.write_table(drifted, f"{data_dir}/trip_redeliveries.parquet")
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(time_dimension, "_apply", fail)
+        queries.apply_later_files(spark, data_dir, warehouse.root)
+    february = warehouse.fact_trips.read_months(["2023-02"]).inputFiles()
+    expected = [
+        ("2023-01", 1, 6, 6, 93.0, 6, 12),
+        ("2023-02", None, 8, 8, 124.0, 4, 8),
+        ("2023-03", None, 0, 0, 0.0, 0, 0),
+    ]
+    assert sorted(queries.apply_later_files(spark, data_dir, warehouse.root).collect()) == expected
+    stored = set(Path(warehouse.root).rglob("*"))
+    assert sorted(queries.apply_later_files(spark, data_dir, warehouse.root).collect()) == expected
+    assert set(Path(warehouse.root).rglob("*")) == stored
+
+    assert warehouse.fact_trips.read_months(["2023-02"]).inputFiles() == february
+    assert {row.dropped_columns for row in warehouse.load_audit.read().collect()} == {"new_fee"}
+    assert {row.delivery_id for row in warehouse.refused_versions.read().collect()} == {2, 3}
+    trips, results = gold.published_trips(warehouse), warehouse.test_results.read().toArrow()
+    assert_same_rows(warehouse.daily_zones.read(), marts.daily_zone_rows(trips))
+    assert set(results["status"].to_pylist()) == {"pass", "warn"}
+    assert_same_rows(results, integrity.check_warehouse(warehouse).results)

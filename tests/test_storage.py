@@ -35,7 +35,7 @@ def landing(spark, tmp_path, warehouse):
 def test_loading_again_replaces_only_that_month(spark, landing, warehouse):
     february_files = warehouse.bronze_trips.read_months(["2023-02"]).inputFiles()
     (load,) = bronze.load_months(landing, warehouse, ["2023-01"])
-    assert astuple(load) == ("2023-01", 3, 3, 5, None)
+    assert astuple(load) == ("2023-01", 3, 3, 5, None, None)
     assert warehouse.bronze_trips.read_months(["2023-02"]).inputFiles() == february_files
     assert_same_rows(warehouse.bronze_trips.read(), builders.bronze(spark, JANUARY + FEBRUARY))
     assert warehouse.load_audit.read().count() == 3
@@ -44,7 +44,7 @@ def test_loading_again_replaces_only_that_month(spark, landing, warehouse):
 def test_an_empty_file_clears_its_month(spark, landing, warehouse):
     land(spark, Path(landing.folder), {"2023-01": []})
     (load,) = bronze.load_months(landing, warehouse, ["2023-01"])
-    assert astuple(load) == ("2023-01", 3, 0, 2, None)
+    assert astuple(load) == ("2023-01", 3, 0, 2, None, None)
     assert warehouse.bronze_trips.rows_by_month() == {"2023-02": 2}
 
 
@@ -71,7 +71,8 @@ def test_drifted_files_are_matched_by_name(spark, landing, warehouse):
     columns["TPEP_PICKUP_DATETIME"] = table["tpep_pickup_datetime"].cast(pa.timestamp("ms", "UTC"))
     columns["new_fee"] = table["extra"]
     pq.write_table(pa.table(columns), Path(landing.folder, "cab_trips_2023-01.parquet"))
-    bronze.load_months(landing, warehouse, ["2023-01", "2023-02"])
+    loads = bronze.load_months(landing, warehouse, ["2023-01", "2023-02"])
+    assert [load.dropped_columns for load in loads] == ["new_fee", None]
     expected = [row | {"airport_fee": None} for row in JANUARY] + FEBRUARY
     assert_same_rows(warehouse.bronze_trips.read(), builders.bronze(spark, expected))
 
@@ -163,6 +164,14 @@ def test_a_scope_clears_only_its_own_intermediate_results(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_copy(spark):
+    passes = scratch.Relay()
+    first = passes.materialize(spark.range(3))
+    second = passes.materialize(first.union(first))
+    assert not any(files.exists(spark, file) for file in first.inputFiles())
+    assert second.count() == 6
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
