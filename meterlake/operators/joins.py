@@ -10,6 +10,8 @@ from meterlake.sources.scratch import materialize, materialize_counted
 MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_SHARD = 2_000_000
 MAX_SALTED_KEYS = 100_000
+FILTER_WORDS = 2**22
+FILTER_BITS_PER_KEY = 4
 
 
 def join_null_safe(
@@ -24,6 +26,25 @@ def join_null_safe(
     return joined.drop(*theirs.values())
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
+    """The rows whose 64-bit hash occurs in `wanted`, and a few others, without shuffling them.
+
+    The wanted hashes are folded into a Bloom filter of at most `FILTER_WORDS` words, which bounds
+    the broadcast however many they are. More of them only let more other rows through, about one in
+    twenty at 40 million, so the caller must compare what is left exactly.
+    """
+    word = F.pmod(F.shiftright(hash_column, 6 * FILTER_BITS_PER_KEY), F.lit(FILTER_WORDS))
+    # Each six bits of the hash pick one bit of the word.
+    picks = [
+        f"shiftleft(1L, int(shiftright(`{hash_column}`, {6 * place}) & 63))"
+        for place in range(FILTER_BITS_PER_KEY)
+    ]
+    bits = F.expr(" | ".join(picks))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")
+
+
 class Lookup:
     """A computed table of a few numbers per key, stored and counted to be joined to many rows.
 
@@ -35,10 +56,6 @@ class Lookup:
     def __init__(self, entries: DataFrame):
         self.entries, self.size = materialize_counted(entries)
 
-    def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the rows that have an entry: only those if it takes no shuffle, else all."""
-        return self.attach_to(rows, keys, "left_semi") if self.size <= MAX_BROADCAST_ROWS else rows
-
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """`rows.join(entries, keys, how)`, for an inner, left, left_semi or left_anti join."""
         keys = list(keys)

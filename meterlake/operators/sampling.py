@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.keys import fingerprint
-from meterlake.operators.joins import Lookup
+from meterlake.operators.joins import Lookup, possible_matches
 from meterlake.operators.reshape import repeat_rows
 from meterlake.operators.running import running_totals
 from meterlake.sources.scratch import materialize
 
-BAND_BITS = 14
+BAND_BITS = 20
+# Standard deviations by which the tickets that are kept exceed those needed, at first.
+MARGIN = 6.0
 
 
 def stratified_sample(
@@ -21,32 +23,46 @@ def stratified_sample(
 
     Every row gets a ticket hashed from its values, its number among identical rows and the seed,
     and the lowest tickets win. So the sample ignores row order, and copies win independently.
-    Tickets are counted in 2 ** BAND_BITS bands, and only the winning bands are sorted.
+    The draw works on 96-bit hashes alone, and only the rows that may have won are shuffled whole.
     """
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    tickets = (
-        repeat_rows(counted, "_copies")
+    hashed = rows.select(
         # As a struct the stratum can be joined on even where its columns are null.
-        .withColumn("_stratum", F.struct(*strata))
-        .withColumn("_ticket", F.xxhash64(fingerprint(*rows.columns), "copy", F.lit(seed)))
-        .withColumn("_band", F.shiftright("_ticket", 64 - BAND_BITS))
-    )
-    band = ["_stratum", "_band"]
-    sizes = tickets.groupBy(*band).agg(F.count("*").alias("size"))
-    drawn = F.ceil(F.col("total_size") / one_in)
-    winning_bands = Lookup(
-        running_totals(sizes, ["_stratum"], "_band", ["size"])
-        .select(
-            *band,
-            (drawn - F.col("running_size") + F.col("size")).alias("_places_left"),
-            (F.col("total_size") / drawn).alias("weight"),
-        )
-        .where(F.col("_places_left") > 0)
-    )
-    place = F.row_number().over(Window.partitionBy(*band).orderBy("_ticket", *rows.columns))
-    return (
-        winning_bands.attach_to(tickets, band, "inner")
-        .withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_places_left"))
-        .select(*rows.columns, "weight")
+        F.struct(*strata).alias("stratum"),
+        fingerprint(*rows.columns).alias("hash"),
+        F.hash(*rows.columns).alias("check"),
+        F.struct(*rows.columns).alias("row"),
     )
+    identity = ["stratum", "hash", "check"]
+    sizes = hashed.groupBy("stratum").agg(F.count("*").alias("size"))
+    quotas = Lookup(sizes.withColumn("quota", F.ceil(F.col("size") / one_in)))
+    copies = repeat_rows(hashed.groupBy(*identity).count(), "count")
+    ticket = F.xxhash64("hash", "check", "copy", F.lit(seed))
+    tickets = quotas.attach_to(copies.withColumn("ticket", ticket), ["stratum"], "inner")
+
+    weight = (F.col("size") / F.col("quota")).alias("weight")
+    winners = materialize(_lowest(_contenders(tickets, quotas)).groupBy(*identity, weight).count())
+    drawn = possible_matches(hashed, winners, "hash").dropDuplicates(identity)
+    return repeat_rows(drawn.join(winners, identity), "count").select("row.*", "weight")
+
+
+def _contenders(tickets: DataFrame, quotas: Lookup) -> DataFrame:
+    """The tickets low enough to have a chance. Should a stratum get too few, the margin grows."""
+    margin, quota = MARGIN, F.col("quota")
+    while True:
+        share = (quota + margin * F.sqrt(quota) + margin**2) / F.col("size")
+        low = materialize(tickets.where(F.col("ticket") / 2.0**64 + 0.5 <= share))
+        filled = low.groupBy("stratum", "quota").count().where(F.col("count") >= quota)
+        if filled.count() == quotas.size:
+            return low
+        margin *= 2
+
+
+def _lowest(tickets: DataFrame) -> DataFrame:
+    """Each stratum's `quota` of lowest tickets. They are counted in bands and sorted within one."""
+    band = ["stratum", "band"]
+    banded = tickets.withColumn("band", F.shiftright("ticket", 64 - BAND_BITS))
+    counted = running_totals(banded.groupBy(*band).count(), ["stratum"], "band", ["count"])
+    earlier = counted.select(*band, (F.col("running_count") - F.col("count")).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(*band).orderBy("ticket", "hash", "check"))
+    placed = banded.join(earlier, band).withColumn("place", F.col("earlier") + place)
+    return placed.where(F.col("place") <= F.col("quota"))

@@ -11,7 +11,7 @@ from meterlake.functions.months import month_of, months_since
 from meterlake.functions.wallclock import HOUR, SECOND, from_micros, to_micros
 from meterlake.layers import silver
 from meterlake.operators import timeline
-from meterlake.operators.joins import Lookup, join_null_safe
+from meterlake.operators.joins import join_null_safe, possible_matches
 from meterlake.operators.reshape import as_rows, value_counts
 from meterlake.schemas import PAYMENT_CODES, RAW_TRIPS, ROUTE, TRIP_IDENTITY
 from meterlake.sources.scratch import materialize
@@ -46,8 +46,8 @@ def unaccepted_codes(bronze: DataFrame) -> DataFrame:
 def out_of_month_pickups(bronze: DataFrame) -> DataFrame:
     """Rows filed under another month than their pickup's, and how many that month has as well.
 
-    A stray row that its own month also has is a harmless repeat; the others are lost trips. While
-    strays are few, only rows whose hash matches one of theirs are shuffled and compared in full.
+    A stray row that its own month also has is a harmless repeat; the others are lost trips. Only
+    rows whose hash may be a stray's are shuffled and compared in full.
     """
     rows = silver.standard_names(bronze).withColumns(
         {
@@ -59,8 +59,7 @@ def out_of_month_pickups(bronze: DataFrame) -> DataFrame:
         rows.where(F.col("months_late") != 0).groupBy(*rows.columns).agg(F.count("*").alias("rows"))
     )
     in_own_month = (
-        Lookup(strays.select("hash").distinct())
-        .prefilter(rows.where(F.col("months_late") == 0), ["hash"])
+        possible_matches(rows.where(F.col("months_late") == 0), strays, "hash")
         .select(*TRIP_COLUMNS, F.lit(True).alias("has_twin"))
         .distinct()
     )
@@ -88,13 +87,13 @@ def feed_gaps(trips: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
 def duplicate_keys(trips: DataFrame) -> DataFrame:
     """Trip keys that occur more than once, as an 'exact_repeat' or as 'different_trips'.
 
-    A first pass shuffles only a hash per trip. While few repeat, only their rows follow whole.
+    A first pass shuffles only a hash per trip. Just the rows that may repeat follow whole.
     """
     hashed = trips.withColumn("hash", fingerprint(*TRIP_IDENTITY))
-    repeated = Lookup(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
     variants = F.count("*")
     return (
-        repeated.prefilter(hashed, ["hash"])
+        possible_matches(hashed, repeated, "hash")
         .groupBy("year_month", *TRIP_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(*TRIP_IDENTITY, "year_month")

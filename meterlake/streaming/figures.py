@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from typing import ClassVar
 
@@ -17,8 +18,8 @@ from meterlake.layers.silver import CLEANING_READS, elapsed_micros
 from meterlake.quality.gate import DISTANCE_RANGE, FARE_MEAN
 from meterlake.sources.tables import MonthlyTable
 from meterlake.streaming import sinks
-from meterlake.streaming.inbox import timed_trips
 from meterlake.streaming.jobs import StreamJob
+from meterlake.streaming.watermarks import WatermarkedJob, timed_trips
 
 
 class RunningFigures(StreamJob):
@@ -48,10 +49,11 @@ class RunningFigures(StreamJob):
         return MonthlyTable(self.spark, f"{self.folder}/{self.name}", self._schema_of(self.figures))
 
 
-class HourlyZoneDemand(RunningFigures):
+class HourlyZoneDemand(RunningFigures, WatermarkedJob):
     """Pickups and revenue per clock hour and zone."""
 
     name = "hourly_zone_demand"
+    window_step = timedelta(hours=1)
     keys = ("hour_start", "pickup_location_id")
     reads = (*CLEANING_READS, "pulocationid", "total_amount")
 
@@ -67,12 +69,13 @@ class HourlyZoneDemand(RunningFigures):
 
 
 @dataclass
-class BoroughSpeed(RunningFigures):
+class BoroughSpeed(RunningFigures, WatermarkedJob):
     """Trips and their mean speed per borough, over an hour that slides by a quarter."""
 
     locations: DataFrame
 
     name = "borough_speed"
+    window_step = timedelta(minutes=15)
     keys = ("window_start", "borough")
     reads = (*CLEANING_READS, "pulocationid")
 
@@ -91,10 +94,11 @@ class BoroughSpeed(RunningFigures):
         )
 
 
-class DailyRevenue(RunningFigures):
+class DailyRevenue(RunningFigures, WatermarkedJob):
     """Trips, revenue and tips per pickup date, vendor and payment code."""
 
     name = "daily_revenue"
+    window_step = timedelta(days=1)
     keys = ("trip_date", "vendor_id", "payment_type")
     reads = (*CLEANING_READS, "vendorid", "payment_type", "total_amount", "tip_amount")
 
@@ -117,6 +121,7 @@ class QualityMonitor(RunningFigures):
     """Per month and vendor, those of the gate's checks that need no median, and an `alert`."""
 
     name = "quality_monitor"
+    takes_any_order = True
     keys = ("year_month", "vendor_id")
     reads = ("year_month", "vendorid", "fare_amount", "trip_distance")
 

@@ -1,20 +1,18 @@
 """The stream of arriving trip files."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.wallclock import to_event_time
-from meterlake.layers import silver
 from meterlake.schemas import BRONZE_TRIPS
 from meterlake.session import overridden
+from meterlake.sources import files
 from meterlake.streaming.jobs import StreamJob
 
-# Months arrive in order, but the rows of a month in any order. A valid pickup lies in its file's
-# month, so it trails the newest one seen by less than the longest month.
-LATENESS = "32 days"
-
+FILES_PER_BATCH = 1000
 ROWS_PER_INSTALMENT = 500_000_000
 MIN_ROWS_PER_STATE_PARTITION = 100_000
 MIN_STATE_PARTITIONS = 4
@@ -29,40 +27,45 @@ def arrivals(spark: SparkSession, inbox: str, files_per_batch: int | None = None
     return reader.parquet(inbox)
 
 
-def timed_trips(bronze: DataFrame) -> DataFrame:
-    """Valid trips with their pickup as a watermarked `event_time`, which keeps state bounded.
-
-    Cleaning comes first. One pickup dated years ahead would else make all later rows look late.
-    """
-    trips = silver.valid_trips(bronze).withColumn("event_time", to_event_time("pickup_datetime"))
-    return trips.withWatermark("event_time", LATENESS)
-
-
 def replay(history: DataFrame, inbox: str, job: StreamJob) -> None:
-    """Feed stored bronze rows to a job through an inbox of its own, months ascending.
+    """Feed stored bronze rows to a job through a new inbox folder, months ascending.
 
-    The months come in instalments, so that state expires along the way instead of holding all of
-    history. The job stops after each and restarts from its saved progress.
+    The rows come in instalments, so that state expires along the way instead of holding all of
+    history. The job stops after each and restarts from its saved progress. The files of one
+    instalment mix its months, so only a job that takes any order gets them in several batches.
     """
-    sizes = dict(history.groupBy("year_month").count().collect())
+    spark, sizes = job.spark, dict(history.groupBy("year_month").count().collect())
+    if not sizes:
+        return
+    plan = _instalments(sizes)
+    choices = F.map_from_arrays(F.lit(list(plan)), F.lit(list(plan.values())))[F.col("year_month")]
+    in_turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    number = F.get(choices, (in_turn % F.size(choices)).cast("int"))
+    history.select(*job.reads, number.alias("waiting")).write.partitionBy("waiting").parquet(inbox)
+
     # Every state partition costs files in every batch, and Spark never coalesces them.
     needed = max(MIN_STATE_PARTITIONS, sum(sizes.values()) // MIN_ROWS_PER_STATE_PARTITION)
-    partitions = min(needed, int(job.spark.conf.get(_PARTITIONS)))
-    for months in _instalments(sizes):
-        instalment = history.where(F.col("year_month").isin(months)).select(*job.reads)
-        instalment.write.mode("append").parquet(inbox)
-        with overridden(job.spark, {_PARTITIONS: str(partitions)}):
-            job.catch_up(arrivals(job.spark, inbox))
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
+    files_per_batch = FILES_PER_BATCH if job.takes_any_order else None
+    waiting = {int(p.rpartition("=")[2]): p for p in files.matching(spark, f"{inbox}/waiting=*")}
+    for turn, folder in sorted(waiting.items()):
+        files.rename(spark, folder, f"{inbox}/arrived-{turn}")
+        with overridden(spark, {_PARTITIONS: str(partitions)}):
+            job.catch_up(arrivals(spark, f"{inbox}/arrived-*", files_per_batch))
 
 
-def _instalments(sizes: Mapping[str, int]) -> Iterator[list[str]]:
-    """Runs of whole months, of up to ROWS_PER_INSTALMENT rows and two thirds of all rows."""
+def _instalments(sizes: Mapping[str, int]) -> dict[str, list[int]]:
+    """For each month, the instalments that share its rows equally.
+
+    None has more than ROWS_PER_INSTALMENT rows or two thirds of all, so even one month restarts.
+    """
     limit = min(ROWS_PER_INSTALMENT, sum(sizes.values()) * 2 / 3)
-    months, rows = [], 0
+    plan, number, rows = defaultdict(list), 0, 0.0
     for month in sorted(sizes):
-        if months and rows + sizes[month] > limit:
-            yield months
-            months, rows = [], 0
-        months.append(month)
-        rows += sizes[month]
-    yield months
+        parts = math.ceil(sizes[month] / limit)
+        for part in [sizes[month] / parts] * parts:
+            if rows + part > limit:
+                number, rows = number + 1, 0.0
+            plan[month].append(number)
+            rows += part
+    return plan

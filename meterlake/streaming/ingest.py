@@ -1,6 +1,7 @@
 """Streams that store trips: raw, cleaned, and freed of repeats."""
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,15 @@ from meterlake.layers.labels import with_location
 from meterlake.schemas import BRONZE_TRIPS, QUARANTINE, TRIP_IDENTITY
 from meterlake.sources.tables import Table
 from meterlake.streaming import sinks
-from meterlake.streaming.inbox import timed_trips
 from meterlake.streaming.jobs import StreamJob
+from meterlake.streaming.watermarks import WatermarkedJob, timed_trips
 
 
 class BronzeIngest(StreamJob):
     """Appends every arriving row, unchanged, to bronze. Its folder can be opened as a warehouse."""
 
     TABLE = "bronze/trips"
+    takes_any_order = True
 
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
         return [self._appending(bronze, self.TABLE)]
@@ -48,6 +50,8 @@ class SilverFeed(StreamJob):
 
     locations: DataFrame
 
+    takes_any_order = True
+
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
         return [
             self._appending(self._labelled(bronze), "clean"),
@@ -77,13 +81,14 @@ class SilverFeed(StreamJob):
         )
 
 
-class RepeatFilter(StreamJob):
+class RepeatFilter(WatermarkedJob):
     """Appends each valid trip the first time that it arrives; only exact repeats are dropped.
 
     `dropDuplicates` would send every copy of a record to one task. An aggregation combines them
     before the shuffle, and a record is new as long as all its copies came in the same batch.
     """
 
+    name = "distinct"
     # The state is a month of trips, which belongs on disk and not on the heap.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -93,12 +98,15 @@ class RepeatFilter(StreamJob):
     }
 
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
-        writer = self._resumable(self._first_arrivals(bronze), "distinct").outputMode("update")
+        writer = self._resumable(self._first_arrivals(bronze), self.name).outputMode("update")
         return [writer.foreachBatch(partial(sinks.append_batch, self._table()))]
 
     def result(self) -> DataFrame:
         return self._table().read()
 
+    def first_open_pickup(self, watermark: datetime) -> datetime:
+        return watermark + timedelta(microseconds=1)
+
     def _table(self) -> Table:
         return Table(self.spark, f"{self.folder}/distinct", self._schema_of(self._first_arrivals))
 

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,17 +12,16 @@ from pyspark.sql.types import StructType
 
 from meterlake.schemas import BRONZE_TRIPS
 from meterlake.session import overridden
-from meterlake.sources.tables import from_records
+from meterlake.sources.tables import Table, from_records
+from meterlake.streaming import sinks
+
+log = logging.getLogger(__name__)
 
 # Expired state is dropped with the next file instead of in a batch of its own.
 _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _SECONDS_BETWEEN_CHECKS = 5
 
 
-class LateRowsError(RuntimeError):
-    """A month arrived after its state had expired, so its rows could not be counted."""
-
-
 @dataclass
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under `folder`.
@@ -35,6 +35,7 @@ class StreamJob(ABC):
     # The bronze columns that the job looks at, and session settings that its streams need.
     reads: ClassVar[tuple[str, ...]] = tuple(BRONZE_TRIPS.names)
     settings: ClassVar[dict[str, str]] = {}
+    takes_any_order: ClassVar[bool] = False
 
     @abstractmethod
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
@@ -44,6 +45,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def late_rows(self) -> DataFrame:
+        """The bronze rows that came after their state had expired, so that `result` lacks them."""
+        return self._late_table().read()
+
     def catch_up(self, bronze: DataFrame) -> None:
         """Process the files that have arrived since the job last ran, then stop."""
         self._run([writer.trigger(availableNow=True) for writer in self.writers(bronze)])
@@ -60,11 +65,23 @@ class StreamJob(ABC):
                     started.append(writer.start())
             running = started
             while running:
-                running = [query for query in running if not _has_ended(query)]
+                running = [q for q in running if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
+                self._after_batches()
         finally:
             for query in started:
                 query.stop()
 
+    def _after_batches(self) -> None:
+        """Called every few seconds while the streams run, and once they have ended."""
+
+    def _set_aside(self, late: DataFrame, batch_id: int) -> None:
+        if not late.isEmpty():
+            sinks.append_batch(self._late_table(), late, batch_id)
+            log.warning("batch %d had rows of closed months: %s", batch_id, self._late_table().path)
+
+    def _late_table(self) -> Table:
+        return Table(self.spark, f"{self.folder}/late_rows/{type(self).__name__}", BRONZE_TRIPS)
+
     def _progress(self, name: str) -> str:
         return f"{self.folder}/progress/{name}"
 
@@ -79,12 +96,3 @@ class StreamJob(ABC):
     def _schema_of(self, transform: Callable[[DataFrame], DataFrame]) -> StructType:
         """The columns that a function makes of bronze rows."""
         return transform(from_records(self.spark, [], BRONZE_TRIPS)).schema
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    """Wait a while for a stream. Spark drops rows behind the watermark silently; this does not."""
-    has_ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
-    for batch in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            raise LateRowsError(f"batch {batch.batchId} had rows from a month that is long closed")
-    return has_ended

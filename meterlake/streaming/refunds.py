@@ -1,17 +1,22 @@
 """Pairing refunds with the trips that they reverse, whichever of the two arrives first."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.keys import fingerprint
 from meterlake.functions.months import month_of, months_since
+from meterlake.functions.wallclock import date_of
 from meterlake.layers import silver
-from meterlake.operators.joins import Lookup, join_null_safe
+from meterlake.operators.joins import join_null_safe, possible_matches
 from meterlake.operators.reshape import repeat_rows
-from meterlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TRIP_IDENTITY, WALL_CLOCK, schema_of
+from meterlake.schemas import DATE, DOUBLE, LONG, TEXT, TRIP_IDENTITY, WALL_CLOCK, schema_of
+from meterlake.sources import files
 from meterlake.sources.scratch import materialize, short_lived
-from meterlake.sources.tables import Table
+from meterlake.sources.tables import LogTable, Table, from_records
 from meterlake.streaming import sinks
 from meterlake.streaming.jobs import StreamJob
 
@@ -25,15 +30,43 @@ _MATCHED = {
 }
 _REFUND = {"refund_month": TEXT, "refund_payment_type": LONG}
 ALERTS = schema_of(year_month=TEXT, **_MATCHED, **_REFUND)
-LEDGER = schema_of(year_month=TEXT, **_MATCHED, **_REFUND, is_refund=BOOLEAN, batch_id=LONG)
+LEDGER = schema_of(
+    year_month=TEXT, **_MATCHED, **_REFUND, side=TEXT, pickup_date=DATE, batch_id=LONG
+)
+_HORIZONS = schema_of(batch_id=LONG, first_open_month=TEXT)
+TRIP, REFUND = "trip", "refund"
+
+
+class Ledger(Table):
+    """Trips and refunds that may still find their other half, by month, side and pickup date."""
+
+    def enter(self, entries: DataFrame, batch_id: int) -> None:
+        parts = ["side", "pickup_date"]
+        sinks.append_batch(self, entries.hint("rebalance", *parts), batch_id, parts)
+
+    def read_days(self, side: str, days: Iterable[date]) -> DataFrame:
+        """One side's entries for some pickup dates. No other folder is opened."""
+        wanted = set(map(str, days))
+        folders = files.matching(self.spark, f"{self.path}/year_month=*/side={side}/pickup_date=*")
+        return self._scan([folder for folder in folders if folder.rpartition("=")[2] in wanted])
+
+    def expire(self, first_open_month: str) -> None:
+        """Clear the earlier months."""
+        sides = files.matching(self.spark, f"{self.path}/year_month=*/side=*")
+        nothing = from_records(self.spark, [], self.schema).drop("year_month")
+        writer = nothing.write.partitionBy("side").option("partitionOverwriteMode", "static")
+        for folder in {path.rpartition("/")[0] for path in sides}:
+            if folder.rpartition("=")[2] < first_open_month:
+                writer.mode("overwrite").parquet(folder)
 
 
 class RefundAlerts(StreamJob):
     """Raises an alert for every pair of a valid trip and a refund of it, filed that month or next.
 
-    Both are kept in a ledger under the month of the pickup, so a batch consults only the months it
-    concerns. A stream-to-stream join would hold every trip of two months in its state, and all
-    copies of a record in one task.
+    Both wait in a ledger, of which a batch reads only the days that it can match. A month is closed
+    and cleared once rows have come that were filed two months later; what still arrives for it goes
+    to `late_rows`. A stream-to-stream join would hold every trip of two months in its state, and
+    all copies of a record in one task.
     """
 
     reads = (*silver.CLEANING_READS, "vendorid", "pulocationid", "dolocationid", "payment_type")
@@ -44,16 +77,39 @@ class RefundAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts().read().drop("year_month")
 
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.folder}/refund_ledger", LEDGER)
+
     def process(self, bronze: DataFrame, batch_id: int) -> None:
-        """Enter a batch in the ledger, and store the pairs whose later half it brings."""
-        ledger = Table(self.spark, f"{self.folder}/refund_ledger", LEDGER)
-        sinks.append_batch(ledger, _entries(bronze), batch_id)
-        entries = ledger.read().where(
-            F.col("year_month").isin(sinks.months_of_batch(ledger, batch_id))
-            & (F.col("batch_id") <= batch_id)
-        )
+        """Store the pairs whose later half a batch brings, and enter what may yet be matched."""
+        horizons = LogTable(self.spark, self._progress("refund_horizons"), _HORIZONS)
+        earlier = horizons.read().where(F.col("batch_id") < batch_id)
+        first_open = earlier.agg(F.max("first_open_month")).first()[0] or ""
+        ledger = self.ledger()
+        ledger.expire(first_open)
+
+        is_timely = months_since("tpep_pickup_datetime", "year_month").isin(0, 1)
+        relevant = bronze.where(silver.is_valid() | ((F.col("fare_amount") < 0) & is_timely))
+        is_open = month_of("tpep_pickup_datetime") >= first_open
+        self._set_aside(relevant.where(~is_open), batch_id)
+        new = _entries(relevant.where(is_open))
+        month_before = month_of(F.add_months(date_of(F.coalesce("refund_month", "year_month")), -1))
+        trip_days, refund_days, next_open = new.agg(
+            F.collect_set(F.when(F.col("side") == TRIP, F.col("pickup_date"))),
+            F.collect_set(F.when(F.col("side") == REFUND, F.col("pickup_date"))),
+            F.max(month_before),
+        ).first()
+
+        def side(name: str, days: list[date]) -> DataFrame:
+            stored = ledger.read_days(name, days).where(F.col("batch_id") < batch_id)
+            arrived = new.where(F.col("side") == name).withColumn("batch_id", F.lit(batch_id))
+            return arrived.unionByName(stored).withColumn("hash", fingerprint(*_MATCHED))
+
         with short_lived(self.spark):
-            sinks.append_batch(self._alerts(), _new_pairs(entries, batch_id), batch_id)
+            pairs = _new_pairs(side(TRIP, refund_days), side(REFUND, trip_days), batch_id)
+            sinks.append_batch(self._alerts(), pairs, batch_id)
+        ledger.enter(new.where(F.col("year_month") >= F.lit(next_open)), batch_id)
+        horizons.append([{"batch_id": batch_id, "first_open_month": next_open}])
 
     def _alerts(self) -> Table:
         return Table(self.spark, f"{self.folder}/refund_alerts", ALERTS)
@@ -61,28 +117,24 @@ class RefundAlerts(StreamJob):
 
 def _entries(bronze: DataFrame) -> DataFrame:
     is_refund = F.col("fare_amount") < 0
-    is_timely = months_since("tpep_pickup_datetime", "year_month").isin(0, 1)
-    return silver.standard_names(bronze.where(silver.is_valid() | (is_refund & is_timely))).select(
+    return silver.standard_names(bronze).select(
         month_of("pickup_datetime").alias("year_month"),
         *TRIP_IDENTITY,
         F.abs("fare_amount").alias("fare_amount"),
         F.when(is_refund, F.col("year_month")).alias("refund_month"),
         F.when(is_refund, F.col("payment_type")).alias("refund_payment_type"),
-        is_refund.alias("is_refund"),
+        F.when(is_refund, REFUND).otherwise(TRIP).alias("side"),
+        date_of("pickup_datetime").alias("pickup_date"),
     )
 
 
-def _new_pairs(entries: DataFrame, batch_id: int) -> DataFrame:
+def _new_pairs(trips: DataFrame, refunds: DataFrame, batch_id: int) -> DataFrame:
     """Copies are joined as counts, and multiplied out only in the alerts themselves."""
-    hashed = entries.withColumn("hash", fingerprint(*_MATCHED))
-    refunded = Lookup(hashed.where("is_refund").select("hash").distinct())
-    candidates = materialize(refunded.prefilter(hashed, ["hash"]).groupBy(*LEDGER.names).count())
-    trips = candidates.where(~F.col("is_refund")).select(
-        *_MATCHED, F.col("count").alias("trips"), F.col("batch_id").alias("trip_batch")
-    )
+    refunds = materialize(refunds.groupBy(*ALERTS.names, "hash", "batch_id").count())
+    refunded = possible_matches(trips, refunds, "hash").groupBy(*_MATCHED, "batch_id").count()
     pairs = (
-        join_null_safe(candidates.where("is_refund"), trips, list(_MATCHED))
+        join_null_safe(refunds, refunded.toDF(*_MATCHED, "trip_batch", "trips"), list(_MATCHED))
         .where(F.greatest("batch_id", "trip_batch") == batch_id)
         .select(*ALERTS.names, (F.col("count") * F.col("trips")).alias("pairs"))
     )
-    return repeat_rows(pairs, "pairs")
+    return repeat_rows(materialize(pairs), "pairs")

@@ -41,15 +41,9 @@ def _is_complete(table: Table, staging: str, staged: str) -> bool:
     return files.exists(table.spark, staged) and files.exists(table.spark, f"{staging}/_SUCCESS")
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch by month, in folders of its own that a repeat of the batch overwrites."""
+def append_batch(table: Table, rows: DataFrame, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Append a batch by month and `within` that, in folders that a repeat of it overwrites."""
     columns = [name for name in table.schema.names if name != "batch_id"]
     batch = rows.select(*columns, F.lit(batch_id).alias("batch_id"))
-    writer = batch.write.partitionBy("year_month", "batch_id")
+    writer = batch.write.partitionBy("year_month", *within, "batch_id")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
-
-
-def months_of_batch(table: Table, batch_id: int) -> list[str]:
-    """The months to which `append_batch` wrote rows of a batch."""
-    folders = files.matching(table.spark, f"{table.path}/year_month=*/batch_id={batch_id}")
-    return [folder.split("/")[-2].removeprefix("year_month=") for folder in folders]

@@ -1,5 +1,7 @@
 """Spells of uninterrupted demand in each pickup zone."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,37 +9,41 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterlake.functions.months import month_of
 from meterlake.functions.wallclock import from_event_time
 from meterlake.layers.silver import CLEANING_READS
-from meterlake.sources import files
 from meterlake.sources.tables import Table
-from meterlake.streaming.inbox import timed_trips
-from meterlake.streaming.jobs import StreamJob
+from meterlake.streaming.progress import SavedProgress
+from meterlake.streaming.watermarks import WatermarkedJob, timed_trips
 
-LONGEST_PAUSE = "15 minutes"
+PAUSE_MINUTES = 15
+LONGEST_PAUSE = f"{PAUSE_MINUTES} minutes"
 
 
-class BusySpells(StreamJob):
+class BusySpells(WatermarkedJob):
     """Groups a zone's pickups into runs in which none is over LONGEST_PAUSE after the one before.
 
     A late pickup can still extend a spell or join two, so a spell stays in the stream's state until
     the watermark passes it, and is appended to a table then. The result is both together.
     """
 
+    name = "spells"
     reads = (*CLEANING_READS, "pulocationid")
     # Merges a zone's pickups into spells before the shuffle, or a busy zone would flood one task.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
-        return [self._appending(self._spells(bronze), "spells")]
+        return [self._appending(self._spells(bronze), self.name)]
 
     def result(self) -> DataFrame:
         spells = Table(self.spark, f"{self.folder}/spells", self._schema_of(self._spells)).read()
-        progress = self._progress("spells")
-        if files.matching(self.spark, f"{progress}/commits/[0-9]*"):
+        progress = self._progress(self.name)
+        if SavedProgress(self.spark, progress).committed_batches():
             state = self.spark.read.format("statestore").load(progress).select("value.*")
             spells = spells.unionByName(self._described(state))
         # A batch that wrote its spells but stopped before committing leaves them in both places.
         return spells.drop("year_month").distinct()
 
+    def first_open_pickup(self, watermark: datetime) -> datetime:
+        return watermark - timedelta(minutes=PAUSE_MINUTES, microseconds=-1)
+
     def _spells(self, bronze: DataFrame) -> DataFrame:
         trips = timed_trips(bronze).dropna(subset="pickup_location_id")
         spell = F.session_window("event_time", LONGEST_PAUSE)

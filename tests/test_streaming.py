@@ -20,8 +20,7 @@ from meterlake.session import overridden
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.tables import MonthlyTable
 from meterlake.streaming import figures, inbox, ingest, sinks
-from meterlake.streaming.jobs import LateRowsError
-from meterlake.streaming.refunds import RefundAlerts
+from meterlake.streaming.refunds import Ledger, RefundAlerts
 from meterlake.streaming.spells import BusySpells
 from tests.builders import arrow, bronze, month_of_trips, trip
 from tests.comparing import assert_same_rows, run_sql
@@ -152,10 +151,54 @@ def test_a_followed_inbox_is_processed_until_the_stream_is_stopped(spark, tmp_pa
     following.result()
 
 
-def test_a_month_far_out_of_order_is_not_lost_silently(spark, tmp_path):
-    sender = Sender(figures.DailyRevenue(spark, str(tmp_path / "job")), tmp_path)
-    with pytest.raises(LateRowsError):
-        sender.send(*map(month_of_trips, ["2023-05", "2023-06", "2023-01"]))
+@pytest.mark.parametrize(
+    ("kind", "last_late", "first_open"),
+    [
+        (figures.DailyRevenue, "04-29 23:59:59.999999", "04-30 00:00"),
+        (figures.HourlyZoneDemand, "04-30 07:59:59.999999", "04-30 08:00"),
+        (BusySpells, "04-30 07:45", "04-30 07:45:00.000001"),
+        (ingest.RepeatFilter, "04-30 08:00", "04-30 08:00:00.000001"),
+    ],
+)
+def test_every_trip_is_counted_or_kept_as_late_despite_a_stop(
+    spark, tmp_path, monkeypatch, kind, last_late, first_open
+):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    late = [*month_of_trips("2023-01"), trip(f"2023-{last_late}", pulocationid=2)]
+    sender = Sender(kind(spark, str(tmp_path / "job")), tmp_path)
+    sender.send([trip("2023-06-01 08:00")], [trip("2023-05-20")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(kind, "_set_aside", fail)
+        sender.send([*late, trip(f"2023-{first_open}"), trip(fare_amount=0.0)])
+    sender.send()
+    assert sender.job.result().count() == 3
+    assert_same_rows(sender.job.late_rows(), bronze(spark, late))
+
+
+def test_a_replay_of_one_month_restarts_too(spark, tmp_path):
+    history, job = bronze(spark, [trip()] * 2), ingest.BronzeIngest(spark, str(tmp_path / "job"))
+    inbox.replay(history, str(tmp_path / "inbox"), job)
+    assert len(list(tmp_path.glob("job/progress/bronze/trips/commits/[0-9]"))) == 2
+    assert_same_rows(job.result(), history)
+
+
+def test_the_refund_ledger_is_read_by_day_and_expires(spark, tmp_path, monkeypatch):
+    def refund(day: int) -> dict:
+        return trip(f"2023-01-0{day} 08:00", fare_amount=-15.5, year_month="2023-02")
+
+    sender = Sender(job := RefundAlerts(spark, str(tmp_path / "job")), tmp_path)
+    opened, scan = [], Ledger._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "_scan", lambda t, paths: opened.extend(paths) or scan(t, paths))
+        sender.send(month_of_trips("2023-01"), [refund(2), *month_of_trips("2023-02")])
+    assert [folder.partition("side=")[2] for folder in opened] == ["trip/pickup_date=2023-01-02"]
+
+    sender.send(month_of_trips("2023-03"), [refund(3)])
+    assert {row.year_month for row in job.ledger().read().collect()} == {"2023-02", "2023-03"}
+    assert job.result().count() == 1
+    assert_same_rows(job.late_rows(), bronze(spark, [refund(3)]))
 
 
 def test_streamed_bronze_is_read_but_not_replaced_by_batch_jobs(spark, tmp_path, warehouse):
