@@ -1,13 +1,13 @@
 """Trips that one cab could have driven back to back, standing in for vehicle ids."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import MINUTE, to_micros
 from meterlake.operators.reshape import as_rows
-from meterlake.operators.timeline import with_margins
+from meterlake.operators.timeline import with_previous
 from meterlake.schemas import ROUTE, TRIP_IDENTITY
-from meterlake.sources.scratch import materialize, materialize_with
+from meterlake.sources.scratch import Relay, materialize
 
 
 def chain_lengths(trips: DataFrame, max_wait: int = 15 * MINUTE) -> DataFrame:
@@ -33,13 +33,12 @@ def chain_lengths(trips: DataFrame, max_wait: int = 15 * MINUTE) -> DataFrame:
 
 
 def _numbered_rides(trips: DataFrame) -> DataFrame:
-    """Distinct trips with a number `ride` that rises with their times and zones, to break ties."""
+    """Distinct trips with a number `ride`, stored so that the numbers stay as they are."""
     start, end = to_micros("pickup_datetime"), to_micros("dropoff_datetime")
     return materialize(
         trips.dropna(subset=TRIP_IDENTITY)
         .select("vendor_id", start.alias("start"), end.alias("end"), *ROUTE)
         .distinct()
-        .orderBy("start", "end", *ROUTE)
         .withColumn("ride", F.monotonically_increasing_id())
     )
 
@@ -55,34 +54,27 @@ def _links(rides: DataFrame, max_wait: int) -> DataFrame:
         {"zone": F.col("pickup_location_id"), "time": F.col("start"), "arrives": False},
     ]
     arrives = F.col("arrives")
-    instants = (
+    last_in = F.max(F.when(arrives, F.struct("start", "pickup_location_id", "ride")))
+    first_out = F.min(F.when(~arrives, F.struct("end", "dropoff_location_id", "ride")))
+    instants = materialize(
         rides.select("*", as_rows(ends))
         .groupBy("vendor_id", "zone", "time")
         .agg(
-            F.max(F.when(arrives, F.col("ride"))).alias("ride"),
-            F.max(F.when(arrives, F.col("start"))).alias("start"),
-            F.min(F.when(~arrives, F.col("ride"))).alias("reached"),
-            F.min(F.when(~arrives, F.col("end"))).alias("end"),
+            last_in.ride.alias("ride"),
+            last_in.start.alias("start"),
+            first_out.ride.alias("reached"),
+            first_out.end.alias("end"),
         )
     )
-    in_order = Window.partitionBy("vendor_id", "zone", "slice").orderBy("time")
-
-    def of_latest_arrival(name: str) -> Column:
-        still_waiting = F.lag(F.when(F.isnull("reached"), F.col(name))).over(in_order)
-        return F.when(F.isnull("ride"), still_waiting).otherwise(F.col(name))
-
+    carried, previous = ("ride", "start", "reached"), F.col("previous")
+    still_waiting = F.when(previous.reached.isNull(), previous)
+    arrival = F.when(F.isnull("ride"), still_waiting).otherwise(F.struct("time", *carried))
     return (
-        with_margins(instants, "time", before=max_wait, after=0)
-        .withColumns(
-            {
-                "ride": of_latest_arrival("ride"),
-                "start": of_latest_arrival("start"),
-                "wait": F.col("time") - of_latest_arrival("time"),
-            }
-        )
-        .where(F.col("is_own") & (F.col("wait") <= max_wait))
+        with_previous(instants, ["vendor_id", "zone"], "time", *carried)
+        .where(F.col("time") - arrival.time <= max_wait)
+        .select("vendor_id", arrival.ride, arrival.start, "reached", "end")
+        .toDF("vendor_id", "ride", "start", "reached", "end")
         .dropna(subset=["ride", "reached"])
-        .select("vendor_id", "ride", "start", "reached", "end")
     )
 
 
@@ -92,11 +84,11 @@ def _followed_to_the_end(links: DataFrame) -> DataFrame:
     By pointer jumping: each pass doubles how far a ride sees, so n links take log2(n) passes.
     """
     moving = links.withColumn("steps", F.lit(1).cast("long"))
-    arrived = moving.limit(0)
+    arrived, passes = moving.limit(0), Relay()
     while True:
         ahead = moving.union(arrived).select("ride", "reached", "end", "steps")
         ahead = ahead.toDF("reached", "beyond", "later_end", "more_steps")
-        jumped, seen = materialize_with(
+        jumped = passes.materialize(
             moving.join(ahead, "reached", "left").select(
                 "vendor_id",
                 "ride",
@@ -106,10 +98,10 @@ def _followed_to_the_end(links: DataFrame) -> DataFrame:
                 (F.col("steps") + F.zeroifnull("more_steps")).alias("steps"),
                 # A ride ahead that sees less far than this one has seen the end.
                 F.col("more_steps").eqNullSafe(F.col("steps")).alias("is_moving"),
-            ),
-            moving=F.count_if("is_moving"),
+            )
         )
-        arrived = arrived.union(jumped.where(~F.col("is_moving")).drop("is_moving"))
-        if not seen["moving"]:
-            return arrived
         moving = jumped.where("is_moving").drop("is_moving")
+        at_the_end = jumped.where(~F.col("is_moving")).drop("is_moving")
+        if moving.isEmpty():
+            return arrived.union(at_the_end)
+        arrived = arrived.union(materialize(at_the_end))

@@ -14,7 +14,7 @@ from meterlake.layers.labels import with_location
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.reshape import as_rows
 from meterlake.schemas import ROUTE
-from meterlake.sources.scratch import materialize_counted, materialize_with
+from meterlake.sources.scratch import Relay, materialize_counted, materialize_with
 
 # If all zones moved at once, neighbours would swap places for ever.
 SHARE_MOVING_AT_ONCE = 0.75
@@ -25,6 +25,7 @@ class _Grouping:
     """Zones with their `community` and their best move: its `target` and its `gain`."""
 
     zones: DataFrame
+    store: Relay
     modularity: float
     best_zone: int | None
     total_gain: float
@@ -47,7 +48,7 @@ class _Graph:
         )
         self.weight = float(seen["weight"] or 1)
 
-    def assess(self, zones: DataFrame) -> _Grouping:
+    def assess(self, zones: DataFrame, store: Relay) -> _Grouping:
         """Score a grouping, given as `zone`, `degree` and `community`, and find all best moves.
 
         Weights are shares of the whole graph. A community's pull on a zone is their tie less what
@@ -67,7 +68,7 @@ class _Graph:
         home_pull = home_tie - size * (F.col("volume") - size)
         pull = (F.col("tie") - size * F.col("theirs")).alias("pull")
         best = F.max(F.when(~is_home, F.struct(pull, "target")))
-        zones, seen = materialize_with(
+        zones, seen = store.materialize_with(
             ties.groupBy("zone", "degree", "community", "volume").agg(
                 (home_tie - size * F.col("volume")).alias("modularity"),
                 best.target.alias("target"),
@@ -77,7 +78,7 @@ class _Graph:
             best_zone=F.max_by("zone", F.struct("gain", "zone")),
             total_gain=F.coalesce(F.sum("gain"), F.lit(0.0)),
         )
-        return _Grouping(zones, **seen)
+        return _Grouping(zones, store, **seen)
 
     def merged(self, grouping: _Grouping, min_gain: float) -> DataFrame | None:
         """The zones after joining communities that are each other's best partner, if any gain."""
@@ -115,24 +116,27 @@ def service_areas(trips: DataFrame, locations: DataFrame, min_gain: float = 0.00
     graph = _Graph(trips)
     degrees = graph.edges.groupBy("zone").agg(F.sum("trips").alias("degree"))
     boroughs = with_location(degrees, locations, "zone", community="borough")
-    zones = _named_by_smallest_zone(boroughs)
+    zones, stores = _named_by_smallest_zone(boroughs), {Relay(), Relay()}
     while zones is not None:
-        grouping = _move_zones(graph, graph.assess(zones), min_gain)
+        grouping = _move_zones(graph, zones, stores, min_gain)
         zones = graph.merged(grouping, min_gain)
     return _named_by_smallest_zone(grouping.zones).toDF("location_id", "trips", "community_id")
 
 
-def _move_zones(graph: _Graph, grouping: _Grouping, min_gain: float) -> _Grouping:
+def _move_zones(graph: _Graph, zones: DataFrame, stores: set[Relay], min_gain: float) -> _Grouping:
     """Move many zones at once while that helps, and fewer when their moves work against each other.
 
-    The best single move is always among them, and alone it is sure to help.
+    The best single move is always among them, and alone it is sure to help. One of the two
+    `stores` holds the best grouping so far, and the other each trial in turn.
     """
+    grouping = graph.assess(zones, next(iter(stores)))
     share, attempts = SHARE_MOVING_AT_ONCE, count()
     while grouping.total_gain > min_gain:
         lot = F.xxhash64("zone", F.lit(next(attempts))) / 2.0**64 + 0.5
         moves = (F.col("gain") > 0) & ((lot < share) | (F.col("zone") == grouping.best_zone))
         community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-        trial = graph.assess(grouping.zones.withColumn("community", community))
+        (spare,) = stores - {grouping.store}
+        trial = graph.assess(grouping.zones.withColumn("community", community), spare)
         if trial.modularity > grouping.modularity:
             grouping, share = trial, min(1.5 * share, SHARE_MOVING_AT_ONCE)
         else:

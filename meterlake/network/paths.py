@@ -7,7 +7,7 @@ from meterlake.functions.wallclock import SECOND, slot_of
 from meterlake.layers.silver import elapsed_micros
 from meterlake.operators import quantiles
 from meterlake.schemas import ROUTE
-from meterlake.sources.scratch import materialize_counted, materialize_with
+from meterlake.sources.scratch import Relay, materialize_counted
 
 
 def measured_routes(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -37,7 +37,7 @@ def fastest_paths(routes: DataFrame) -> DataFrame:
     legs = routes.select("origin", "destination", cost).toDF("destination", "onward", "leg_cost")
 
     paths = routes.select("origin", "destination", cost.alias("cost"), F.lit(True).alias("is_new"))
-    improved = route_count
+    improved, passes = route_count, Relay()
     while improved:
         known = paths.select("origin", "destination", "cost", F.col("cost").alias("known_cost"))
         extended = (
@@ -47,7 +47,7 @@ def fastest_paths(routes: DataFrame) -> DataFrame:
             .select("origin", "onward", F.col("cost") + F.col("leg_cost"), F.lit(None))
         )
         is_new = ~F.min("cost").eqNullSafe(F.min("known_cost"))
-        paths, seen = materialize_with(
+        paths, seen = passes.materialize_with(
             known.union(extended)
             .groupBy("origin", "destination")
             .agg(F.min("cost").alias("cost"), is_new.alias("is_new")),

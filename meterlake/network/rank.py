@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.reshape import as_rows
 from meterlake.schemas import ROUTE
-from meterlake.sources.scratch import materialize, materialize_counted, materialize_with
+from meterlake.sources.scratch import Relay, materialize, materialize_counted
 
 STEPS_PER_CHECK = 7
 
@@ -39,10 +39,11 @@ def zone_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         return received.union(restart).groupBy("zone").agg(*sums)
 
     scores = zones.select("zone", F.lit(even_share).alias("score"))
+    passes = Relay()
     while True:
         for _ in range(STEPS_PER_CHECK):
             scores = stepped(scores)
-        scores, seen = materialize_with(
+        scores, seen = passes.materialize_with(
             scores,
             moved=F.zeroifnull(F.sum(F.abs(F.col("score") - F.col("before")))),
             on_zones=F.sum(F.when(F.col("zone").isNotNull(), F.col("score"))),

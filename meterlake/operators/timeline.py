@@ -1,7 +1,8 @@
 """Looking at neighbours in time without sorting a key's whole history in one task.
 
 Times are microseconds (see `functions.wallclock`). Each operator cuts the timeline into slices,
-works within a slice, and passes only a summary or a margin of rows between slices.
+works within a slice, and passes only a summary or a margin of rows between slices. Slices
+are counted, and one of more than `MAX_SLICE_ROWS` rows is cut finer.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.wallclock import DAY, HOUR, MINUTE, date_of, from_micros, slot_of
+from meterlake.functions.wallclock import DAY, MINUTE, date_of, from_micros, slot_of
+from meterlake.operators.joins import Lookup
+from meterlake.operators.reshape import as_rows
+from meterlake.operators.running import running_totals
+from meterlake.sources.scratch import materialize
+
+MAX_SLICE_ROWS = 2_000_000
+CUTS_PER_FULL_SLICE = 60
+
+
+def in_slices(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add `slice`: the start of the row's day, or of as small a part of it as is not too full.
+
+    `instants` should be stored, and has one row per time and key, none of them null.
+    """
+
+    def start_of(width: int) -> Column:
+        return slot_of(time, width) * width
+
+    cell, width = [*keys, "slice"], DAY
+    sliced = instants.withColumn("slice", start_of(width))
+    while width > MAX_SLICE_ROWS and (full := _full_slices(sliced, keys)).size:
+        width = max(width // CUTS_PER_FULL_SLICE, 1)
+        finer = F.when(F.col("is_full"), F.greatest("slice", start_of(width)))
+        sliced = full.attach_to(sliced, cell).withColumn("slice", F.coalesce(finer, "slice"))
+        sliced = sliced.drop("is_full")
+    return sliced
+
+
+def _full_slices(sliced: DataFrame, keys: Sequence[str]) -> Lookup:
+    is_full = (F.count("*") > MAX_SLICE_ROWS).alias("is_full")
+    return Lookup(sliced.groupBy(*keys, "slice").agg(is_full).where("is_full"))
+
+
+def with_previous(instants: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
+    """Add `previous`: the time and `columns` of the key's row before this one, however far back."""
+    sliced, row = in_slices(instants, keys, time), F.struct(time, *columns)
+    carried = (
+        sliced.groupBy(*keys, "slice")
+        .agg(*[F.max_by(name, time).alias(name) for name in (time, *columns)])
+        .select(*keys, "slice", F.lag(row).over(Window.partitionBy(*keys).orderBy("slice")))
+        .toDF(*keys, "slice", "carried")
+    )
+    within = F.lag(row).over(Window.partitionBy(*keys, "slice").orderBy(time))
+    joined = sliced.join(carried, [*keys, "slice"])
+    return joined.withColumn("previous", F.coalesce(within, "carried")).drop("slice", "carried")
 
 
 def with_margins(rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
@@ -44,7 +90,7 @@ def sum_nearby(
     """Add `nearby`: the key's total weight at most `reach` away in time, the row's own included.
 
     It is the difference of two running sums. A sliding frame would add up its rows anew for every
-    row, which is quadratic where events are dense.
+    row, which is quadratic where events are dense. `instants` is as for `in_slices`.
     """
     in_order = Window.partitionBy(*keys, "slice").orderBy(time)
 
@@ -52,21 +98,46 @@ def sum_nearby(
         frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
         return F.coalesce(F.sum(weight).over(frame), F.lit(0))
 
-    return (
-        with_margins(instants, time, before=reach, after=reach)
-        .withColumn("nearby", weight_until(reach) - weight_until(-reach - 1))
-        .where("is_own")
-        .drop("slice", "is_own")
+    def sorted_whole(rows: DataFrame) -> DataFrame:
+        summed = rows.withColumn("nearby", weight_until(reach) - weight_until(-reach - 1))
+        return summed.where("is_own").select(*instants.columns, "nearby")
+
+    cell, sliced = [*keys, "slice"], with_margins(instants, time, before=reach, after=reach)
+    full = _full_slices(sliced, keys)
+    if not full.size:
+        return sorted_whole(sliced)
+    in_full = full.attach_to(sliced, cell, "left_semi")
+    crowded = _sum_nearby_in_parts(in_full, cell, time, weight, reach)
+    others = sorted_whole(full.attach_to(sliced, cell, "left_anti"))
+    return others.union(crowded.select(*others.columns))
+
+
+def _sum_nearby_in_parts(
+    rows: DataFrame, cell: list[str], time: str, weight: str, reach: int
+) -> DataFrame:
+    """Margins cannot shrink, so each row asks a sliced running sum about both ends of its reach."""
+    at = F.col(time)
+    ends = [{"at": at + reach, "sign": 1}, {"at": at - reach - 1, "sign": -1}]
+    questions = rows.where("is_own").select("*", as_rows(ends))
+    points = materialize(
+        rows.select(*cell, at.alias("at"), weight)
+        .union(questions.select(*cell, "at", F.lit(0)))
+        .groupBy(F.struct(*cell).alias("cell"), "at")
+        .agg(F.sum(weight).alias("sum"))
     )
+    sums = running_totals(in_slices(points, ["cell"], "at"), ["cell"], "at", ["sum"], ["slice"])
+    answered = questions.join(sums.select("cell.*", "at", "running_sum"), [*cell, "at"])
+    nearby = F.sum(F.col("sign") * F.col("running_sum")).alias("nearby")
+    return answered.groupBy(*rows.columns).agg(nearby)
 
 
 def next_occurrence(instants: DataFrame, key: str, time: str, is_wanted: Column) -> DataFrame:
     """Add `next_time`: the non-null key's earliest wanted time at or after the row's, however far.
 
-    This is a forward as-of join. A row looks within its own hour first, and otherwise takes the
-    first wanted time of the key's later hours.
+    This is a forward as-of join. A row looks within its own slice first, and otherwise takes the
+    first wanted time of the key's later slices. `instants` is as for `in_slices`.
     """
-    sliced = instants.withColumn("slice", slot_of(time, HOUR))
+    sliced = in_slices(instants, [key], time)
     wanted_time = F.when(is_wanted, F.col(time))
     later_slices = (
         Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,7 @@ import pytest
 
 from meterlake.catalog import all_queries
 from meterlake.definitions import all_definitions
-from meterlake.operators import joins, quantiles, reshape
+from meterlake.operators import joins, quantiles, reshape, timeline
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -37,11 +37,16 @@ def test_query_copes_with_an_empty_dataset(spark, empty_dir, name):
         "distribution_drift",
         "gate_by_vendor",
         "stream_refund_alerts",
+        "dropoff_to_next_pickup",
+        "shareable_trips",
+        "back_to_back_trip_chains",
     ],
 )
 def test_query_gives_the_same_beyond_every_size_limit(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    monkeypatch.setattr(timeline, "MAX_SLICE_ROWS", 5)
     monkeypatch.setattr(quantiles, "MAX_VALUES_PER_SORT", 0)
     monkeypatch.setattr(reshape, "COPIES_PER_CHUNK", 2)
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, DEFINITIONS[name]))

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import HOUR, MINUTE
 from meterlake.operators import joins, quantiles, reshape, sampling, timeline
+from meterlake.schemas import LONG, schema_of
+from meterlake.sources.tables import from_records
 from tests.comparing import assert_same_rows
 
+INSTANTS = schema_of(key=LONG, time=LONG, weight=LONG)
+
 
 @pytest.mark.parametrize("sort_limit", [10**9, 450, 300, 1])
 def test_quantiles_are_exact_however_finely_they_are_sliced(spark, monkeypatch, sort_limit):
@@ -73,7 +77,7 @@ def test_copies_of_one_row_are_sampled_independently(spark, monkeypatch):
     assert set(drawn.values()) == {1}
 
 
-def test_a_sample_is_the_same_when_its_bands_are_too_many_to_broadcast(spark, monkeypatch):
+def test_a_sample_is_the_same_when_its_strata_are_too_many_to_broadcast(spark, monkeypatch):
     rows = spark.range(5000).selectExpr("nullif(id % 3, 0) stratum", "id % 400 x")
     broadcast = sampling.stratified_sample(rows, ["stratum"], 10).toArrow()
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
@@ -110,3 +114,41 @@ def test_next_occurrence_looks_beyond_empty_hours(instants):
     assert any(later is None or later - time > 2 * HOUR for time, later in expected.items())
     found = timeline.next_occurrence(frame, "key", "time", F.col("weight") == 9)
     assert dict(found.select("time", "next_time").collect()) == expected
+
+
+def test_a_third_of_all_rows_in_one_hour_of_a_key_is_never_sorted_at_once(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_SLICE_ROWS", 40)
+    dice, reach = random.Random(6), 5 * MINUTE
+    hot = {*dice.sample(range(HOUR), 200), *dice.sample(range(900_000), 100)}
+    calm = dice.sample(range(-99 * HOUR, 99 * HOUR), 600)
+    rows = [(1, time, dice.randint(1, 9)) for time in hot]
+    rows += [(dice.randint(1, 3), time, dice.randint(1, 9)) for time in calm]
+    frame = from_records(spark, [dict(zip(INSTANTS.names, row)) for row in rows], INSTANTS)
+
+    slices = timeline.in_slices(frame, ["key"], "time").collect()
+    assert max(Counter((row.key, row.slice) for row in slices).values()) <= 40
+    nearby = timeline.sum_nearby(frame, ["key"], "time", "weight", reach).collect()
+    following = timeline.next_occurrence(frame, "key", "time", F.col("weight") == 9).collect()
+    preceding = timeline.with_previous(frame, ["key"], "time").collect()
+    assert len(nearby) == len(following) == len(preceding) == len(rows)
+    for near, later, earlier in zip(*map(sorted, (nearby, following, preceding))):
+        own, now = [(t, w) for key, t, w in rows if key == near.key], near.time
+        assert near.nearby == sum(w for t, w in own if abs(t - now) <= reach)
+        assert later.next_time == min((t for t, w in own if w == 9 and t >= now), default=None)
+        assert earlier.previous == max(((t,) for t, _ in own if t < now), default=None)
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(2**22, 1000), (256, 1500), (1, 50_000)])
+def test_a_filter_of_any_size_keeps_every_match(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(50_000).withColumn("hash", F.xxhash64("id"))
+    kept = joins.possible_matches(rows, rows.where("id < 1000"), "hash").collect()
+    assert set(range(1000)) <= {row.id for row in kept}
+    assert len(kept) <= most_kept
+
+
+def test_a_sample_is_the_same_when_too_few_tickets_are_kept_at_first(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("id % 20 stratum", "id x")
+    usual = sampling.stratified_sample(rows, ["stratum"], 10).toArrow()
+    monkeypatch.setattr(sampling, "MARGIN", 0.5)
+    assert_same_rows(sampling.stratified_sample(rows, ["stratum"], 10), usual)

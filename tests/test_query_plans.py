@@ -7,6 +7,7 @@ import pytest
 from meterlake.catalog import all_queries
 from meterlake.layers import gold
 from meterlake.layers.from_dataset import read_trips
+from meterlake.reports import fleet
 from tests.builders import bronze, month_of_trips
 
 QUERIES = all_queries()
@@ -52,7 +53,9 @@ def test_facts_are_built_without_a_shuffle(spark, small_dir, plan_of):
         "approx_heavy_routes",
     ],
 )
-def test_trips_are_scanned_once(spark, small_dir, plan_of, name):
+def test_trips_are_scanned_once(spark, small_dir, plan_of, monkeypatch, name):
+    # Without its stored step, the plan shows a query's whole way from the scan.
+    monkeypatch.setattr(fleet, "materialize", lambda rows: rows)
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert len(re.findall("Location: .*trip_records", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python", plan)
