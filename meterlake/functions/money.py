@@ -7,12 +7,23 @@ from meterlake.schemas import CHARGES
 
 
 def cents(amount: str) -> Column:
-    """An amount in whole cents, halves away from zero; a missing amount counts as 0."""
+    """An amount in whole cents, halves away from zero; a missing amount counts as 0.
+
+    What is rounded is the double times 100, not its decimal spelling: 1.005 gives 100.
+    """
     # The cast truncates towards zero. F.round would build a BigDecimal for every row.
     nearest = (F.col(amount) * 100 + F.signum(amount) * 0.5).cast("long")
     return F.coalesce(nearest, F.lit(0))
 
 
+def sum_in_billionths(amount: str) -> Column:
+    """The sum of amounts as a whole decimal, in which opposite amounts cancel exactly."""
+    scaled = F.rint(F.col(amount) * 1e9)
+    # A long becomes a decimal cheaply, whereas a double goes through its text.
+    exact = F.coalesce(scaled.try_cast("long"), scaled.try_cast("decimal(28, 0)"))
+    return F.zeroifnull(F.sum(exact))
+
+
 def unexplained_cents() -> Column:
     """How far a trip's total exceeds the sum of its itemised charges."""
     return cents("total_amount") - sum(cents(charge) for charge in CHARGES)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from meterlake.functions.bins import log_bin
 from meterlake.models import features as known
 from meterlake.models.linear import Features, FeaturesPerGroup, Fitted, fit_chance
+from meterlake.operators.joins import Lookup
 from meterlake.schemas import CARD, CASH, CHARGES, TRIP_IDENTITY, UNRECORDED
+from meterlake.sources.scratch import materialize
 
 SURCHARGES = [name for name in CHARGES if name not in ("fare_amount", "tip_amount")]
 # Beyond this a meter was left running, and further minutes say nothing about the fare.
@@ -129,7 +131,8 @@ def infer_payments(trips: DataFrame) -> DataFrame:
 
     Reports should add up the probabilities: the likelier code alone overstates the commoner one.
     `basis` is 'tip' where a recorded tip proves a card, else 'model', or 'none' (with null figures)
-    if no trip records card or cash.
+    if no trip records card or cash. A tip of 0 speaks for cash, as far as the vendor's unrecorded
+    trips of that month show tips at all.
     """
     unrecorded = trips.where(F.col("payment_type") == UNRECORDED)
     model = fit_card_payments(trips)
@@ -137,8 +140,11 @@ def infer_payments(trips: DataFrame) -> DataFrame:
         scored = model.predict(unrecorded, "chance")
     else:
         scored = unrecorded.withColumn("chance", F.lit(None).cast("double"))
-    has_tip = F.col("tip_amount") > 0
-    chance = F.when(has_tip, 1.0).otherwise(F.col("chance"))
+    scored = _with_tip_rate(materialize(scored), trips)
+    has_tip, prior = F.col("tip_amount") > 0, F.col("chance")
+    by_card_with_tip = F.when(F.isnull("tip_amount"), 0).otherwise(prior * F.col("tip_rate"))
+    without_tip = F.try_divide(prior - by_card_with_tip, 1 - by_card_with_tip)
+    chance = F.when(has_tip, 1.0).otherwise(F.coalesce(without_tip, prior))
     likelier = F.when(chance >= 0.5, CARD).when(chance < 0.5, CASH).cast("long")
     return scored.select(
         "year_month",
@@ -152,6 +158,19 @@ def infer_payments(trips: DataFrame) -> DataFrame:
     )
 
 
+def _with_tip_rate(scored: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add `tip_rate`: the share of card payers who show a tip, in the trip's feed and month.
+
+    It is the tips seen over the card payers expected, and at most the rate among known card trips.
+    """
+    tip = F.col("tip_amount")
+    (usual,) = trips.where(F.col("payment_type") == CARD).agg(F.avg((tip > 0).cast("int"))).first()
+    seen = F.try_divide(F.count_if(tip > 0), F.sum(F.when(tip.isNotNull(), F.col("chance"))))
+    rate = F.least(F.zeroifnull(seen), F.lit(usual or 0.0)).alias("tip_rate")
+    by_feed = scored.withColumn("feed", F.struct("year_month", "vendor_id"))
+    return Lookup(by_feed.groupBy("feed").agg(rate)).attach_to(by_feed, ["feed"])
+
+
 def card_share_by_month(trips: DataFrame) -> DataFrame:
     """Per month, the share of card against cash as recorded, and with unrecorded payments added."""
     code = F.col("payment_type")

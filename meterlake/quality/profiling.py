@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.money import sum_in_billionths
 from meterlake.functions.months import next_month
 from meterlake.layers.silver import CLEANING_RULES
 from meterlake.operators import quantiles
@@ -82,12 +83,11 @@ def payment_segments(raw: DataFrame) -> DataFrame:
             F.count_if(F.isnull("congestion_surcharge")).alias("missing_congestion"),
             F.avg("fare_amount").alias("avg_fare"),
             (F.count_if(F.col("fare_amount") <= 0) / F.count("*")).alias("bad_fare_share"),
-            F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
+            sum_in_billionths("total_amount").alias("revenue"),
         ),
-        # Amounts that cancel out leave floating-point dust, which must not pass for a total.
-        revenue=F.when(F.abs(F.sum("revenue")) > 1e-9, F.sum("revenue")),
+        revenue=F.sum("revenue").cast("double"),
     )
-    share = F.col("revenue") / F.lit(whole["revenue"])
+    share = F.try_divide(F.col("revenue").cast("double"), F.lit(whole["revenue"]))
     return segments.withColumn("revenue_share", share).drop("revenue")
 
 

@@ -136,6 +136,17 @@ def test_the_card_share_counts_unrecorded_payments_by_their_chance(spark):
     assert february[1:] == (0, 0, 0, None, None)
 
 
+@pytest.mark.parametrize("tips", ["tip_amount", "0.0d", "NULL"])
+def test_the_card_share_of_hidden_payments_is_right_with_and_without_tips(spark, sample_dir, tips):
+    training, held_out = split_by_day(read_trips(spark, sample_dir).where("payment_type IN (1, 2)"))
+    hidden = held_out.withColumns({"payment_type": F.lit(0), "tip_amount": F.expr(tips)})
+    inferred = trip_models.infer_payments(training.unionByName(hidden)).toPandas()
+    truth = (held_out.toPandas().payment_type == 1).mean()
+    assert inferred.card_probability.mean() == pytest.approx(truth, abs=0.02)
+    if tips == "tip_amount":
+        assert (inferred.inferred_payment_type == 1).mean() == pytest.approx(truth, abs=0.08)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, realistic_dir):
     pickups = ask(realistic_dir, "SELECT pickup_location_id AS zone, pickup_date FROM valid_trips")
     dates = pd.date_range(pickups.pickup_date.min(), pickups.pickup_date.max()).date
