@@ -71,14 +71,14 @@ class HammingIndex:
         )
         other_half = self.max_distance - half
         unspent = F.greatest(other_half - F.bit_count("flip"), F.lit(0))
-        probes = self._buckets(fingerprints, self._radii())
-        fetched = self._refined(probes, crowded, unspent, other_half).join(table, ["segment", "key"])
+        visits = self._buckets(fingerprints, self._radii())
+        probes = self._refined(visits, crowded, unspent, other_half)
 
         def is_near(member: Column) -> Column:
             distance = F.bit_count(member.bitwiseXOR(F.col("fingerprint")))
             return distance.between(1, self.max_distance)
 
-        return fetched.select(
+        return probes.join(table, ["segment", "key"]).select(
             F.col("fingerprint").alias("node"), F.filter("members", is_near).alias("neighbours")
         )
 

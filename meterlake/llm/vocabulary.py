@@ -14,7 +14,7 @@ NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 # Below this character, text is already composed and all Unicode versions agree on case and class.
-END_OF_LATIN = "ɐ"
+END_OF_LATIN = "\u0250"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
