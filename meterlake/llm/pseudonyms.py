@@ -3,7 +3,7 @@
 A value that passes its format's validation is ranked among the valid values of that format, and a
 keyed Feistel network permutes the ranks. So equal values get equal pseudonyms in every document,
 different values never collide, and every pseudonym is valid itself, all without a shuffle or a
-stored mapping. Names and e-mail addresses are not numbers and are left as they are.
+stored mapping. The mailbox of an e-mail address is read as a number too. Names are not recognised.
 """
 
 from collections.abc import Callable
@@ -24,12 +24,16 @@ LAST_DAY = FIRST_DAY + timedelta(DAY_HALVES[0] * DAY_HALVES[1] - 1)
 
 @dataclass(frozen=True)
 class Format:
-    """How a kind of value is written, which values are valid, and the digits of a pseudonym."""
+    """How a kind of value is written, which values are valid, and a pseudonym's digits.
+
+    These take the places that `digit` matches, and everything between them stays.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column]
     new_digits: Callable[[Column, Feistel], Column]
+    digit: str = r"\d"
 
 
 def _digits(value: Column) -> Column:
@@ -110,6 +114,34 @@ def _new_address(value: Column, cipher: Feistel) -> Column:
     return let(cipher.permute(rank, sizes[0] * sizes[1], sizes[2] * sizes[3]), unranked)
 
 
+def _new_mailbox(value: Column, cipher: Feistel) -> Column:
+    """A letter is a digit of base 26. Twelve at a time make a number that fits a long."""
+
+    def zero_of(code: Column) -> Column:
+        return F.coalesce(*[F.when(code >= ord(zero), ord(zero)) for zero in "aA0"])
+
+    def base_of(code: Column) -> Column:
+        return F.when(code >= ord("A"), 26).otherwise(10)
+
+    def size_of(codes: Column) -> Column:
+        return F.aggregate(codes, F.lit(1).cast("long"), lambda size, code: size * base_of(code))
+
+    def permuted(codes: Column) -> Column:
+        def spelled(rank: Column, code: Column, place: Column) -> Column:
+            weight = size_of(F.slice(codes, place + 2, 12))
+            return F.char(zero_of(code) + quotient(rank, weight) % base_of(code))
+
+        nothing = F.lit(0).cast("long")
+        rank = F.aggregate(codes, nothing, lambda n, code: n * base_of(code) + code - zero_of(code))
+        high_size = size_of(F.slice(codes, 1, (F.size(codes) / 2).cast("int")))
+        new = cipher.permute(rank, high_size, quotient(size_of(codes), high_size))
+        return let(new, lambda n: F.transform(codes, lambda code, place: spelled(n, code, place)))
+
+    dozens = F.regexp_extract_all(F.regexp_replace(value, r"@.*|[\W_]", ""), F.lit(".{1,12}"), 0)
+    codes = F.transform(dozens, lambda dozen: F.transform(F.split(dozen, ""), lambda c: F.ascii(c)))
+    return F.array_join(F.flatten(F.transform(codes, permuted)), "")
+
+
 def _date_format(pattern: str, order: str) -> Format:
     """Dates whose year, month and day stand in `order`. A day is linked across all notations."""
 
@@ -129,6 +161,13 @@ def _date_format(pattern: str, order: str) -> Format:
 
 
 FORMATS = (
+    Format(
+        "email",
+        r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        lambda value: value.rlike("[A-Za-z0-9].*@"),
+        _new_mailbox,
+        digit="[A-Za-z0-9](?=.*@)",
+    ),
     Format(
         "card",
         r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
@@ -154,19 +193,19 @@ FORMATS = (
 )
 # A value must not be part of a longer word or number, though a time may follow it after a T.
 CANDIDATE = (
-    r"(?=[\d+(])(?<![\dA-Za-z])(?:"
+    r"(?<![\dA-Za-z])(?=[\d+(]|[\w.%+-]{1,64}+@)(?:"
     + "|".join(layout.pattern for layout in FORMATS)
     + r")(?:(?![\dA-Za-z])|(?=T\d))"
 )
 
 
 def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """Replace card, phone and social security numbers, IPv4 addresses and dates in each text.
+    """Replace card, phone and social security numbers, dates, IPv4 and e-mail addresses.
 
-    Only digits change, so a text keeps its length and layout. What fails validation stays, such as
-    a wrong check digit, a 30th of February or a year outside 1900 to 2099. The added `pseudonyms`
-    lists each replacement's `kind` and `pseudonym` in text order. A null text stays null, with an
-    empty list.
+    Digits become digits and letters letters, so a text keeps its length and layout. What fails
+    validation stays, like a wrong check digit, a 30th of February or a year outside 1900 to 2099.
+    The added `pseudonyms` lists each replacement's `kind` and `pseudonym` in text order. A null
+    text stays null, with an empty list.
 
     Whoever has `key` can undo the replacement, and query plans hold keys derived from it: guard
     event logs as you guard the key.
@@ -183,7 +222,8 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
         new_text = F.when(F.size(replaced) > 0, F.array_join(pieces, "")).otherwise(text)
         return F.struct(new_text.alias(text_column), replaced.alias("pseudonyms"))
 
-    candidates = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0)
+    worth_searching = F.when(text.rlike("[0-9@]"), text).otherwise("")
+    candidates = F.regexp_extract_all(worth_searching, F.lit(CANDIDATE), 0)
     found = F.transform(candidates, lambda value: _replacement(value, key))
     others = all_except(docs, [text_column, "pseudonyms"])
     result = docs.select(*others, F.inline(F.array(let(found, rewritten))))
@@ -195,7 +235,8 @@ def _replacement(value: Column, key: str) -> Column:
     result = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("pseudonym"))
     for layout in reversed(FORMATS):
         digits = F.split(layout.new_digits(value, Feistel(key, layout.kind)), "")
-        filled = F.zip_with(F.split(value, r"\d"), digits, lambda gap, d: F.concat_ws("", gap, d))
+        gaps = F.split(value, layout.digit)
+        filled = F.zip_with(gaps, digits, lambda gap, digit: F.concat_ws("", gap, digit))
         pseudonym = F.array_join(filled, "").alias("pseudonym")
         applies = F.when(value.rlike(f"^(?:{layout.pattern})$"), layout.is_valid(value))
         replacement = F.struct(F.lit(layout.kind).alias("kind"), pseudonym)

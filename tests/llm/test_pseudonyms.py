@@ -14,8 +14,8 @@ from meterlake.llm.pseudonyms import pseudonymize
 from tests.llm.samples import ODD_TEXTS, by_id, documents, stored_texts
 
 
-def layout(text: str | None) -> str | None:
-    return text and re.sub("[0-9]", "9", text)
+def layout(text: str) -> str:
+    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text)))
 
 
 def passes_luhn(number: str) -> bool:
@@ -44,7 +44,9 @@ def test_pseudonyms_are_valid_distinct_and_of_the_same_layout(spark):
     dice = random.Random(7)
     numbers = (str(dice.randrange(10**12, 10 ** dice.randint(13, 19))) for _ in range(2000))
     days = [date(2099, 12, 31) - timedelta(n) for n in range(0, 73049, 184)]
+    boxes = ["".join(dice.choices("azAZ09._+", k=n)) + "x" for n in range(1, 64)]
     kinds = [
+        (lambda mail: mail.endswith("@m4.example"), [f"{box}@m4.example" for box in boxes]),
         (passes_luhn, list(filter(passes_luhn, numbers))),
         (is_social_security_number, [f"{n:03d}-01-9999" for n in range(1, 900) if n != 666]),
         (IPv4Address, [f"{a}.{b}.255.10" for a in range(10) for b in (0, 9, 10, 99, 100, 255)]),
@@ -94,7 +96,7 @@ def test_values_are_found_at_the_edges_and_throughout_a_long_text(spark):
 
 
 def test_no_personal_number_of_the_corpus_survives(spark, sample_dir):
-    personal = r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b"
+    personal = r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b|(?a:[\w.])+@"
     with pytest.warns(UserWarning, match="anybody can undo"):
         rows = by_id(queries.pseudonymized_documents(spark, sample_dir))
     assert any(row.n_pseudonyms for row in rows)
