@@ -16,8 +16,12 @@ from meterlake.llm import batches
 from meterlake.llm.columns import all_except, unused_name, whole_text
 
 WORDS = "words"
-# How byte-level rank files expect a text to be split before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level rank files expect a text to be split before merging. Long white space is taken in
+# blocks, which gives the same pieces and keeps the matcher's stack from overflowing.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{1000}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 
 def count_tokens(

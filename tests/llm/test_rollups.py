@@ -28,7 +28,9 @@ def recount(rows: list[tuple]) -> set[tuple]:
 def test_counts_match_another_implementation_of_the_vocabulary(spark):
     library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     library.encode_special_tokens = True
-    docs = documents(spark, [*ODD_TEXTS, prose(random.Random(17), 50_000)])
+    blanks = ["\n" * length + end for length in (1000, 1001, 1002, 2003) for end in ("", "x")]
+    long = [prose(random.Random(17), 50_000), " " * 1_100_000 + "x"]
+    docs = documents(spark, [*ODD_TEXTS, *blanks, *long])
     rows = count_tokens(docs, [tokenizer_file("byte_bpe_50k.tiktoken")]).collect()
     counts = {(row.doc_id, row.tokenizer_version.split("@")[0]): row.n_tokens for row in rows}
     assert len(counts) == len(rows) == 2 * docs.count()
