@@ -21,6 +21,7 @@ from meterlake.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
+OPENING_BUCKETS = 2**18
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -31,6 +32,11 @@ def _words(text_column: str) -> Column:
     return F.regexp_extract_all(ascii_lower(whole_text(text_column)), F.lit(WORD), 0)
 
 
+def _opening(word: Column) -> Column:
+    """A word's bucket among a fixed number, which bounds any table that is keyed by it."""
+    return F.pmod(F.xxhash64(word), F.lit(OPENING_BUCKETS)).alias("opening")
+
+
 class Benchmark:
     """The windows of a table of test items: every `window_words` consecutive words of an item.
 
@@ -38,7 +44,7 @@ class Benchmark:
     window, and an item without words, such as a null one, has none. Rows that share an id are one
     item. An item without an id marks words like any other, but cannot be listed.
 
-    The hash sets are counted: they are broadcast while small, and joined by shuffle beyond that.
+    The hash set is counted: it is broadcast while small, and joined by shuffle beyond that.
     """
 
     def __init__(
@@ -59,9 +65,9 @@ class Benchmark:
             .distinct()
         )
         self._hashes = Lookup(self._windows.select(F.xxhash64("window").alias("hash")).distinct())
-        self._short_widths = Lookup(
+        self._short_widths = (
             self._windows.where(F.size("window") < window_words)
-            .groupBy(F.xxhash64(F.col("window")[0]).alias("opening"))
+            .groupBy(_opening(F.col("window")[0]))
             .agg(F.collect_set(F.size("window")).alias("widths"))
         )
 
@@ -138,12 +144,12 @@ class Benchmark:
         positions = docs.select(
             row_key(id_column, text_column).alias("key"), _words(text_column).alias("words")
         ).select("*", F.posexplode_outer("words").alias("start", "word"))
-        # Shorter windows are tried only at words that a short item begins with.
-        openings = positions.withColumn("opening", F.xxhash64("word"))
+        # Shorter windows are tried only at words that a short item may begin with.
+        openings = positions.select("*", _opening(F.col("word")))
         widths = F.coalesce(F.array_append("widths", self.window_words), F.lit([self.window_words]))
         window = F.slice("words", F.col("start") + 1, F.col("width"))
         windows = (
-            self._short_widths.attach_to(openings, ["opening"])
+            openings.join(F.broadcast(self._short_widths), "opening", "left")
             .withColumn("width", F.explode_outer(widths))
             .select("key", "start", window.alias("window"))
             .withColumn("hash", F.xxhash64("window"))

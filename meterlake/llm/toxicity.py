@@ -163,12 +163,11 @@ def _examples(
 ) -> DataFrame:
     """The sample's `id`, `outcomes`, `text` and `fold`. Copies of a text share their fold."""
     outcomes = [F.max(named(name).cast("boolean")).cast("double") for name in categories]
-    chosen = (
-        labels.groupBy(named(id_column).alias("id"))
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
-    )
+    by_id = labels.groupBy(named(id_column).alias("id")).agg(F.array(*outcomes).alias("outcomes"))
+    # Thinned out first, or every partition would send `max_examples` rows to the final choice.
+    lot = F.xxhash64("id") / 2.0**64 + 0.5
+    contenders = by_id.where(lot * by_id.count() <= 2 * max_examples + 100)
+    chosen = contenders.orderBy(lot, "id").limit(max_examples)
     return (
         docs.select(named(id_column).alias("id"), whole_text(text_column).alias("text"))
         .join(F.broadcast(chosen), "id")
