@@ -1,6 +1,6 @@
 """Tables kept for dashboards: a wide export of all trips and a daily summary by zone."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,12 @@ def daily_zone_rows(trips: DataFrame) -> DataFrame:
     )
 
 
+def refresh_daily_zones(warehouse: Warehouse, months: Collection[str]) -> None:
+    """Summarize some months anew from their published trips."""
+    rows = daily_zone_rows(warehouse.silver_trips.read_months(months))
+    warehouse.daily_zones.replace_months(rows.hint("rebalance", "year_month"), months)
+
+
 def merge_daily_zones(warehouse: Warehouse, months: Iterable[str], trips: DataFrame) -> DataFrame:
     """Bring the daily summary up to date now that `months` consist of the silver `trips`.
 

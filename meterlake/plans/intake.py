@@ -54,10 +54,9 @@ def apply_files(warehouse: Warehouse, deliveries: DataFrame, rows: DataFrame) ->
     concurrently(warehouse.spark, *steps)
 
     outdated = months | (set(warehouse.silver_trips.months()) - set(summary.months()))
-    daily = marts.daily_zone_rows(warehouse.silver_trips.read_months(outdated))
     concurrently(
         warehouse.spark,
-        lambda: summary.replace_months(daily.hint("rebalance", "year_month"), outdated),
+        lambda: marts.refresh_daily_zones(warehouse, outdated),
         lambda: integrity.check_changes(warehouse),
     )
     outcomes.write.mode("append").parquet(warehouse.settled_files.path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.functions.months import checked_months
-from meterlake.layers import bronze, gold
+from meterlake.layers import bronze, gold, marts
 from meterlake.plans import task_log
 from meterlake.plans.task_log import BUILD, DOWNLOAD, LOAD, TASKS, TEST, VALIDATE, TaskLog
 from meterlake.quality import gate, integrity, profiling
@@ -168,6 +168,8 @@ def _validate(warehouse: Warehouse, months: list[str]) -> Problems:
 
 def _build(warehouse: Warehouse, months: list[str]) -> Problems:
     gold.publish_months(warehouse, months)
+    if warehouse.daily_zones.exists():
+        marts.refresh_daily_zones(warehouse, months)
     return {}
 
 

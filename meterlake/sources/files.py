@@ -42,9 +42,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the path is taken."""
+    """Write a small file."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location)) as stream:
         stream.write(content)
 
 

@@ -31,8 +31,8 @@ class WatermarkedJob(StreamJob):
     """A job over `timed_trips` that saves its progress under `name`.
 
     Spark drops rows behind the watermark without a trace. So the files of each finished batch are
-    searched for them, which skips all but a late file by its statistics. Batches are marked once
-    searched, and a restart takes up those that a stop left out.
+    searched for them, which skips all but a late file by its statistics. The last batch
+    searched is noted, and a restart takes up those that a stop left out.
     """
 
     name: ClassVar[str]
@@ -45,14 +45,14 @@ class WatermarkedJob(StreamJob):
 
     def _after_batches(self) -> None:
         progress = SavedProgress(self.spark, self._progress(self.name))
-        committed = progress.committed_batches()
-        for batch_id in committed:
-            mark = self._progress(f"{self.name}_searched/{batch_id}")
-            if batch_id - 1 not in committed or files.exists(self.spark, mark):
+        committed, mark = progress.committed_batches(), self._progress(f"{self.name}_searched")
+        searched = files.read_text(self.spark, mark) if files.exists(self.spark, mark) else ""
+        for batch_id in committed[1:]:
+            if batch_id <= int(searched or 0):
                 continue
             if watermark := progress.closed_until(batch_id):
                 limit = F.lit(self.first_open_pickup(watermark).isoformat()).cast("timestamp_ntz")
                 rows = self.spark.read.schema(BRONZE_TRIPS).parquet(*progress.input_files(batch_id))
                 is_late = silver.is_valid() & (F.col("tpep_pickup_datetime") < limit)
                 self._set_aside(rows.where(is_late), batch_id)
-            files.write_bytes(self.spark, mark, b"")
+            files.write_bytes(self.spark, mark, str(batch_id).encode())
