@@ -16,7 +16,7 @@ from meterlake.llm.decontamination import Benchmark
 from meterlake.llm.markov import RandomnessModel
 from meterlake.llm.toxicity import ClassifierChain
 from meterlake.llm.vocabulary import tokenizer_file
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import Relay
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the documents of a corpus, through Parquet files in the shared folder."""
-    docs = Corpus(spark, sf_dir).documents()
+    """Apply `STAGES` to the documents of a corpus, through Parquet files in the shared folder.
+
+    A stage's files are removed once the next stage has been written.
+    """
+    docs, stored = Corpus(spark, sf_dir).documents(), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.materialize(stage(spark, docs, sf_dir))
     return docs
