@@ -1,6 +1,6 @@
 """Carrying later files through the gate into every layer, so that all show the same trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.months import month_of
@@ -65,7 +65,7 @@ def apply_files(warehouse: Warehouse, deliveries: DataFrame, rows: DataFrame) ->
 def layer_report(warehouse: Warehouse) -> DataFrame:
     """Per month that has a version: the published `delivery_id`, and what each layer holds."""
 
-    def counted(rows: DataFrame, name: str, *more) -> DataFrame:
+    def counted(rows: DataFrame, name: str, *more: Column) -> DataFrame:
         return rows.groupBy("year_month").agg(F.count("*").alias(name), *more)
 
     settled = warehouse.settled_files.read()

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.months import month_span
 from meterlake.layers import gold, marts, silver, time_dimension
 from meterlake.layers.from_dataset import copy_lookups, read_trips
-from meterlake.plans import compaction, intake, monthly, recovery, redelivery, task_log
-from meterlake.plans.task_log import BUILD, LOAD, TEST, months_where
+from meterlake.plans import compaction, intake, monthly, recovery, redelivery
+from meterlake.plans.task_log import BUILD, LOAD, RunState
 from meterlake.session import concurrently
 from meterlake.sources.dataset import Dataset, months_in
 from meterlake.sources.landing import ArchiveLanding
@@ -51,14 +51,7 @@ def backfill_months(
     """What a backfill does for each month, in a warehouse that has only the completed ones."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     landing, attempts = ArchiveLanding(dataset), dataset.task_attempts()
-
-    def start() -> None:
-        complete = months_where(attempts, TEST, "success")
-        finished = dataset.trips().where(F.col("year_month").isin(complete))
-        warehouse.bronze_trips.replace_months(finished, complete)
-        task_log.adopt(warehouse.task_attempts, attempts)
-
-    warehouse.fill_if_absent(warehouse.task_attempts, start)
+    recovery.restore(warehouse, landing, is_loaded=RunState.is_tested)
     done = recovery.backfilled_months(warehouse)
     landed = landing.land_trips(skip=done)
     return recovery.backfill(landing, warehouse, [*done, *landed, *months_in(attempts)])
@@ -74,14 +67,8 @@ def catch_up_to_gold(
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     landing, attempts = ArchiveLanding(dataset), dataset.task_attempts()
     known = dataset.trips().select("year_month").union(attempts.select("year_month"))
-    span, complete, _ = concurrently(
-        spark,
-        lambda: month_span(months_in(known)),
-        lambda: months_where(attempts, TEST, "success"),
-        landing.land_lookups,
-    )
-    start = partial(recovery.restore, warehouse, landing, complete, complete)
-    warehouse.fill_if_absent(warehouse.task_attempts, start)
+    span, _ = concurrently(spark, lambda: month_span(months_in(known)), landing.land_lookups)
+    recovery.restore(warehouse, landing, RunState.is_tested, is_published=RunState.is_tested)
     job, chosen = recovery.CatchUp(warehouse), span if months is None else list(months)
     landing.land_trips(only=chosen, skip=job.needing_no_file())
     job.run(landing, chosen)
@@ -96,15 +83,15 @@ def resume_stopped_runs(
 ) -> DataFrame:
     """How each logged run was found, and its bronze rows once the stopped ones are resumed."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    landing, attempts = ArchiveLanding(dataset), dataset.task_attempts()
-
-    def start() -> None:
-        # A load that is logged as running is taken to have written its rows.
-        loaded = months_where(attempts, LOAD, "success", "running")
-        recovery.restore(warehouse, landing, loaded, months_where(attempts, BUILD, "success"))
-
+    landing = ArchiveLanding(dataset)
     landing.land_lookups()
-    warehouse.fill_if_absent(warehouse.task_attempts, start)
+    recovery.restore(
+        warehouse,
+        landing,
+        # A load that is logged as running is taken to have written its rows.
+        is_loaded=lambda run: run.states.get(LOAD) in ("success", "running"),
+        is_published=lambda run: run.states.get(BUILD) == "success",
+    )
     landing.land_trips(only=recovery.months_awaiting_files(warehouse.task_attempts.read()))
     return recovery.resume(landing, warehouse, months).drop("halted_at")
 

@@ -1,6 +1,7 @@
 """Getting back on schedule: taking up months that were missed and resuming runs that stopped."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,17 +155,33 @@ def resume(
 
 
 def restore(
-    warehouse: Warehouse, landing: ArchiveLanding, loaded: list[str], published: list[str]
+    warehouse: Warehouse,
+    landing: ArchiveLanding,
+    is_loaded: Callable[[RunState], bool],
+    is_published: Callable[[RunState], bool] | None = None,
 ) -> None:
-    """Fill a new warehouse with some months of a dataset, ungated, and adopt the dataset's log."""
-    trips, month = landing.dataset.trips(), F.col("year_month")
-    bronze.load_lookups(landing, warehouse)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.bronze_trips.replace(trips.where(month.isin(loaded))),
-        lambda: gold.rebuild(warehouse, trips.where(month.isin(published))),
-        lambda: task_log.adopt(warehouse.task_attempts, landing.dataset.task_attempts()),
-    )
+    """Give a warehouse what a dataset's task log says was produced, as far as that is absent.
+
+    It adopts the log, and gets the chosen months into bronze and, if asked, ungated into gold.
+    """
+    log, trips = warehouse.task_attempts, landing.dataset.trips()
+    warehouse.fill_if_absent(log, lambda: task_log.adopt(log, landing.dataset.task_attempts()))
+    runs = task_log.run_states(task_log.latest_attempts(log.read().where("job IS NULL")).collect())
+
+    def trips_where(holds: Callable[[RunState], bool]) -> DataFrame:
+        return trips.where(trips.year_month.isin([month for month in runs if holds(runs[month])]))
+
+    def load() -> None:
+        warehouse.bronze_trips.replace(trips_where(is_loaded))
+
+    def publish() -> None:
+        bronze.load_lookups(landing, warehouse)
+        gold.rebuild(warehouse, trips_where(is_published))
+
+    fills = [partial(warehouse.fill_if_absent, warehouse.bronze_trips, load)]
+    if is_published:
+        fills.append(partial(warehouse.fill_if_absent, warehouse.silver_trips, publish))
+    concurrently(warehouse.spark, *fills)
 
 
 def _action(run: RunState) -> str:

@@ -33,6 +33,9 @@ class RunState:
 
     states: dict[str, str | None]
 
+    def is_tested(self) -> bool:
+        return self.states.get(TEST) == "success"
+
     @property
     def open_task(self) -> str | None:
         return next((task for task in TASKS if self.states.get(task) != "success"), None)
