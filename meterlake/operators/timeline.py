@@ -16,7 +16,7 @@ from meterlake.operators.reshape import as_rows
 from meterlake.operators.running import running_totals
 from meterlake.sources.scratch import materialize
 
-MAX_SLICE_ROWS = 2_000_000
+MAX_SLICE_ROWS = 500_000
 CUTS_PER_FULL_SLICE = 60
 
 
