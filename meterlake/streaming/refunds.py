@@ -15,7 +15,7 @@ from meterlake.operators.joins import join_null_safe, possible_matches
 from meterlake.operators.reshape import repeat_rows
 from meterlake.schemas import DATE, DOUBLE, LONG, TEXT, TRIP_IDENTITY, WALL_CLOCK, schema_of
 from meterlake.sources import files
-from meterlake.sources.scratch import materialize, short_lived
+from meterlake.sources.scratch import materialize, materialize_with, short_lived
 from meterlake.sources.tables import LogTable, Table, from_records
 from meterlake.streaming import sinks
 from meterlake.streaming.jobs import StreamJob
@@ -85,31 +85,36 @@ class RefundAlerts(StreamJob):
         horizons = LogTable(self.spark, self._progress("refund_horizons"), _HORIZONS)
         earlier = horizons.read().where(F.col("batch_id") < batch_id)
         first_open = earlier.agg(F.max("first_open_month")).first()[0] or ""
-        ledger = self.ledger()
-        ledger.expire(first_open)
+        self.ledger().expire(first_open)
 
         is_timely = months_since("tpep_pickup_datetime", "year_month").isin(0, 1)
         relevant = bronze.where(silver.is_valid() | ((F.col("fare_amount") < 0) & is_timely))
-        is_open = month_of("tpep_pickup_datetime") >= first_open
-        self._set_aside(relevant.where(~is_open), batch_id)
-        new = _entries(relevant.where(is_open))
-        month_before = month_of(F.add_months(date_of(F.coalesce("refund_month", "year_month")), -1))
-        trip_days, refund_days, next_open = new.agg(
-            F.collect_set(F.when(F.col("side") == TRIP, F.col("pickup_date"))),
-            F.collect_set(F.when(F.col("side") == REFUND, F.col("pickup_date"))),
-            F.max(month_before),
-        ).first()
-
-        def side(name: str, days: list[date]) -> DataFrame:
-            stored = ledger.read_days(name, days).where(F.col("batch_id") < batch_id)
-            arrived = new.where(F.col("side") == name).withColumn("batch_id", F.lit(batch_id))
-            return arrived.unionByName(stored).withColumn("hash", fingerprint(*_MATCHED))
-
+        filed = date_of(F.coalesce("refund_month", "year_month"))
         with short_lived(self.spark):
-            pairs = _new_pairs(side(TRIP, refund_days), side(REFUND, trip_days), batch_id)
-            sinks.append_batch(self._alerts(), pairs, batch_id)
-        ledger.enter(new.where(F.col("year_month") >= F.lit(next_open)), batch_id)
-        horizons.append([{"batch_id": batch_id, "first_open_month": next_open}])
+            entries, seen = materialize_with(
+                _entries(relevant),
+                earliest=F.min("year_month"),
+                next_open=F.max(month_of(F.add_months(filed, -1))),
+                trip_days=F.collect_set(F.when(F.col("side") == TRIP, F.col("pickup_date"))),
+                refund_days=F.collect_set(F.when(F.col("side") == REFUND, F.col("pickup_date"))),
+            )
+            if not seen["earliest"]:
+                return
+            if seen["earliest"] < first_open:
+                is_late = month_of("tpep_pickup_datetime") < first_open
+                self._set_aside(relevant.where(is_late), batch_id)
+            new = entries.where(F.col("year_month") >= first_open)
+            trips = self._side(TRIP, new, seen["refund_days"], batch_id)
+            refunds = self._side(REFUND, new, seen["trip_days"], batch_id)
+            sinks.append_batch(self._alerts(), _new_pairs(trips, refunds, batch_id), batch_id)
+            self.ledger().enter(new.where(F.col("year_month") >= seen["next_open"]), batch_id)
+        horizons.append([{"batch_id": batch_id, "first_open_month": seen["next_open"]}])
+
+    def _side(self, side: str, new: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        """One side's new entries, and its stored ones for the days on which the other has news."""
+        stored = self.ledger().read_days(side, days).where(F.col("batch_id") < batch_id)
+        arrived = new.where(F.col("side") == side).withColumn("batch_id", F.lit(batch_id))
+        return arrived.unionByName(stored).withColumn("hash", fingerprint(*_MATCHED))
 
     def _alerts(self) -> Table:
         return Table(self.spark, f"{self.folder}/refund_alerts", ALERTS)

@@ -31,8 +31,8 @@ class WatermarkedJob(StreamJob):
     """A job over `timed_trips` that saves its progress under `name`.
 
     Spark drops rows behind the watermark without a trace. So the files of each finished batch are
-    searched for them, which skips all but a late file by its statistics. The last batch
-    searched is noted, and a restart takes up those that a stop left out.
+    searched for them, which skips all but a late file by its statistics. The last batch searched is
+    noted, and a restart takes up those that a stop left out.
     """
 
     name: ClassVar[str]
