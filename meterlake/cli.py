@@ -81,7 +81,7 @@ class Commands:
     def apply(self) -> bool:
         """Carry a dataset's later files through the gate into every layer, and test the result."""
         warehouse, dataset = self.warehouse, Dataset(self.spark, self.options.data)
-        intake.apply_files(warehouse, dataset.deliveries(), dataset.redeliveries())
+        intake.apply_files(warehouse, dataset)
         self._emit(intake.layer_report(warehouse).orderBy("year_month"))
         return warehouse.test_results.read().where("status = 'error'").isEmpty()
 

@@ -21,10 +21,9 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_lookups(dataset: Dataset, warehouse: Warehouse) -> None:
-    """Replace the warehouse's lookups with the dataset's."""
-    copies = [
-        partial(table.replace, dataset.lookup(name)) for name, table in warehouse.lookups.items()
-    ]
+    """Replace the warehouse's lookups with those that the dataset has."""
+    names = filter(dataset.has, warehouse.lookups)
+    copies = [partial(warehouse.lookups[name].replace, dataset.lookup(name)) for name in names]
     concurrently(dataset.spark, *copies)
 
 

@@ -60,7 +60,7 @@ def publish_months(warehouse: Warehouse, months: Iterable[str]) -> None:
 
 
 def publish(warehouse: Warehouse, months: Collection[str], bronze: DataFrame) -> None:
-    """Make these bronze rows the silver and gold of `months`, reading no trip of another month."""
+    """Make these bronze rows the silver and gold of `months`, leaving the other months alone."""
     trips = silver.valid_trips(bronze)
     others = warehouse.silver_trips.read_months
     _store(warehouse, months, trips, lambda: time_dimension.merge(warehouse, months, trips, others))

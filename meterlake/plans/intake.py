@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.months import month_of
 from meterlake.layers import gold, marts
+from meterlake.layers.from_dataset import copy_lookups
 from meterlake.plans import redelivery
 from meterlake.plans.redelivery import ARRIVAL, VERSION, Redeliveries
 from meterlake.quality import integrity
 from meterlake.schemas import SETTLED_FILES
 from meterlake.session import concurrently
-from meterlake.sources.dataset import months_in
+from meterlake.sources.dataset import Dataset, months_in
 from meterlake.sources.warehouse import Warehouse
 
 
-def publish_originals(warehouse: Warehouse, first_published: DataFrame) -> None:
+def publish_originals(warehouse: Warehouse, dataset: Dataset) -> None:
     """Start a warehouse with the months as first published, of which gold gets those that pass."""
+    copy_lookups(dataset, warehouse)
+    first_published = dataset.trips()
     nulls = {name: F.lit(None).cast(SETTLED_FILES[name].dataType) for name in ARRIVAL}
     originals = first_published.withColumns(nulls)
     verdicts = redelivery.judge(originals, originals.select("year_month", *ARRIVAL).distinct())
@@ -29,15 +32,16 @@ def publish_originals(warehouse: Warehouse, first_published: DataFrame) -> None:
     )
 
 
-def apply_files(warehouse: Warehouse, deliveries: DataFrame, rows: DataFrame) -> None:
-    """Publish each month's newest file that passes the gate, and test the whole warehouse.
+def apply_files(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Publish each month's newest later file that passes the gate, and test the whole warehouse.
 
     Files are judged where they lie, so a refused one reaches no layer. A file is logged as settled
     only when everything else is done: a rerun repeats the work of a stopped run, and otherwise
     writes nothing. A failed test undoes nothing.
     """
     settled, summary = warehouse.settled_files.read(), warehouse.daily_zones
-    later = Redeliveries(deliveries.join(settled, "delivery_id", "left_anti"), rows)
+    unsettled = dataset.deliveries().join(settled, "delivery_id", "left_anti")
+    later = Redeliveries(unsettled, dataset.redeliveries())
     if not later.months and summary.exists() and warehouse.test_results.exists():
         return
     verdicts = redelivery.judge(later.all_rows(), later.files)
@@ -48,6 +52,7 @@ def apply_files(warehouse: Warehouse, deliveries: DataFrame, rows: DataFrame) ->
 
     steps = [lambda: redelivery.record_refusals(warehouse, verdicts)]
     if accepted:
+        copy_lookups(dataset, warehouse)
         new_rows = later.rows_of(file.delivery_id for file in accepted)
         steps.append(lambda: redelivery.reload_months(warehouse, later, accepted))
         steps.append(lambda: gold.publish(warehouse, months, new_rows))

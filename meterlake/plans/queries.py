@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.months import month_span
 from meterlake.layers import gold, marts, silver, time_dimension
-from meterlake.layers.from_dataset import copy_lookups, read_trips
+from meterlake.layers.from_dataset import read_trips
 from meterlake.plans import compaction, intake, monthly, recovery, redelivery
 from meterlake.plans.task_log import BUILD, LOAD, RunState
 from meterlake.session import concurrently
@@ -114,13 +114,9 @@ def apply_later_files(
 ) -> DataFrame:
     """What every layer holds for each month once the later files that pass the gate are in."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-
-    def start() -> None:
-        copy_lookups(dataset, warehouse)
-        intake.publish_originals(warehouse, dataset.trips())
-
+    start = partial(intake.publish_originals, warehouse, dataset)
     warehouse.fill_if_absent(warehouse.silver_trips, start)
-    intake.apply_files(warehouse, dataset.deliveries(), dataset.redeliveries())
+    intake.apply_files(warehouse, dataset)
     return intake.layer_report(warehouse)
 
 
