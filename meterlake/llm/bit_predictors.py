@@ -26,7 +26,7 @@ END = b"\xff"
 
 BUCKET_BITS = 19
 BUCKETS_PER_SHARD = 256
-BLOCKS_AT_ONCE = 64
+BLOCKS_AT_ONCE = 32
 SHARDS_AT_ONCE = 128
 PRIOR_COUNT = 0.2
 # Log-odds are stored in one signed byte, in steps of this size.
@@ -56,8 +56,8 @@ class Blocks:
         return cls(rows, np.arange(BLOCK) < (sizes[owner] - done)[:, None], per_text)
 
 
-def slots_of(rows: np.ndarray, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each predictor, `bucket * 16 + nibble` of the first and second nibble of every byte."""
+def slots_of(rows: np.ndarray, bucket_bits: int) -> np.ndarray:
+    """`bucket * 16 + nibble` by row, first or second nibble, predictor and byte."""
 
     def preceding(values: np.ndarray) -> np.ndarray:
         """The eight bytes before each position as one number, the nearest byte highest."""
@@ -67,19 +67,19 @@ def slots_of(rows: np.ndarray, bucket_bits: int) -> Iterator[tuple[np.ndarray, n
     outside_word = preceding((rows <= ord(" ")) * np.uint8(255))
     for distance in (8, 16, 32):
         outside_word |= outside_word >> distance
-    contexts = [*[history >> 64 - 8 * order for order in ORDERS], history & ~outside_word]
-    contexts[-1] ^= contexts[-1] >> 37
+    word = history & ~outside_word
+    word ^= word >> 37
 
-    byte = rows[:, HISTORY:].astype(np.int64)
-    first = byte >> 4
-    # The second nibble's bucket is one of the 16 that differ from the first's in its lowest bits.
-    second = byte + 16
-    for number, context in enumerate(contexts, 1):
-        context += np.uint64(number << 48 | number)
+    buckets = np.empty((len(rows), 1, N_PREDICTORS, BLOCK), np.uint32)
+    for number, context in enumerate([*[history >> 64 - 8 * order for order in ORDERS], word]):
+        context += np.uint64((number + 1) * (2**48 + 1))
         context *= _MULTIPLIER
-        context >>= 64 - bucket_bits
-        context <<= 4
-        yield context.view(np.int64) | first, context.view(np.int64) ^ second
+        buckets[:, 0, number] = context.view("<u4")[:, 1::2]
+    buckets >>= 32 - bucket_bits
+    buckets <<= 4
+    # The second nibble's bucket is one of the 16 that differ from the first's in its lowest bits.
+    byte = rows[:, None, None, HISTORY:].astype(np.uint32)
+    return (buckets ^ np.concatenate([byte >> 4, byte + 16], axis=1)).astype(np.intp)
 
 
 def learn_logits(docs: DataFrame, text_column: str, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
@@ -89,8 +89,8 @@ def learn_logits(docs: DataFrame, text_column: str, bucket_bits: int = BUCKET_BI
     shard by shard after a shuffle, and only 15 bytes per bucket reach the driver.
     """
     n_shards = 2**bucket_bits // BUCKETS_PER_SHARD
-    if not n_shards:
-        raise ValueError(f"the table needs at least {BUCKETS_PER_SHARD} buckets")
+    if not 8 <= bucket_bits <= 28:
+        raise ValueError("buckets are numbered with 8 to 28 bits")
 
     def count(runs: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         counts, added = np.zeros(16 << bucket_bits, np.uint32), 0
@@ -120,17 +120,16 @@ def learn_logits(docs: DataFrame, text_column: str, bucket_bits: int = BUCKET_BI
 def path_table(logits: np.ndarray) -> np.ndarray:
     """For every slot, the four log-odds along its nibble's path, packed into one number."""
     nodes = [[(16 + nibble >> 4 - depth) - 1 for depth in range(4)] for nibble in range(16)]
-    return logits.take(np.ravel(nodes), axis=1).reshape(-1).view("<i4")
+    return logits.take(np.ravel(nodes), axis=1).reshape(-1).view(np.uint32)
 
 
 def _add_counts(counts: np.ndarray, blocks: Blocks, bucket_bits: int) -> int:
     """Count every nibble in every context, and return by how much the table grew."""
     for start in range(0, len(blocks.rows), BLOCKS_AT_ONCE):
         some = slice(start, start + BLOCKS_AT_ONCE)
-        weights = blocks.filled[some].astype(np.uint32).ravel()
-        for both in slots_of(blocks.rows[some], bucket_bits):
-            for slots in both:
-                np.add.at(counts, slots.ravel(), weights)
+        slots, filled = slots_of(blocks.rows[some], bucket_bits), blocks.filled[some]
+        weights = np.broadcast_to(filled[:, None, None].astype(np.uint32), slots.shape)
+        np.add.at(counts, slots.ravel(), weights.ravel())
     return 2 * N_PREDICTORS * np.count_nonzero(blocks.filled)
 
 

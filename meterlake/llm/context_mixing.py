@@ -21,7 +21,6 @@ MAX_LOGIT = 10.0
 TEXTS_AT_ONCE = 32
 
 _BIT_PLACES = np.arange(7, -1, -1, dtype=np.uint8)[:, None]
-_TO_HIGHEST_BYTE = np.int32([24, 16, 8, 0])[:, None, None]
 
 
 def total_bits(
@@ -44,40 +43,55 @@ def total_bits(
             opens_word = rows[:, None, HISTORY - 1 : -1] <= ord(" ")
             # Padding follows only a text's end, when what is learnt from it no longer matters.
             mixed = mixer.predict_and_learn(_predictions(rows, paths), opens_word, truth)
-            refined = refiner.predict_and_learn(mixed, truth)
-            byte_chances = np.abs(refined + (truth - 1)).prod(axis=1, dtype=np.float64)
-            bits[group] -= (np.log2(byte_chances) * filled).sum(axis=1)
+            bits[group] += _cost(refiner.refined_errors(mixed, truth), filled)
     return bits
 
 
+def _cost(errors: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """Bits per text. Chances are multiplied as far as floats allow, since logarithms are slow."""
+    of_bits = 1 - np.abs(errors)
+    of_fours = of_bits.reshape(len(errors), 4, 2, BLOCK).prod(axis=1)
+    np.copyto(of_fours, 1, where=~filled[:, None])
+    of_runs = of_fours.reshape(len(errors), 8, -1).prod(axis=1, dtype=np.float64)
+    return -np.log2(of_runs).sum(axis=1)
+
+
 def _predictions(rows: np.ndarray, paths: np.ndarray) -> np.ndarray:
     """Stored log-odds by text, place of the bit in its byte, predictor and byte."""
-    packed = np.empty((len(rows), 2, 1, N_PREDICTORS, BLOCK), np.int32)
-    bucket_bits = (len(paths) // 16).bit_length() - 1
-    for predictor, both in enumerate(slots_of(rows, bucket_bits)):
-        for nibble, slots in enumerate(both):
-            packed[:, nibble, 0, predictor] = paths.take(slots)
-    unpacked = packed << _TO_HIGHEST_BYTE
-    unpacked >>= 24
-    return unpacked.astype(np.float32).reshape(len(rows), 8, N_PREDICTORS, BLOCK)
+    slots = slots_of(rows, bucket_bits=(len(paths) // 16).bit_length() - 1)
+    # No slot is out of range; wrapping only spares the check for it.
+    along_paths = paths.take(slots, mode="wrap").view(np.int8).reshape(len(rows), 2, -1, 4)
+    by_place = np.ascontiguousarray(along_paths.swapaxes(2, 3))
+    return by_place.astype(np.float32).reshape(len(rows), 8, N_PREDICTORS, BLOCK)
 
 
 class _Mixer:
-    """Weights by whether the byte opens a word, text, place of the bit, and predictor."""
+    """Weights by whether the byte opens a word, text, place of the bit, and predictor.
+
+    They are kept halved, as the logistic function of x is (1 + tanh(x / 2)) / 2.
+    """
 
     def __init__(self, n_texts: int, learning_rate: float):
-        self.weights = np.tile(np.float32(INITIAL_WEIGHTS) * LOGIT_STEP, (2, n_texts, 8, 1))
-        self.rate = learning_rate * LOGIT_STEP**2
+        self.weights = np.tile(np.float32(INITIAL_WEIGHTS) * LOGIT_STEP / 2, (2, n_texts, 8, 1))
+        self.rate = learning_rate * LOGIT_STEP**2 / 2
 
     def predict_and_learn(
         self, inputs: np.ndarray, opens_word: np.ndarray, truth: np.ndarray
     ) -> np.ndarray:
-        sets = list(zip(self.weights[:, : len(inputs)], np.float32([~opens_word, opens_word])))
-        inner, opening = (np.einsum("tpk,tpkb->tpb", w, inputs) * gate for w, gate in sets)
-        chances = 0.5 + 0.5 * np.tanh(0.5 * (inner + opening).clip(-MAX_LOGIT, MAX_LOGIT))
+        (inner, opening), gate = self.weights[:, : len(inputs)], opens_word.astype(np.float32)
+        mixed = np.einsum("tpk,tpkb->tpb", opening - inner, inputs)
+        mixed *= gate
+        mixed += np.einsum("tpk,tpkb->tpb", inner, inputs)
+        chances = np.tanh(mixed.clip(-MAX_LOGIT / 2, MAX_LOGIT / 2, out=mixed), out=mixed)
+        chances += 1
+        chances *= 0.5
+
         errors = truth - chances
-        for weights, gate in sets:
-            weights += self.rate * np.einsum("tpb,tpkb->tpk", errors * gate, inputs)
+        in_all = np.einsum("tpb,tpkb->tpk", errors, inputs)
+        errors *= gate
+        in_openings = np.einsum("tpb,tpkb->tpk", errors, inputs)
+        inner += self.rate * (in_all - in_openings)
+        opening += self.rate * in_openings
         return chances
 
 
@@ -85,13 +99,19 @@ class _ProbabilityMap:
     """Per text and cell of predicted chance, a shift of the log-odds that follows the errors."""
 
     def __init__(self, n_texts: int, learning_rate: float):
-        self.shifts = np.zeros(n_texts * MAP_CELLS, np.float32)
+        self.error_sums = np.zeros(n_texts * MAP_CELLS, np.float32)
+        self.first_cells = MAP_CELLS * np.arange(n_texts)[:, None, None]
         self.rate = learning_rate
 
-    def predict_and_learn(self, chances: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    def refined_errors(self, chances: np.ndarray, truth: np.ndarray) -> np.ndarray:
+        """By how much the refined chances miss each bit. The map learns from that afterwards."""
         cells = (chances * MAP_CELLS).astype(np.intp)
-        cells += MAP_CELLS * np.arange(len(chances))[:, None, None]
+        cells += self.first_cells[: len(chances)]
         # The shift applies to first order. Below 1 in size, it keeps chances between 0 and 1.
-        refined = chances + self.shifts.clip(-0.9, 0.9).take(cells) * chances * (1 - chances)
-        np.add.at(self.shifts, cells.ravel(), (self.rate * (truth - refined)).ravel())
-        return refined
+        refined = (self.rate * self.error_sums).clip(-0.9, 0.9).take(cells, mode="wrap")
+        refined *= chances
+        refined *= 1 - chances
+        refined += chances
+        errors = np.subtract(truth, refined, out=refined)
+        np.add.at(self.error_sums, cells.ravel(), errors.ravel())
+        return errors
