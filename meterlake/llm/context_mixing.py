@@ -16,6 +16,8 @@ from meterlake.llm.bit_predictors import BLOCK, HISTORY, LOGIT_STEP, N_PREDICTOR
 
 INITIAL_WEIGHTS = (0.1, 0.3, 0.4, 0.4)
 LEARNING_RATE = 0.002
+# A block of very unusual text would else throw the weights far beyond their best values.
+MAX_WEIGHT_STEP = 0.1
 MAP_CELLS = 16
 MAX_LOGIT = 10.0
 TEXTS_AT_ONCE = 32
@@ -74,6 +76,7 @@ class _Mixer:
     def __init__(self, n_texts: int, learning_rate: float):
         self.weights = np.tile(np.float32(INITIAL_WEIGHTS) * LOGIT_STEP / 2, (2, n_texts, 8, 1))
         self.rate = learning_rate * LOGIT_STEP**2 / 2
+        self.max_step = MAX_WEIGHT_STEP * LOGIT_STEP / 2
 
     def predict_and_learn(
         self, inputs: np.ndarray, opens_word: np.ndarray, truth: np.ndarray
@@ -90,8 +93,8 @@ class _Mixer:
         in_all = np.einsum("tpb,tpkb->tpk", errors, inputs)
         errors *= gate
         in_openings = np.einsum("tpb,tpkb->tpk", errors, inputs)
-        inner += self.rate * (in_all - in_openings)
-        opening += self.rate * in_openings
+        step = self.rate * np.array([in_all - in_openings, in_openings])
+        self.weights[:, : len(inputs)] += step.clip(-self.max_step, self.max_step)
         return chances
 
 

@@ -76,6 +76,11 @@ def test_learning_within_a_text_lowers_its_cost(paths):
     assert total_bits(foreign, paths) < 0.9 * total_bits(foreign, paths, learning_rate=0)
 
 
+def test_learning_settles_on_random_characters(paths):
+    noise = "".join(random.Random(20).choices("abcdefghijklmnopqrstuvwxyz012345", k=20_000))
+    assert 5 < total_bits(pa.array([noise]), paths)[0] / len(noise) < 7
+
+
 def test_a_text_costs_the_same_in_any_company(paths):
     texts = [*map(lowered, ODD_TEXTS), *[prose(random.Random(n), 9 * n) for n in range(50)]]
     alone = [total_bits(pa.array([text]), paths)[0] for text in texts]
