@@ -49,7 +49,7 @@ def rotate_perspectives(
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
     dialogues = placed.groupBy("place").agg(in_order.alias("messages"))
 
-    examples = dialogues.join(_perspectives(placed), "place").withColumn(
+    examples = dialogues.join(_perspectives(messages, segment_turns), "place").withColumn(
         "blocks", F.transform("messages", lambda message: _block(message, F.col("perspective")))
     )
     texts = F.transform("blocks", lambda block: F.concat(block.header, block.body, F.lit("\n")))
@@ -83,12 +83,18 @@ def _with_places(messages: DataFrame, segment_turns: int) -> DataFrame:
     return sized.withColumn("place", F.struct("conv_id", "segment", part))
 
 
-def _perspectives(placed: DataFrame) -> DataFrame:
+def _perspectives(messages: DataFrame, segment_turns: int) -> DataFrame:
     """Every place with every participant of its conversation, also those who are silent there."""
     conversation = F.struct("conv_id").alias("conversation")
-    speakers = placed.where(F.col("speaker") != SYSTEM)
+    speakers = messages.where(F.col("speaker") != SYSTEM)
     participants = speakers.select(conversation, F.col("speaker").alias("perspective")).distinct()
-    places = placed.select(conversation, "place").distinct()
+    parts = F.sequence(F.lit(0), F.floor((F.col("count") - 1) / segment_turns))
+    places = (
+        messages.groupBy("conv_id", "segment")
+        .count()
+        .withColumn("part", F.explode(parts))
+        .select(conversation, F.struct("conv_id", "segment", "part").alias("place"))
+    )
     return places.join(participants, "conversation").drop("conversation")
 
 
