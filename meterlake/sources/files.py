@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # The full name at once spares a round trip to the JVM for each package in it.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +35,13 @@ def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
             yield f"{folder}/{name}"
 
 
+def state_of(spark: SparkSession, folder: str) -> tuple[str, int]:
+    """A value that changes whenever Spark replaces a folder's files or adds to them."""
+    file_system, location = _locate(spark, folder)
+    size = file_system.getContentSummary(location).getLength()
+    return next(data_files(spark, folder), folder), size
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

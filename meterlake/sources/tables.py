@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import cached_property
 from itertools import islice
 from typing import Any, ClassVar
 
@@ -86,9 +87,11 @@ class MonthlyTable(Table):
 
     def folders(self, months: Iterable[str]) -> dict[str, str]:
         """The folder of each of these months that has been written."""
-        stored = sorted(set(checked_months(months)) & set(self.months()))
-        names = {month: self.folder_name.format(*map(int, month.split("-"))) for month in stored}
-        return {month: f"{self.path}/{name}" for month, name in names.items()}
+        paths = {
+            month: f"{self.path}/" + self.folder_name.format(*map(int, month.split("-")))
+            for month in checked_months(months)
+        }
+        return {month: path for month, path in paths.items() if files.exists(self.spark, path)}
 
     def witnesses(self, months: Iterable[str]) -> dict[str, str]:
         """One data file of each month. As long as it exists, the month has not been replaced."""
@@ -106,11 +109,20 @@ class MonthlyTable(Table):
         return self._scan(list(self.folders(months).values()))
 
     def rows_by_month(self, months: Iterable[str] | None = None) -> dict[str, int]:
-        """The row counts of some months or all, where not 0. No stored column is read for it."""
-        if not self.exists():
-            return {}
-        rows = self.read() if months is None else self.read_months(months)
-        return dict(rows.groupBy("year_month").count().collect())
+        """The row counts of some months or all, where not 0. No stored column is read for it.
+
+        A month is counted again only if its folder has changed.
+        """
+        folders = self.folders(self.months() if months is None else months)
+        states = {month: files.state_of(self.spark, folder) for month, folder in folders.items()}
+        if unknown := [month for month, state in states.items() if state not in self._counts]:
+            counted = dict(self.read_months(unknown).groupBy("year_month").count().collect())
+            self._counts.update({states[month]: counted.get(month, 0) for month in unknown})
+        return {month: count for month, state in states.items() if (count := self._counts[state])}
+
+    @cached_property
+    def _counts(self) -> dict[tuple, int]:
+        return {}
 
     def replace(self, rows: DataFrame) -> None:
         self.replace_months(rows, self.months())
