@@ -41,8 +41,11 @@ class Ledger(Table):
     """Trips and refunds that may still find their other half, by month, side and pickup date."""
 
     def enter(self, entries: DataFrame, batch_id: int) -> None:
-        parts = ["side", "pickup_date"]
-        sinks.append_batch(self, entries.hint("rebalance", *parts), batch_id, parts)
+        """Add stored entries. A task gets a stretch of days, or its share of a busy one."""
+        parts, tasks = ["side", "pickup_date"], self.spark.sparkContext.defaultParallelism
+        spread = entries.withColumn("origin", F.hash(F.input_file_name()))
+        spread = spread.repartitionByRange(tasks, *parts, "origin")
+        sinks.append_batch(self, spread, batch_id, parts)
 
     def read_days(self, side: str, days: Iterable[date]) -> DataFrame:
         """One side's entries for some pickup dates. No other folder is opened."""
