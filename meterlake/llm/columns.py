@@ -41,10 +41,11 @@ def row_key(id_column: str, text_column: str) -> Column:
 
     Keys sort by id, null ids last. Rows of the same id and text share a key.
     """
+    # Its fields are nullable like those of a stored key. Else a join would cast and reshuffle.
     return F.struct(
-        named(id_column).isNull().alias("unnumbered"),
+        F.when(named(id_column).isNull(), True).alias("unnumbered"),
         named(id_column).alias("id"),
-        F.xxhash64(named(text_column)).alias("digest"),
+        F.when(named(text_column).isNotNull(), F.xxhash64(named(text_column))).alias("digest"),
     )
 
 
