@@ -18,6 +18,7 @@ from meterlake.sources import files
 from meterlake.sources.scratch import scratch_path
 
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Results = dict[str, pa.Array | np.ndarray | list]
 
@@ -48,6 +49,13 @@ def supply_file(spark: SparkSession, label: str, content: bytes) -> str:
     return path.rpartition("/")[2]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Have Spark hand over one slice at a time, unless the session has chosen a batch size."""
+    supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def annotate(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Results], schema: str
 ) -> DataFrame:
@@ -55,7 +63,7 @@ def annotate(
 
     Only the source column travels to Python, and nothing is shuffled.
     """
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -77,7 +85,7 @@ def summarize(
     schema: str,
 ) -> DataFrame:
     """The rows that `gather` makes of each partition's texts, which it is given in slices."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     texts = rows.select(whole_text(text_column).alias("text"))
     return texts.mapInArrow(lambda batches: gather(slices(b["text"] for b in batches)), schema)
 
@@ -91,9 +99,11 @@ def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
             sizes = 4 * lengths_of(values)
         else:
             sizes = pc.binary_length(values).to_numpy()
-        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1).tolist()
+        cuts = (np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES)) + 1).tolist()
         for start, end in zip([0, *cuts], [*cuts, len(values)]):
             yield values[start:end]
+    # Workers outlive their tasks, and Arrow would hold on to all that it has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def lengths_of(lists: pa.ListArray) -> np.ndarray:

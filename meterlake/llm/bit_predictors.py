@@ -86,7 +86,7 @@ def learn_logits(docs: DataFrame, text_column: str, bucket_bits: int = BUCKET_BI
     """The log-odds of a 1 at each of the 15 tree nodes of every bucket, from all bytes of `docs`.
 
     A to Z count as lower case. Each task counts into one table of fixed size. The tables are added
-    shard by shard after a shuffle, and only 15 bytes per bucket reach the driver.
+    shard by shard after a shuffle, and only 15 bytes per bucket are collected.
     """
     n_shards = 2**bucket_bits // BUCKETS_PER_SHARD
     if not 8 <= bucket_bits <= 28:

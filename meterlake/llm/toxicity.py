@@ -57,7 +57,7 @@ class ClassifierChain:
         """Learn from `labels`, which has the id column and a 0/1 or boolean column per category.
 
         At most `max_examples` labelled documents are used, chosen by a hash of their id. Spark
-        screens their terms, and only counts of the telling ones reach the driver for the fit.
+        screens their terms, and only counts of the telling ones are collected for the fit.
 
         A null label leaves the example out of that category's fit. A repeated id is one example,
         with its least text and positive if any of its labels is; a null id is none. A category
@@ -181,7 +181,7 @@ def _telling_terms(examples: DataFrame, n_categories: int) -> tuple[str, ...]:
     """For each category, the terms with most evidence in the whole sample or without one fold."""
 
     def list_terms(texts: pa.Array) -> batches.Results:
-        return {"terms": [list(_terms_of(text)) for text in texts.to_pylist()]}
+        return {"terms": [" ".join(_terms_of(text)) for text in texts.to_pylist()]}
 
     def tallies(category: int) -> Column:
         outcome, views = F.col("outcomes")[category], []
@@ -192,9 +192,9 @@ def _telling_terms(examples: DataFrame, n_categories: int) -> tuple[str, ...]:
 
     counts = [tallies(category) for category in range(n_categories)]
     totals = examples.agg(*counts).first()
-    listed = batches.annotate(examples, F.col("text"), list_terms, "terms array<string>")
-    occurrences = listed.select(F.explode("terms").alias("term"), "outcomes", "fold")
-    by_term = materialize(occurrences.groupBy("term").agg(*counts))
+    listed = batches.annotate(examples, F.col("text"), list_terms, "terms string")
+    occurrences = listed.select(F.explode(F.split("terms", " ")).alias("term"), "outcomes", "fold")
+    by_term = materialize(occurrences.where(F.col("term") != "").groupBy("term").agg(*counts))
 
     chosen: set[str] = set()
     for name, views in totals.asDict().items():

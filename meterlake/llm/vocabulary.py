@@ -6,7 +6,7 @@ import os
 from pathlib import Path
 
 import regex
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 NORMALIZERS = [
     {"type": "NFC"},
@@ -54,7 +54,8 @@ class Vocabulary:
 
         pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._latin_words = regex.compile(pattern).findall
-        self._normalizer = Tokenizer.from_str(definition).normalizer
+        # White space only separates words, so there is no need to collapse it.
+        self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
     def words(self, chunk: str) -> list[str]:

@@ -112,4 +112,4 @@ def test_slices_are_bounded_and_keep_every_text_whole(monkeypatch):
     texts = ["abcd"] * 9 + ["x" * 99, "", "tail"]
     pieces = [piece.to_pylist() for piece in batches.slices([pa.array(texts), pa.array([])])]
     assert [text for piece in pieces for text in piece] == texts
-    assert all(len("".join(piece[1:])) < 10 for piece in pieces)
+    assert all(len("".join(piece[:-1])) < 10 for piece in pieces)
