@@ -33,6 +33,18 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, hash_column: str) -> Da
     the broadcast however many they are. More of them only let more other rows through, about one in
     twenty at 40 million, so the caller must compare what is left exactly.
     """
+    return _join_bloom_filter(rows, wanted, hash_column, "left_semi")
+
+
+def flag_possible_matches(
+    rows: DataFrame, wanted: DataFrame, hash_column: str, flag_column: str
+) -> DataFrame:
+    """All rows, with a flag that is true for those that `possible_matches` would keep."""
+    joined = _join_bloom_filter(rows, wanted, hash_column, "left")
+    return joined.select(*rows.columns, F.col("_word").isNotNull().alias(flag_column))
+
+
+def _join_bloom_filter(rows: DataFrame, wanted: DataFrame, hash_column: str, how: str) -> DataFrame:
     word = F.pmod(F.shiftright(hash_column, 6 * FILTER_BITS_PER_KEY), F.lit(FILTER_WORDS))
     # Each six bits of the hash pick one bit of the word.
     picks = [
@@ -42,7 +54,7 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, hash_column: str) -> Da
     bits = F.expr(" | ".join(picks))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), has_bits, "left_semi")
+    return rows.join(F.broadcast(words), has_bits, how)
 
 
 class Lookup:

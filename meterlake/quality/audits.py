@@ -11,7 +11,7 @@ from meterlake.functions.months import month_of, months_since
 from meterlake.functions.wallclock import HOUR, SECOND, from_micros, to_micros
 from meterlake.layers import silver
 from meterlake.operators import timeline
-from meterlake.operators.joins import join_null_safe, possible_matches
+from meterlake.operators.joins import flag_possible_matches, join_null_safe, possible_matches
 from meterlake.operators.reshape import as_rows, value_counts
 from meterlake.schemas import PAYMENT_CODES, RAW_TRIPS, ROUTE, TRIP_IDENTITY
 from meterlake.sources.scratch import materialize
@@ -164,18 +164,26 @@ def match_refunds(bronze: DataFrame) -> DataFrame:
     """Per month, the fares of valid trips before and after the refunds that cancel them.
 
     A refund repeats its trip with the opposite fare and cancels one copy of it. Both kinds are
-    counted under one key, so repeats on both sides are never paired up.
+    counted before they meet, so repeats on both sides are never paired up. A first pass reads only
+    the refunds. Trips that none of them can match are then summed by month where they lie.
     """
-    fare = F.col("fare_amount")
+    charge = F.struct(*TRIP_IDENTITY, F.abs("fare_amount").alias("fare"))
+    trip_hash = fingerprint(*TRIP_IDENTITY).alias("hash")
+    refunds = materialize(
+        silver.standard_names(bronze.where(F.col("fare_amount") < 0))
+        .groupBy(charge.alias("charge"), trip_hash)
+        .agg(F.count("*").alias("refunds"))
+    )
+    trips = silver.valid_trips(bronze).select("*", trip_hash)
     matched = (
-        silver.standard_names(bronze.where(silver.is_valid() | (fare < 0)))
-        .groupBy(*TRIP_IDENTITY, F.abs(fare).alias("fare"))
-        .agg(F.count_if(fare > 0).alias("trips"), F.count_if(fare < 0).alias("refunds"))
-        .where(F.col("trips") > 0)
+        flag_possible_matches(trips, refunds, "hash", "may_be_refunded")
+        .groupBy("year_month", F.when(F.col("may_be_refunded"), charge).alias("charge"))
+        .agg(F.count("*").alias("trips"), F.sum(cents("fare_amount")).alias("cents"))
+        .join(refunds, "charge", "left")
     )
-    cancelled = F.least("trips", "refunds")
-    gross, refunded = F.sum(cents("fare") * F.col("trips")), F.sum(cents("fare") * cancelled)
-    return matched.groupBy(month_of("pickup_datetime").alias("year_month")).agg(
+    cancelled = F.least("trips", F.zeroifnull("refunds"))
+    gross, refunded = F.sum("cents"), F.sum(cents("charge.fare") * cancelled)
+    return matched.groupBy("year_month").agg(
         F.sum("trips").alias("trips"),
         F.sum(cancelled).alias("refunded_trips"),
         gross.alias("gross_fare_cents"),

@@ -32,6 +32,7 @@ def test_query_copes_with_an_empty_dataset(spark, empty_dir, name):
     [
         "duplicate_trip_keys",
         "out_of_month_pickups",
+        "refund_matching",
         "fare_outliers_by_route",
         "impute_missing_metadata",
         "distribution_drift",

@@ -152,3 +152,15 @@ def test_a_sample_is_the_same_when_too_few_tickets_are_kept_at_first(spark, monk
     usual = sampling.stratified_sample(rows, ["stratum"], 10).toArrow()
     monkeypatch.setattr(sampling, "MARGIN", 0.5)
     assert_same_rows(sampling.stratified_sample(rows, ["stratum"], 10), usual)
+
+
+def test_flagging_keeps_every_row_and_marks_the_possible_matches(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 16)
+    rows = spark.range(2000).selectExpr("id", "xxhash64(id % 1000) AS hash")
+    wanted = rows.where("id < 100")
+    flagged = joins.flag_possible_matches(rows, wanted, "hash", "flag").collect()
+    marked = {row.id for row in flagged if row.flag}
+    assert sorted(row.id for row in flagged) == list(range(2000))
+    assert marked == {row.id for row in joins.possible_matches(rows, wanted, "hash").collect()}
+    assert marked >= {*range(100), *range(1000, 1100)}
+    assert len(marked) < 400
