@@ -50,6 +50,12 @@ def test_spans_are_reported_removed_or_cost_the_document(spark, items):
     assert by_id(benchmark.drop_contaminated(docs)) == list(enumerate(texts))[2:]
 
 
+def test_thousands_of_spans_are_removed_from_a_very_long_text(spark, items):
+    kept = [f"line {number} is clean, " for number in range(20_000)]
+    docs = documents(spark, ["lone ".join(["", *kept, ""])])
+    assert by_id(Benchmark(items).remove_spans(docs)) == [(0, "".join(kept))]
+
+
 def test_rows_with_the_same_or_no_id_are_judged_apart(spark, items):
     rows = [(1, "lone"), (1, "lone"), (1, "clean"), (None, "lone lone"), (None, "clean")]
     found = Benchmark(items).overlap(frame(spark, rows, "doc_id long, text string")).collect()
