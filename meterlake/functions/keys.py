@@ -13,6 +13,16 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(F.concat_ws("-", *texts))
 
 
+def packed_key(column: str) -> Column:
+    """A surrogate key as its 16 bytes, which halves what a shuffle of it moves.
+
+    Any other text becomes more than 16 bytes, so two packed keys are equal only if their texts are.
+    """
+    text, digest = F.col(column), F.unhex(column)
+    is_digest = (F.octet_length(text) == 32) & (F.lower(F.hex(digest)) == text)
+    return F.when(is_digest, digest).otherwise(F.concat(F.lit(bytes(17)), text.cast("binary")))
+
+
 def fingerprint(*columns: str) -> Column:
     """A fast 64-bit hash that tells (1, null) from (null, 1), which `xxhash64` alone does not."""
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

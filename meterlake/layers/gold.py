@@ -10,7 +10,8 @@ from meterlake.functions.keys import surrogate_key
 from meterlake.layers import silver, time_dimension
 from meterlake.operators.reshape import value_counts
 from meterlake.schemas import CODE_COLUMNS, FACT_TRIPS, TRIP_IDENTITY
-from meterlake.session import concurrently
+from meterlake.session import bounded_tasks, concurrently
+from meterlake.sources.scratch import materialize
 from meterlake.sources.warehouse import Warehouse
 
 UNKNOWN = "Unknown"
@@ -86,7 +87,9 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         )
         for name, table in warehouse.star_schema().items()
     ]
-    return reduce(DataFrame.union, sizes)
+    # A trip has two times, so no table has more than twice as many rows as the facts.
+    with bounded_tasks(warehouse.spark, 2 * warehouse.fact_trips.read().count()):
+        return materialize(reduce(DataFrame.union, sizes))
 
 
 def _store(

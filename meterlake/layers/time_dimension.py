@@ -15,7 +15,7 @@ from meterlake.functions.keys import surrogate_key
 from meterlake.functions.months import first_day, month_of
 from meterlake.functions.wallclock import date_of, day_of_week, hour_of, is_weekend
 from meterlake.operators.joins import Lookup
-from meterlake.session import concurrently
+from meterlake.session import bounded_tasks, concurrently
 from meterlake.sources.scratch import materialize_with
 from meterlake.sources.tables import MonthlyTable
 from meterlake.sources.warehouse import Warehouse
@@ -44,11 +44,12 @@ def dimension_rows(times: DataFrame) -> DataFrame:
 
 def rebuild(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace the dimension with the times of these silver trips."""
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.dim_datetime.replace(dimension_rows(distinct_times(trips))),
-        lambda: warehouse.datetime_crossings.replace(_crossings(trips)),
-    )
+    with bounded_tasks(warehouse.spark, _times(trips).count()):
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.dim_datetime.replace(dimension_rows(distinct_times(trips))),
+            lambda: warehouse.datetime_crossings.replace(_crossings(trips)),
+        )
 
 
 def calendar_months(warehouse: Warehouse, months: Collection[str]) -> dict[str, set[str]]:
@@ -91,7 +92,8 @@ def merge(
 
     is_needed = (F.col("change") == "deleted") & (F.col("full_datetime") == F.col("used"))
     changes = _differences(stored, _times(trips)).join(in_use.toDF("used"), is_needed, "left_anti")
-    changes = _apply(changes, dimension)
+    with bounded_tasks(warehouse.spark, stored.union(_times(trips)).count()):
+        changes = _apply(changes, dimension)
     if months & crossing_months:
         log.replace_months(_crossings(trips), months)
     key = surrogate_key("full_datetime").alias("datetime_key")

@@ -1,12 +1,13 @@
 """Trips that one cab could have driven back to back, standing in for vehicle ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import MINUTE, to_micros
 from meterlake.operators.reshape import as_rows
-from meterlake.operators.timeline import with_previous
+from meterlake.operators.timeline import with_previous, without_inner_ties
 from meterlake.schemas import ROUTE, TRIP_IDENTITY
+from meterlake.session import bounded_tasks
 from meterlake.sources.scratch import Relay, materialize
 
 
@@ -16,19 +17,29 @@ def chain_lengths(trips: DataFrame, max_wait: int = 15 * MINUTE) -> DataFrame:
     A dropoff links to a pickup of the same vendor in the same zone if it comes at most `max_wait`
     later with nothing else of that vendor there in between. A trip without links is a chain too.
     """
-    rides = _numbered_rides(trips)
-    links = materialize(_links(rides, max_wait))
+    with bounded_tasks(trips.sparkSession, 2 * trips.count()):
+        rides = _numbered_rides(trips)
+        links = _with_first_marked(materialize(_links(rides, max_wait)))
+        longer = _followed_to_the_end(links).where("is_first")
 
-    linked = links.select(F.explode(F.array("ride", "reached")).alias("ride"))
-    alone = rides.drop(*ROUTE).join(linked, "ride", "left_anti").withColumn("steps", F.lit(0))
-    successors = links.select(F.col("reached").alias("ride"))
-    longer = _followed_to_the_end(links).join(successors, "ride", "left_anti").drop("reached")
+    def tally(rows: DataFrame, length: Column, span: Column, sign: int) -> DataFrame:
+        return rows.groupBy("vendor_id", length.cast("long").alias("chain_length")).agg(
+            (sign * F.count("*")).alias("chains"),
+            F.sum((sign * span).cast("decimal(19, 0)")).alias("spans"),
+        )
 
-    span = (F.col("end") - F.col("start")) / MINUTE
+    # The rides on their own are all rides, less those that follow another or start a longer chain.
+    span, one = F.col("end") - F.col("start"), F.lit(1)
     return (
-        longer.unionByName(alone)
-        .groupBy("vendor_id", (F.col("steps") + 1).alias("chain_length"))
-        .agg(F.count("*").alias("chains"), F.avg(span).alias("avg_span_minutes"))
+        tally(longer, F.col("steps") + 1, span, 1)
+        .union(tally(rides, one, span, 1))
+        .union(tally(links, one, F.col("next_duration"), -1))
+        .union(tally(links.where("is_first"), one, F.col("duration"), -1))
+        .groupBy("vendor_id", "chain_length")
+        .agg(F.sum("chains").alias("chains"), F.sum("spans").cast("double").alias("spans"))
+        .where(F.col("chains") > 0)
+        .withColumn("avg_span_minutes", F.try_divide("spans", "chains") / MINUTE)
+        .drop("spans")
     )
 
 
@@ -46,53 +57,63 @@ def _numbered_rides(trips: DataFrame) -> DataFrame:
 def _links(rides: DataFrame, max_wait: int) -> DataFrame:
     """Each `ride` that has a successor with its `start`, and that one as `reached` with its `end`.
 
-    At one instant dropoffs come before pickups, so only the last ride to arrive and the first to
-    leave can link. The others are aggregated away before anything is sorted.
+    Their lengths in time are `duration` and `next_duration`. At one instant dropoffs come before
+    pickups, so only the last ride to arrive and the first to leave can link. Where a day is crowded
+    the others are aggregated away before it is sorted.
     """
-    ends = [
-        {"zone": F.col("dropoff_location_id"), "time": F.col("end"), "arrives": True},
-        {"zone": F.col("pickup_location_id"), "time": F.col("start"), "arrives": False},
-    ]
-    arrives = F.col("arrives")
-    last_in = F.max(F.when(arrives, F.struct("start", "pickup_location_id", "ride")))
-    first_out = F.min(F.when(~arrives, F.struct("end", "dropoff_location_id", "ride")))
-    instants = materialize(
-        rides.select("*", as_rows(ends))
-        .groupBy("vendor_id", "zone", "time")
-        .agg(
-            last_in.ride.alias("ride"),
-            last_in.start.alias("start"),
-            first_out.ride.alias("reached"),
-            first_out.end.alias("end"),
-        )
-    )
-    carried, previous = ("ride", "start", "reached"), F.col("previous")
-    still_waiting = F.when(previous.reached.isNull(), previous)
-    arrival = F.when(F.isnull("ride"), still_waiting).otherwise(F.struct("time", *carried))
+
+    def stop(leaves: bool, time: str, other_time: str, zone: str, other_zone: str) -> dict:
+        return {
+            "zone": F.col(zone),
+            "time": F.col(time),
+            "leaves": leaves,
+            "to_other_end": F.col(other_time) - F.col(time),
+            "other_zone": F.col(other_zone),
+        }
+
+    ends = [stop(True, "start", "end", *ROUTE), stop(False, "end", "start", *reversed(ROUTE))]
+    place, at_ties = ["vendor_id", "zone"], ["to_other_end", "other_zone", "ride"]
+    stops = rides.select("vendor_id", "ride", as_rows(ends))
+    stops = without_inner_ties(stops, [*place, "leaves"], "time", *at_ties)
+    arrival = F.col("previous")
     return (
-        with_previous(instants, ["vendor_id", "zone"], "time", *carried)
-        .where(F.col("time") - arrival.time <= max_wait)
-        .select("vendor_id", arrival.ride, arrival.start, "reached", "end")
-        .toDF("vendor_id", "ride", "start", "reached", "end")
-        .dropna(subset=["ride", "reached"])
+        with_previous(stops, place, "time", "leaves", *at_ties)
+        .where(F.col("leaves") & ~arrival.leaves & (F.col("time") - arrival.time <= max_wait))
+        .select(
+            "vendor_id",
+            arrival.ride.alias("ride"),
+            (arrival.time + arrival.to_other_end).alias("start"),
+            (-arrival.to_other_end).alias("duration"),
+            F.col("ride").alias("reached"),
+            (F.col("time") + F.col("to_other_end")).alias("end"),
+            F.col("to_other_end").alias("next_duration"),
+        )
     )
 
 
+def _with_first_marked(links: DataFrame) -> DataFrame:
+    """Add `is_first`: whether no other link leads to this one."""
+    successors = links.select(F.col("reached").alias("ride"), F.lit(False).alias("is_first"))
+    return materialize(links.join(successors, "ride", "left").fillna({"is_first": True}))
+
+
 def _followed_to_the_end(links: DataFrame) -> DataFrame:
     """The links stretched until `reached` is the last ride of the chain, `steps` further on.
 
     By pointer jumping: each pass doubles how far a ride sees, so n links take log2(n) passes.
     """
-    moving = links.withColumn("steps", F.lit(1).cast("long"))
+    moving = links.drop("duration", "next_duration").withColumn("steps", F.lit(1).cast("long"))
     arrived, passes = moving.limit(0), Relay()
     while True:
-        ahead = moving.union(arrived).select("ride", "reached", "end", "steps")
+        ahead = moving.unionByName(arrived).where(~F.col("is_first"))
+        ahead = ahead.select("ride", "reached", "end", "steps")
         ahead = ahead.toDF("reached", "beyond", "later_end", "more_steps")
         jumped = passes.materialize(
             moving.join(ahead, "reached", "left").select(
                 "vendor_id",
                 "ride",
                 "start",
+                "is_first",
                 F.coalesce("beyond", "reached").alias("reached"),
                 F.coalesce("later_end", "end").alias("end"),
                 (F.col("steps") + F.zeroifnull("more_steps")).alias("steps"),
@@ -103,5 +124,5 @@ def _followed_to_the_end(links: DataFrame) -> DataFrame:
         moving = jumped.where("is_moving").drop("is_moving")
         at_the_end = jumped.where(~F.col("is_moving")).drop("is_moving")
         if moving.isEmpty():
-            return arrived.union(at_the_end)
-        arrived = arrived.union(materialize(at_the_end))
+            return arrived.unionByName(at_the_end)
+        arrived = arrived.unionByName(materialize(at_the_end))

@@ -44,17 +44,40 @@ def _full_slices(sliced: DataFrame, keys: Sequence[str]) -> Lookup:
     return Lookup(sliced.groupBy(*keys, "slice").agg(is_full).where("is_full"))
 
 
+def without_inner_ties(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
+    """On a key's days that are too full, keep only the first and last row of each time.
+
+    Rows of one time are in order of `columns`, which name all but the keys and the time.
+    """
+    cell, row = [*keys, "slice"], F.struct(*columns)
+    sliced = rows.withColumn("slice", slot_of(time, DAY))
+    full = _full_slices(sliced, keys)
+    if not full.size:
+        return rows
+    outer = materialize(
+        full.attach_to(sliced, cell, "left_semi")
+        .groupBy(*keys, time)
+        .agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("outer"))
+        .select(*keys, time, F.inline("outer"))
+    )
+    return full.attach_to(sliced, cell, "left_anti").select(*rows.columns).unionByName(outer)
+
+
 def with_previous(instants: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
-    """Add `previous`: the time and `columns` of the key's row before this one, however far back."""
+    """Add `previous`: the time and `columns` of the key's row before this one, however far back.
+
+    Rows of one time are in order of `columns`. No slice can part them, so where they may be many,
+    pass them through `without_inner_ties` first.
+    """
     sliced, row = in_slices(instants, keys, time), F.struct(time, *columns)
     carried = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*[F.max_by(name, time).alias(name) for name in (time, *columns)])
-        .select(*keys, "slice", F.lag(row).over(Window.partitionBy(*keys).orderBy("slice")))
+        sliced.groupBy("slice", *keys)
+        .agg(F.max(row).alias("last"))
+        .select(*keys, "slice", F.lag("last").over(Window.partitionBy(*keys).orderBy("slice")))
         .toDF(*keys, "slice", "carried")
     )
-    within = F.lag(row).over(Window.partitionBy(*keys, "slice").orderBy(time))
-    joined = sliced.join(carried, [*keys, "slice"])
+    within = F.lag(row).over(Window.partitionBy("slice", *keys).orderBy(time, *columns))
+    joined = sliced.join(carried, ["slice", *keys])
     return joined.withColumn("previous", F.coalesce(within, "carried")).drop("slice", "carried")
 
 

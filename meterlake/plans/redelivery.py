@@ -12,7 +12,7 @@ from meterlake.layers import bronze, gold, silver
 from meterlake.operators.joins import join_null_safe
 from meterlake.quality import gate, rules
 from meterlake.schemas import BOOLEAN, BRONZE_TRIPS, LONG, RAW_TRIPS, TEXT, schema_of
-from meterlake.session import concurrently
+from meterlake.session import bounded_tasks, concurrently
 from meterlake.sources.dataset import months_in
 from meterlake.sources.drift import conform_trips, unknown_columns
 from meterlake.sources.scratch import materialize
@@ -104,10 +104,9 @@ def compare(first_published: DataFrame, later: Redeliveries) -> DataFrame:
     delivered = first_published.where(F.col("year_month").isin(later.months))
     old = delivered.join(manifest, "year_month").withColumn("is_new", F.lit(False))
     new = later.all_rows().withColumn("is_new", F.lit(True))
-    before, after = F.col("before"), F.col("after")
+    rows, before, after = old.unionByName(new), F.col("before"), F.col("after")
     differences = (
-        old.unionByName(new)
-        .groupBy("delivery_id", *RAW_TRIPS.names)
+        rows.groupBy("delivery_id", *RAW_TRIPS.names)
         .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
         .groupBy("delivery_id")
         .agg(
@@ -117,6 +116,8 @@ def compare(first_published: DataFrame, later: Redeliveries) -> DataFrame:
             F.sum((after - before) * cents("total_amount")).alias("total_change_cents"),
         )
     )
+    with bounded_tasks(rows.sparkSession, rows.count()):
+        differences = materialize(differences)
     return manifest.join(differences, "delivery_id", "left").fillna(0)
 
 

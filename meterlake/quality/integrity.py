@@ -15,12 +15,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from meterlake.functions.keys import packed_key
 from meterlake.functions.months import month_of
 from meterlake.layers import time_dimension
 from meterlake.layers.silver import SILVER_VIEW
 from meterlake.operators.reshape import as_rows, value_counts
 from meterlake.schemas import CODE_COLUMNS, FAULT, PAYMENT_CODES, ROUTE
-from meterlake.session import concurrently
+from meterlake.session import bounded_tasks, concurrently
 from meterlake.sources import files
 from meterlake.sources.tables import Table, from_records
 from meterlake.sources.warehouse import Warehouse
@@ -101,16 +102,17 @@ def _check(warehouse: Warehouse, standing: list[Row]) -> IntegrityReport:
     calendar = untested(TIMES, warehouse.dim_datetime.months()).union(*reach.values())
     standing = [t for t in standing if t.part == FACTS or t.year_month not in calendar]
 
-    facts = warehouse.fact_trips.read_months(months)
-    times = warehouse.dim_datetime.read_months(calendar)
-    of_codes, of_times, *of_trips = concurrently(
-        warehouse.spark,
-        _code_faults(warehouse, facts, months).collect,
-        _key_faults(TIMES, times, F.trunc("trip_date", "month")).collect,
-        _key_faults(FACTS, facts, F.col("year_month")).collect,
-        _silver_faults(warehouse.silver_trips.read_months(months)).collect,
-        _time_key_faults(facts, times).collect,
-    )
+    facts = _packed(warehouse.fact_trips.read_months(months), KEYS[FACTS], *TIME_KEYS)
+    times = _packed(warehouse.dim_datetime.read_months(calendar), KEYS[TIMES])
+    with bounded_tasks(warehouse.spark, len(TIME_KEYS) * facts.count()):
+        of_codes, of_times, *of_trips = concurrently(
+            warehouse.spark,
+            _code_faults(warehouse, facts, months).collect,
+            _key_faults(TIMES, times, F.trunc("trip_date", "month")).collect,
+            _key_faults(FACTS, facts, F.col("year_month")).collect,
+            _silver_faults(warehouse.silver_trips.read_months(months)).collect,
+            _time_key_faults(facts, times).collect,
+        )
     found = {TIMES: of_times, FACTS: [fault for faults in of_trips for fault in faults]}
     tested = [row.asDict() for row in standing] + [
         {
@@ -131,6 +133,10 @@ def _check(warehouse: Warehouse, standing: list[Row]) -> IntegrityReport:
     return IntegrityReport(warehouse.test_results.read(), errors)
 
 
+def _packed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.withColumns({key: packed_key(key) for key in keys})
+
+
 def _relied_on(
     warehouse: Warehouse, reach: dict[str, set[str]], calendar: set[str]
 ) -> dict[tuple[str, str], list[str]]:

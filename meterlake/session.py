@@ -1,14 +1,29 @@
 """Starting a Spark session and running independent jobs on it side by side."""
 
+import math
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+MAX_TASK_BYTES = 16 * 2**20
+MAX_TASK_ROWS = 1_000_000
+MAX_OPEN_FILES = 48
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+# Per session and setting: its own value, then that of each open block in order of opening.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
 
 
 def build_session(
@@ -49,15 +64,63 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+    """Apply session settings for the length of a block.
+
+    Blocks of several threads may overlap and end in any order: the newest open one holds, and the
+    last to end restores what the session had.
+    """
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _overrides_lock:
+            for name, value in settings.items():
+                values = _overrides.setdefault((spark, name), {None: spark.conf.get(name, None)})
+                values[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides.get((spark, name), {})
+    if block not in values:
+        return
+    del values[block]
+    *earlier, value = values.values()
+    if not earlier:
+        del _overrides[spark, name]
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Give the jobs of a block, which shuffle up to `rows` rows, more tasks and not larger ones.
+
+    Where keys are nearly all different, a task that groups or sorts holds all that it reads, at ten
+    times its size in Parquet. A session that already has smaller tasks keeps them.
+    """
+    partitions = max(int(spark.conf.get(_PARTITIONS)), math.ceil(rows / MAX_TASK_ROWS))
+    sizes = {name: str(min(_bytes(spark.conf.get(name)), MAX_TASK_BYTES)) for name in _TASK_SIZES}
+    return overridden(spark, sizes | {_PARTITIONS: str(partitions)})
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the partitioned writes of a block pass each row straight to an open file of its folder.
+
+    Spark would otherwise first sort all rows of a task by folder. An open file holds at most one
+    row group in memory. A task that meets `MAX_OPEN_FILES` folders sorts its remaining rows.
+    """
+    settings = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),
+        "parquet.block.size": str(MAX_TASK_BYTES),
+    }
+    return overridden(spark, settings)

@@ -12,13 +12,17 @@ from typing import Any, ClassVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlake.functions.months import checked_months
+from meterlake.session import unsorted_writes
 from meterlake.sources import files
 
+# Hex keys are most of a fact. Zstandard halves them, whereas Snappy leaves them as they are.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def from_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
@@ -73,7 +77,8 @@ class MonthlyTable(Table):
     """A table with one folder per month, so that a month is read or replaced on its own.
 
     New files are staged and swapped in when the job commits: a write that fails leaves the old
-    rows in place. Nothing is shuffled on the way, so a large month is written by many tasks.
+    rows in place. Nothing is shuffled or sorted on the way, so a large month is written by many
+    tasks and none has to hold its rows.
     """
 
     partition_by: ClassVar[tuple[str, ...]] = ("year_month",)
@@ -128,23 +133,24 @@ class MonthlyTable(Table):
         self.replace_months(rows, self.months())
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def replace_months(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Replace every month that occurs in `rows`, and clear those of `months` that do not."""
         old_files = self.witnesses(months)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over months without new rows, so their old files survive it.
         for old_file in old_files.values():
             if files.exists(self.spark, old_file):
                 folder = old_file.rpartition("/")[0]
                 self._scan([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self._fed_by_stream():
             raise RuntimeError(f"{self.path} is fed by a stream, so batch jobs cannot write to it")
-        return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        with unsorted_writes(rows.sparkSession):
+            writer.mode(mode).options(**COMPRESSION, **options).parquet(self.path)
 
     def _fed_by_stream(self) -> bool:
         """A streaming sink lists its committed files in a log, and only those count."""

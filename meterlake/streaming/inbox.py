@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schemas import BRONZE_TRIPS
-from meterlake.session import overridden
+from meterlake.session import overridden, unsorted_writes
 from meterlake.sources import files
 from meterlake.streaming.jobs import StreamJob
 
@@ -41,7 +41,9 @@ def replay(history: DataFrame, inbox: str, job: StreamJob) -> None:
     choices = F.map_from_arrays(F.lit(list(plan)), F.lit(list(plan.values())))[F.col("year_month")]
     in_turn = F.monotonically_increasing_id() + F.spark_partition_id()
     number = F.get(choices, (in_turn % F.size(choices)).cast("int"))
-    history.select(*job.reads, number.alias("waiting")).write.partitionBy("waiting").parquet(inbox)
+    numbered = history.select(*job.reads, number.alias("waiting"))
+    with unsorted_writes(history.sparkSession):
+        numbered.write.partitionBy("waiting").parquet(inbox)
 
     # Every state partition costs files in every batch, and Spark never coalesces them.
     needed = max(MIN_STATE_PARTITIONS, sum(sizes.values()) // MIN_ROWS_PER_STATE_PARTITION)

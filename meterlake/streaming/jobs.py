@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterlake.schemas import BRONZE_TRIPS
-from meterlake.session import overridden
+from meterlake.session import overridden, unsorted_writes
 from meterlake.sources.tables import Table, from_records
 from meterlake.streaming import sinks
 
@@ -59,17 +59,21 @@ class StreamJob(ABC):
 
     def _run(self, writers: list[DataStreamWriter]) -> None:
         started: list[StreamingQuery] = []
-        try:
-            with overridden(self.spark, _SETTINGS | self.settings):
-                for writer in writers:
-                    started.append(writer.start())
-            running = started
-            while running:
-                running = [q for q in running if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
-                self._after_batches()
-        finally:
-            for query in started:
-                query.stop()
+        # A file sink looks up this session's settings in every batch, not only when it starts.
+        with unsorted_writes(self.spark):
+            try:
+                with overridden(self.spark, _SETTINGS | self.settings):
+                    for writer in writers:
+                        started.append(writer.start())
+                self._await(started)
+            finally:
+                for query in started:
+                    query.stop()
+
+    def _await(self, running: list[StreamingQuery]) -> None:
+        while running:
+            running = [q for q in running if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
+            self._after_batches()
 
     def _after_batches(self) -> None:
         """Called every few seconds while the streams run, and once they have ended."""
