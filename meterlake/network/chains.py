@@ -1,11 +1,14 @@
 """Trips that one cab could have driven back to back, standing in for vehicle ids."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import MINUTE, to_micros
 from meterlake.operators.reshape import as_rows
-from meterlake.operators.timeline import with_previous, without_inner_ties
+from meterlake.operators.timeline import in_slices, with_previous, without_inner_ties
 from meterlake.schemas import ROUTE, TRIP_IDENTITY
 from meterlake.session import bounded_tasks
 from meterlake.sources.scratch import Relay, materialize
@@ -19,8 +22,11 @@ def chain_lengths(trips: DataFrame, max_wait: int = 15 * MINUTE) -> DataFrame:
     """
     with bounded_tasks(trips.sparkSession, 2 * trips.count()):
         rides = _numbered_rides(trips)
-        links = _with_first_marked(materialize(_links(rides, max_wait)))
-        longer = _followed_to_the_end(links).where("is_first")
+        links = materialize(_links(rides, max_wait))
+        runs = materialize(_runs_within_slices(links, max_wait))
+        parts = runs.where(~F.col("is_whole")).drop("is_whole")
+        joined = _followed_to_the_end(_with_first_marked(parts)).where("is_first")
+    longer = runs.where("is_whole").drop("is_whole").unionByName(joined.drop("is_first"))
 
     def tally(rows: DataFrame, length: Column, span: Column, sign: int) -> DataFrame:
         return rows.groupBy("vendor_id", length.cast("long").alias("chain_length")).agg(
@@ -34,7 +40,7 @@ def chain_lengths(trips: DataFrame, max_wait: int = 15 * MINUTE) -> DataFrame:
         tally(longer, F.col("steps") + 1, span, 1)
         .union(tally(rides, one, span, 1))
         .union(tally(links, one, F.col("next_duration"), -1))
-        .union(tally(links.where("is_first"), one, F.col("duration"), -1))
+        .union(tally(longer, one, F.col("duration"), -1))
         .groupBy("vendor_id", "chain_length")
         .agg(F.sum("chains").alias("chains"), F.sum("spans").cast("double").alias("spans"))
         .where(F.col("chains") > 0)
@@ -91,38 +97,67 @@ def _links(rides: DataFrame, max_wait: int) -> DataFrame:
     )
 
 
-def _with_first_marked(links: DataFrame) -> DataFrame:
-    """Add `is_first`: whether no other link leads to this one."""
-    successors = links.select(F.col("reached").alias("ride"), F.lit(False).alias("is_first"))
-    return materialize(links.join(successors, "ride", "left").fillna({"is_first": True}))
+def _runs_within_slices(links: DataFrame, max_wait: int) -> DataFrame:
+    """One row per run of `steps` successive links within a vendor's slice of time.
+
+    It has the `ride`, `start` and `duration` of its first link and the `reached` and `end` of its
+    last. A run `is_whole` if a link before or after it would have lain in the same slice. Nearly
+    all are, so few are left to be joined across slices.
+    """
+
+    # Nested, so that it is sent by value and executors need no copy of this package.
+    def follow(part: pa.Table) -> pa.Table:
+        ahead = pc.index_in(part["reached"], part["ride"]).fill_null(-1).to_numpy()
+        last = np.where(ahead >= 0, ahead, np.arange(len(part)))
+        further = (ahead >= 0).astype(np.int64)
+        while further[last].any():
+            further, last = further + further[last], last[last]
+        time, start, end = (part[name].to_numpy() for name in ("time", "start", "end"))
+        runs = {name: part[name] for name in ("vendor_id", "ride", "start", "duration")} | {
+            "reached": part["reached"].take(last),
+            "end": end[last],
+            "steps": further + 1,
+            "is_whole": (start >= time.min()) & (time.max() - end[last] >= max_wait),
+        }
+        return pa.table(runs).filter(pc.invert(pc.is_in(part["ride"], part["reached"])))
+
+    timed = links.withColumn("time", F.col("end") - F.col("next_duration")).drop("next_duration")
+    schema = timed.drop("time").schema.toNullable().add("steps", "long").add("is_whole", "boolean")
+    slices = in_slices(timed, ["vendor_id"], "time").groupBy("vendor_id", "slice")
+    return slices.applyInArrow(follow, schema)
+
+
+def _with_first_marked(runs: DataFrame) -> DataFrame:
+    """Add `is_first`: whether no other run leads to this one."""
+    successors = runs.select(F.col("reached").alias("ride"), F.lit(False).alias("is_first"))
+    return materialize(runs.join(successors, "ride", "left").fillna({"is_first": True}))
 
 
-def _followed_to_the_end(links: DataFrame) -> DataFrame:
-    """The links stretched until `reached` is the last ride of the chain, `steps` further on.
+def _followed_to_the_end(runs: DataFrame) -> DataFrame:
+    """The runs stretched until `reached` is the last ride of the chain, `steps` further on.
 
-    By pointer jumping: each pass doubles how far a ride sees, so n links take log2(n) passes.
+    By pointer jumping: each pass doubles how far a ride sees, so n runs take log2(n) passes.
     """
-    moving = links.drop("duration", "next_duration").withColumn("steps", F.lit(1).cast("long"))
+    moving = runs.withColumn("is_moving", F.lit(True))
     arrived, passes = moving.limit(0), Relay()
     while True:
         ahead = moving.unionByName(arrived).where(~F.col("is_first"))
-        ahead = ahead.select("ride", "reached", "end", "steps")
-        ahead = ahead.toDF("reached", "beyond", "later_end", "more_steps")
+        ahead = ahead.select("ride", "reached", "end", "steps", "is_moving")
+        ahead = ahead.toDF("reached", "beyond", "later_end", "more_steps", "goes_on")
         jumped = passes.materialize(
             moving.join(ahead, "reached", "left").select(
                 "vendor_id",
                 "ride",
                 "start",
+                "duration",
                 "is_first",
                 F.coalesce("beyond", "reached").alias("reached"),
                 F.coalesce("later_end", "end").alias("end"),
                 (F.col("steps") + F.zeroifnull("more_steps")).alias("steps"),
-                # A ride ahead that sees less far than this one has seen the end.
-                F.col("more_steps").eqNullSafe(F.col("steps")).alias("is_moving"),
+                F.coalesce("goes_on", F.lit(False)).alias("is_moving"),
             )
         )
-        moving = jumped.where("is_moving").drop("is_moving")
-        at_the_end = jumped.where(~F.col("is_moving")).drop("is_moving")
+        moving, at_the_end = jumped.where("is_moving"), jumped.where(~F.col("is_moving"))
         if moving.isEmpty():
-            return arrived.unionByName(at_the_end)
+            return arrived.unionByName(at_the_end).drop("is_moving")
         arrived = arrived.unionByName(materialize(at_the_end))

@@ -225,6 +225,32 @@ def test_linking_trips_stores_each_only_once(spark, monkeypatch):
     assert sum(copy.count() for copy in stored) == len(rides)
 
 
+def back_to_back(start: datetime, count: int, first_zone: int = 0) -> list[dict]:
+    return [
+        builders.trip(start + timedelta(minutes=12 * n), pulocationid=zone, dolocationid=zone + 1)
+        for n, zone in enumerate(range(first_zone, first_zone + count))
+    ]
+
+
+def test_links_within_a_day_are_not_written_pass_after_pass(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        write(writer, path)
+        written.extend(pq.read_metadata(file).num_rows for file in Path(path).glob("*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rides = back_to_back(datetime(2023, 1, 1), 100)
+    assert chains.chain_lengths(builders.valid(spark, rides)).collect() == [(1, 100, 1, 1198.0)]
+    assert sum(written) < 2.1 * len(rides)
+
+
+def test_chains_are_joined_wherever_midnight_cuts_them(spark):
+    starts = [datetime(2023, 1, 1, 22) + timedelta(minutes=minute) for minute in range(180)]
+    rides = [ride for n, start in enumerate(starts) for ride in back_to_back(start, 4, 10 * n)]
+    assert chains.chain_lengths(builders.valid(spark, rides)).collect() == [(1, 4, 180, 46.0)]
+
+
 def test_crowded_days_give_the_same_chains(spark, awkward_dir, monkeypatch):
     expected = chains.chain_lengths(read_trips(spark, awkward_dir))
     monkeypatch.setattr(timeline, "MAX_SLICE_ROWS", 8)
