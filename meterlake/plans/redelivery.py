@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents
@@ -99,16 +99,21 @@ def compare(first_published: DataFrame, later: Redeliveries) -> DataFrame:
     """Per file, the rows it would keep, remove and add, and the change in revenue.
 
     Rows have no id, so they are compared by content and count: an edit is a removal and an add.
+    A row is held once, with a count for each version of its month, however many files that has.
     """
-    manifest = later.files.drop("delivered_at")
+    by_month = Window.partitionBy("year_month").orderBy("delivery_id")
+    manifest = later.files.drop("delivered_at").withColumn("version", F.row_number().over(by_month))
+    versions = range(1 + (manifest.agg(F.max("version")).first()[0] or 0))
     delivered = first_published.where(F.col("year_month").isin(later.months))
-    old = delivered.join(manifest, "year_month").withColumn("is_new", F.lit(False))
-    new = later.all_rows().withColumn("is_new", F.lit(True))
-    rows, before, after = old.unionByName(new), F.col("before"), F.col("after")
+    new = later.all_rows().join(manifest.drop("year_month"), "delivery_id").drop("delivery_id")
+    rows = delivered.withColumn("version", F.lit(0)).unionByName(new)
+    copies = F.array(*[F.count_if(F.col("version") == version) for version in versions])
+    before, after = F.col("copies")[0], F.col("after")
     differences = (
-        rows.groupBy("delivery_id", *RAW_TRIPS.names)
-        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
-        .groupBy("delivery_id")
+        rows.groupBy("year_month", *RAW_TRIPS.names)
+        .agg(copies.alias("copies"))
+        .select("*", F.posexplode("copies").alias("version", "after"))
+        .groupBy("year_month", "version")
         .agg(
             F.sum(F.least(before, after)).alias("unchanged_rows"),
             F.sum(F.greatest(before - after, F.lit(0))).alias("removed_rows"),
@@ -118,7 +123,8 @@ def compare(first_published: DataFrame, later: Redeliveries) -> DataFrame:
     )
     with bounded_tasks(rows.sparkSession, rows.count()):
         differences = materialize(differences)
-    return manifest.join(differences, "delivery_id", "left").fillna(0)
+    compared = manifest.join(differences, ["year_month", "version"], "left").fillna(0)
+    return compared.select("delivery_id", *differences.drop("version").columns)
 
 
 def publish_newest_passing(
