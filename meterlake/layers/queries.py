@@ -99,7 +99,7 @@ def export_trip_mart(
     """The exported wide table of trips with all their labels."""
     dataset = Dataset(spark, data_dir)
     rows = marts.trip_mart_rows(
-        read_trips(spark, data_dir),
+        silver.valid_trips(dataset.trips_by_month()),
         read_locations(spark, data_dir),
         dataset.lookup("vendor_lookup"),
         dataset.lookup("payment_lookup"),

@@ -113,6 +113,11 @@ def _bytes(size: str) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def can_keep_open(folders: int) -> bool:
+    """Whether a task of `unsorted_writes` can write to so many folders without sorting."""
+    return folders < MAX_OPEN_FILES
+
+
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the partitioned writes of a block pass each row straight to an open file of its folder.
 

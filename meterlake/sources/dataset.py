@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from meterlake import schemas
 from meterlake.functions.months import checked_months
 from meterlake.sources import files
+from meterlake.sources.tables import gathered_by_month
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,10 @@ class Dataset:
         """Raw meter records as first published, labelled with the month of their file."""
         return self._read("trip_records", schemas.BRONZE_TRIPS)
 
+    def trips_by_month(self) -> DataFrame:
+        """`trips` for a job that writes them by month, however many months their files mix."""
+        return gathered_by_month(self.trips())
+
     def redeliveries(self) -> DataFrame:
         """The records of files that came later, by `delivery_id`, with their drifted columns."""
         return self.as_stored("trip_redeliveries")

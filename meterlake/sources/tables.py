@@ -3,7 +3,7 @@
 import io
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlake.functions.months import checked_months
-from meterlake.session import unsorted_writes
+from meterlake.session import can_keep_open, unsorted_writes
 from meterlake.sources import files
 
 # Hex keys are most of a fact. Zstandard halves them, whereas Snappy leaves them as they are.
@@ -37,6 +37,16 @@ def log_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def gathered_by_month(rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
+    """The same rows, laid out so that a task can write them by month without holding them.
+
+    Rows of few months stay where they are. Those of more months than a task keeps open are shuffled
+    into tasks of bounded size, a large month into many. `months` spares looking for their months.
+    """
+    count = rows.select("year_month").distinct().count() if months is None else len(months)
+    return rows if can_keep_open(count) else rows.hint("rebalance", "year_month")
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. It reads as empty until something is written."""

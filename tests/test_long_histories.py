@@ -1,6 +1,11 @@
 """What a task holds must not grow with the number of months or of their later files."""
 
+from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterlake import session
 from meterlake.catalog import all_queries
@@ -8,6 +13,8 @@ from meterlake.plans import redelivery
 from tests import builders
 
 QUERIES = all_queries()
+OPEN_FILES = 3
+MONTHS = [f"2023-{number:02d}" for number in range(1, 2 * OPEN_FILES + 1)]
 
 
 def later_files(months: list[str], days: list[int]) -> dict[str, list]:
@@ -36,3 +43,46 @@ def test_a_month_is_grouped_once_however_often_it_comes_again(spark, tmp_path, m
         (n, "2023-01", min(n, 8), max(8 - n, 0), max(n - 8, 0), 1550 * (n - 8)) for n in days
     ]
     assert grouped == [len(first) + sum(days)]
+
+
+@pytest.fixture
+def mixed_dir(tmp_path) -> str:
+    """A dataset whose files mix all months. Each came again, and the first half is complete."""
+    trips = [row for month in MONTHS for row in builders.month_of_trips(month)]
+    trips += [builders.trip(f"{month}-09", seconds=0) for month in MONTHS]
+    passed = {"task_name": "test_models", "try_number": 1, "task_state": "success"}
+    attempts = [passed | {"attempt_id": n, "year_month": MONTHS[n]} for n in range(OPEN_FILES)]
+    later = later_files(MONTHS, [3] * len(MONTHS))
+    return builders.write_dataset(tmp_path, trip_records=trips, task_attempts=attempts, **later)
+
+
+@pytest.fixture
+def most_months(spark, mixed_dir, monkeypatch):
+    """Run a query with few open files; gives the most months that a task wrote to some tables."""
+    seen, write = defaultdict(list), DataFrameWriter.parquet
+
+    def noted(writer, path):
+        earlier, folders = set(Path(path).glob("*/part-*")), defaultdict(set)
+        write(writer, path)
+        for file in set(Path(path).glob("*/part-*")) - earlier:
+            folders[file.name.split("-")[1]].add(file.parent)
+        seen[Path(path).name].extend(map(len, folders.values()))
+
+    def run(query: str, *tables: str) -> int:
+        # These keep tiny months apart, as their size would keep real ones.
+        settings = {
+            "spark.sql.shuffle.partitions": "13",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        }
+        with session.overridden(spark, settings):
+            QUERIES[query](spark, mixed_dir)
+        return max(max(seen[table]) for table in tables)
+
+    monkeypatch.setattr(session, "MAX_OPEN_FILES", OPEN_FILES)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return run
+
+
+def test_the_mart_of_a_long_history_is_exported_unsorted(most_months):
+    assert most_months("export_trip_mart", "trip_mart") < OPEN_FILES
