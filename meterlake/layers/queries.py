@@ -41,14 +41,14 @@ def quarantine_rejected_trips(
 ) -> DataFrame:
     """The stored quarantine: every raw row that cleaning removes, with the reasons."""
     warehouse = Warehouse(spark, warehouse_dir)
-    silver.quarantine(warehouse, Dataset(spark, data_dir).trips())
+    silver.quarantine(warehouse, Dataset(spark, data_dir).trips_by_month())
     return warehouse.quarantine.read()
 
 
 def fact_trips(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored fact table: keys and measures of every valid trip."""
     facts = Warehouse(spark, warehouse_dir).fact_trips
-    facts.replace(gold.fact_rows(read_trips(spark, data_dir)))
+    facts.replace(gold.fact_rows(silver.valid_trips(Dataset(spark, data_dir).trips_by_month())))
     return facts.read()
 
 

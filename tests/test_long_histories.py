@@ -86,3 +86,11 @@ def most_months(spark, mixed_dir, monkeypatch):
 
 def test_the_mart_of_a_long_history_is_exported_unsorted(most_months):
     assert most_months("export_trip_mart", "trip_mart") < OPEN_FILES
+
+
+def test_the_facts_of_a_long_history_are_written_unsorted(most_months):
+    assert most_months("fact_trips", "fact_trips") < OPEN_FILES
+
+
+def test_the_quarantine_of_a_long_history_is_written_unsorted(most_months):
+    assert most_months("quarantine_rejected_trips", "quarantine") < OPEN_FILES
