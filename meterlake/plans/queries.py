@@ -18,7 +18,7 @@ from meterlake.plans.task_log import BUILD, LOAD, RunState
 from meterlake.session import concurrently
 from meterlake.sources.dataset import Dataset, months_in
 from meterlake.sources.landing import ArchiveLanding
-from meterlake.sources.tables import log_time
+from meterlake.sources.tables import gathered_by_month, log_time
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -161,9 +161,10 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Facts per month before and after rebuilding only the months that later files touch."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    facts, trips = warehouse.fact_trips, read_trips(spark, data_dir)
+    facts, months = warehouse.fact_trips, months_in(dataset.trips())
+    trips = silver.valid_trips(gathered_by_month(dataset.trips(), months))
     warehouse.fill_if_absent(facts, lambda: facts.replace(gold.fact_rows(trips)))
-    return redelivery.refresh_facts(warehouse, _later_files(dataset), months_in(dataset.trips()))
+    return redelivery.refresh_facts(warehouse, _later_files(dataset), months)
 
 
 def merge_dim_datetime(

@@ -16,7 +16,7 @@ from meterlake.session import bounded_tasks, concurrently
 from meterlake.sources.dataset import months_in
 from meterlake.sources.drift import conform_trips, unknown_columns
 from meterlake.sources.scratch import materialize
-from meterlake.sources.tables import from_records
+from meterlake.sources.tables import from_records, gathered_by_month
 from meterlake.sources.warehouse import Warehouse
 
 # What names a version of a month, and what puts versions in order. The original has nulls there.
@@ -165,11 +165,11 @@ def refresh_facts(warehouse: Warehouse, later: Redeliveries, months: Sequence[st
     Where the warehouse has silver and dimensions they follow, so that the foreign keys hold.
     """
     facts = warehouse.fact_trips
-    before = facts.rows_by_month()
+    before, latest = facts.rows_by_month(), gathered_by_month(later.latest_rows(), later.months)
     if warehouse.silver_trips.exists():
-        gold.publish(warehouse, later.months, later.latest_rows())
+        gold.publish(warehouse, later.months, latest)
     else:
-        facts.replace_months(gold.fact_rows(silver.valid_trips(later.latest_rows())), later.months)
+        facts.replace_months(gold.fact_rows(silver.valid_trips(latest)), later.months)
 
     records = [
         {"year_month": m, "refreshed": m in later.months, "rows_before": before.get(m, 0)}

@@ -94,3 +94,7 @@ def test_the_facts_of_a_long_history_are_written_unsorted(most_months):
 
 def test_the_quarantine_of_a_long_history_is_written_unsorted(most_months):
     assert most_months("quarantine_rejected_trips", "quarantine") < OPEN_FILES
+
+
+def test_the_facts_of_many_months_are_refreshed_unsorted(most_months):
+    assert most_months("incremental_fact_refresh", "fact_trips") < OPEN_FILES
