@@ -17,10 +17,8 @@ MAX_TASK_ROWS = 1_000_000
 MAX_OPEN_FILES = 48
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_TASK_SIZES = (
-    "spark.sql.files.maxPartitionBytes",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
-)
+_SPLIT = "spark.sql.files.maxPartitionBytes"
+_TASK_SIZES = (_SPLIT, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 # Per session and setting: its own value, then that of each open block in order of opening.
 _overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _overrides_lock = Lock()
@@ -108,6 +106,11 @@ def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None
     return overridden(spark, sizes | {_PARTITIONS: str(partitions)})
 
 
+def splits_up_to(spark: SparkSession, size: int) -> dict[str, str]:
+    """The setting that has a task read at most `size` bytes, or fewer if the session says so."""
+    return {_SPLIT: str(min(_bytes(spark.conf.get(_SPLIT)), size))}
+
+
 def _bytes(size: str) -> int:
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

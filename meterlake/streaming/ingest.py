@@ -17,12 +17,17 @@ from meterlake.streaming import sinks
 from meterlake.streaming.jobs import StreamJob
 from meterlake.streaming.watermarks import WatermarkedJob, timed_trips
 
+# A stream cannot know how many months its next files mix. A task that meets too many to keep open
+# sorts its rows, so it must not read more than it can hold.
+MAX_SPLIT_BYTES = 32 * 2**20
+
 
 class BronzeIngest(StreamJob):
     """Appends every arriving row, unchanged, to bronze. Its folder can be opened as a warehouse."""
 
     TABLE = "bronze/trips"
     takes_any_order = True
+    max_split_bytes = MAX_SPLIT_BYTES
 
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
         return [self._appending(bronze, self.TABLE)]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterlake.schemas import BRONZE_TRIPS
-from meterlake.session import overridden, unsorted_writes
+from meterlake.session import overridden, splits_up_to, unsorted_writes
 from meterlake.sources.tables import Table, from_records
 from meterlake.streaming import sinks
 
@@ -36,6 +36,7 @@ class StreamJob(ABC):
     reads: ClassVar[tuple[str, ...]] = tuple(BRONZE_TRIPS.names)
     settings: ClassVar[dict[str, str]] = {}
     takes_any_order: ClassVar[bool] = False
+    max_split_bytes: ClassVar[int | None] = None
 
     @abstractmethod
     def writers(self, bronze: DataFrame) -> list[DataStreamWriter]:
@@ -59,8 +60,9 @@ class StreamJob(ABC):
 
     def _run(self, writers: list[DataStreamWriter]) -> None:
         started: list[StreamingQuery] = []
-        # A file sink looks up this session's settings in every batch, not only when it starts.
-        with unsorted_writes(self.spark):
+        splits = splits_up_to(self.spark, self.max_split_bytes) if self.max_split_bytes else {}
+        # File sources and sinks look up this session's settings in every batch, not only at first.
+        with unsorted_writes(self.spark), overridden(self.spark, splits):
             try:
                 with overridden(self.spark, _SETTINGS | self.settings):
                     for writer in writers:

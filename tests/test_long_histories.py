@@ -10,9 +10,11 @@ from pyspark.sql import DataFrameWriter
 from meterlake import session
 from meterlake.catalog import all_queries
 from meterlake.plans import redelivery
+from meterlake.streaming import inbox, ingest
 from tests import builders
 
 QUERIES = all_queries()
+SPLIT = "spark.sql.files.maxPartitionBytes"
 OPEN_FILES = 3
 MONTHS = [f"2023-{number:02d}" for number in range(1, 2 * OPEN_FILES + 1)]
 
@@ -98,3 +100,22 @@ def test_the_quarantine_of_a_long_history_is_written_unsorted(most_months):
 
 def test_the_facts_of_many_months_are_refreshed_unsorted(most_months):
     assert most_months("incremental_fact_refresh", "fact_trips") < OPEN_FILES
+
+
+def tasks_for_small_files(job, folder: Path, split: str) -> int:
+    """The tasks in which a stream stores eight files that each count as 16 MB, on one core."""
+    spark = job.spark
+    trips = builders.bronze(spark, builders.month_of_trips("2023-01", 8))
+    trips.write.option("maxRecordsPerFile", 1).parquet(str(folder))
+    settings = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
+    with session.overridden(spark, settings | {SPLIT: split}):
+        job.catch_up(inbox.arrivals(spark, str(folder)))
+        assert spark.conf.get(SPLIT) == split
+    assert job.result().count() == 8
+    return len(job.result().inputFiles())
+
+
+@pytest.mark.parametrize(("split", "tasks"), [("1g", 4), ("16m", 8)])
+def test_a_stream_writes_bronze_in_bounded_tasks(spark, tmp_path, split, tasks):
+    job = ingest.BronzeIngest(spark, str(tmp_path / "job"))
+    assert tasks_for_small_files(job, tmp_path / "inbox", split) == tasks
