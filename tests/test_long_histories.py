@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from meterlake import session
 from meterlake.catalog import all_queries
+from meterlake.layers.from_dataset import read_locations
 from meterlake.plans import redelivery
 from meterlake.streaming import inbox, ingest
 from tests import builders
@@ -119,3 +120,9 @@ def tasks_for_small_files(job, folder: Path, split: str) -> int:
 def test_a_stream_writes_bronze_in_bounded_tasks(spark, tmp_path, split, tasks):
     job = ingest.BronzeIngest(spark, str(tmp_path / "job"))
     assert tasks_for_small_files(job, tmp_path / "inbox", split) == tasks
+
+
+@pytest.mark.parametrize(("split", "tasks"), [("1g", 4), ("16m", 8)])
+def test_a_stream_writes_silver_in_bounded_tasks(spark, mixed_dir, tmp_path, split, tasks):
+    job = ingest.SilverFeed(spark, str(tmp_path / "job"), read_locations(spark, mixed_dir))
+    assert tasks_for_small_files(job, tmp_path / "inbox", split) == tasks
