@@ -15,7 +15,7 @@ from meterlake.sources import files
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.drift import conform_trips, unknown_columns
 from meterlake.sources.scratch import scratch_path
-from meterlake.sources.tables import MonthlyTable, from_records
+from meterlake.sources.tables import MonthlyTable, from_records, gathered_by_month
 
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary text.
 CSV_DIALECT = {
@@ -114,7 +114,7 @@ class ArchiveLanding(Landing):
         if only is not None:
             trips = trips.where(F.col("year_month").isin(checked_months(only)))
         inputs = MonthlyTable(self.spark, f"{self.folder}/trips", schemas.BRONZE_TRIPS)
-        inputs.replace(trips)
+        inputs.replace(gathered_by_month(trips))
         return inputs.months()
 
     def land_lookup(self, name: str) -> None:

@@ -126,3 +126,7 @@ def test_a_stream_writes_bronze_in_bounded_tasks(spark, tmp_path, split, tasks):
 def test_a_stream_writes_silver_in_bounded_tasks(spark, mixed_dir, tmp_path, split, tasks):
     job = ingest.SilverFeed(spark, str(tmp_path / "job"), read_locations(spark, mixed_dir))
     assert tasks_for_small_files(job, tmp_path / "inbox", split) == tasks
+
+
+def test_a_long_history_is_landed_and_loaded_unsorted(most_months):
+    assert most_months("load_bronze_trips", "trips") < OPEN_FILES
