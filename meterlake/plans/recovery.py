@@ -16,7 +16,7 @@ from meterlake.schemas import BOOLEAN, LONG, TEXT, schema_of
 from meterlake.session import concurrently
 from meterlake.sources.dataset import months_in
 from meterlake.sources.landing import ArchiveLanding, Landing
-from meterlake.sources.tables import from_records
+from meterlake.sources.tables import from_records, gathered_by_month
 from meterlake.sources.warehouse import Warehouse
 
 BACKFILL_REPORT = schema_of(year_month=TEXT, action=TEXT, loaded_rows=LONG, bronze_rows=LONG)
@@ -172,7 +172,7 @@ def restore(
         return trips.where(trips.year_month.isin([month for month in runs if holds(runs[month])]))
 
     def load() -> None:
-        warehouse.bronze_trips.replace(trips_where(is_loaded))
+        warehouse.bronze_trips.replace(gathered_by_month(trips_where(is_loaded)))
 
     def publish() -> None:
         bronze.load_lookups(landing, warehouse)

@@ -130,3 +130,7 @@ def test_a_stream_writes_silver_in_bounded_tasks(spark, mixed_dir, tmp_path, spl
 
 def test_a_long_history_is_landed_and_loaded_unsorted(most_months):
     assert most_months("load_bronze_trips", "trips") < OPEN_FILES
+
+
+def test_a_long_history_is_backfilled_unsorted(most_months):
+    assert most_months("backfill_months", "trips") < OPEN_FILES
