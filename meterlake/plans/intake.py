@@ -25,7 +25,7 @@ def publish_originals(warehouse: Warehouse, dataset: Dataset) -> None:
     passing = first_published.where(F.col("year_month").isin(months_in(verdicts.where("passed"))))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.bronze_trips.replace(first_published),
+        lambda: warehouse.bronze_trips.replace(dataset.trips_by_month()),
         lambda: gold.rebuild(warehouse, passing),
         lambda: redelivery.record_refusals(warehouse, verdicts),
         lambda: warehouse.settled_files.replace(verdicts),

@@ -125,7 +125,7 @@ def reload_bronze_months(
 ) -> DataFrame:
     """The load audit of putting every later file over bronze as first published."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.bronze_trips.replace(dataset.trips())
+    warehouse.bronze_trips.replace(dataset.trips_by_month())
     started_at = F.lit(log_time().isoformat()).cast("timestamp_ntz")
     redelivery.reload_months(warehouse, _later_files(dataset))
     audit = warehouse.load_audit.read().where(F.col("loaded_at") >= started_at)
@@ -137,7 +137,7 @@ def latest_bronze_snapshot(
 ) -> DataFrame:
     """Bronze rebuilt in one write from each month's newest file."""
     dataset, bronze = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).bronze_trips
-    bronze.replace(_later_files(dataset).applied_to(dataset.trips()))
+    bronze.replace(gathered_by_month(_later_files(dataset).applied_to(dataset.trips())))
     return bronze.read()
 
 

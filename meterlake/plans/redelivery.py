@@ -73,8 +73,9 @@ def reload_months(
     before = table.rows_by_month()
     for turn in zip_longest(*queues.values()):
         month_of_file = {file.delivery_id: file.year_month for file in turn if file is not None}
-        table.replace_months(later.rows_of(month_of_file), month_of_file.values())
-        counts = table.rows_by_month(month_of_file.values())
+        months = month_of_file.values()
+        table.replace_months(gathered_by_month(later.rows_of(month_of_file), months), months)
+        counts = table.rows_by_month(months)
         stored |= {file: counts.get(month, 0) for file, month in month_of_file.items()}
     dropped = later.dropped_columns
     loaded = [(f.year_month, stored[f.delivery_id], f.delivery_id, dropped) for f in files]
@@ -153,7 +154,7 @@ def publish_newest_passing(
     published = published.unionByName(later.rows_of(set(chosen.values()) - {None}))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.bronze_trips.replace_months(published, chosen),
+        lambda: warehouse.bronze_trips.replace_months(gathered_by_month(published, chosen), chosen),
         lambda: record_refusals(warehouse, verdicts),
     )
     return choices

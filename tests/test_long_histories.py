@@ -134,3 +134,10 @@ def test_a_long_history_is_landed_and_loaded_unsorted(most_months):
 
 def test_a_long_history_is_backfilled_unsorted(most_months):
     assert most_months("backfill_months", "trips") < OPEN_FILES
+
+
+@pytest.mark.parametrize(
+    "query", ["reload_bronze_months", "latest_bronze_snapshot", "gated_redelivery_publish"]
+)
+def test_later_files_of_many_months_reach_bronze_unsorted(most_months, query):
+    assert most_months(query, "trips") < OPEN_FILES
