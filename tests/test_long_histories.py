@@ -141,3 +141,7 @@ def test_a_long_history_is_backfilled_unsorted(most_months):
 )
 def test_later_files_of_many_months_reach_bronze_unsorted(most_months, query):
     assert most_months(query, "trips") < OPEN_FILES
+
+
+def test_a_run_over_a_long_history_writes_unsorted(most_months):
+    assert most_months("monthly_run", "trips", "fact_trips") < OPEN_FILES
