@@ -11,7 +11,9 @@ from meterlake.layers import silver, time_dimension
 from meterlake.operators.reshape import value_counts
 from meterlake.schemas import CODE_COLUMNS, FACT_TRIPS, TRIP_IDENTITY
 from meterlake.session import bounded_tasks, concurrently
+from meterlake.sources.dataset import months_in
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import gathered_by_month
 from meterlake.sources.warehouse import Warehouse
 
 UNKNOWN = "Unknown"
@@ -49,8 +51,10 @@ def with_vendor_name(rows: DataFrame, vendors: DataFrame) -> DataFrame:
 def rebuild(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace silver and all five gold tables, from these bronze rows and the stored lookups."""
     trips = silver.valid_trips(bronze)
-    months = {*warehouse.silver_trips.months(), *warehouse.fact_trips.months()}
-    _store(warehouse, months, trips, lambda: time_dimension.rebuild(warehouse, trips))
+    built = months_in(bronze)
+    months = {*built, *warehouse.silver_trips.months(), *warehouse.fact_trips.months()}
+    gathered = silver.valid_trips(gathered_by_month(bronze, built))
+    _store(warehouse, months, gathered, lambda: time_dimension.rebuild(warehouse, trips))
     published_trips(warehouse)
 
 
@@ -100,19 +104,27 @@ def _store(
 ) -> None:
     lookups = {name: table.read() for name, table in warehouse.lookups.items()}
 
-    def store_vendors() -> None:
+    def store_vendors(stored: DataFrame) -> None:
         usage = warehouse.code_usage
-        usage.replace_months(value_counts(trips, ["year_month"], CODE_COLUMNS), months)
+        usage.replace_months(value_counts(stored, ["year_month"], CODE_COLUMNS), months)
         used = usage.read().where(F.col("column_name") == "vendor_id")
         vendors = used.select(F.col("value").alias("vendor_id"))
         warehouse.dim_vendor.replace(vendor_rows(vendors, lookups["vendor_lookup"]))
 
+    def store_trips() -> None:
+        warehouse.silver_trips.replace_months(trips, months)
+        # Stored silver lies by month already, so trips that had to be gathered are shuffled once.
+        stored = warehouse.silver_trips.read_months(months)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.fact_trips.replace_months(fact_rows(stored), months),
+            lambda: store_vendors(stored),
+        )
+
     concurrently(
         warehouse.spark,
         store_times,
-        store_vendors,
-        lambda: warehouse.silver_trips.replace_months(trips, months),
-        lambda: warehouse.fact_trips.replace_months(fact_rows(trips), months),
+        store_trips,
         lambda: warehouse.dim_location.replace(location_rows(lookups["zone_lookup"])),
         lambda: warehouse.dim_payment.replace(lookups["payment_lookup"]),
     )

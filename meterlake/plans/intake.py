@@ -12,6 +12,7 @@ from meterlake.quality import integrity
 from meterlake.schemas import SETTLED_FILES
 from meterlake.session import concurrently
 from meterlake.sources.dataset import Dataset, months_in
+from meterlake.sources.tables import gathered_by_month
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -55,7 +56,7 @@ def apply_files(warehouse: Warehouse, dataset: Dataset) -> None:
         copy_lookups(dataset, warehouse)
         new_rows = later.rows_of(file.delivery_id for file in accepted)
         steps.append(lambda: redelivery.reload_months(warehouse, later, accepted))
-        steps.append(lambda: gold.publish(warehouse, months, new_rows))
+        steps.append(lambda: gold.publish(warehouse, months, gathered_by_month(new_rows, months)))
     concurrently(warehouse.spark, *steps)
 
     outdated = months | (set(warehouse.silver_trips.months()) - set(summary.months()))

@@ -145,3 +145,7 @@ def test_later_files_of_many_months_reach_bronze_unsorted(most_months, query):
 
 def test_a_run_over_a_long_history_writes_unsorted(most_months):
     assert most_months("monthly_run", "trips", "fact_trips") < OPEN_FILES
+
+
+def test_the_star_schema_of_a_long_history_is_built_unsorted(most_months):
+    assert most_months("build_star_schema", "trips", "fact_trips") < OPEN_FILES
