@@ -111,7 +111,7 @@ def _check(warehouse: Warehouse, standing: list[Row]) -> IntegrityReport:
             _key_faults(TIMES, times, F.trunc("trip_date", "month")).collect,
             _key_faults(FACTS, facts, F.col("year_month")).collect,
             _silver_faults(warehouse.silver_trips.read_months(months)).collect,
-            _time_key_faults(facts, times).collect,
+            lambda: _time_key_faults(facts, times),
         )
     found = {TIMES: of_times, FACTS: [fault for faults in of_trips for fault in faults]}
     tested = [row.asDict() for row in standing] + [
@@ -186,11 +186,25 @@ def _key_faults(table: str, rows: DataFrame, month: Column) -> DataFrame:
     return _by_month(offenders, table, tests)
 
 
-def _time_key_faults(facts: DataFrame, times: DataFrame) -> DataFrame:
-    uses = facts.select("year_month", F.posexplode(F.array(*TIME_KEYS)).alias("place", "value"))
-    unlisted = uses.join(times.select(F.col(KEYS[TIMES]).alias("value")), "value", "left_anti")
-    name = F.lit(list(TIME_KEYS))[F.col("place")]
-    return _foreign_key_faults(unlisted.withColumns({"column_name": name, "row_count": F.lit(1)}))
+def _time_key_faults(facts: DataFrame, times: DataFrame) -> list[Row]:
+    """Equal keys are merged before each shuffle, so a time that many trips share fills no task.
+
+    Tracing faults to their month and column takes more shuffles, which a sound warehouse is spared.
+    """
+    listed = times.select(F.col(KEYS[TIMES]).alias("value"))
+    if _are_all_listed(facts.select(F.explode(F.array(*TIME_KEYS)).alias("value")), listed):
+        return []
+    uses = value_counts(facts, ["year_month"], TIME_KEYS)
+    return _foreign_key_faults(uses.join(listed, "value", "left_anti")).collect()
+
+
+def _are_all_listed(used: DataFrame, listed: DataFrame) -> bool:
+    """Whether every used `value` is listed and neither side has a null, in a single shuffle."""
+    sides = used.withColumn("is_listed", F.lit(False)).union(
+        listed.withColumn("is_listed", F.isnotnull("value"))
+    )
+    values = sides.groupBy("value").agg(F.max("is_listed").alias("is_listed"))
+    return values.agg(F.count_if(~F.col("is_listed"))).first()[0] == 0
 
 
 def _code_faults(warehouse: Warehouse, facts: DataFrame, months: set[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from meterlake.operators import quantiles
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.reshape import value_counts
 from meterlake.schemas import QUALITY_RULES
+from meterlake.session import bounded_tasks
+from meterlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -98,18 +100,19 @@ def evaluate(
 
 def _observe(rows: DataFrame, keys: Sequence[str], rules: dict[str, Rule]) -> DataFrame:
     """One row per group with the statistic of each rule, under the name that it is filed by."""
-    counts = value_counts(rows, keys, sorted({rule.column for rule in rules.values()}))
+    columns = sorted({rule.column for rule in rules.values()})
+    counts = value_counts(rows, keys, columns).withColumn("value", F.col("value").cast("double"))
     per_column = [*keys, "column_name"]
-    by_column = (
-        quantiles.ranked_counts(counts.withColumn("value", counts.value.cast("double")), per_column)
-        .groupBy(*per_column)
-        .agg(*[rule.statistic().alias(name) for name, rule in rules.items()])
-    )
+    statistics = [rule.statistic().alias(name) for name, rule in rules.items()]
     own_column = [
         F.max(F.when(F.col("column_name") == rule.column, F.col(name))).alias(name)
         for name, rule in rules.items()
     ]
-    return by_column.groupBy(*keys).agg(*own_column)
+    # Unrounded measurements are nearly all different, so a column can have a count for every row.
+    with bounded_tasks(rows.sparkSession, len(columns) * rows.count()):
+        ranked = quantiles.ranked_counts(counts, per_column)
+        by_column = ranked.groupBy(*per_column).agg(*statistics)
+        return materialize(by_column.groupBy(*keys).agg(*own_column))
 
 
 def run_suite(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:

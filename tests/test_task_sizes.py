@@ -1,5 +1,6 @@
 """What a task holds and what a job moves must stay small as the tables grow."""
 
+import re
 import time
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -16,6 +17,7 @@ from meterlake.layers import gold, time_dimension
 from meterlake.layers.from_dataset import read_locations, read_trips
 from meterlake.network import chains
 from meterlake.operators import timeline
+from meterlake.quality import gate, integrity
 from meterlake.streaming import inbox, ingest
 from tests import builders
 from tests.comparing import assert_same_rows
@@ -277,3 +279,57 @@ def test_keys_are_counted_in_bounded_tasks(spark, sample_dir, warehouse, most_ta
     sizes, tasks = most_tasks(lambda: gold.table_sizes(warehouse).collect())
     assert ("fact_trips", facts.count(), facts.select("trip_key").distinct().count()) in sizes
     assert tasks >= tiny_tasks_in(sample_dir)
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch, capsys) -> list[float]:
+    """The rows of each shuffle behind the results collected so far."""
+    frame = type(spark.range(0))
+    seen, collect = [], frame.collect
+
+    def noted(rows):
+        result = collect(rows)
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        seen.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)))
+        return result
+
+    monkeypatch.setattr(frame, "collect", noted)
+    return seen
+
+
+def time_key_errors(warehouse) -> list[tuple]:
+    errors = integrity.check_warehouse(warehouse).errors
+    return sorted(error[1:] for error in errors if error.column_name in integrity.TIME_KEYS)
+
+
+def test_trips_that_share_a_time_are_not_gathered_to_test_it(spark, warehouse, shuffled_rows):
+    stuck = builders.trip("2023-01-31 23:50")
+    trips = builders.valid(spark, [stuck] * 2000 + [builders.trip("2023-02-01")])
+    times = time_dimension.distinct_times(trips).where("minute(full_datetime) != 0")
+    warehouse.fact_trips.replace(gold.fact_rows(trips))
+    warehouse.dim_datetime.replace(time_dimension.dimension_rows(times))
+    with session.overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert time_key_errors(warehouse) == [
+            ("dropoff_datetime_key", "relationships", "2023-01", 2000),
+            ("pickup_datetime_key", "relationships", "2023-02", 1),
+        ]
+    assert max(shuffled_rows) < 100
+
+
+def test_a_null_time_key_fails_even_if_the_dimension_has_one(spark, warehouse):
+    trips, null = builders.valid(spark, [builders.trip()]), F.lit(None).cast("string")
+    times = time_dimension.dimension_rows(time_dimension.distinct_times(trips))
+    warehouse.fact_trips.replace(gold.fact_rows(trips).withColumn("pickup_datetime_key", null))
+    warehouse.dim_datetime.replace(times.union(times.withColumn("datetime_key", null)))
+    assert time_key_errors(warehouse) == [("pickup_datetime_key", "not_null", "2023-01", 1)]
+
+
+def test_unrounded_values_pass_the_gate_in_bounded_tasks(spark, warehouse, most_tasks, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 100)
+    raw = builders.bronze(spark, [builders.trip(trip_distance=1 + n / 1024) for n in range(2049)])
+    with session.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report, tasks = most_tasks(lambda: gate.validate_months(warehouse, raw))
+    assert report.passed
+    assert report.results.where("check_name = 'quantile'").first().observed_value == 2.0
+    assert tasks >= raw.count() / session.MAX_TASK_ROWS
